@@ -1,0 +1,113 @@
+"""A small logistic win model per league, all leagues at once, by Newton's method.
+
+Each minimises its league's summed log loss plus half the squares of all weights, the intercept
+included, so that even a league with one class has a unique solution.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.functions.scoring import sigmoid
+from chalkline.models.network import logistic
+from chalkline.operators.skew import broadcast_if_small, by_group_size
+from chalkline.runtime import checkpoint, checkpoint_measured
+from chalkline.schemas import FEATURES
+
+_STATE = "league_id bigint, weights array<double>, step double"
+_SETTLED = 1e-7
+_MAX_STEPS = 100
+
+
+def fit_league_models(training: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """One row per league, with ``intercept`` and a ``<feature>_weight`` for each feature."""
+    rows = training.select("league_id", "home_win", *features)
+    fitted = by_group_size(
+        rows,
+        ["league_id"],
+        in_task=lambda leagues: _fit_in_task(leagues, features),
+        distributed=lambda leagues: _fit_across_tasks(leagues, features),
+    )
+    names = ["intercept", *(f"{name}_weight" for name in features)]
+    return fitted.selectExpr("league_id", *(f"weights[{n}] AS {name}" for n, name in enumerate(names)))
+
+
+def score_league_models(
+    games: DataFrame, models: DataFrame, features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Add ``home_win_prob`` from each game's own league; 0.5 where that has no model."""
+    log_odds = " + ".join(["intercept", *(f"{name}_weight * {name}" for name in features)])
+    home_win_prob = sigmoid(F.expr(f"nvl({log_odds}, 0)")).alias("home_win_prob")
+    return games.join(models, "league_id", "left").select(*games.columns, home_win_prob)
+
+
+def _fit_in_task(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    def fit_league(league: pa.Table) -> pa.Table:
+        inputs, won = _design(league, features)
+        weights = np.zeros(inputs.shape[1])
+        for _ in range(_MAX_STEPS):
+            weights, step = _newton_step(weights, _loss_derivatives(inputs, won, weights))
+            if step < _SETTLED:
+                return _state_row(league, weights, step)
+        raise ArithmeticError(f"The model of league {league['league_id'][0]} did not converge")
+
+    return rows.groupBy("league_id").applyInArrow(fit_league, _STATE)
+
+
+def _fit_across_tasks(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each task sums the derivatives of its own games; only those sums are shuffled by league."""
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, sums = {}, defaultdict(float)
+        for batch in batches:
+            (inputs, won), leagues = _design(batch, features), batch["league_id"].to_numpy()
+            for league, first in zip(*np.unique(leagues, return_index=True)):
+                weights[league], own = np.array(batch["weights"][first].as_py()), leagues == league
+                sums[league] += _loss_derivatives(inputs[own], won[own], weights[league])
+        if sums:
+            columns = [list(sums), list(weights.values()), [total.ravel() for total in sums.values()]]
+            yield pa.record_batch(columns, ["league_id", "weights", "sums"])
+
+    def step_league(parts: pa.Table) -> pa.Table:
+        weights = np.array(parts["weights"][0].as_py())
+        derivatives = np.sum(parts["sums"].to_pylist(), axis=0).reshape(len(weights), -1)
+        return _state_row(parts, *_newton_step(weights, derivatives))
+
+    rows = checkpoint(rows)
+    start = F.lit([0.0] * (len(features) + 1))
+    state, leagues = checkpoint_measured(rows.select("league_id").distinct().withColumn("weights", start))
+    for _ in range(_MAX_STEPS):
+        parts = rows.join(broadcast_if_small(state, leagues), "league_id").mapInArrow(
+            sum_partition, "league_id bigint, weights array<double>, sums array<double>"
+        )
+        stepped = parts.groupBy("league_id").applyInArrow(step_league, _STATE)
+        state, step = checkpoint_measured(stepped, "max(step)")
+        if step < _SETTLED:
+            return state
+    raise ArithmeticError("The models of the largest leagues did not converge")
+
+
+def _design(games: pa.Table | pa.RecordBatch, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    columns = [np.ones(len(games)), *(games[name].to_numpy() for name in features)]
+    return np.column_stack(columns), games["home_win"].to_numpy()
+
+
+def _loss_derivatives(inputs: np.ndarray, won: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The gradient of the summed loss as the first column, and its Hessian as the others."""
+    chance = logistic(inputs @ weights)
+    return inputs.T @ np.c_[chance - won, inputs * (chance * (1 - chance))[:, None]]
+
+
+def _newton_step(weights: np.ndarray, derivatives: np.ndarray) -> tuple[np.ndarray, float]:
+    step = np.linalg.solve(derivatives[:, 1:] + np.eye(len(weights)), derivatives[:, 0] + weights)
+    return weights - step, float(np.abs(step).max())
+
+
+def _state_row(league: pa.Table, weights: np.ndarray, step: float) -> pa.Table:
+    return pa.table({"league_id": league["league_id"][:1], "weights": [weights], "step": [step]})

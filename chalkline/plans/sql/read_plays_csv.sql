@@ -1,0 +1,3 @@
+-- uses: clean_plays
+SELECT * EXCLUDE (play_id, sack, qb_hit, touchdown, passer_id, play_text, published_at)
+FROM clean_plays
