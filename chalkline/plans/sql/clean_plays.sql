@@ -1,3 +1,4 @@
 -- Plays with NaN turned into null.
-SELECT * REPLACE (nullif(epa, 'NaN') AS epa, nullif(yards_gained, 'NaN') AS yards_gained)
+SELECT * REPLACE (if(isnan(epa), NULL, epa) AS epa,
+                  if(isnan(yards_gained), NULL, yards_gained) AS yards_gained)
 FROM plays

@@ -1,2 +1,2 @@
-SELECT forecast_id, stated_prob, nullif(try_cast(stated_prob AS DOUBLE), 'NaN') * 100 AS percent
-FROM forecasts
+SELECT forecast_id, stated_prob, if(isnan(number), NULL, number * 100) AS percent
+FROM (SELECT *, try_cast(stated_prob AS DOUBLE) AS number FROM forecasts)
