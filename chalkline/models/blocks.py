@@ -13,6 +13,8 @@ from chalkline.runtime import checkpoint_measured
 
 # Partial sums are added up in stages until at most this many remain to be collected.
 _FAN_IN = 64
+# Blocks are worked on in chunks whose intermediate results stay in the processor's cache.
+_CHUNK_ROWS = 1024
 
 
 class RowBlocks:
@@ -50,8 +52,13 @@ class RowBlocks:
     ) -> np.ndarray:
         """The sum of ``summarise(matrix)`` over all blocks, or over those of one part."""
         width = self._width
+
+        def summarise_block(values: np.ndarray) -> np.ndarray:
+            matrix = values.reshape(-1, width)
+            return sum(map(summarise, np.array_split(matrix, 1 + len(matrix) // _CHUNK_ROWS)))
+
         blocks = self._blocks if part is None else self._blocks.where(f"part = {part}")
-        sums = self._add_up(blocks, lambda values: summarise(values.reshape(-1, width)))
+        sums = self._add_up(blocks, summarise_block)
         partitions = self._partitions
         while partitions > _FAN_IN:
             partitions = -(-partitions // _FAN_IN)

@@ -14,10 +14,13 @@ from chalkline.models.network import Network, dense_forward
 from chalkline.operators.splits import IS_TEST
 from chalkline.runtime import checkpoint
 from chalkline.schemas import FEATURES
+from chalkline.sources.tables import literal_table
 
 # The bins of the stability index are cut at these standard scores.
 DRIFT_CUTS = (-2, -1, -0.5, 0.5, 1, 2)
 
+_PAIRS = {"pair_no": "int", "first_name": "string", "second_name": "string"}
+
 
 def feature_importance(games: DataFrame, network: Network) -> DataFrame:
     """Per feature, how loss and probabilities change when it is held at its mean, in one scan."""
@@ -77,25 +80,27 @@ def feature_drift(scaled: DataFrame, features: Sequence[str] = FEATURES) -> Data
 
 def correlations(games: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The Pearson correlation of every two columns, over the games that have both."""
-    names = sorted(columns)
-    pairs = {
-        f"{first} {second}": f"array(double({first}), double({second}))"
-        for first, second in combinations(names, 2)
-    }
-    moments = _melt(games, [], pairs).groupBy("feature").agg(
+    pairs = list(combinations(sorted(columns), 2))
+    values = ", ".join(
+        f"{number}, double({first}), double({second})" for number, (first, second) in enumerate(pairs)
+    )
+    known = games.selectExpr(f"stack({len(pairs)}, {values}) AS (pair_no, x, y)")
+    moments = known.where("x + y IS NOT NULL").groupBy("pair_no").agg(
         *named(
-            games="regr_count(value[0], value[1])",
-            covariance="covar_pop(value[0], value[1])",
-            first_spread="stddev_pop(value[0]) FILTER (WHERE value[1] IS NOT NULL)",
-            second_spread="stddev_pop(value[1]) FILTER (WHERE value[0] IS NOT NULL)",
+            games="count(*)",
+            covariance="covar_pop(x, y)",
+            x_spread="stddev_pop(x)",
+            y_spread="stddev_pop(y)",
         )
     )
-    return moments.selectExpr(
-        "split_part(feature, ' ', 1) AS first_name",
-        "split_part(feature, ' ', 2) AS second_name",
-        "games",
-        f"""IF(least(first_spread, second_spread) >= {NOISE},
-               covariance / (first_spread * second_spread), NULL) AS correlation""",
+    records = [dict(zip(_PAIRS, (number, *pair))) for number, pair in enumerate(pairs)]
+    every_pair = literal_table(games.sparkSession, records, _PAIRS)
+    return every_pair.join(moments, "pair_no", "left").selectExpr(
+        "first_name",
+        "second_name",
+        "nvl(games, 0) AS games",
+        f"""IF(least(x_spread, y_spread) >= {NOISE}, covariance / (x_spread * y_spread), NULL)
+            AS correlation""",
     )
 
 
@@ -135,7 +140,8 @@ def _melt(rows: DataFrame, keep: Sequence[str], values: dict[str, str]) -> DataF
 
     Each feature also gets one row of nulls, so that it is reported even without any input.
     """
-    pairs = (f"struct('{name}' AS feature, {value} AS value)" for name, value in values.items())
-    melted = rows.selectExpr(*keep, f"inline(array({', '.join(pairs)}))")
-    names = rows.sparkSession.sql(f"SELECT explode(array({', '.join(map(repr, values))})) AS feature")
+    pairs = ", ".join(f"'{name}', {value}" for name, value in values.items())
+    melted = rows.selectExpr(*keep, f"stack({len(values)}, {pairs}) AS (feature, value)")
+    records = [{"feature": name} for name in values]
+    names = literal_table(rows.sparkSession, records, {"feature": "string"})
     return melted.unionByName(names, allowMissingColumns=True)

@@ -1,20 +1,17 @@
-"""MLlib models that the network is measured against."""
+"""Linear models over named feature columns, and the ridge regression of the winning margin."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.values import named
-from chalkline.schemas import FEATURES, SIDES
+from chalkline.schemas import FEATURES
 from chalkline.sources.tables import literal_table
 
 WEIGHT_TABLE = {"feature": "string", "weight": "double"}
@@ -41,17 +38,6 @@ class LinearModel:
         return literal_table(spark, records, WEIGHT_TABLE)
 
 
-def fit_logistic(training: DataFrame, features: Sequence[str] = FEATURES) -> LinearModel:
-    """Minimise the summed log loss of ``home_win`` plus half the squared weights."""
-    games, wins = training.agg(*named(games="count(*)", wins="count_if(home_win = 1)")).first()
-    if wins in (0, games):
-        return LinearModel(None, {})
-    # MLlib minimises the mean loss, so the penalty is divided by the number of games as well.
-    estimator = LogisticRegression(regParam=1 / games, standardization=False, tol=1e-14, maxIter=500)
-    model = estimator.fit(_labelled_vectors(training, features, "home_win"))
-    return LinearModel(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
-
-
 def fit_margin(training: DataFrame, features: Sequence[str] = FEATURES) -> LinearModel:
     """Minimise the summed squared error of the known ``home_margin`` plus the squared weights."""
     scored = training.where("home_margin IS NOT NULL")
@@ -60,27 +46,11 @@ def fit_margin(training: DataFrame, features: Sequence[str] = FEATURES) -> Linea
         return LinearModel(None, {})
     # MLlib minimises the mean error, and divides the penalty by the label's deviation.
     estimator = LinearRegression(regParam=spread / games, standardization=False, solver="normal")
-    model = estimator.fit(_labelled_vectors(scored, features, "home_margin"))
+    vectors = array_to_vector(F.array(*features))
+    model = estimator.fit(scored.select(*named(features=vectors, label="home_margin")))
     return LinearModel(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
 
 
-def fit_boosted_trees(
-    fit: DataFrame, features: Sequence[str] = FEATURES, trees: int = 20, depth: int = 2, seed: int = 0
-) -> PipelineModel:
-    """Boost shallow trees on ``home_win``; game results are too noisy for deep ones."""
-    boosting = GBTClassifier(labelCol="home_win", maxIter=trees, maxDepth=depth, stepSize=0.15, seed=seed)
-    stages = [VectorAssembler(inputCols=list(features), outputCol="features"), boosting]
-    # Split points come from a sample, which a layout by game id makes the same on every run.
-    laid_out = fit.repartition("game_id").sortWithinPartitions("game_id")
-    return Pipeline(stages=stages).fit(laid_out.select(*features, "home_win"))
-
-
-def score_pipeline(model: PipelineModel, games: DataFrame) -> DataFrame:
-    """Add ``home_win_prob`` from an MLlib classifier."""
-    home_win_prob = vector_to_array(F.col("probability"))[1].alias("home_win_prob")
-    return model.transform(games).select(*games.columns, home_win_prob)
-
-
 def with_market_inputs(games: DataFrame, defense: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Add inputs for a linear model from ``market_prob`` and both sides' defensive form.
 
@@ -88,17 +58,10 @@ def with_market_inputs(games: DataFrame, defense: Sequence[str]) -> tuple[DataFr
     reflects what the features know, so they get a second weight that applies to priced games only.
     Returns the games and the names of all inputs.
     """
-    gaps = {
-        f"{name}_diff": f"nvl({' - '.join(f'{side}_{name}' for side in reversed(SIDES))}, 0)"
-        for name in defense
-    }
+    gaps = {f"{name}_diff": f"nvl(away_{name} - home_{name}, 0)" for name in defense}
     market = {
         "is_priced": "double(market_prob IS NOT NULL)",
         "market_log_odds": "nvl(ln(try_divide(market_prob, 1 - market_prob)), 0)",
         **{f"priced_{name}": f"IF(market_prob IS NULL, 0, {name})" for name in FEATURES},
     }
     return games.select("*", *named(**gaps, **market)), [*FEATURES, *gaps, *market]
-
-
-def _labelled_vectors(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    return rows.select(*named(features=array_to_vector(F.array(*features)), label=label))

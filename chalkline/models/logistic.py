@@ -1,13 +1,14 @@
-"""A small logistic win model per league, all leagues at once, by Newton's method.
+"""Ridge-penalised logistic win models, for all games together or for every league at once.
 
-Each minimises its league's summed log loss plus half the squares of all weights, the intercept
-included, so that even a league with one class has a unique solution.
+With so few features the Hessian is tiny, and Newton's method reaches the exact optimum in about six
+passes over the games, where MLlib's L-BFGS needs dozens.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.scoring import sigmoid
+from chalkline.models.blocks import RowBlocks
+from chalkline.models.linear import LinearModel
 from chalkline.models.network import logistic
 from chalkline.operators.skew import broadcast_if_small, by_group_size
 from chalkline.runtime import checkpoint, checkpoint_measured
@@ -25,8 +28,31 @@ _SETTLED = 1e-7
 _MAX_STEPS = 100
 
 
+def fit_logistic(training: DataFrame, features: Sequence[str] = FEATURES) -> LinearModel:
+    """Minimise the summed log loss of ``home_win`` plus half the squared weights.
+
+    The intercept is not penalised, so there is no model unless both classes occur.
+    """
+    penalty = np.r_[0, np.ones(len(features))]
+    weights = np.zeros(len(penalty))
+    with RowBlocks(training, ["1", *features, "home_win"]) as blocks:
+        for _ in range(_MAX_STEPS):
+            totals = np.zeros(2 + len(weights) * (len(weights) + 1))
+            wins, losses, *derivatives = totals + blocks.total(partial(_examine_block, weights))
+            if not (wins and losses):
+                return LinearModel(None, {})
+            weights, step = _newton_step(weights, np.reshape(derivatives, (len(weights), -1)), penalty)
+            if step < _SETTLED:
+                intercept, *slopes = weights.tolist()
+                return LinearModel(intercept, dict(zip(features, slopes)))
+    raise ArithmeticError("The logistic model did not converge")
+
+
 def fit_league_models(training: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """One row per league, with ``intercept`` and a ``<feature>_weight`` for each feature."""
+    """One row per league, with ``intercept`` and a ``<feature>_weight`` for each feature.
+
+    Here the intercept is penalised too, so that even a league with one class has a unique model.
+    """
     rows = training.select("league_id", "home_win", *features)
     fitted = by_group_size(
         rows,
@@ -104,8 +130,16 @@ def _loss_derivatives(inputs: np.ndarray, won: np.ndarray, weights: np.ndarray)
     return inputs.T @ np.c_[chance - won, inputs * (chance * (1 - chance))[:, None]]
 
 
-def _newton_step(weights: np.ndarray, derivatives: np.ndarray) -> tuple[np.ndarray, float]:
-    step = np.linalg.solve(derivatives[:, 1:] + np.eye(len(weights)), derivatives[:, 0] + weights)
+def _examine_block(weights: np.ndarray, block: np.ndarray) -> np.ndarray:
+    inputs, won = block[:, :-1], block[:, -1]
+    return np.r_[won.sum(), (1 - won).sum(), _loss_derivatives(inputs, won, weights).ravel()]
+
+
+def _newton_step(
+    weights: np.ndarray, derivatives: np.ndarray, penalty: np.ndarray | float = 1.0
+) -> tuple[np.ndarray, float]:
+    hessian = derivatives[:, 1:] + penalty * np.eye(len(weights))
+    step = np.linalg.solve(hessian, derivatives[:, 0] + penalty * weights)
     return weights - step, float(np.abs(step).max())
 
 

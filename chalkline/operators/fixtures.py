@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.odds import implied_probability, outcome_price, us_odds
 from chalkline.functions.values import named, utc_date
-from chalkline.operators.skew import join_summary
 from chalkline.schemas import FIXTURES, SIDES, SNAPSHOT_ORDER, both_sides
 
 
@@ -121,5 +120,5 @@ def link_events(events: DataFrame, games: DataFrame, *keep: str) -> DataFrame:
         *named(game=f"min_by(struct({', '.join(details)}), struct(days_early, game_id))")
     )
     dated = events.withColumn("start_date", utc_date("commence_time"))
-    linked = join_summary(dated, best, meeting, "left")
+    linked = dated.join(best, meeting, "left")
     return linked.select("event_id", "league_id", "commence_time", "game.*")

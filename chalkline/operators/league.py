@@ -9,6 +9,7 @@ from chalkline.operators import form
 from chalkline.operators.elo import RATING_SCALE, elo_ratings
 from chalkline.operators.features import rest_diff
 from chalkline.operators.games import (
+    OFFENSE_TALLIES,
     flag_plays,
     game_results,
     game_totals,
@@ -24,7 +25,21 @@ SEASON_KEY = ("league_id", "season")
 DEFENSE_MEASURES = ("yards_allowed", "epa_allowed", "pressure_rate")
 DEFENSE_FORM = tuple(f"rolling_{name}" for name in DEFENSE_MEASURES)
 
-_YARDS_AND_EPA = {"yards": "yards_gained", "epa_sum": "epa", "epa_count": "int(epa IS NOT NULL)"}
+_YARDS_AND_EPA = {name: OFFENSE_TALLIES[name] for name in ("yards_sum", "epa_sum", "epa_count")}
+DEFENSE_TALLIES = {
+    **_YARDS_AND_EPA,
+    "dropbacks": "int(pass_attempt = 1)",
+    "pressures": "IF(pass_attempt = 1 AND (sack = 1 OR qb_hit = 1), 1, 0)",
+}
+
+# How a drive can end, judged by its last play. The first that applies counts.
+_DRIVE_ENDINGS = {
+    "turnover": "is_turnover",
+    "touchdown": "touchdown = 1",
+    "punt": "play_type = 'punt'",
+    "field_goal": "play_type = 'field_goal'",
+    "other": "true",
+}
 
 
 def team_season_offense(plays: DataFrame) -> DataFrame:
@@ -39,8 +54,8 @@ def team_season_offense(plays: DataFrame) -> DataFrame:
     return sides.groupBy(*SEASON_KEY, "team").agg(
         *named(
             games="count(*)",
-            yards="nvl(sum(yards), 0)",
-            yards_per_game="nvl(sum(yards), 0) / count(*)",
+            yards="nvl(sum(yards_sum), 0)",
+            yards_per_game="nvl(sum(yards_sum), 0) / count(*)",
             epa_per_play="try_divide(sum(epa_sum), sum(epa_count))",
             points_per_game="avg(score)",
             touchdown_rate="try_divide(sum(touchdowns), sum(snaps))",
@@ -48,17 +63,15 @@ def team_season_offense(plays: DataFrame) -> DataFrame:
     )
 
 
-def team_defense_form(plays: DataFrame) -> DataFrame:
-    """What each defense allowed in every game, and the means over its previous three games."""
-    tallies = {
-        **_YARDS_AND_EPA,
-        "dropbacks": "int(pass_attempt = 1)",
-        "pressures": "IF(pass_attempt = 1 AND (sack = 1 OR qb_hit = 1), 1, 0)",
-    }
-    games = settle_games(game_totals(plays, tallies))
-    allowed = stack_sides(games, ["league_id", *GAME_ORDER], ["team"], opponent=tallies).selectExpr(
+def team_defense_form(totals: DataFrame) -> DataFrame:
+    """What each defense allowed in every game, and the means over its previous three games.
+
+    ``totals`` are game totals that include the ``DEFENSE_TALLIES``.
+    """
+    sides = stack_sides(settle_games(totals), ["league_id", *GAME_ORDER], ["team"], DEFENSE_TALLIES)
+    allowed = sides.selectExpr(
         "*",
-        "opponent_yards AS yards_allowed",
+        "opponent_yards_sum AS yards_allowed",
         "try_divide(opponent_epa_sum, opponent_epa_count) AS epa_allowed",
         "try_divide(opponent_pressures, opponent_dropbacks) AS pressure_rate",
     )
@@ -96,6 +109,8 @@ def passer_form(plays: DataFrame) -> DataFrame:
 def drive_summaries(plays: DataFrame) -> DataFrame:
     """Each unbroken possession of a regular-season game, and how it ended."""
     possessions = flag_plays(regular_season(plays)).where("posteam IN (home_team, away_team)")
+    # Endings travel as numbers, which keeps the aggregate in a hash table.
+    cases = (f"WHEN {rule} THEN {number}" for number, rule in enumerate(_DRIVE_ENDINGS.values(), 1))
     snaps = possessions.selectExpr(
         "game_id",
         "play_id",
@@ -103,10 +118,7 @@ def drive_summaries(plays: DataFrame) -> DataFrame:
         "is_play",
         "yards_gained",
         "epa",
-        """CASE WHEN is_turnover THEN 'turnover'
-                WHEN touchdown = 1 THEN 'touchdown'
-                WHEN play_type IN ('punt', 'field_goal') THEN play_type
-                ELSE 'other' END AS ending""",
+        f"CASE {' '.join(cases)} END AS ending",
     )
     games = OrderedGroups.of(snaps, ["game_id"], ["play_id"], census=plays)
     return games.with_runs("drive_no", ["team"]).rows.groupBy("game_id", "drive_no", "team").agg(
@@ -116,7 +128,7 @@ def drive_summaries(plays: DataFrame) -> DataFrame:
             plays="count_if(is_play)",
             yards="nvl(sum(yards_gained), 0)",
             total_epa="nvl(sum(epa), 0)",
-            ending="max_by(ending, play_id)",
+            ending=f"elt(max_by(ending, play_id), {', '.join(map(repr, _DRIVE_ENDINGS))})",
         )
     )
 

@@ -74,18 +74,23 @@ def bookmaker_margins(snapshots: DataFrame) -> DataFrame:
         .withColumn("fetch_date", utc_date("fetched_at"))
         .selectExpr("bookmaker", "trunc(fetch_date, 'month') AS month_start", "event_id", "overround")
     )
-    totals = quotes.groupBy(*group).agg(
+    # One pass counts the quotes per margin, and the events under a null margin.
+    counted = quotes.groupingSets(
+        [[*group, "overround"], [*group, "event_id"]], *group, "overround", "event_id"
+    ).agg(*named(equal="count(*)"))
+    margins = counted.groupBy(*group, "overround").agg(
+        *named(equal="sum(equal) FILTER (WHERE event_id IS NULL)", events="count(event_id)")
+    )
+    ordered = OrderedGroups.of(margins, group, ["overround"])
+    totals = ordered.rows.groupBy(*group).agg(
         *named(
-            quotes="count(*)",
-            listed_events="count(DISTINCT event_id)",
-            mean_overround="avg(overround)",
+            quotes="sum(equal)",
+            listed_events="sum(events)",
+            mean_overround="sum(equal * overround) / sum(equal)",
         )
     )
-    margins = quotes.groupBy(*group, "overround").agg(*named(equal="count(*)"))
-    ranked = OrderedGroups.of(margins, group, ["overround"]).with_totals_before(lower="equal")
-    middle = join_summary(ranked.rows, totals, group).where(
-        "2 * lower <= quotes AND 2 * (lower + equal) >= quotes"
-    )
+    ranked = join_summary(ordered.with_totals_before(lower="equal").rows, totals, group)
+    middle = ranked.where("2 * lower <= quotes AND 2 * (lower + equal) >= quotes")
     return middle.groupBy(*totals.columns).agg(*named(median_overround="avg(overround)"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.values import named
-from chalkline.operators.skew import SLICE, oversized_groups, range_slices
+from chalkline.operators.skew import SLICE, groups_fit, range_slices
 from chalkline.runtime import checkpoint, checkpoint_measured, group_limit
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -26,6 +26,21 @@ def over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str
     return f"OVER ({partition} {sort} {frame})"
 
 
+def drop_copies(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], fits_tasks: bool
+) -> DataFrame:
+    """Keep each row once, where rows that are equal in keys and order are exact copies.
+
+    Groups that fit a task are sorted, which needs no hash table of whole rows and leaves each group
+    together for the next step. Otherwise copies are combined before the shuffle and spread out.
+    """
+    if not fits_tasks:
+        return rows.distinct()
+    window = over(keys, order)
+    marked = rows.selectExpr("*", f"row_number() {window} = rank() {window} AS _is_first_copy")
+    return marked.where("_is_first_copy").drop("_is_first_copy")
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Groups of rows in a strict ascending order, where each row can look back over its group.
@@ -54,11 +69,10 @@ class OrderedGroups:
         """
         if census is None:
             rows, total = checkpoint_measured(rows)
-            fits = total <= group_limit(rows.sparkSession) or oversized_groups(rows, keys).isEmpty()
+            fits = total <= group_limit(rows.sparkSession) or groups_fit(rows, keys)
         else:
-            fits = oversized_groups(census, [key for key in keys if key in census.columns]).isEmpty()
-            # If every group fits, one shuffle serves both dropping the copies and the windows.
-            rows = (rows.repartition(*keys) if fits else rows).distinct()
+            fits = groups_fit(census, [key for key in keys if key in census.columns])
+            rows = drop_copies(rows, keys, order, fits)
         return cls(rows if fits else range_slices(rows, [*keys, *order]), keys, order)
 
     def with_totals_before(self, **values: str) -> OrderedGroups:

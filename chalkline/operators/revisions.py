@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from chalkline.functions.values import NOISE, nan_to_null
-from chalkline.operators.ordered import over
+from chalkline.operators.ordered import drop_copies, over
+from chalkline.operators.skew import groups_fit
 from chalkline.schemas import DELETED, PLAY_FIELDS, PLAY_KEY
 
 # A deleted play stays as a marker, so that an older revision arriving later cannot bring it back.
@@ -21,9 +22,14 @@ PLAY_STATES = PLAY_FIELDS | {
 _SUMMATION_ERROR = 1e-12
 
 
+def distinct_plays(plays: DataFrame) -> DataFrame:
+    """Each play once, with a game's plays kept together unless some game is too large for that."""
+    return drop_copies(plays, ["game_id"], ["play_id"], groups_fit(plays, ["game_id"]))
+
+
 def published_states(plays: DataFrame) -> DataFrame:
     """Each play once, as it was first published."""
-    return _without_nan(plays).distinct().selectExpr(
+    return _without_nan(distinct_plays(plays)).selectExpr(
         *PLAY_FIELDS,
         "bigint(NULL) AS revision_id",
         "published_at AS changed_at",
@@ -59,10 +65,10 @@ def live_plays(states: DataFrame) -> DataFrame:
 
 def revised_games(plays: DataFrame, revisions: DataFrame) -> DataFrame:
     """The corrected plays of just those games that have a revision."""
-    untouched = plays.join(revisions.select("game_id").distinct(), "game_id", "left_semi").join(
-        revisions.select(*PLAY_KEY).distinct(), list(PLAY_KEY), "left_anti"
-    )
-    return live_plays(published_states(untouched).unionByName(deciding_revisions(revisions)))
+    affected = plays.join(revisions.select("game_id").distinct(), "game_id", "left_semi")
+    revised = deciding_revisions(revisions)
+    untouched = published_states(affected).join(revised, list(PLAY_KEY), "left_anti")
+    return live_plays(untouched.unionByName(revised))
 
 
 def compare_rows(before: DataFrame, after: DataFrame, key: Sequence[str], tolerance: float = NOISE) -> DataFrame:

@@ -21,6 +21,17 @@ def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sizes.where(f"_rows > {group_limit(rows.sparkSession)}").drop("_rows")
 
 
+def groups_fit(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether every key's rows may be given to one task. Only the key columns are read."""
+    return oversized_groups(rows, keys).isEmpty()
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Before costly work per row, share out a scan that has too few splits to use the cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark narrow, counted rows for broadcast; beyond the bound the join shuffles them."""
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows

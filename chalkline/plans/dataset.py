@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.models.network import Network, dense_forward, pick_network
 from chalkline.operators import features, fixtures, games, predictions, serving, splits
+from chalkline.operators.skew import spread
 from chalkline.schemas import FEATURE_INPUTS
 from chalkline.sources import odds_feed
 from chalkline.sources.tables import read_table
@@ -40,6 +41,11 @@ class Dataset:
         """The archive of the odds feed."""
         return self.table("odds_events")
 
+    @cached_property
+    def responses(self) -> DataFrame:
+        """The feed's raw answers."""
+        return spread(self.table("odds_responses"), "response_id")
+
     @cached_property
     def network(self) -> Network:
         """The saved model in current use."""
@@ -83,7 +89,7 @@ class Dataset:
     @cached_property
     def listings(self) -> DataFrame:
         """Everything that the feed's raw responses list, with prices and any fault."""
-        return fixtures.flatten_odds(odds_feed.judge_listings(self.table("odds_responses")))
+        return fixtures.flatten_odds(odds_feed.judge_listings(self.responses))
 
     @cached_property
     def fixtures(self) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.operators import fixtures, names, quality
+from chalkline.operators.skew import spread
 from chalkline.plans.dataset import Dataset
 from chalkline.runtime import checkpoint, output_folder
 from chalkline.sources import odds_feed, play_files, stores
@@ -15,6 +16,11 @@ from chalkline.sources.tables import load_seasons, read_table
 MODEL_SEASONS = (2024, 2025)
 
 
+def export_plays(plays: DataFrame, path: str, label: str = "run") -> None:
+    """Write plays as CSV. A file with line breaks in its fields is read by one task, so write many."""
+    stores.write_plays_csv(spread(plays, "game_id"), path, label)
+
+
 def export_season_plays(
     spark: SparkSession,
     data_dir: str,
@@ -23,14 +29,15 @@ def export_season_plays(
 ) -> DataFrame:
     """Export the chosen seasons as CSV, and total each season from the files as read back."""
     path = f"{output_folder(spark, output_dir)}/plays_csv"
-    stores.write_plays_csv(load_seasons(spark, data_dir, seasons), path)
+    export_plays(load_seasons(spark, data_dir, seasons), path)
     return quality.export_summary(stores.read_plays_csv(spark, path))
 
 
 def read_play_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load landed CSV files into a typed table, and quarantine bad files and records."""
     folder = output_folder(spark, output_dir)
-    judged = checkpoint(play_files.judge_records(read_table(spark, data_dir, "play_files")))
+    files = spread(read_table(spark, data_dir, "play_files"), "file_id")
+    judged = checkpoint(play_files.judge_records(files))
     stores.write_table(play_files.quarantined_records(judged), f"{folder}/play_quarantine")
     return stores.store(play_files.accepted_plays(judged), f"{folder}/landed_plays")
 
@@ -46,7 +53,7 @@ def ingest_odds_feed(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def odds_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every raw response, with counts of its listed, incomplete and priced events."""
-    return fixtures.feed_health(odds_feed.parse_responses(read_table(spark, data_dir, "odds_responses")))
+    return fixtures.feed_health(odds_feed.parse_responses(Dataset(spark, data_dir).responses))
 
 
 def play_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.models import strengths
-from chalkline.operators import components, elo, league
+from chalkline.operators import components, elo, games, league
 from chalkline.plans.dataset import Dataset
 
 
@@ -16,7 +16,8 @@ def team_season_offense(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_defense_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each defense allowed in every game, and its form before the game."""
-    return league.team_defense_form(Dataset(spark, data_dir).plays)
+    totals = games.game_totals(Dataset(spark, data_dir).plays, league.DEFENSE_TALLIES)
+    return league.team_defense_form(totals)
 
 
 def passer_form(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Only the plays of changed games are read again. A change reaches later games through form and
 ratings but never another league, so features are recomputed from the stored per-game rows of the
-leagues concerned, and only the rows that differ are written.
+leagues concerned, and only the rows that it can reach are written.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.values import utc_date
+from chalkline.functions.values import named, utc_date
 from chalkline.operators import features, games, revisions
+from chalkline.operators.skew import join_summary
 from chalkline.plans.dataset import Dataset
 from chalkline.runtime import output_folder
-from chalkline.schemas import BOX_SCORES, FEATURE_INPUTS, FEATURES, GAME_FEATURES, PLAY_KEY
+from chalkline.schemas import BOX_SCORES, FEATURES, GAME_FEATURES, PLAY_KEY
 from chalkline.sources.keyed_table import KeyedTable
 
 _ORIGINAL = "original"
@@ -29,7 +30,8 @@ def merge_play_revisions(spark: SparkSession, data_dir: str, output_dir: str | N
     """Store the plays, apply all corrections, additions and deletions, and return the table."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
     table = KeyedTable(spark, f"{folder}/revised_plays", revisions.PLAY_STATES, PLAY_KEY)
-    table.write(revisions.published_states(data.plays), _ORIGINAL)
+    if not table.has(_ORIGINAL):
+        table.write(revisions.published_states(data.plays), _ORIGINAL)
     apply_revisions(table, data.table("play_revisions"))
     return revisions.live_plays(table.read())
 
@@ -45,8 +47,7 @@ def refresh_revised_features(spark: SparkSession, data_dir: str, output_dir: str
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
     table = KeyedTable(spark, f"{folder}/revised_features", GAME_FEATURES, ["game_id"])
     if not table.has(_ORIGINAL):
-        once_each = data.plays.select("play_id", *FEATURE_INPUTS).distinct()
-        table.write(features.game_features(once_each), _ORIGINAL)
+        table.write(features.game_features(revisions.distinct_plays(data.plays)), _ORIGINAL)
 
     delivered = data.table("play_revisions")
     stored = table.read().join(delivered.select("league_id").distinct(), "league_id", "left_semi")
@@ -91,10 +92,10 @@ def deliver_plays(plays: DataFrame, batch: int, folder: str) -> None:
         span = {"first_batch": "min(first_batch)", "last_batch": "max(last_batch)"}
         totals.write(games.merge_game_totals(arrived.unionByName(earlier), **span), label)
 
-    leagues = totals.written_by(label).select("league_id").distinct()
-    current, stored = (rows.read().join(leagues, "league_id", "left_semi") for rows in (totals, table))
-    fresh = features.features_from_box_scores(games.finish_box_scores(current, *_BATCH_SPAN))
-    table.write(revisions.differing_rows(stored, fresh, table.key), label)
+    changed = totals.written_by(label).groupBy("league_id").agg(*named(since="min(least_date)"))
+    leagues = join_summary(totals.read(), changed, ["league_id"])
+    fresh = features.features_from_box_scores(games.finish_box_scores(leagues, *_BATCH_SPAN, "since"))
+    table.write(fresh.where("game_date >= since"), label)
 
 
 def _revision_label() -> str:

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.scoring import sigmoid
 from chalkline.functions.values import named
-from chalkline.models import baselines, league_models
+from chalkline.models import linear, logistic, trees
 from chalkline.models.network import dense_forward, load_network, save_network
 from chalkline.models.scaler import apply_scaler, fit_scaler, scaler_table
 from chalkline.models.training import PASSES, Trial, train_networks
 from chalkline.operators import league, market, splits
-from chalkline.operators.features import game_features
+from chalkline.operators.features import features_from_box_scores, game_features
+from chalkline.operators.fixtures import link_events
+from chalkline.operators.games import OFFENSE_TALLIES, finish_box_scores, game_totals, settle_games
 from chalkline.operators.metrics import classification_metrics
 from chalkline.operators.sides import attach_sides
 from chalkline.operators.splits import IS_TEST, IS_TRAINING
@@ -97,7 +99,7 @@ def logistic_baseline(spark: SparkSession, data_dir: str, output_dir: str | None
     """A linear win model, the yardstick that the network has to beat."""
     folder = output_folder(spark, output_dir)
     scaled = _standardised(Dataset(spark, data_dir).matrix)
-    model = baselines.fit_logistic(scaled.where(IS_TRAINING))
+    model = logistic.fit_logistic(scaled.where(IS_TRAINING))
     stores.write_table(model.table(spark), f"{folder}/logistic_weights")
     scored = scaled.withColumn("home_win_prob", sigmoid(model.score()))
     _report(classification_metrics(scored, ["split"]), f"{folder}/logistic_metrics")
@@ -107,19 +109,19 @@ def logistic_baseline(spark: SparkSession, data_dir: str, output_dir: str | None
 def per_league_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A linear win model for every league, each with its own weights and home advantage."""
     scaled = _standardised(Dataset(spark, data_dir).matrix)
-    fitted = league_models.fit_league_models(scaled.where(IS_TRAINING))
+    fitted = logistic.fit_league_models(scaled.where(IS_TRAINING))
     models = stores.store(fitted, f"{output_folder(spark, output_dir)}/league_weights")
-    scored = league_models.score_league_models(scaled, models)
+    scored = logistic.score_league_models(scaled, models)
     return scored.select("game_id", "league_id", "split", "home_win", "home_win_prob")
 
 
 def boosted_trees_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Boosted decision trees on the network's features and split, as its challenger."""
     matrix, folder = Dataset(spark, data_dir).matrix, output_folder(spark, output_dir)
-    model = baselines.fit_boosted_trees(matrix.where("split = 'fit'"))
+    model = trees.fit_boosted_trees(matrix.where("split = 'fit'"))
     with VersionedFolder(spark, f"{folder}/trees").publish() as path:
         model.save(path)
-    scored = baselines.score_pipeline(model, matrix)
+    scored = trees.score_pipeline(model, matrix)
     _report(classification_metrics(scored, ["split"]), f"{folder}/tree_metrics")
     return scored.select(*_SCORED)
 
@@ -127,13 +129,16 @@ def boosted_trees_model(spark: SparkSession, data_dir: str, output_dir: str | No
 def market_informed_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A linear win model that also knows both defenses' form and the closing market."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    closing = market.closing_lines(data.links, market.market_lines(data.snapshots))
-    defended = attach_sides(data.matrix, league.team_defense_form(data.plays), league.DEFENSE_FORM)
-    games, inputs = baselines.with_market_inputs(defended.join(closing, "game_id", "left"), league.DEFENSE_FORM)
-    games = checkpoint(games)
+    totals = checkpoint(game_totals(data.plays, OFFENSE_TALLIES | league.DEFENSE_TALLIES))
+    matrix = splits.training_matrix(features_from_box_scores(finish_box_scores(totals)))
+    links = link_events(data.events, settle_games(totals))
+    closing = market.closing_lines(links, market.market_lines(data.snapshots))
+    defended = attach_sides(matrix, league.team_defense_form(totals), league.DEFENSE_FORM)
+    known = checkpoint(defended.join(closing, "game_id", "left"))
+    games, inputs = linear.with_market_inputs(known, league.DEFENSE_FORM)
     scaler = fit_scaler(games.where(IS_TRAINING), inputs)
     scaled = apply_scaler(games, scaler)
-    model = baselines.fit_logistic(scaled.where(IS_TRAINING), inputs)
+    model = logistic.fit_logistic(scaled.where(IS_TRAINING), inputs)
     stores.write_table(scaler_table(spark, scaler), f"{folder}/market_scaler")
     stores.write_table(model.table(spark), f"{folder}/market_weights")
     scored = scaled.withColumn("home_win_prob", sigmoid(model.score()))
@@ -145,7 +150,7 @@ def margin_model(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """A linear model of the home team's winning margin."""
     folder = output_folder(spark, output_dir)
     scaled = _standardised(splits.training_matrix(Dataset(spark, data_dir).features, "home_margin"))
-    model = baselines.fit_margin(scaled.where(IS_TRAINING))
+    model = linear.fit_margin(scaled.where(IS_TRAINING))
     stores.write_table(model.table(spark), f"{folder}/margin_weights")
     predicted = scaled.select("game_id", "split", "home_margin", *named(predicted_margin=model.score()))
     error = named(games="count(home_margin)", mean_abs_error="avg(abs(home_margin - predicted_margin))")

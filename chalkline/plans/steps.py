@@ -11,9 +11,9 @@ from chalkline.functions.values import named
 from chalkline.models import network, scaler
 from chalkline.models.training import Trial, train_networks
 from chalkline.operators import elo, features, fixtures, form, games, metrics, predictions, serving, sides, splits
-from chalkline.operators.splits import IS_TEST, IS_TRAINING
+from chalkline.operators.splits import IS_TRAINING
 from chalkline.plans.dataset import Dataset
-from chalkline.plans.ingestion import MODEL_SEASONS
+from chalkline.plans.ingestion import MODEL_SEASONS, export_plays
 from chalkline.runtime import output_folder
 from chalkline.schemas import (
     EWMA_FORM,
@@ -44,7 +44,7 @@ def season_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_plays_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the plays of all seasons, and return them as the files hold them."""
     path = f"{output_folder(spark, output_dir)}/all_plays_csv"
-    stores.write_plays_csv(Dataset(spark, data_dir).plays, path)
+    export_plays(Dataset(spark, data_dir).plays, path)
     return stores.read_plays_csv(spark, path)
 
 

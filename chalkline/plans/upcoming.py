@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.models import diagnostics
 from chalkline.models.network import dense_forward, each_network
 from chalkline.operators import features, neighbours, predictions, serving
+from chalkline.operators.sides import pair_sides
 from chalkline.plans.dataset import Dataset
 from chalkline.plans.history import build_game_features
 from chalkline.runtime import checkpoint, output_folder
-from chalkline.schemas import FEATURES, PREDICTIONS, both_sides
+from chalkline.schemas import FEATURES, MEASURES, PREDICTIONS, PREGAME, both_sides
 from chalkline.sources import odds_feed, site, stores
 
 
@@ -64,6 +65,10 @@ def ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten past games whose inputs are most like each upcoming game's, and how they ended."""
     data = Dataset(spark, data_dir)
-    past = features.feature_matrix(data.features)
+    history = checkpoint(data.history.drop(*MEASURES))
+    upcoming = serving.matchup_features(data.fixtures, serving.serving_profiles(history))
+    past = features.with_differences(pair_sides(history, ["game_id", "home_win"], PREGAME))
     scaler = data.network.scaler
-    return neighbours.similar_games(data.matchups, past, scaler.features, scaler.scales)
+    return neighbours.similar_games(
+        upcoming, features.feature_matrix(past), scaler.features, scaler.scales
+    )

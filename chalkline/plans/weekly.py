@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.models.network import dense_forward, load_network
 from chalkline.operators import fixtures, predictions, serving
 from chalkline.plans.dataset import Dataset
-from chalkline.plans.ingestion import MODEL_SEASONS
+from chalkline.plans.ingestion import MODEL_SEASONS, export_plays
 from chalkline.plans.modelling import train_win_model
 from chalkline.runtime import checkpoint, output_folder
 from chalkline.schemas import FEATURES, PREDICTIONS, both_sides
@@ -39,7 +39,7 @@ def weekly_run(
     run_id = run_id or f"{datetime.now(UTC):%G-W%V}"
 
     def export() -> None:
-        stores.write_plays_csv(load_seasons(spark, data_dir, seasons), f"{folder}/plays_csv", run_id)
+        export_plays(load_seasons(spark, data_dir, seasons), f"{folder}/plays_csv", run_id)
 
     def build() -> None:
         train_win_model(stores.read_plays_csv(spark, f"{folder}/plays_csv"), folder, run_id)

@@ -41,25 +41,15 @@ def judge_records(files: DataFrame) -> DataFrame:
     holds the offending text. Records are numbered from 1 after the header, and a fault of the whole
     file has ``record_no`` 0.
     """
-    records = _split_records(files)
-    texts = records.select(
-        "*",
-        *named(
-            **{
-                f"{name}_text": _field_text(f"get(fields, places[{number}])")
-                for number, name in enumerate(FILE_FIELDS)
-            }
-        ),
-    )
-    typed = texts.select(
-        "*", *named(**{name: _typed(f"{name}_text", kind) for name, kind in FILE_FIELDS.items()})
-    )
+    texts = {name: f"texts[{place}]" for place, name in enumerate(FILE_FIELDS)}
+    values = {name: _typed(texts[name], kind) for name, kind in FILE_FIELDS.items()}
+    typed = _split_records(files).select("*", *named(**values))
     return typed.selectExpr(
         "file_id",
         "record_no",
         "league_id",
         *FILE_FIELDS,
-        f"{_first_fault()} AS reason",
+        f"{_first_fault(texts)} AS reason",
         "IF(reason IS NULL, NULL, line) AS record",
     )
 
@@ -76,6 +66,7 @@ def quarantined_records(judged: DataFrame) -> DataFrame:
 
 
 def _split_records(files: DataFrame) -> DataFrame:
+    """A row per record, with ``texts``: the wanted fields in our order, null where missing."""
     wanted = f"array({', '.join(map(repr, FILE_FIELDS))})"
     headed = files.selectExpr(
         "file_id",
@@ -97,17 +88,16 @@ def _split_records(files: DataFrame) -> DataFrame:
         "posexplode(IF(file_fault IS NULL, lines, array(get(lines, 0)))) AS (record_no, line)",
     )
     records = lines.where("record_no > 0 OR file_fault IS NOT NULL")
-    return records.selectExpr("*", f"{_fields('line')} AS fields")
+    text = """IF(get(fields, at) IN ('', 'NA', 'NaN'), NULL, replace(get(fields, at), '""', '"'))"""
+    return records.selectExpr(
+        "*", f"{_fields('line')} AS fields", f"transform(places, at -> {text}) AS texts"
+    )
 
 
 def _fields(line: str) -> str:
     return f"regexp_extract_all(concat(',', {line}), r'{_FIELD_CONTENT}')"
 
 
-def _field_text(field: str) -> str:
-    return f"""IF({field} IN ('', 'NA', 'NaN'), NULL, replace({field}, '""', '"'))"""
-
-
 def _typed(text: str, kind: str) -> str:
     if kind == "string":
         return text
@@ -115,14 +105,14 @@ def _typed(text: str, kind: str) -> str:
     return f"IF(abs({value}) < double('inf'), {value}, NULL)" if kind == "double" else value
 
 
-def _first_fault() -> str:
+def _first_fault(texts: dict[str, str]) -> str:
     faults = {
         f"NOT line RLIKE r'{_SOUND_RECORD}'": "unbalanced quotes",
         "size(fields) != width": "wrong number of fields",
     }
     for name, kind in FILE_FIELDS.items():
         if kind != "string":
-            faults[f"{name} IS NULL AND {name}_text IS NOT NULL"] = f"unreadable {name}"
+            faults[f"{name} IS NULL AND {texts[name]} IS NOT NULL"] = f"unreadable {name}"
     for name in MANDATORY_FIELDS:
         faults[f"{name} IS NULL"] = f"missing {name}"
     cases = " ".join(f"WHEN {condition} THEN '{reason}'" for condition, reason in faults.items())
