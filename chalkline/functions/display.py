@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.values import ColumnOrName, as_column, nan_to_null
 
-_HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\t": "&#9;", "\n": "&#10;", "\r": "&#13;"}
+_HTML_ENTITIES = {
+    "&": "&amp;",
+    "<": "&lt;",
+    ">": "&gt;",
+    '"': "&quot;",
+    "\t": "&#9;",
+    "\n": "&#10;",
+    "\r": "&#13;",
+}
 
 
 def to_percent(share: ColumnOrName) -> Column:

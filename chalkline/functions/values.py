@@ -24,7 +24,9 @@ def as_column(value: ColumnOrName) -> Column:
 def named(**expressions: Column | str) -> list[Column]:
     """Columns for ``select`` or ``agg``, given as ``name=column`` or ``name="SQL expression"``."""
     return [
-        F.expr(f"{expression} AS `{name}`") if isinstance(expression, str) else expression.alias(name)
+        F.expr(f"{expression} AS `{name}`")
+        if isinstance(expression, str)
+        else expression.alias(name)
         for name, expression in expressions.items()
     ]
 

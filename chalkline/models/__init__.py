@@ -1 +1 @@
-"""Fitting, storing, scoring and examining models. Only parameters and metrics are ever collected."""
+"""Fitting, storing, scoring and examining models. Only parameters and metrics are collected."""

@@ -34,7 +34,9 @@ class RowBlocks:
                 yield pa.record_batch([present, pa.array(blocks, pa.binary())], ["part", "block"])
 
         doubles = (f"double({column}) AS c{place}" for place, column in enumerate(columns))
-        packed = rows.selectExpr(f"int({part})", *doubles).mapInArrow(pack, "part int, block binary")
+        packed = rows.selectExpr(f"int({part})", *doubles).mapInArrow(
+            pack, "part int, block binary"
+        )
         blocks, last_partition = checkpoint_measured(packed, "max(spark_partition_id())")
         self._blocks = blocks.persist()
         self._partitions = (last_partition or 0) + 1

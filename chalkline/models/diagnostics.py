@@ -69,7 +69,8 @@ def feature_drift(scaled: DataFrame, features: Sequence[str] = FEATURES) -> Data
             training=shares("NOT is_test"),
         )
     )
-    index = "aggregate(zip_with(test, training, (t, r) -> (t - r) * ln(t / r)), 0D, (a, b) -> a + b)"
+    terms = "zip_with(test, training, (t, r) -> (t - r) * ln(t / r))"
+    index = f"aggregate({terms}, 0D, (total, term) -> total + term)"
     return summary.selectExpr(
         "feature",
         "IF(has_both, mean, NULL) AS test_mean",
@@ -82,7 +83,8 @@ def correlations(games: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The Pearson correlation of every two columns, over the games that have both."""
     pairs = list(combinations(sorted(columns), 2))
     values = ", ".join(
-        f"{number}, double({first}), double({second})" for number, (first, second) in enumerate(pairs)
+        f"{number}, double({first}), double({second})"
+        for number, (first, second) in enumerate(pairs)
     )
     known = games.selectExpr(f"stack({len(pairs)}, {values}) AS (pair_no, x, y)")
     moments = known.where("x + y IS NOT NULL").groupBy("pair_no").agg(
@@ -104,7 +106,9 @@ def correlations(games: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def ensemble_scores(events: DataFrame, networks: Iterable[Network], per_pass: int = 32) -> DataFrame:
+def ensemble_scores(
+    events: DataFrame, networks: Iterable[Network], per_pass: int = 32
+) -> DataFrame:
     """The mean, range and votes of any number of networks for each event.
 
     A task receives ``per_pass`` networks at most; the others follow in further passes.

@@ -79,7 +79,9 @@ def _fit_in_task(
         for groups in _whole_groups(batches, keys):
             yield from fit_batch(groups).to_batches()
 
-    layout = rows.select(*keys).selectExpr("*", "string(NULL) AS term", "double(NULL) AS effect").schema
+    layout = rows.select(*keys).selectExpr(
+        "*", "string(NULL) AS term", "double(NULL) AS effect"
+    ).schema
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(fit_partition, layout)
 
 
@@ -107,14 +109,20 @@ def _fit_across_tasks(
     pairs = ", ".join(f"{column}, {sign}" for column, sign in signs.items())
     numbered = rows.selectExpr("*", "monotonically_increasing_id() AS observation")
     entries = checkpoint(
-        numbered.selectExpr(*keys, "observation", "label", f"stack({len(signs)}, {pairs}) AS (term, sign)")
+        numbered.selectExpr(
+            *keys, "observation", "label", f"stack({len(signs)}, {pairs}) AS (term, sign)"
+        )
     )
     stiffness = f"1 + {loss.slope * len(signs)}D * count(*)"
-    state = checkpoint(entries.groupBy(*effect).agg(*named(stiffness=stiffness, effect="0D", velocity="0D")))
+    state = checkpoint(
+        entries.groupBy(*effect).agg(*named(stiffness=stiffness, effect="0D", velocity="0D"))
+    )
     expected = loss.mean_sql.format(f"sum(sign * ahead) {over(['observation'])}")
     run = 0
     while True:
-        ahead = state.selectExpr(*effect, "stiffness", "effect", f"effect + {_momentum(run)!r}D * velocity AS ahead")
+        ahead = state.selectExpr(
+            *effect, "stiffness", "effect", f"effect + {_momentum(run)!r}D * velocity AS ahead"
+        )
         errors = entries.join(ahead, effect).selectExpr("*", f"{expected} - label AS error")
         slopes = errors.groupBy(*ahead.columns).agg(*named(gradient="ahead + sum(sign * error)"))
         stepped = slopes.selectExpr(

@@ -66,5 +66,7 @@ def _pool(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
         group = group.append_column("block", group["home_prob"].take(starts.repeat(lengths)))
         return group.append_column("calibrated_prob", [(wins / games).repeat(lengths)])
 
-    layout = levels.selectExpr("*", "double(NULL) AS block", "double(NULL) AS calibrated_prob").schema
+    layout = levels.selectExpr(
+        "*", "double(NULL) AS block", "double(NULL) AS calibrated_prob"
+    ).schema
     return levels.groupBy(*keys).applyInArrow(pool_adjacent_violators, layout)

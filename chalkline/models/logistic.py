@@ -41,7 +41,9 @@ def fit_logistic(training: DataFrame, features: Sequence[str] = FEATURES) -> Lin
             wins, losses, *derivatives = totals + blocks.total(partial(_examine_block, weights))
             if not (wins and losses):
                 return LinearModel(None, {})
-            weights, step = _newton_step(weights, np.reshape(derivatives, (len(weights), -1)), penalty)
+            weights, step = _newton_step(
+                weights, np.reshape(derivatives, (len(weights), -1)), penalty
+            )
             if step < _SETTLED:
                 intercept, *slopes = weights.tolist()
                 return LinearModel(intercept, dict(zip(features, slopes)))
@@ -61,7 +63,9 @@ def fit_league_models(training: DataFrame, features: Sequence[str] = FEATURES) -
         distributed=lambda leagues: _fit_across_tasks(leagues, features),
     )
     names = ["intercept", *(f"{name}_weight" for name in features)]
-    return fitted.selectExpr("league_id", *(f"weights[{n}] AS {name}" for n, name in enumerate(names)))
+    return fitted.selectExpr(
+        "league_id", *(f"weights[{n}] AS {name}" for n, name in enumerate(names))
+    )
 
 
 def score_league_models(
@@ -97,7 +101,11 @@ def _fit_across_tasks(rows: DataFrame, features: Sequence[str]) -> DataFrame:
                 weights[league], own = np.array(batch["weights"][first].as_py()), leagues == league
                 sums[league] += _loss_derivatives(inputs[own], won[own], weights[league])
         if sums:
-            columns = [list(sums), list(weights.values()), [total.ravel() for total in sums.values()]]
+            columns = [
+                list(sums),
+                list(weights.values()),
+                [total.ravel() for total in sums.values()],
+            ]
             yield pa.record_batch(columns, ["league_id", "weights", "sums"])
 
     def step_league(parts: pa.Table) -> pa.Table:
@@ -107,7 +115,9 @@ def _fit_across_tasks(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
     rows = checkpoint(rows)
     start = F.lit([0.0] * (len(features) + 1))
-    state, leagues = checkpoint_measured(rows.select("league_id").distinct().withColumn("weights", start))
+    state, leagues = checkpoint_measured(
+        rows.select("league_id").distinct().withColumn("weights", start)
+    )
     for _ in range(_MAX_STEPS):
         parts = rows.join(broadcast_if_small(state, leagues), "league_id").mapInArrow(
             sum_partition, "league_id bigint, weights array<double>, sums array<double>"
@@ -119,7 +129,9 @@ def _fit_across_tasks(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     raise ArithmeticError("The models of the largest leagues did not converge")
 
 
-def _design(games: pa.Table | pa.RecordBatch, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+def _design(
+    games: pa.Table | pa.RecordBatch, features: Sequence[str]
+) -> tuple[np.ndarray, np.ndarray]:
     columns = [np.ones(len(games)), *(games[name].to_numpy() for name in features)]
     return np.column_stack(columns), games["home_win"].to_numpy()
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,6 +54,23 @@ def dense_forward(network: Network, inputs: Sequence[Column | str] | None = None
     return F.arrow_udf(score, "double")(*(inputs or network.scaler.features))
 
 
+def dense_forward_by(choice: Column | str, networks: Mapping[Hashable, Network]) -> Column:
+    """The home-win probability from the network that each row's ``choice`` names."""
+    if not networks:
+        return F.expr("double(NULL)")
+    (names,) = {tuple(network.scaler.features) for network in networks.values()}
+
+    def score(*columns: pa.Array) -> pa.Array:
+        choices, *inputs = (column.to_numpy(zero_copy_only=False) for column in columns)
+        features, scores = np.column_stack(inputs), np.empty(len(choices))
+        for chosen in np.unique(choices):
+            rows = choices == chosen
+            scores[rows] = probabilities(networks[chosen], features[rows])
+        return pa.array(scores, from_pandas=True)
+
+    return F.arrow_udf(score, "double")(choice, *names)
+
+
 def model_table(spark: SparkSession, network: Network, name: str = CURRENT_MODEL) -> DataFrame:
     """The network as a row of the ``saved_models`` table."""
     (w1, b1), (w2, b2), (w3, b3) = network.layers

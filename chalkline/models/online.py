@@ -6,12 +6,11 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.models.blocks import RowBlocks
-from chalkline.models.network import Layer, Network, probabilities
+from chalkline.models.network import Layer, Network, dense_forward_by
 from chalkline.models.scaler import apply_scaler
 from chalkline.models.training import as_layers, as_vector, loss_gradient
 
@@ -40,15 +39,7 @@ def score_then_learn(
             total = blocks.total(partial(_count_and_gradient, layers), part=week)
             step = learning_rate * total[1:] / (total[0] + HALF_STEP_GAMES)
             layers = as_layers(as_vector(layers) - step, sizes)
-
-    def score(*columns: pa.Array) -> pa.Array:
-        week_of, *inputs = (column.to_numpy(zero_copy_only=False) for column in columns)
-        features, scores = np.column_stack(inputs), np.empty(len(week_of))
-        for week in np.unique(week_of):
-            scores[week_of == week] = probabilities(before[week], features[week_of == week])
-        return pa.array(scores)
-
-    return F.arrow_udf(score, "double")(F.expr(_WEEK), *scaler.features), Network(scaler, layers)
+    return dense_forward_by(F.expr(_WEEK), before), Network(scaler, layers)
 
 
 def _count_and_gradient(layers: Sequence[Layer], block: np.ndarray) -> np.ndarray:

@@ -40,7 +40,9 @@ def opponent_adjusted_epa(box_scores: DataFrame) -> DataFrame:
     )
     parts = centred.select(*_TEAM, "baseline").unionByName(found, allowMissingColumns=True)
     return parts.groupBy(*_TEAM).agg(
-        *named(baseline="max(baseline)", offense="nvl(sum(offense), 0)", defense="nvl(sum(defense), 0)")
+        *named(
+            baseline="max(baseline)", offense="nvl(sum(offense), 0)", defense="nvl(sum(defense), 0)"
+        )
     )
 
 
@@ -54,6 +56,8 @@ def paired_strengths(games: DataFrame) -> DataFrame:
         "substr(term, 2) AS team",
         f"{BASE_RATING} + {RATING_SCALE} * effect / ln(10) AS rating",
     )
-    home = effects.where("term = 'home'").select(*SEASON_KEY, *named(even_home_prob=sigmoid("effect")))
+    home = effects.where("term = 'home'").select(
+        *SEASON_KEY, *named(even_home_prob=sigmoid("effect"))
+    )
     played = stack_sides(games, SEASON_KEY, ["team"]).groupBy(*_TEAM).agg(*named(games="count(*)"))
     return played.join(ratings, _TEAM).join(home, list(SEASON_KEY))

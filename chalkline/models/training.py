@@ -20,6 +20,7 @@ from chalkline.models.blocks import RowBlocks
 from chalkline.models.network import Layer, Network, logistic
 from chalkline.models.scaler import Scaler
 from chalkline.operators.metrics import ROC_THRESHOLDS
+from chalkline.operators.splits import IS_FIT, IS_VALIDATION
 from chalkline.sources.tables import literal_table
 
 HIDDEN_SIZES = (64, 32)
@@ -47,8 +48,8 @@ class Trial:
 
     scaler: Scaler
     hidden: Sequence[int] = HIDDEN_SIZES
-    fit: str = "split = 'fit'"
-    validation: str = "split = 'validation'"
+    fit: str = IS_FIT
+    validation: str = IS_VALIDATION
 
     @property
     def sizes(self) -> tuple[int, ...]:
@@ -162,8 +163,10 @@ def _activations(layers: Sequence[Layer], scaled: np.ndarray) -> list[np.ndarray
     return [*signals, logistic(signals[-1] @ weights[0] + biases[0])]
 
 
-def _examine_block(setups: Sequence[tuple], weights: Sequence[np.ndarray], block: np.ndarray) -> np.ndarray:
-    """Per trial: the measures of the block's fit games, of its validation games, and the gradient."""
+def _examine_block(
+    setups: Sequence[tuple], weights: Sequence[np.ndarray], block: np.ndarray
+) -> np.ndarray:
+    """Per trial: the measures of the fit games and of the validation games, and the gradient."""
     width = block.shape[1] - len(setups) - 1
     features, won, roles = block[:, :width], block[:, width], block[:, width + 1 :].T
     parts = []

@@ -15,10 +15,16 @@ from chalkline.schemas import FEATURES
 
 
 def fit_boosted_trees(
-    fit: DataFrame, features: Sequence[str] = FEATURES, trees: int = 20, depth: int = 2, seed: int = 0
+    fit: DataFrame,
+    features: Sequence[str] = FEATURES,
+    trees: int = 20,
+    depth: int = 2,
+    seed: int = 0,
 ) -> PipelineModel:
     """Boost shallow trees on ``home_win``; game results are too noisy for deep ones."""
-    boosting = GBTClassifier(labelCol="home_win", maxIter=trees, maxDepth=depth, stepSize=0.15, seed=seed)
+    boosting = GBTClassifier(
+        labelCol="home_win", maxIter=trees, maxDepth=depth, stepSize=0.15, seed=seed
+    )
     stages = [VectorAssembler(inputCols=list(features), outputCol="features"), boosting]
     # Split points come from a sample, which a layout by game id makes the same on every run.
     laid_out = fit.repartition("game_id").sortWithinPartitions("game_id")

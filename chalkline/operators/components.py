@@ -27,7 +27,9 @@ def schedule_components(games: DataFrame) -> DataFrame:
     )
     members = checkpoint(groups.join(schedules, list(TEAM_KEY)))
     group = ["league_id", "group_team"]
-    totals = members.groupBy(*group).agg(*named(group_size="count(*)", group_games="sum(games) DIV 2"))
+    totals = members.groupBy(*group).agg(
+        *named(group_size="count(*)", group_games="sum(games) DIV 2")
+    )
     return join_summary(members, totals, group).select(
         *TEAM_KEY, "group_team", "group_size", "group_games", "opponents"
     )
@@ -72,7 +74,9 @@ def _contract_to_stars(links: DataFrame) -> DataFrame:
 
     previous, fingerprint = None, ()
     while fingerprint != previous:
-        both_ways = links.selectExpr("league_id", "stack(2, team, other, other, team) AS (team, other)")
+        both_ways = links.selectExpr(
+            "league_id", "stack(2, team, other, other, team) AS (team, other)"
+        )
         large_star = (
             with_smallest_neighbour(both_ways)
             .where("other > team")
@@ -83,7 +87,8 @@ def _contract_to_stars(links: DataFrame) -> DataFrame:
         )
         previous = fingerprint
         links, fingerprint = checkpoint_measured(
-            small_star.where("team != other").distinct(), "bit_xor(xxhash64(league_id, team, other))"
+            small_star.where("team != other").distinct(),
+            "bit_xor(xxhash64(league_id, team, other))",
         )
     return links.selectExpr(
         "league_id", "explode(array(team, other)) AS team", "other AS group_team"

@@ -55,7 +55,7 @@ def with_differences(games: DataFrame) -> DataFrame:
 def pregame_sides(games: DataFrame, keep: Iterable[str] = GAME_RESULTS) -> DataFrame:
     """Two rows per box score, with all that is known about that side's team before the game."""
     sides = stack_sides(elo_ratings(games), keep, own=["team", *MEASURES, "elo_pre"])
-    return form.lagged_ewma(form.rest_days(form.lagged_rolling_mean(form.number_games(sides))))
+    return form.pregame_form(sides)
 
 
 def pair_pregame_sides(sides: DataFrame, keep: Iterable[str] = GAME_RESULTS) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.odds import implied_probability, outcome_price, us_odds
@@ -41,22 +43,25 @@ def with_us_odds(fixtures: DataFrame) -> DataFrame:
     )
 
 
-def upcoming_fixtures(listings: DataFrame, teams: DataFrame) -> DataFrame:
-    """One fixture per event from flattened listings: the first one in the newest response."""
+def upcoming_fixtures(listings: DataFrame, teams: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """One fixture per event from flattened listings: the first one in the newest response.
+
+    With further columns in ``per``, such as the response, there is one for each of their values.
+    """
     details = ", ".join(["league_id", "commence_time", *both_sides("team", "decimal_odds")])
-    newest = listings.groupBy("event_id").agg(
+    newest = listings.groupBy(*per, "event_id").agg(
         *named(listing=f"max_by(struct({details}), struct(fetched_at, response_id, -place))")
     )
-    return map_team_names(newest.select("event_id", "listing.*"), teams).select(*FIXTURES)
+    return map_team_names(newest.select("*", "listing.*"), teams).select(*per, *FIXTURES)
 
 
 def feed_health(parsed: DataFrame) -> DataFrame:
     """Each parsed response's verdict, and how many of its events are incomplete or priced."""
 
-    def is_complete(event):
-        return event["id"].isNotNull() & event["home_team"].isNotNull() & event["away_team"].isNotNull()
+    def is_complete(event: Column) -> Column:
+        return F.concat(event["id"], event["home_team"], event["away_team"]).isNotNull()
 
-    def is_priced(event):
+    def is_priced(event: Column) -> Column:
         outcomes = F.get(F.get(event["bookmakers"], 0)["markets"], 0)["outcomes"]
         home, away = (outcome_price(outcomes, event[f"{side}_team"]) > 1 for side in SIDES)
         return home & away
@@ -70,7 +75,9 @@ def feed_health(parsed: DataFrame) -> DataFrame:
         "league_id",
         "verdict",
         "listed",
-        *named(incomplete="listed - size(complete)", priced=F.size(F.filter("complete", is_priced))),
+        *named(
+            incomplete="listed - size(complete)", priced=F.size(F.filter("complete", is_priced))
+        ),
     )
 
 
@@ -81,7 +88,9 @@ def snapshot_prices(snapshots: DataFrame) -> DataFrame:
 
 def flatten_archive(snapshots: DataFrame, teams: DataFrame) -> DataFrame:
     """Each archived snapshot with team codes and its prices in all three notations."""
-    priced = with_us_odds(with_implied_probabilities(map_team_names(snapshot_prices(snapshots), teams)))
+    priced = with_us_odds(
+        with_implied_probabilities(map_team_names(snapshot_prices(snapshots), teams))
+    )
     return priced.select(
         "snapshot_id",
         "event_id",

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.scoring import cross_entropy, squared_error
@@ -55,7 +57,7 @@ def scorecard(settled: DataFrame) -> DataFrame:
     """Each forecaster's Brier score, log loss and exact AUC."""
     levels = metrics.score_levels(settled, ["forecaster"], "home_prob")
 
-    def mean_penalty(penalty):
+    def mean_penalty(penalty: Callable[[str, Column], Column]) -> Column:
         wins, losses = F.col("wins"), F.col("losses")
         total = wins * penalty("score", F.lit(1)) + losses * penalty("score", F.lit(0))
         return F.sum(total) / F.sum(wins + losses)

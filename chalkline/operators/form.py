@@ -38,7 +38,7 @@ def number_games(sides: DataFrame) -> DataFrame:
 def lagged_rolling_mean(
     sides: DataFrame, measures: Mapping[str, str] = FORM_MEASURES, games: int = FORM_GAMES
 ) -> DataFrame:
-    """Add ``rolling_<name>``: the mean over the previous games, where a null still takes a place."""
+    """Add ``rolling_<name>``: the mean over the previous games; a null still takes a place."""
     previous = over(TEAM_KEY, GAME_ORDER, f"ROWS BETWEEN {games} PRECEDING AND 1 PRECEDING")
     means = [f"avg({column}) {previous} AS rolling_{name}" for name, column in measures.items()]
     return sides.selectExpr("*", *means)
@@ -79,6 +79,11 @@ def lagged_ewma(
     return fold_in_order(sides, TEAM_KEY, GAME_ORDER, inputs, fold, outputs)
 
 
+def pregame_form(sides: DataFrame, measures: Mapping[str, str] = FORM_MEASURES) -> DataFrame:
+    """Add the game's number, both kinds of form and the days of rest."""
+    return lagged_ewma(rest_days(lagged_rolling_mean(number_games(sides), measures)), measures)
+
+
 def next_game_form(sides: DataFrame) -> DataFrame:
     """One row per team with the form it takes into its next game, the latest one included."""
     upcoming = (
@@ -87,8 +92,7 @@ def next_game_form(sides: DataFrame) -> DataFrame:
         .selectExpr("*", "DATE'9999-12-31' + 1 AS game_date", "true AS is_upcoming")
     )
     extended = sides.unionByName(upcoming, allowMissingColumns=True)
-    form = lagged_ewma(rest_days(lagged_rolling_mean(number_games(extended))))
-    return form.where("is_upcoming").selectExpr("*", "game_no - 1 AS games")
+    return pregame_form(extended).where("is_upcoming").selectExpr("*", "game_no - 1 AS games")
 
 
 class _Smoother:

@@ -207,11 +207,13 @@ def head_to_head(games: DataFrame) -> DataFrame:
 def home_and_rest_advantage(games: DataFrame) -> DataFrame:
     """Home results by season and better rested side, with totals, beside what Elo expected."""
     game = ["game_id", "season", "home_margin", "home_win", "home_expected"]
-    sides = form.rest_days(stack_sides(elo_ratings(games), [*game, "league_id", "game_date"], ["team"]))
+    sides = form.rest_days(
+        stack_sides(elo_ratings(games), [*game, "league_id", "game_date"], ["team"])
+    )
     scored = rest_diff(pair_sides(sides, game, ["days_rest"])).where("home_margin IS NOT NULL")
     labelled = scored.selectExpr(
         "*",
-        "CASE WHEN rest_diff > 0 THEN 'home' WHEN rest_diff < 0 THEN 'away' ELSE 'equal' END AS rested",
+        "CASE sign(rest_diff) WHEN 1 THEN 'home' WHEN -1 THEN 'away' ELSE 'equal' END AS rested",
     )
     cells = labelled.cube("season", "rested").agg(
         *named(

@@ -72,7 +72,9 @@ def bookmaker_margins(snapshots: DataFrame) -> DataFrame:
     quotes = (
         bookmaker_quotes(snapshots, "event_id", "fetched_at", "overround")
         .withColumn("fetch_date", utc_date("fetched_at"))
-        .selectExpr("bookmaker", "trunc(fetch_date, 'month') AS month_start", "event_id", "overround")
+        .selectExpr(
+            "bookmaker", "trunc(fetch_date, 'month') AS month_start", "event_id", "overround"
+        )
     )
     # One pass counts the quotes per margin, and the events under a null margin.
     counted = quotes.groupingSets(

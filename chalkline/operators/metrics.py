@@ -21,7 +21,9 @@ from chalkline.runtime import checkpoint_measured
 ROC_THRESHOLDS = 200
 
 # The share of (win, loss) pairs in which the win has the higher score, equal scores counting half.
-AUC_OF_LEVELS = "try_divide(sum(wins * (losses_below + losses / 2)), double(sum(wins)) * sum(losses))"
+AUC_OF_LEVELS = (
+    "try_divide(sum(wins * (losses_below + losses / 2)), double(sum(wins)) * sum(losses))"
+)
 
 _OUTCOME_COUNTS = {"wins": "count_if(home_win = 1)", "losses": "count_if(home_win = 0)"}
 _BOOTSTRAP_BANDS = 1024
@@ -39,7 +41,9 @@ def classification_metrics(
             correct="sum(int((home_win_prob > 0.5) = (home_win = 1)))",
         )
     )
-    levels = buckets.selectExpr("*", f"sum(losses) {over(keys, ['bucket'])} - losses AS losses_below")
+    levels = buckets.selectExpr(
+        "*", f"sum(losses) {over(keys, ['bucket'])} - losses AS losses_below"
+    )
     return levels.groupBy(*keys).agg(
         *named(
             games="sum(wins + losses)",

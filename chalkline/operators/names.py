@@ -21,8 +21,12 @@ MAX_EDITS = 3
 def name_coverage(snapshots: DataFrame, teams: DataFrame, games: DataFrame) -> DataFrame:
     """Per league and feed name, whether it leads to a team with history or to default features."""
     name = ["league_id", "team_name"]
-    listed = _feed_names(snapshots).groupBy(*name).agg(*named(listed_events="count(DISTINCT event_id)"))
-    played = stack_sides(games, ["league_id"], ["team"]).groupBy(*TEAM_KEY).agg(*named(played="count(*)"))
+    listed = _feed_names(snapshots).groupBy(*name).agg(
+        *named(listed_events="count(DISTINCT event_id)")
+    )
+    played = stack_sides(games, ["league_id"], ["team"]).groupBy(*TEAM_KEY).agg(
+        *named(played="count(*)")
+    )
     return listed.join(teams, name, "left").join(played, list(TEAM_KEY), "left").selectExpr(
         *name,
         "listed_events",
@@ -34,7 +38,9 @@ def name_coverage(snapshots: DataFrame, teams: DataFrame, games: DataFrame) -> D
     )
 
 
-def suggest_aliases(snapshots: DataFrame, teams: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+def suggest_aliases(
+    snapshots: DataFrame, teams: DataFrame, max_edits: int = MAX_EDITS
+) -> DataFrame:
     """For each feed name that its league does not know, the nearest known name by edit distance.
 
     Names are not compared with their whole league. A known name is cut into more segments than
@@ -103,7 +109,7 @@ def _nearest(wanted: DataFrame, known: DataFrame, edits: int, segments: int) ->
 def _layouts(edits: int, segments: int) -> set[tuple[int | None, ...]]:
     """Every way in which the edits can move a name's segments.
 
-    A layout holds each intact segment's shift, None for an edited one, and last the change in length.
+    A layout holds each intact segment's shift, None for an edited one, then the change in length.
     """
     layouts = set()
     for edited in combinations(range(segments), edits):

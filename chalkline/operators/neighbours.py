@@ -78,15 +78,19 @@ def nearest_neighbours(
         probes.select("*", *named(radius="double('inf')", cell=own_cell("vector")))
     )
     near = checkpoint(_closest(search(probes, probe_count), count))
-    radii = near.where(f"neighbour_no = {min(count, total)}").selectExpr("probe", "distance AS radius")
+    radii = near.where(f"neighbour_no = {min(count, total)}").selectExpr(
+        "probe", "distance AS radius"
+    )
     visits = probes.select("probe", "vector").join(radii, "probe")
-    far = search(*checkpoint_measured(visits.withColumn("cell", F.explode(other_cells("vector", "radius")))))
+    far = search(
+        *checkpoint_measured(visits.withColumn("cell", F.explode(other_cells("vector", "radius"))))
+    )
     return _closest(near.drop("neighbour_no").unionByName(far), count)
 
 
 @dataclass(frozen=True)
 class CellTree:
-    """A k-d tree in heap order: node ``n`` has the children ``2n`` and ``2n + 1``; leaves are cells."""
+    """A k-d tree whose leaves are the cells. Node ``n`` has the children ``2n`` and ``2n + 1``."""
 
     depth: int
     axes: np.ndarray

@@ -125,7 +125,9 @@ class OrderedGroups:
             rows = rows.join(carry, scope)
         earlier_rows = over(scope, self.order, _EARLIER_ROWS)
         added = {
-            name: combine.format(own=f"{running.format(value)} {earlier_rows}", carried=carried[name])
+            name: combine.format(
+                own=f"{running.format(value)} {earlier_rows}", carried=carried[name]
+            )
             for name, value in values.items()
         }
         return replace(self, rows=rows.select(*self.rows.columns, *named(**added)))

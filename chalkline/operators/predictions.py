@@ -20,7 +20,7 @@ def win_probabilities(games: DataFrame, home_win_prob: Column) -> DataFrame:
 
 
 def with_edges(scored: DataFrame) -> DataFrame:
-    """Add both sides' ``implied_prob`` and ``edge``. With the margin left in, both can be below 0."""
+    """Add both sides' ``implied_prob`` and ``edge``; the margin can put both edges below 0."""
     return with_implied_probabilities(scored).withColumns(
         {f"{side}_edge": betting_edge(f"{side}_win_prob", f"{side}_implied_prob") for side in SIDES}
     )

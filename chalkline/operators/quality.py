@@ -39,7 +39,9 @@ def play_quality_audit(plays: DataFrame) -> DataFrame:
         "late_rows": f"datediff(published_on, game_date) > {LATE_AFTER_DAYS}",
     }
     game_faults = {
-        "unsteady_score_games": "min(home_score) < max(home_score) OR min(away_score) < max(away_score)",
+        "unsteady_score_games": (
+            "min(home_score) < max(home_score) OR min(away_score) < max(away_score)"
+        ),
         "unscored_games": "min(home_score) IS NULL OR min(away_score) IS NULL",
         "one_sided_games": "count_if(posteam = home_team) = 0 OR count_if(posteam = away_team) = 0",
     }

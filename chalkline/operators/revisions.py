@@ -71,7 +71,9 @@ def revised_games(plays: DataFrame, revisions: DataFrame) -> DataFrame:
     return live_plays(untouched.unionByName(revised))
 
 
-def compare_rows(before: DataFrame, after: DataFrame, key: Sequence[str], tolerance: float = NOISE) -> DataFrame:
+def compare_rows(
+    before: DataFrame, after: DataFrame, key: Sequence[str], tolerance: float = NOISE
+) -> DataFrame:
     """Every key of either table, with its values after and a ``change_kind``.
 
     That is ``added``, ``removed``, ``changed`` or ``same``; doubles may differ by the tolerance.

@@ -117,7 +117,9 @@ def point_in_time_features(events: DataFrame, history: DataFrame) -> DataFrame:
     found = as_of_join(
         requests, states, [*TEAM_KEY, "is_known"], ["cutoff_date", "event_id", "side"], GAME_ORDER
     )
-    paired = pair_sides(found.select("*", "state.profile"), ["event_id", "cutoff_date"], ["profile"])
+    paired = pair_sides(
+        found.select("*", "state.profile"), ["event_id", "cutoff_date"], ["profile"]
+    )
     counts = {f"{side}_games": f"nvl({side}_profile.games, 0)" for side in SIDES}
     return paired.select("event_id", "cutoff_date", *named(**counts, **_profile_differences()))
 

@@ -13,6 +13,8 @@ from chalkline.schemas import FEATURES, GAME_ORDER
 TRAIN_SHARE = 0.8
 VALIDATION_SHARE = 0.2
 
+IS_FIT = "split = 'fit'"
+IS_VALIDATION = "split = 'validation'"
 IS_TRAINING = "split != 'test'"
 IS_TEST = "split = 'test'"
 

@@ -104,7 +104,9 @@ class Dataset:
     @cached_property
     def predictions(self) -> DataFrame:
         """The upcoming games with the saved model's probabilities and edges."""
-        return predictions.predict_matchups(self.fixtures, self.profiles, dense_forward(self.network))
+        return predictions.predict_matchups(
+            self.fixtures, self.profiles, dense_forward(self.network)
+        )
 
     @cached_property
     def events(self) -> DataFrame:

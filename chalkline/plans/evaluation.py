@@ -52,7 +52,9 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stored differences repeat each other, and which follow the margin."""
-    return diagnostics.correlations(Dataset(spark, data_dir).features, [*DIFFERENCES, "home_margin"])
+    return diagnostics.correlations(
+        Dataset(spark, data_dir).features, [*DIFFERENCES, "home_margin"]
+    )
 
 
 def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,9 +27,13 @@ def game_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's three-game form and days of rest before every game."""
-    sides = form.rest_days(form.lagged_rolling_mean(form.team_games(Dataset(spark, data_dir).box_scores)))
+    sides = form.rest_days(
+        form.lagged_rolling_mean(form.team_games(Dataset(spark, data_dir).box_scores))
+    )
     measures = form.FORM_MEASURES.values()
-    return sides.select(*_SIDE, "game_date", *measures, *ROLLING_FORM, "last_game_date", "days_rest")
+    return sides.select(
+        *_SIDE, "game_date", *measures, *ROLLING_FORM, "last_game_date", "days_rest"
+    )
 
 
 def team_ewma_form(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,11 +44,15 @@ def team_ewma_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elo_pregame_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sides' Elo ratings before every game, and the home side's expected result."""
-    rated = features.elo_diff(elo.elo_ratings(Dataset(spark, data_dir).games.select(*elo.ELO_INPUTS)))
+    rated = features.elo_diff(
+        elo.elo_ratings(Dataset(spark, data_dir).games.select(*elo.ELO_INPUTS))
+    )
     return rated.select("game_id", "league_id", *both_sides("elo_pre"), "home_expected", "elo_diff")
 
 
-def build_game_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_game_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build and store the per-game feature table, and return it as read back."""
     path = f"{output_folder(spark, output_dir)}/features"
     stores.write_features(Dataset(spark, data_dir).features, path)

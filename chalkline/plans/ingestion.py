@@ -17,7 +17,7 @@ MODEL_SEASONS = (2024, 2025)
 
 
 def export_plays(plays: DataFrame, path: str, label: str = "run") -> None:
-    """Write plays as CSV. A file with line breaks in its fields is read by one task, so write many."""
+    """Write plays as many CSV files, since one with line breaks in its fields cannot be split."""
     stores.write_plays_csv(spread(plays, "game_id"), path, label)
 
 
@@ -42,10 +42,12 @@ def read_play_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stores.store(play_files.accepted_plays(judged), f"{folder}/landed_plays")
 
 
-def ingest_odds_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the upcoming fixtures from the raw feed, quarantine the rest, and fail if none is left."""
+def ingest_odds_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the raw feed's upcoming fixtures, quarantine the rest, and fail if none is left."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    listings = checkpoint(data.listings.drop("is_first"))
+    listings = checkpoint(data.listings)
     stores.write_table(odds_feed.quarantined_listings(listings), f"{folder}/feed_quarantine")
     accepted = odds_feed.require_events(odds_feed.accepted_listings(listings))
     return stores.store(fixtures.upcoming_fixtures(accepted, data.teams), f"{folder}/fixtures")

@@ -26,7 +26,9 @@ _MODEL_INPUTS = [f"double({name}) AS {name}" for name in FEATURES]
 _BATCH_SPAN = {"first_batch": "int", "last_batch": "int"}
 
 
-def merge_play_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_play_revisions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the plays, apply all corrections, additions and deletions, and return the table."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
     table = KeyedTable(spark, f"{folder}/revised_plays", revisions.PLAY_STATES, PLAY_KEY)
@@ -37,12 +39,14 @@ def merge_play_revisions(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def apply_revisions(table: KeyedTable, delivered: DataFrame) -> None:
-    """Merge revisions into stored plays. They may come in any order, grouping and number of times."""
+    """Merge revisions into stored plays. They may come in any order and grouping, and again."""
     newer = revisions.newer_than_stored(revisions.deciding_revisions(delivered), table.read())
     table.write(newer, _revision_label())
 
 
-def refresh_revised_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_revised_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Update the stored feature table for the play revisions, and show which games they reach."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
     table = KeyedTable(spark, f"{folder}/revised_features", GAME_FEATURES, ["game_id"])
@@ -60,8 +64,10 @@ def refresh_revised_features(spark: SparkSession, data_dir: str, output_dir: str
     return revisions.compare_rows(table.written_by(_ORIGINAL), after, table.key)
 
 
-def incremental_game_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the feature table from yearly deliveries of plays, resuming after the last one applied."""
+def incremental_game_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build the feature table from yearly deliveries of plays, skipping those already applied."""
     plays, folder = Dataset(spark, data_dir).plays, output_folder(spark, output_dir)
     years = plays.select(F.year(utc_date("published_at"))).distinct().collect()
     for (year,) in sorted(years):
@@ -75,12 +81,14 @@ def incremental_game_features(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def delivered_features(spark: SparkSession, folder: str) -> KeyedTable:
-    """The feature table that :func:`deliver_plays` maintains; its labels are the applied batches."""
-    return KeyedTable(spark, f"{folder}/delivered_features", GAME_FEATURES | _BATCH_SPAN, ["game_id"])
+    """The feature table of :func:`deliver_plays`; its labels are the applied batches."""
+    return KeyedTable(
+        spark, f"{folder}/delivered_features", GAME_FEATURES | _BATCH_SPAN, ["game_id"]
+    )
 
 
 def deliver_plays(plays: DataFrame, batch: int, folder: str) -> None:
-    """Add a numbered batch of plays, so that the table equals a full build over all batches so far."""
+    """Add a numbered batch of plays, so that the table equals a build over all batches so far."""
     spark, label = plays.sparkSession, f"batch-{batch}"
     table = delivered_features(spark, folder)
     if table.has(label):
@@ -94,7 +102,9 @@ def deliver_plays(plays: DataFrame, batch: int, folder: str) -> None:
 
     changed = totals.written_by(label).groupBy("league_id").agg(*named(since="min(least_date)"))
     leagues = join_summary(totals.read(), changed, ["league_id"])
-    fresh = features.features_from_box_scores(games.finish_box_scores(leagues, *_BATCH_SPAN, "since"))
+    fresh = features.features_from_box_scores(
+        games.finish_box_scores(leagues, *_BATCH_SPAN, "since")
+    )
     table.write(fresh.where("game_date >= since"), label)
 
 

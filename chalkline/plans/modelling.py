@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.scoring import sigmoid
 from chalkline.functions.values import named
 from chalkline.models import linear, logistic, trees
-from chalkline.models.network import dense_forward, load_network, save_network
+from chalkline.models.network import dense_forward, dense_forward_by, load_network, save_network
 from chalkline.models.scaler import apply_scaler, fit_scaler, scaler_table
 from chalkline.models.training import PASSES, Trial, train_networks
 from chalkline.operators import league, market, splits
@@ -19,7 +20,7 @@ from chalkline.operators.fixtures import link_events
 from chalkline.operators.games import OFFENSE_TALLIES, finish_box_scores, game_totals, settle_games
 from chalkline.operators.metrics import classification_metrics
 from chalkline.operators.sides import attach_sides
-from chalkline.operators.splits import IS_TEST, IS_TRAINING
+from chalkline.operators.splits import IS_FIT, IS_TEST, IS_TRAINING, IS_VALIDATION
 from chalkline.plans.dataset import Dataset
 from chalkline.runtime import checkpoint, output_folder
 from chalkline.sources import stores
@@ -33,14 +34,18 @@ _SCORED = ("game_id", "split", "home_win", "home_win_prob")
 
 
 def train_win_model(plays: DataFrame, folder: str, label: str = "run") -> DataFrame:
-    """Store features, network, learning curve and metrics; return the games as the saved model scores them."""
+    """Store features, network, learning curve and metrics, and score with the saved network."""
     spark = plays.sparkSession
     stores.write_features(game_features(plays), f"{folder}/features", label=label)
     matrix = splits.training_matrix(stores.read_features(spark, f"{folder}/features"))
-    networks, history = train_networks(matrix, {"win": Trial(fit_scaler(matrix.where(IS_TRAINING)))})
+    networks, history = train_networks(
+        matrix, {"win": Trial(fit_scaler(matrix.where(IS_TRAINING)))}
+    )
     stores.write_table(history, f"{folder}/learning_curve", "csv", label)
     save_network(spark, networks["win"], f"{folder}/model", label)
-    scored = matrix.withColumn("home_win_prob", dense_forward(load_network(spark, f"{folder}/model")))
+    scored = matrix.withColumn(
+        "home_win_prob", dense_forward(load_network(spark, f"{folder}/model"))
+    )
     _report(classification_metrics(scored, ["split"]), f"{folder}/metrics", label)
     return scored.select(*_SCORED)
 
@@ -54,48 +59,56 @@ def network_search(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Fit three sizes of network side by side, and save the best on the validation games."""
     matrix = Dataset(spark, data_dir).matrix
     scaler = fit_scaler(matrix.where(IS_TRAINING))
-    trials = {f"{first}-{second}": Trial(scaler, (first, second)) for first, second in SEARCHED_SIZES}
+    trials = {
+        f"{first}-{second}": Trial(scaler, (first, second)) for first, second in SEARCHED_SIZES
+    }
     networks, history = train_networks(matrix, trials)
     losses = dict(history.where(f"pass_no = {PASSES}").select("model", "validation_loss").collect())
-    chosen = min(trials, key=losses.get)
-    save_network(spark, networks[chosen], f"{output_folder(spark, output_dir)}/searched_model")
+    best = min(trials, key=losses.get)
+    save_network(spark, networks[best], f"{output_folder(spark, output_dir)}/searched_model")
 
-    scores = [part for name in trials for part in (F.lit(name), F.col(name), F.lit(losses[name]))]
+    verdicts = [
+        F.struct(
+            *named(hidden=F.lit(name), validation_loss=F.lit(loss), chosen=F.lit(name == best))
+        )
+        for name, loss in losses.items()
+    ]
     return (
-        matrix.where("split = 'validation'")
-        .withColumns({name: dense_forward(network) for name, network in networks.items()})
-        .select("*", F.stack(F.lit(len(trials)), *scores).alias("hidden", "home_win_prob", "validation_loss"))
-        .select("hidden", "game_id", "home_win", "home_win_prob", "validation_loss")
-        .withColumn("chosen", F.col("hidden") == chosen)
+        matrix.where(IS_VALIDATION)
+        .select("*", F.inline(F.array(*verdicts)))
+        .withColumn("home_win_prob", dense_forward_by("hidden", networks))
+        .select("hidden", "game_id", "home_win", "home_win_prob", "validation_loss", "chosen")
     )
 
 
-def walk_forward_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def walk_forward_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Score each season with a scaler and network fitted on the earlier seasons only."""
-    matrix = Dataset(spark, data_dir).matrix
-    games = dict(matrix.groupBy("season").count().collect())
-    later_seasons = sorted(games)[1:]
-    trials = {
-        str(season): Trial(fit_scaler(matrix.where(f"season < {season}")), fit=f"season < {season}", validation="false")
-        for season in later_seasons
-    }
-    networks = train_networks(matrix, trials)[0] if trials else {}
-
-    def score(season: int | None) -> DataFrame:
-        earlier = sum(count for other, count in games.items() if season and other < season)
-        home_win_prob = dense_forward(networks[str(season)]) if season else "double(NULL)"
-        return matrix.where(F.col("season") == season).select(
-            "game_id", "season", *named(trained_on=f"{earlier}L", home_win="home_win", home_win_prob=home_win_prob)
+    matrix, folder = Dataset(spark, data_dir).matrix, output_folder(spark, output_dir)
+    season_sizes = sorted(matrix.groupBy("season").count().collect())
+    trials, trained_on, earlier_games = {}, F.expr("bigint(NULL)"), 0
+    for (_, games), (season, _) in pairwise(season_sizes):
+        earlier, earlier_games = f"season < {season}", earlier_games + games
+        trials[str(season)] = Trial(
+            fit_scaler(matrix.where(earlier)), fit=earlier, validation="false"
         )
+        trained_on = F.when(F.col("season") == season, earlier_games).otherwise(trained_on)
+    networks = train_networks(matrix, trials)[0] if trials else {}
 
-    scored = score(None)
-    for season in later_seasons:
-        scored = scored.union(score(season))
-    _report(classification_metrics(scored, ["season"]), f"{output_folder(spark, output_dir)}/season_metrics")
+    home_win_prob = dense_forward_by(F.expr("string(season)"), networks)
+    scored = matrix.where(trained_on.isNotNull()).select(
+        "game_id",
+        "season",
+        *named(trained_on=trained_on, home_win="home_win", home_win_prob=home_win_prob),
+    )
+    _report(classification_metrics(scored, ["season"]), f"{folder}/season_metrics")
     return scored
 
 
-def logistic_baseline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def logistic_baseline(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A linear win model, the yardstick that the network has to beat."""
     folder = output_folder(spark, output_dir)
     scaled = _standardised(Dataset(spark, data_dir).matrix)
@@ -106,7 +119,9 @@ def logistic_baseline(spark: SparkSession, data_dir: str, output_dir: str | None
     return scored.select(*_SCORED)
 
 
-def per_league_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def per_league_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A linear win model for every league, each with its own weights and home advantage."""
     scaled = _standardised(Dataset(spark, data_dir).matrix)
     fitted = logistic.fit_league_models(scaled.where(IS_TRAINING))
@@ -115,10 +130,12 @@ def per_league_models(spark: SparkSession, data_dir: str, output_dir: str | None
     return scored.select("game_id", "league_id", "split", "home_win", "home_win_prob")
 
 
-def boosted_trees_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def boosted_trees_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Boosted decision trees on the network's features and split, as its challenger."""
     matrix, folder = Dataset(spark, data_dir).matrix, output_folder(spark, output_dir)
-    model = trees.fit_boosted_trees(matrix.where("split = 'fit'"))
+    model = trees.fit_boosted_trees(matrix.where(IS_FIT))
     with VersionedFolder(spark, f"{folder}/trees").publish() as path:
         model.save(path)
     scored = trees.score_pipeline(model, matrix)
@@ -126,7 +143,9 @@ def boosted_trees_model(spark: SparkSession, data_dir: str, output_dir: str | No
     return scored.select(*_SCORED)
 
 
-def market_informed_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def market_informed_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A linear win model that also knows both defenses' form and the closing market."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
     totals = checkpoint(game_totals(data.plays, OFFENSE_TALLIES | league.DEFENSE_TALLIES))
@@ -152,8 +171,12 @@ def margin_model(spark: SparkSession, data_dir: str, output_dir: str | None = No
     scaled = _standardised(splits.training_matrix(Dataset(spark, data_dir).features, "home_margin"))
     model = linear.fit_margin(scaled.where(IS_TRAINING))
     stores.write_table(model.table(spark), f"{folder}/margin_weights")
-    predicted = scaled.select("game_id", "split", "home_margin", *named(predicted_margin=model.score()))
-    error = named(games="count(home_margin)", mean_abs_error="avg(abs(home_margin - predicted_margin))")
+    predicted = scaled.select(
+        "game_id", "split", "home_margin", *named(predicted_margin=model.score())
+    )
+    error = named(
+        games="count(home_margin)", mean_abs_error="avg(abs(home_margin - predicted_margin))"
+    )
     _report(predicted.where(IS_TEST).agg(*error), f"{folder}/margin_metrics")
     return predicted
 

@@ -5,7 +5,8 @@ WITH marked AS (
     FROM bookmaker_quotes
 ), numbered AS (
     SELECT *, sum(changed::INT) OVER (
-                  PARTITION BY event_id, bookmaker ORDER BY fetched_at, snapshot_id)::INT AS period_no
+                  PARTITION BY event_id, bookmaker ORDER BY fetched_at, snapshot_id
+              )::INT AS period_no
     FROM marked
 )
 SELECT event_id, bookmaker, period_no, home_price, away_price, min(fetched_at) AS valid_from,

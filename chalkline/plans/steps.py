@@ -10,7 +10,18 @@ from chalkline.functions import display, odds, plays, values
 from chalkline.functions.values import named
 from chalkline.models import network, scaler
 from chalkline.models.training import Trial, train_networks
-from chalkline.operators import elo, features, fixtures, form, games, metrics, predictions, serving, sides, splits
+from chalkline.operators import (
+    elo,
+    features,
+    fixtures,
+    form,
+    games,
+    metrics,
+    predictions,
+    serving,
+    sides,
+    splits,
+)
 from chalkline.operators.splits import IS_TRAINING
 from chalkline.plans.dataset import Dataset
 from chalkline.plans.ingestion import MODEL_SEASONS, export_plays
@@ -60,7 +71,9 @@ def feature_store(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return stores.read_features(spark, path, "csv")
 
 
-def prediction_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prediction_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store predictions made straight from the plays, and read them back."""
     path = f"{output_folder(spark, output_dir)}/predictions"
     stores.write_predictions(Dataset(spark, data_dir).predictions.select(*PREDICTIONS), path)
@@ -169,7 +182,7 @@ def attach_elo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rating ledger: each result with both ratings, the expectation and the points exchanged."""
+    """The rating ledger: each result with both ratings, the expectation and the points won."""
     return elo.elo_ratings(Dataset(spark, data_dir).games)
 
 
@@ -294,7 +307,9 @@ def latest_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_if_falsy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's rest before every game, beside what serving would make of it."""
     served = values.default_if_falsy("days_rest", form.DEFAULT_REST_DAYS)
-    return rest_days(spark, data_dir).select("game_id", "side", "days_rest", *named(served_rest=served))
+    return rest_days(spark, data_dir).select(
+        "game_id", "side", "days_rest", *named(served_rest=served)
+    )
 
 
 def flatten_odds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,7 +341,9 @@ def implied_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def us_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived prices beside their moneylines."""
-    return _beside(flatten_odds(spark, data_dir), "snapshot_id", "decimal_odds", "us_odds", odds.us_odds)
+    return _beside(
+        flatten_odds(spark, data_dir), "snapshot_id", "decimal_odds", "us_odds", odds.us_odds
+    )
 
 
 def betting_edge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,13 +354,17 @@ def betting_edge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edge_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upcoming game's edges beside the classes that colour them."""
-    return _beside(betting_edge(spark, data_dir), "event_id", "edge", "edge_class", display.edge_class)
+    return _beside(
+        betting_edge(spark, data_dir), "event_id", "edge", "edge_class", display.edge_class
+    )
 
 
 def to_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasters' delivered texts beside the percentages that the report would read them as."""
     percent = named(percent=display.to_percent("stated_prob"))
-    return Dataset(spark, data_dir).table("forecasts").select("forecast_id", "stated_prob", *percent)
+    return Dataset(spark, data_dir).table("forecasts").select(
+        "forecast_id", "stated_prob", *percent
+    )
 
 
 def format_percent(spark: SparkSession, data_dir: str) -> DataFrame:

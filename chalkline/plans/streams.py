@@ -17,7 +17,9 @@ from chalkline.streaming import learning, odds, plays
 from chalkline.streaming.job import StreamJob, stream_table
 
 
-def stream_play_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_play_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Land arriving plays exactly once, and describe the landed table game by game."""
     landed = _catch_up(plays.play_ingest, output_dir, stream_table(spark, data_dir, "plays"))
     return landed.groupBy("game_id", "league_id").agg(
@@ -30,51 +32,69 @@ def stream_play_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
-def stream_team_game_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_team_game_stats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep each team's measures per game current while plays arrive."""
     return _catch_up(plays.team_game_stats, output_dir, stream_table(spark, data_dir, "plays"))
 
 
-def stream_team_form(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_team_form(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep each team's form for its next game current, late games included."""
     return _catch_up(plays.team_form, output_dir, stream_table(spark, data_dir, "plays"))
 
 
-def stream_elo_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_elo_ratings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep Elo ratings current, correcting them when a game comes late."""
     return _catch_up(plays.elo_ratings, output_dir, stream_table(spark, data_dir, "plays"))
 
 
-def stream_model_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep training the saved network as games finish, scoring each game before learning from it."""
+def stream_model_updates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep training the saved network as games finish, scoring each before learning from it."""
     arrivals = stream_table(spark, data_dir, "plays")
     return _catch_up(learning.model_updates, output_dir, arrivals, Dataset(spark, data_dir).network)
 
 
-def stream_latest_odds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_latest_odds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep a board of each bookmaker's newest usable prices per event."""
     return _catch_up(odds.latest_odds, output_dir, stream_table(spark, data_dir, "odds_events"))
 
 
-def stream_price_moves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_price_moves(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep alerts on jumps between a bookmaker's consecutive quotes."""
     return _catch_up(odds.price_moves, output_dir, stream_table(spark, data_dir, "odds_events"))
 
 
-def stream_odds_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_odds_activity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Monitor the odds feed's daily volume and gaps per league."""
     return _catch_up(odds.odds_activity, output_dir, stream_table(spark, data_dir, "odds_events"))
 
 
-def stream_live_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_live_edges(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Score each odds response as it lands, and log probabilities and edges."""
     data, responses = Dataset(spark, data_dir), stream_table(spark, data_dir, "odds_responses")
     model = dense_forward(data.network)
     return _catch_up(odds.live_edges, output_dir, responses, data.teams, data.profiles, model)
 
 
-def stream_forecast_offers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Pair arriving forecasts with the next day's prices, keeping the sides with a positive edge."""
+def stream_forecast_offers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Pair arriving forecasts with the next day's prices, and keep the positive edges."""
     streams = (stream_table(spark, data_dir, name) for name in ("forecasts", "odds_events"))
     return _catch_up(odds.forecast_offers, output_dir, *streams)
 

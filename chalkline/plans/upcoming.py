@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.models import diagnostics
-from chalkline.models.network import dense_forward, each_network
+from chalkline.models.network import Network, dense_forward, each_network
 from chalkline.operators import features, neighbours, predictions, serving
 from chalkline.operators.sides import pair_sides
 from chalkline.plans.dataset import Dataset
@@ -32,21 +32,44 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.point_in_time_features(data.events, data.history)
 
 
-def predict_matchups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score upcoming games from the stored feature table, and save probabilities and edges as CSV."""
+def predict_matchups(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score upcoming games with the saved model, and store probabilities and edges as CSV.
+
+    History comes from the output folder's feature table, which is built first if there is none.
+    """
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    fixtures = odds_feed.require_events(checkpoint(data.fixtures))
-    profiles = serving.serving_profiles(serving.team_history(build_game_features(spark, data_dir, folder)))
-    predicted = predictions.predict_matchups(fixtures, profiles, dense_forward(data.network))
+    if not stores.is_published(spark, f"{folder}/features"):
+        build_game_features(spark, data_dir, folder)
+    predicted = predict_from_store(data.fixtures, f"{folder}/features", data.network)
     stores.write_predictions(predicted.select(*PREDICTIONS), f"{folder}/predictions")
     return stores.read_predictions(spark, f"{folder}/predictions")
 
 
+def predict_from_store(fixtures: DataFrame, features_path: str, network: Network) -> DataFrame:
+    """Inputs, probabilities and edges from a stored feature table; fails if there is no fixture."""
+    upcoming = odds_feed.require_events(checkpoint(fixtures))
+    history = serving.team_history(stores.read_features(fixtures.sparkSession, features_path))
+    profiles = serving.serving_profiles(history)
+    return predictions.predict_matchups(upcoming, profiles, dense_forward(network))
+
+
 def edge_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn saved predictions into US odds, percentages and coloured edges, with a page per league."""
+    """Publish predictions as US odds, percentages and coloured edges, with a page per league.
+
+    They come from the output folder's predictions file, which is made first if there is none.
+    """
     folder = output_folder(spark, output_dir)
-    report = predictions.edge_report(predict_matchups(spark, data_dir, folder))
-    site.write_site(report, f"{folder}/site")
+    if not stores.is_published(spark, f"{folder}/predictions"):
+        predict_matchups(spark, data_dir, folder)
+    return publish_report(spark, folder)
+
+
+def publish_report(spark: SparkSession, folder: str, label: str = "run") -> DataFrame:
+    """Write the site from the folder's predictions, and return the table that it shows."""
+    report = predictions.edge_report(stores.read_predictions(spark, f"{folder}/predictions"))
+    site.write_site(report, f"{folder}/site", label)
     return report
 
 

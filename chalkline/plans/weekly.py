@@ -8,14 +8,15 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.models.network import dense_forward, load_network
-from chalkline.operators import fixtures, predictions, serving
+from chalkline.models.network import load_network
+from chalkline.operators import fixtures
 from chalkline.plans.dataset import Dataset
 from chalkline.plans.ingestion import MODEL_SEASONS, export_plays
 from chalkline.plans.modelling import train_win_model
-from chalkline.runtime import checkpoint, output_folder
+from chalkline.plans.upcoming import predict_from_store, publish_report
+from chalkline.runtime import output_folder
 from chalkline.schemas import FEATURES, PREDICTIONS, both_sides
-from chalkline.sources import odds_feed, site, stores
+from chalkline.sources import stores
 from chalkline.sources.folders import VersionedFolder
 from chalkline.sources.tables import load_seasons
 
@@ -45,18 +46,19 @@ def weekly_run(
         train_win_model(stores.read_plays_csv(spark, f"{folder}/plays_csv"), folder, run_id)
 
     def predict() -> None:
-        upcoming = odds_feed.require_events(checkpoint(Dataset(spark, data_dir).fixtures))
-        history = serving.team_history(stores.read_features(spark, f"{folder}/features"))
-        model = dense_forward(load_network(spark, f"{folder}/model"))
-        predicted = predictions.predict_matchups(upcoming, serving.serving_profiles(history), model)
-        stores.write_predictions(predicted.select(*PREDICTIONS, *FEATURES), f"{folder}/predictions", run_id)
+        upcoming, network = Dataset(spark, data_dir).fixtures, load_network(
+            spark, f"{folder}/model"
+        )
+        predicted = predict_from_store(upcoming, f"{folder}/features", network)
+        stores.write_predictions(
+            predicted.select(*PREDICTIONS, *FEATURES), f"{folder}/predictions", run_id
+        )
 
     def report() -> None:
-        saved = stores.read_predictions(spark, f"{folder}/predictions")
-        site.write_site(predictions.edge_report(saved), f"{folder}/site", run_id)
+        publish_report(spark, folder, run_id)
 
-    # Each stage with the output that it publishes last.
-    for stage, output in ((export, "plays_csv"), (build, "metrics"), (predict, "predictions"), (report, "site")):
+    last_outputs = {export: "plays_csv", build: "metrics", predict: "predictions", report: "site"}
+    for stage, output in last_outputs.items():
         published = VersionedFolder(spark, f"{folder}/{output}").versions()
         if published and published[-1].label == run_id:
             logger.info("Run %s: %s is already done", run_id, stage.__name__)
@@ -65,5 +67,9 @@ def weekly_run(
             stage()
 
     return fixtures.with_us_odds(stores.read_predictions(spark, f"{folder}/predictions")).select(
-        "event_id", "league_id", *both_sides("team", "us_odds"), "elo_diff", *both_sides("win_prob", "edge")
+        "event_id",
+        "league_id",
+        *both_sides("team", "us_odds"),
+        "elo_diff",
+        *both_sides("win_prob", "edge"),
     )

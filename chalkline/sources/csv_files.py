@@ -1,4 +1,4 @@
-"""CSV as R and pandas write it: a header, ``NA`` for missing values and doubled quotes."""
+"""CSV as R, pandas and spreadsheets write it: UTF-8, with a header and doubled quotes."""
 
 from __future__ import annotations
 
@@ -6,53 +6,61 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.schemas import Schema
+from chalkline.schemas import Schema, ddl
 from chalkline.sources.tables import require_columns
 
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "nullValue": "NA",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# With a null marker that no field holds, Spark reads an empty field as null and "" as empty text.
+_NO_MARKER = "\0"
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write one file per partition. NaN is written as ``NA``, and text is kept as it is."""
+def write_csv(rows: DataFrame, path: str, missing: str = "") -> None:
+    """Write one file per partition, with ``missing`` for null and NaN, and text kept as it is."""
     cleaned = rows.selectExpr(
         *(
             f"nanvl(`{name}`, NULL) AS `{name}`" if kind == "double" else f"`{name}`"
             for name, kind in rows.dtypes
         )
     )
-    cleaned.write.csv(path, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", **_DIALECT)
+    timestamps = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+    cleaned.write.csv(path, nullValue=missing, timestampFormat=timestamps, **_DIALECT)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: Schema, required: Iterable[str], *, lenient: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    required: Iterable[str],
+    *,
+    missing: str = "",
+    lenient: bool = False,
 ) -> DataFrame:
     """The declared columns that the files have, found by name and in their declared types.
 
-    Spark binds a CSV schema by position, so the fields are read as text and cast afterwards. ``NA``
-    and empty fields are null. An unreadable value fails the job, or is null if ``lenient``. Files
-    whose headers disagree fail as well.
+    If the files have a ``missing`` marker, empty text counts as missing too. An unreadable value
+    fails the job, or is null if ``lenient``. Files whose headers disagree always fail.
     """
-    text = spark.read.csv(path, multiLine=True, enforceSchema=False, **_DIALECT)
-    require_columns(text.columns, required, path)
+    options = {**_DIALECT, "multiLine": True, "enforceSchema": False}
+    header = spark.read.csv(path, **options).columns
+    require_columns(header, required, path)
+
+    # Spark binds a schema by position, so it is laid out like the header. Counts are parsed as
+    # doubles, because pandas writes 1.0 for 1 in a column that has gaps.
+    parsed = {name: "double" if kind == "int" else kind for name, kind in schema.items()}
+    layout = ddl({f"`{name}`": parsed.get(name, "string") for name in header})
+    mode = "PERMISSIVE" if lenient else "FAILFAST"
+    rows = spark.read.csv(path, layout, mode=mode, nullValue=missing or _NO_MARKER, **options)
 
     def typed(name: str, kind: str) -> str:
-        field = f"nullif({name}, '')"
-        if kind == "string":
-            return field
-        # A count that shares its column with missing values often arrives as "1.0".
-        number = f"nanvl(try_cast({field} AS double), NULL)"
-        value = f"try_cast({number if kind in ('int', 'double') else field} AS {kind})"
-        if lenient:
-            return value
-        complaint = f"raise_error(concat('Unreadable {name}: ', {name}))"
-        return f"coalesce({value}, IF({name} NOT IN ('', 'NaN'), {complaint}, NULL))"
-
-    present = {name: kind for name, kind in schema.items() if name in text.columns}
-    return text.selectExpr(*(f"{typed(name, kind)} AS {name}" for name, kind in present.items()))
+        if kind == "double":
+            return f"nanvl({name}, NULL)"
+        return f"nullif({name}, '')" if missing and kind == "string" else f"CAST({name} AS {kind})"
+
+    present = {name: kind for name, kind in schema.items() if name in header}
+    return rows.selectExpr(*(f"{typed(name, kind)} AS {name}" for name, kind in present.items()))

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.values import parse_instant
-from chalkline.schemas import BOOKMAKERS
+from chalkline.schemas import BOOKMAKERS, ddl
 from chalkline.sources.tables import SOLE_LEAGUE
 
-FEED_EVENT = (
-    "struct<id:string,commence_time:string,home_team:string,away_team:string,"
-    f"bookmakers:{BOOKMAKERS}>"
-)
+FEED_EVENT = {
+    "id": "string",
+    "commence_time": "string",
+    "home_team": "string",
+    "away_team": "string",
+    "bookmakers": BOOKMAKERS,
+}
 QUARANTINE = {
     "response_id": "bigint",
     "league_id": "bigint",
@@ -31,9 +34,10 @@ class EmptyFeedError(ValueError):
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Give each response its ``verdict`` and, if that is ``ok``, its parsed ``events``."""
     # Spark's parser takes a lone object for a one-element array and ignores whatever follows the
-    # first value. Inside an object with a closing member, both are errors.
-    wrapped = F.concat(F.lit('{"events":'), "json_text", F.lit(',"complete":true}'))
-    body = F.from_json(wrapped, f"events array<{FEED_EVENT}>, complete boolean", _STRICT_JSON)
+    # first value. As the only item of a list, with a closing member after it, neither goes unseen.
+    wrapped = F.concat(F.lit('{"items":['), "json_text", F.lit('],"complete":true}'))
+    layout = f"items array<array<struct<{ddl(FEED_EVENT)}>>>, complete boolean"
+    body = F.from_json(wrapped, layout, _STRICT_JSON)
     # As a generator's output the body is parsed once; filters cannot pull the parsing into copies.
     parsed = responses.select("*", F.inline(F.array(F.when(F.expr("http_status = 200"), body))))
     return parsed.selectExpr(
@@ -41,27 +45,24 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "league_id",
         "fetched_at",
         """CASE WHEN http_status != 200 THEN 'http_error'
-                WHEN complete IS NULL OR events IS NULL THEN 'malformed'
-                WHEN size(events) = 0 THEN 'empty'
+                WHEN complete IS NULL OR size(items) > 1 OR get(items, 0) IS NULL THEN 'malformed'
+                WHEN size(get(items, 0)) = 0 THEN 'empty'
                 ELSE 'ok' END AS verdict""",
-        "IF(verdict = 'ok', events, NULL) AS events",
+        "IF(verdict = 'ok', get(items, 0), NULL) AS events",
     )
 
 
 def judge_listings(responses: DataFrame) -> DataFrame:
     """One row per listed event, and one per response that lists none.
 
-    ``reason`` is null for a usable listing. ``place`` is the position in the response, and
-    ``is_first`` marks the first usable listing of an event there. Works on streams too.
+    ``reason`` is null for a usable listing, and ``place`` is its position in the response. Works
+    on streams too.
     """
     fault = """CASE WHEN event.id IS NULL THEN 'missing id'
                     WHEN event.home_team IS NULL THEN 'missing home_team'
                     WHEN event.away_team IS NULL THEN 'missing away_team' END"""
-    listed = (
-        parse_responses(responses)
-        .selectExpr("*", f"transform(events, event -> IF({fault} IS NULL, event.id, NULL)) AS ids")
-        .selectExpr("*", "posexplode_outer(events) AS (place, event)")
-    )
+    parsed = parse_responses(responses)
+    listed = parsed.selectExpr("*", "posexplode_outer(events) AS (place, event)")
     listings = listed.selectExpr(
         "response_id",
         "league_id",
@@ -73,7 +74,6 @@ def judge_listings(responses: DataFrame) -> DataFrame:
         "event.away_team",
         "event.bookmakers",
         f"IF(verdict = 'ok', {fault}, verdict) AS reason",
-        "array_position(ids, event.id) = place + 1 AS is_first",
     )
     return listings.withColumn("commence_time", parse_instant("commence_time"))
 
@@ -101,7 +101,7 @@ def read_odds(spark: SparkSession, path: str, league_id: int = SOLE_LEAGUE) -> D
     Folders named ``league_id=<n>`` give the league; without them it is the argument.
     """
     events = spark.read.options(**_STRICT_JSON).json(
-        path, schema=FEED_EVENT, multiLine=True, mode="FAILFAST"
+        path, schema=ddl(FEED_EVENT), multiLine=True, mode="FAILFAST"
     )
     league = F.col("league_id") if "league_id" in events.columns else F.lit(league_id)
     return require_events(events).select(

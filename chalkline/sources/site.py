@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.display import html_text
-from chalkline.schemas import both_sides
+from chalkline.functions.values import named
+from chalkline.operators.skew import join_summary
+from chalkline.runtime import group_limit
+from chalkline.schemas import SIDES, both_sides
 from chalkline.sources.folders import VersionedFolder
 
 SHOWN_COLUMNS = both_sides("team", "us_odds", "win_prob", "edge")
@@ -24,41 +27,37 @@ _PAGE_TOP = (
     "<caption>League %1$d: upcoming games and betting edges</caption>"
     f"<thead><tr>{''.join(f'<th>{name}</th>' for name in SHOWN_COLUMNS)}</tr></thead><tbody>"
 )
+_ROW = "<tr>" + "<td>%s</td>" * 6 + "<td class='%s'>%s</td>" * 2 + "</tr>"
 _PAGE_BOTTOM = "</tbody></table></body></html>"
 
 
 def page_lines(report: DataFrame) -> DataFrame:
-    """The pages line by line; ``section`` and then ``event_id`` give the order within a league."""
-    cells = [
-        F.format_string("<td class='%s'>%s</td>", f"{name}_class", html_text(name))
-        if f"{name}_class" in report.columns
-        else F.format_string("<td>%s</td>", html_text(name))
-        for name in SHOWN_COLUMNS
-    ]
-    games = report.select(
+    """The pages line by line; ``section`` and then ``event_id`` give the order within a page.
+
+    A league has one page, unless it has more games than one task may be given.
+    """
+    limit = group_limit(report.sparkSession)
+    leagues = report.groupBy("league_id").agg(*named(pages=f"ceil(count(*) / {limit})"))
+    numbers = both_sides("us_odds", "win_prob")
+    numbers += [f"{side}_{part}" for side in SIDES for part in ("edge_class", "edge")]
+    teams = map(html_text, both_sides("team"))
+    row = F.format_string(_ROW, *teams, *(F.expr(f"nvl({name}, '')") for name in numbers))
+    games = join_summary(report, leagues, ["league_id"]).select(
         "league_id",
-        F.lit(1).alias("section"),
         "event_id",
-        F.concat(F.lit("<tr>"), *cells, F.lit("</tr>")).alias("line"),
+        *named(page="1 + pmod(xxhash64(event_id), pages)", section="1", line=row),
     )
     top = F.format_string(_PAGE_TOP, "league_id")
-    frame = F.stack(F.lit(2), F.lit(0), top, F.lit(2), F.lit(_PAGE_BOTTOM))
-    frames = report.select("league_id").distinct().select("*", frame.alias("section", "line"))
-    return games.unionByName(frames, allowMissingColumns=True)
+    frame = F.stack(F.lit(2), F.lit(0), top, F.lit(2), F.lit(_PAGE_BOTTOM)).alias("section", "line")
+    pages = leagues.selectExpr("league_id", "explode(sequence(1L, pages)) AS page")
+    return games.unionByName(pages.select("*", frame), allowMissingColumns=True)
 
 
 def write_site(report: DataFrame, path: str, label: str = "run") -> None:
-    """Publish a page per league under ``league_id=<n>/``.
-
-    A page is streamed from a sorted partition to its file, so it is never held in memory.
-    """
-    ordered = (
-        page_lines(report)
-        .repartition("league_id")
-        .sortWithinPartitions("league_id", "section", "event_id")
-        .select("league_id", "line")
-    )
+    """Publish the pages under ``league_id=<n>/page=<n>/``, each streamed to its file in order."""
+    page = ["league_id", "page"]
+    lines = page_lines(report).repartition(*page).sortWithinPartitions(*page, "section", "event_id")
     with VersionedFolder(report.sparkSession, path).publish(label) as staging:
         # The CSV writer can name its files *.html. Lines hold no tabs or double quotes to escape.
-        writer = ordered.write.partitionBy("league_id").option("extension", "html")
+        writer = lines.select(*page, "line").write.partitionBy(*page).option("extension", "html")
         writer.csv(staging, sep="\t", compression="none")

@@ -26,6 +26,11 @@ def write_table(
             rows.write.parquet(staging)
 
 
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether any write to the folder has finished."""
+    return bool(VersionedFolder(spark, path).versions())
+
+
 def read_stored(
     spark: SparkSession, path: str, schema: schemas.Schema, file_format: FileFormat = "parquet"
 ) -> DataFrame:
@@ -43,8 +48,9 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_plays_csv(plays: DataFrame, path: str, label: str = "run") -> None:
-    """Export plays with all their columns."""
-    write_table(plays, path, "csv", label)
+    """Export plays with all their columns, and ``NA`` for missing values."""
+    with VersionedFolder(plays.sparkSession, path).publish(label) as staging:
+        write_csv(plays, staging, missing="NA")
 
 
 def read_plays_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -53,7 +59,8 @@ def read_plays_csv(spark: SparkSession, path: str) -> DataFrame:
     Files without a ``league_id`` column are taken to cover a single league.
     """
     required = set(schemas.FEATURE_INPUTS) - {"league_id"}
-    plays = read_csv(spark, VersionedFolder(spark, path).current(), schemas.PLAYS, required)
+    current = VersionedFolder(spark, path).current()
+    plays = read_csv(spark, current, schemas.PLAYS, required, missing="NA")
     if "league_id" in plays.columns:
         return plays
     return plays.withColumn("league_id", F.lit(SOLE_LEAGUE).cast("bigint"))

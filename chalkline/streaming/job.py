@@ -22,12 +22,14 @@ _STATE_SETTINGS = {
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """An input table as a stream of the files that land in it, with its declared schema."""
+    """An input table as a stream of the files that land in it, with its declared schema.
+
+    A backlog is worked off in batches of bounded size, which also bounds a hot key's share of one.
+    """
     reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Written as a glob, the path may name a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
@@ -49,7 +51,7 @@ class StreamJob:
             .foreachBatch(lambda batch, number: self.apply_batch(batch, f"batch-{number}"))
             .option("checkpointLocation", f"{self.folder}/progress")
         )
-        with _state_on_disk(self.rows.sparkSession):
+        with _stream_defaults(self.rows.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
@@ -71,15 +73,20 @@ def land(table: AppendedTable, batch: DataFrame, label: str) -> DataFrame:
 def upsert_job(changes: DataFrame, folder: str, key: Sequence[str]) -> StreamJob:
     """Keep a stored table equal to a streaming aggregate."""
     table = KeyedTable(changes.sparkSession, f"{folder}/table", dict(changes.dtypes), key)
-    return StreamJob(changes, folder, lambda batch, label: land(table, batch, label), table.read, "update")
+    return StreamJob(
+        changes, folder, lambda batch, label: land(table, batch, label), table.read, "update"
+    )
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset state settings while a query starts; it keeps its own copy of them."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in unset settings while a query starts; it keeps its own copy of them."""
+    # State partitions are fixed at the first start and never coalesced, so match them to the cores.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = _STATE_SETTINGS | partitions
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

@@ -28,7 +28,8 @@ PRICE_ALERTS = (
 )
 LIVE_EDGES = {"response_id": "bigint", "event_id": "string", "fetched_at": "timestamp"} | (
     dict.fromkeys(
-        [*schemas.both_sides("decimal_odds"), "home_win_prob", *schemas.both_sides("edge")], "double"
+        [*schemas.both_sides("decimal_odds"), "home_win_prob", *schemas.both_sides("edge")],
+        "double",
     )
 )
 
@@ -36,9 +37,15 @@ LIVE_EDGES = {"response_id": "bigint", "event_id": "string", "fetched_at": "time
 def latest_odds(snapshots: DataFrame, folder: str) -> StreamJob:
     """Keep a board of each bookmaker's newest usable prices per event."""
     quote = "struct(fetched_at, snapshot_id, home_price, away_price)"
-    newest = market.offered_quotes(snapshots).groupBy(*QUOTE_SERIES).agg(*named(quote=f"max({quote})"))
+    newest = market.offered_quotes(snapshots).groupBy(*QUOTE_SERIES).agg(
+        *named(quote=f"max({quote})")
+    )
     board = newest.select(
-        *QUOTE_SERIES, "quote.snapshot_id", "quote.fetched_at", "quote.home_price", "quote.away_price"
+        *QUOTE_SERIES,
+        "quote.snapshot_id",
+        "quote.fetched_at",
+        "quote.home_price",
+        "quote.away_price",
     )
     return upsert_job(board, folder, QUOTE_SERIES)
 
@@ -52,7 +59,9 @@ def odds_activity(snapshots: DataFrame, folder: str) -> StreamJob:
         "after_start": "fetched_at >= commence_time",
     }
     # Streams cannot count distinct values, but they can count first sightings.
-    new_snapshots = dated.select("snapshot_id", *day, *named(**flags)).dropDuplicates(["snapshot_id"])
+    new_snapshots = dated.select(
+        "snapshot_id", *day, *named(**flags)
+    ).dropDuplicates(["snapshot_id"])
     new_events = dated.select(*day, "event_id").distinct()
     counts = new_snapshots.unionByName(new_events, allowMissingColumns=True).groupBy(*day).agg(
         *named(
@@ -77,9 +86,13 @@ def price_moves(snapshots: DataFrame, folder: str) -> StreamJob:
         quotes, standing = (
             table.read().join(touched, list(QUOTE_SERIES), "left_semi") for table in (log, alerts)
         )
-        alerts.write(differing_rows(standing, market.price_moves(quotes.distinct()), alerts.key), label)
+        alerts.write(
+            differing_rows(standing, market.price_moves(quotes.distinct()), alerts.key), label
+        )
 
-    return StreamJob(market.offered_quotes(snapshots).select(*QUOTE_LOG), folder, update_series, alerts.read)
+    return StreamJob(
+        market.offered_quotes(snapshots).select(*QUOTE_LOG), folder, update_series, alerts.read
+    )
 
 
 def live_edges(
@@ -94,7 +107,8 @@ def live_edges(
     def score_responses(batch: DataFrame, label: str) -> None:
         listings = checkpoint(batch)
         quarantine.write(odds_feed.quarantined_listings(listings), label)
-        events = fixtures.map_team_names(odds_feed.accepted_listings(listings).where("is_first"), teams)
+        accepted = odds_feed.accepted_listings(listings)
+        events = fixtures.upcoming_fixtures(accepted, teams, per=["response_id", "fetched_at"])
         log.write(predictions.predict_matchups(events, profiles, home_win_prob), label)
 
     listed = fixtures.flatten_odds(odds_feed.judge_listings(responses))

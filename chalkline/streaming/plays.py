@@ -50,7 +50,7 @@ def team_game_stats(plays: DataFrame, folder: str) -> StreamJob:
 
 
 def team_form(plays: DataFrame, folder: str) -> StreamJob:
-    """Keep each team's form for its next game current; only teams with a changed game are redone."""
+    """Keep each team's form for its next game current, redoing teams with a changed game only."""
     spark = plays.sparkSession
     box_scores = KeyedTable(spark, f"{folder}/box_scores", schemas.BOX_SCORES, ["game_id"])
     forms = KeyedTable(spark, f"{folder}/form", TEAM_FORM, TEAM_KEY)

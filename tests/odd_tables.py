@@ -135,7 +135,10 @@ def _revisions(dice: random.Random, games: list[dict], plays: list[dict]) -> lis
     states += [play | {"is_deleted": True} for play in plays if play["game_id"] == withdrawn]
     states.append(_play(dice, games[0] | {"game_id": "added"}, 1) | {"is_deleted": False})
     return [
-        state | {"revision_id": number, "revised_at": datetime(2024, dice.randint(1, 3), 1, tzinfo=UTC)}
+        state | {
+            "revision_id": number,
+            "revised_at": datetime(2024, dice.randint(1, 3), 1, tzinfo=UTC),
+        }
         for number, state in enumerate(states)
     ]
 
@@ -164,7 +167,11 @@ def _listing(dice: random.Random, game: dict) -> dict:
         return dice.choice([sound] * 25 + hollow + [None])
 
     entries = [entry() for _ in range(dice.randrange(6))]
-    return {"home_team": home, "away_team": away, "bookmakers": dice.choice([entries] * 15 + [None])}
+    return {
+        "home_team": home,
+        "away_team": away,
+        "bookmakers": dice.choice([entries] * 15 + [None]),
+    }
 
 
 def _snapshots(dice: random.Random, games: list[dict]) -> list[dict]:

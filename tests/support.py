@@ -41,7 +41,8 @@ def assert_same_rows(
 ) -> None:
     """Same columns, types and rows in any order; doubles may differ by the tolerance."""
     actual, wanted = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, wanted))
-    assert _types(actual) == _types(wanted), set(_types(actual).items()) ^ set(_types(wanted).items())
+    unshared = _types(actual).items() ^ _types(wanted).items()
+    assert not unshared, f"columns differ: {unshared}"
     assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
     doubles = [name for name, kind in _types(actual).items() if kind == "double"]
     order = sorted(actual.column_names, key=lambda name: (name in doubles, name))

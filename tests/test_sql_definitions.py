@@ -16,7 +16,9 @@ STATEMENTS = {name: name for name in JOBS if name in statement_names()} | {
 }
 
 # The streams meet the odd tables in their own tests, cut into batches.
-BATCH_JOBS = [name for name in STATEMENTS if not (hasattr(steps, name) or name.startswith("stream_"))]
+BATCH_JOBS = [
+    name for name in STATEMENTS if not (hasattr(steps, name) or name.startswith("stream_"))
+]
 
 # Group limits that the odd tables' hot keys exceed while other keys stay within them.
 HOT_KEY_LIMITS = {
