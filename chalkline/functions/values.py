@@ -31,6 +31,15 @@ def named(**expressions: Column | str) -> list[Column]:
     ]
 
 
+def computed_once(record: Column) -> Column:
+    """A costly struct's fields as columns, for ``select``.
+
+    Spark pushes a filter below a projection by copying the projection's expressions into it. It
+    cannot do that with a generator, so the struct is inlined from an array of one.
+    """
+    return F.inline(F.array(record))
+
+
 def nan_to_null(value: ColumnOrName) -> Column:
     """NaN means missing in the inputs, whereas Spark sorts it above every number."""
     return F.nanvl(value, F.lit(None))

@@ -51,9 +51,14 @@ def feature_drift(scaled: DataFrame, features: Sequence[str] = FEATURES) -> Data
     Every bin is given one extra row, so that an empty one does not make the index infinite.
     """
     bins = range(len(DRIFT_CUTS) + 1)
-    values = _melt(
-        scaled.selectExpr("*", f"{IS_TEST} AS is_test"), ["is_test"], dict(zip(features, features))
-    ).selectExpr("*", f"{' + '.join(f'int(value >= {cut})' for cut in DRIFT_CUTS)} AS bin_no")
+    values = (
+        _melt(
+            scaled.selectExpr("*", f"{IS_TEST} AS is_test"),
+            ["is_test"],
+            dict(zip(features, features)),
+        )
+        .selectExpr("*", f"{' + '.join(f'int(value >= {cut})' for cut in DRIFT_CUTS)} AS bin_no")
+    )
 
     def shares(chosen: str) -> str:
         rows = f"count_if({chosen}) + {len(bins)}"
@@ -87,12 +92,16 @@ def correlations(games: DataFrame, columns: Sequence[str]) -> DataFrame:
         for number, (first, second) in enumerate(pairs)
     )
     known = games.selectExpr(f"stack({len(pairs)}, {values}) AS (pair_no, x, y)")
-    moments = known.where("x + y IS NOT NULL").groupBy("pair_no").agg(
-        *named(
-            games="count(*)",
-            covariance="covar_pop(x, y)",
-            x_spread="stddev_pop(x)",
-            y_spread="stddev_pop(y)",
+    moments = (
+        known.where("x + y IS NOT NULL")
+        .groupBy("pair_no")
+        .agg(
+            *named(
+                games="count(*)",
+                covariance="covar_pop(x, y)",
+                x_spread="stddev_pop(x)",
+                y_spread="stddev_pop(y)",
+            )
         )
     )
     records = [dict(zip(_PAIRS, (number, *pair))) for number, pair in enumerate(pairs)]

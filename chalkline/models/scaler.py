@@ -26,12 +26,15 @@ class Scaler:
 
 def fit_scaler(training: DataFrame, features: Sequence[str] = FEATURES) -> Scaler:
     """Learn means and deviations; a constant feature gets the scale 1."""
-    means, deviations = training.agg(
-        *named(
-            means=f"array({', '.join(f'avg({name})' for name in features)})",
-            deviations=f"array({', '.join(f'stddev_pop({name})' for name in features)})",
+    means, deviations = (
+        training.agg(
+            *named(
+                means=f"array({', '.join(f'avg({name})' for name in features)})",
+                deviations=f"array({', '.join(f'stddev_pop({name})' for name in features)})",
+            )
         )
-    ).first()
+        .first()
+    )
     return Scaler(tuple(features), means, [d if d and d >= NOISE else 1.0 for d in deviations])
 
 

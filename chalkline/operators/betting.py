@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.scoring import cross_entropy, squared_error
-from chalkline.functions.values import named
+from chalkline.functions.values import NOISE, named
 from chalkline.operators.fixtures import flatten_odds
 from chalkline.operators.market import closing_lines
 from chalkline.operators.ordered import over
@@ -62,6 +62,45 @@ def drawdown(bets: DataFrame) -> DataFrame:
     )
 
 
+def returns_by_edge(bets: DataFrame, bands: int = 20) -> DataFrame:
+    """The return per bet, with its standard error, had only edges from some size on been backed.
+
+    There is a row for each multiple of ``1 / bands`` at which a band of edges with bets begins.
+    """
+    banded = bets.groupBy(*named(min_edge=f"floor(edge * {bands}) / {bands}")).agg(
+        *named(bets="count(*)", profit="sum(profit)", squares="sum(profit * profit)")
+    )
+    larger_edges = over([], ["min_edge DESC"])
+    sums = (f"sum({name}) {larger_edges} AS {name}" for name in ("bets", "profit", "squares"))
+    variance = "try_divide(greatest(squares - profit * profit / bets, 0), bets - 1)"
+    return banded.selectExpr("min_edge", *sums).selectExpr(
+        "* EXCEPT (squares)",
+        "profit / bets AS return_per_bet",
+        f"sqrt({variance} / bets) AS standard_error",
+    )
+
+
+def closing_line_value(links: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per season, how far the market moved between opening and close towards the model's view.
+
+    If the model knows something, the line comes its way, and that shows on far fewer games than a
+    profit does. ``links`` are events linked to games that carry ``home_win_prob``.
+    """
+    moves = (
+        links.where("game_id IS NOT NULL")
+        .join(lines, "event_id")
+        .selectExpr("season", "sign(home_win_prob - open_prob) * movement AS towards_model")
+    )
+    return moves.groupBy("season").agg(
+        *named(
+            events="count(*)",
+            moved_towards=f"count_if(towards_model > {NOISE})",
+            moved_away=f"count_if(towards_model < -{NOISE})",
+            mean_movement="avg(towards_model)",
+        )
+    )
+
+
 def model_versus_market(links: DataFrame, lines: DataFrame) -> DataFrame:
     """Brier score and log loss per season of the model, plain Elo and the closing market.
 

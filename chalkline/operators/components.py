@@ -90,6 +90,7 @@ def _contract_to_stars(links: DataFrame) -> DataFrame:
             small_star.where("team != other").distinct(),
             "bit_xor(xxhash64(league_id, team, other))",
         )
-    return links.selectExpr(
-        "league_id", "explode(array(team, other)) AS team", "other AS group_team"
-    ).distinct()
+    return (
+        links.selectExpr("league_id", "explode(array(team, other)) AS team", "other AS group_team")
+        .distinct()
+    )

@@ -99,9 +99,14 @@ def team_ratings(rated: DataFrame) -> DataFrame:
 def power_rankings(games: DataFrame) -> DataFrame:
     """Each league's teams numbered from 1 by their latest rating; near ties go by team code."""
     teams = team_ratings(elo_ratings(games.select(*ELO_INPUTS))).drop("last_game_id")
-    ranked = OrderedGroups.of(
-        teams.selectExpr("*", "-round(rating, 6) AS _deficit"), ["league_id"], ["_deficit", "team"]
-    ).with_totals_before(_ahead="1")
+    ranked = (
+        OrderedGroups.of(
+            teams.selectExpr("*", "-round(rating, 6) AS _deficit"),
+            ["league_id"],
+            ["_deficit", "team"],
+        )
+        .with_totals_before(_ahead="1")
+    )
     return ranked.rows.selectExpr(*teams.columns, "int(_ahead + 1) AS place")
 
 

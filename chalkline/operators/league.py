@@ -121,14 +121,18 @@ def drive_summaries(plays: DataFrame) -> DataFrame:
         f"CASE {' '.join(cases)} END AS ending",
     )
     games = OrderedGroups.of(snaps, ["game_id"], ["play_id"], census=plays)
-    return games.with_runs("drive_no", ["team"]).rows.groupBy("game_id", "drive_no", "team").agg(
-        *named(
-            first_play_id="min(play_id)",
-            last_play_id="max(play_id)",
-            plays="count_if(is_play)",
-            yards="nvl(sum(yards_gained), 0)",
-            total_epa="nvl(sum(epa), 0)",
-            ending=f"elt(max_by(ending, play_id), {', '.join(map(repr, _DRIVE_ENDINGS))})",
+    return (
+        games.with_runs("drive_no", ["team"])
+        .rows.groupBy("game_id", "drive_no", "team")
+        .agg(
+            *named(
+                first_play_id="min(play_id)",
+                last_play_id="max(play_id)",
+                plays="count_if(is_play)",
+                yards="nvl(sum(yards_gained), 0)",
+                total_epa="nvl(sum(epa), 0)",
+                ending=f"elt(max_by(ending, play_id), {', '.join(map(repr, _DRIVE_ENDINGS))})",
+            )
         )
     )
 

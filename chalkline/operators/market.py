@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chalkline.functions.odds import outcome_price
-from chalkline.functions.values import NOISE, named, utc_date
+from chalkline.functions.values import NOISE, computed_once, named, utc_date
 from chalkline.operators.fixtures import latest_events
 from chalkline.operators.ordered import OrderedGroups
 from chalkline.operators.skew import join_summary
@@ -20,15 +21,15 @@ def offered_quotes(snapshots: DataFrame) -> DataFrame:
 
     Only the first entry of each named bookmaker counts, and both prices must exceed 1.
     """
+    prices = {f"{side}_price": outcome_price("outcomes", f"{side}_team") for side in SIDES}
     snapshot = ["event_id", "league_id", "fetched_at", "commence_time"]
-    entries = snapshots.selectExpr("*", "bookmakers.bookmaker AS names").selectExpr(
-        "*", "posexplode(bookmakers) AS (place, entry)"
-    )
-    first_entries = entries.where("array_position(names, entry.bookmaker) = place + 1").selectExpr(
-        "*", "get(entry.markets, 0).outcomes AS outcomes"
+    quotes = (
+        snapshots.selectExpr("*", "bookmakers.bookmaker AS names")
+        .selectExpr("*", "posexplode(bookmakers) AS (place, entry)")
+        .where("array_position(names, entry.bookmaker) = place + 1")
+        .selectExpr("*", "entry.bookmaker", "get(entry.markets, 0).outcomes AS outcomes")
+        .select("snapshot_id", "bookmaker", *snapshot, computed_once(F.struct(*named(**prices))))
     )
-    prices = {f"{side}_price": outcome_price("outcomes", f"{side}_team") for side in SIDES}
-    quotes = first_entries.select("snapshot_id", "entry.bookmaker", *snapshot, *named(**prices))
     return quotes.where("home_price > 1 AND away_price > 1").selectExpr(
         "*",
         "1 / home_price + 1 / away_price - 1 AS overround",
@@ -44,11 +45,15 @@ def bookmaker_quotes(snapshots: DataFrame, *columns: str) -> DataFrame:
 
 def best_prices(snapshots: DataFrame) -> DataFrame:
     """Each side's best price per snapshot, and whether backing both sides is a sure profit."""
-    best = offered_quotes(snapshots).groupBy("snapshot_id", "event_id").agg(
-        *named(
-            quotes="size(collect_set(bookmaker))",
-            home="min(struct(-home_price AS discount, bookmaker))",
-            away="min(struct(-away_price AS discount, bookmaker))",
+    best = (
+        offered_quotes(snapshots)
+        .groupBy("snapshot_id", "event_id")
+        .agg(
+            *named(
+                quotes="size(collect_set(bookmaker))",
+                home="min(struct(-home_price AS discount, bookmaker))",
+                away="min(struct(-away_price AS discount, bookmaker))",
+            )
         )
     )
     return best.selectExpr(
@@ -77,9 +82,12 @@ def bookmaker_margins(snapshots: DataFrame) -> DataFrame:
         )
     )
     # One pass counts the quotes per margin, and the events under a null margin.
-    counted = quotes.groupingSets(
-        [[*group, "overround"], [*group, "event_id"]], *group, "overround", "event_id"
-    ).agg(*named(equal="count(*)"))
+    counted = (
+        quotes.groupingSets(
+            [[*group, "overround"], [*group, "event_id"]], *group, "overround", "event_id"
+        )
+        .agg(*named(equal="count(*)"))
+    )
     margins = counted.groupBy(*group, "overround").agg(
         *named(equal="sum(equal) FILTER (WHERE event_id IS NULL)", events="count(event_id)")
     )
@@ -93,7 +101,8 @@ def bookmaker_margins(snapshots: DataFrame) -> DataFrame:
     )
     ranked = join_summary(ordered.with_totals_before(lower="equal").rows, totals, group)
     middle = ranked.where("2 * lower <= quotes AND 2 * (lower + equal) >= quotes")
-    return middle.groupBy(*totals.columns).agg(*named(median_overround="avg(overround)"))
+    carried = {name: f"max({name})" for name in totals.columns if name not in group}
+    return middle.groupBy(*group).agg(*named(**carried, median_overround="avg(overround)"))
 
 
 def market_lines(snapshots: DataFrame) -> DataFrame:

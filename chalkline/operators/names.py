@@ -2,39 +2,52 @@
 
 from __future__ import annotations
 
+import json
 import re
 import unicodedata
-from itertools import combinations, product
+from collections.abc import Sequence
+from itertools import accumulate, combinations, pairwise, product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.functions.values import named
+from chalkline.functions.values import named, utc_date
 from chalkline.operators.sides import stack_sides
 from chalkline.runtime import checkpoint
 from chalkline.schemas import TEAM_KEY
 
 MAX_EDITS = 3
 
+# How far edits have moved each segment of a name (None if they hit it), then the change in length.
+Layout = tuple[int | None, ...]
+
 
 def name_coverage(snapshots: DataFrame, teams: DataFrame, games: DataFrame) -> DataFrame:
     """Per league and feed name, whether it leads to a team with history or to default features."""
     name = ["league_id", "team_name"]
-    listed = _feed_names(snapshots).groupBy(*name).agg(
-        *named(listed_events="count(DISTINCT event_id)")
+    listed = (
+        _feed_names(snapshots)
+        .groupBy(*name)
+        .agg(*named(listed_events="count(DISTINCT event_id)"))
     )
-    played = stack_sides(games, ["league_id"], ["team"]).groupBy(*TEAM_KEY).agg(
-        *named(played="count(*)")
+    played = (
+        stack_sides(games, ["league_id"], ["team"])
+        .groupBy(*TEAM_KEY)
+        .agg(*named(played="count(*)"))
     )
-    return listed.join(teams, name, "left").join(played, list(TEAM_KEY), "left").selectExpr(
-        *name,
-        "listed_events",
-        "team",
-        "nvl(played, 0) AS games",
-        """CASE WHEN team IS NULL THEN 'unmapped'
-                WHEN played IS NULL THEN 'no_history'
-                ELSE 'ok' END AS coverage""",
+    return (
+        listed.join(teams, name, "left")
+        .join(played, list(TEAM_KEY), "left")
+        .selectExpr(
+            *name,
+            "listed_events",
+            "team",
+            "nvl(played, 0) AS games",
+            """CASE WHEN team IS NULL THEN 'unmapped'
+                    WHEN played IS NULL THEN 'no_history'
+                    ELSE 'ok' END AS coverage""",
+        )
     )
 
 
@@ -64,6 +77,41 @@ def suggest_aliases(
     )
 
 
+def infer_codes(events: DataFrame, games: DataFrame) -> DataFrame:
+    """Feed names whose schedule is that of another code than the team table gives, if any.
+
+    A known team that plays once on a day fixes who its opponent was. Each such event is a vote for
+    the code behind the opponent's name, and a code is proposed if it has most of a name's votes.
+    """
+    slot = ["league_id", "side", "opponent_team_abbr", "start_date"]
+    played = (
+        stack_sides(games, ["league_id", "game_date"], ["team"], opponent=["team"])
+        .withColumnRenamed("opponent_team", "opponent_team_abbr")
+        .selectExpr("*", "explode(array(game_date, game_date + 1)) AS start_date")
+        .groupBy(*slot)
+        .agg(*named(inferred_team="IF(min(team) = max(team), min(team), NULL)"))
+        .where("inferred_team IS NOT NULL")
+    )
+    dated = events.withColumn("start_date", utc_date("commence_time"))
+    listed = stack_sides(dated, ["league_id", "start_date"], ["team", "team_abbr"], ["team_abbr"])
+    name = ["league_id", "team_name", "team"]
+    return (
+        listed.withColumnsRenamed({"team": "team_name", "team_abbr": "team"})
+        .join(played, slot)
+        .groupBy(*name, "inferred_team")
+        .agg(*named(votes="count(*)"))
+        .groupBy(*name)
+        .agg(
+            *named(
+                inferred_team="max_by(inferred_team, votes)",
+                agreeing_events="max(votes)",
+                matched_events="sum(votes)",
+            )
+        )
+        .where("2 * agreeing_events > matched_events AND NOT inferred_team <=> team")
+    )
+
+
 def _feed_names(snapshots: DataFrame) -> DataFrame:
     return snapshots.selectExpr(
         "league_id", "event_id", "explode(array(home_team, away_team)) AS team_name"
@@ -77,50 +125,42 @@ def _comparable(names: pa.Array) -> pa.Array:
 
 def _nearest(wanted: DataFrame, known: DataFrame, edits: int, segments: int) -> DataFrame:
     """The best known name within ``edits`` of each wanted one that has any."""
-
-    def signatures(rows: DataFrame, text: str, layouts: set[tuple[int | None, ...]]) -> DataFrame:
-        listed = ", ".join(
-            f"array({', '.join('NULL' if shift is None else str(shift) for shift in layout)})"
-            for layout in sorted(layouts, key=str)
-        )
-        laid_out = rows.selectExpr("*", f"explode(array({listed})) AS shifts").selectExpr(
-            "*", f"length({text}) - shifts[{segments}] AS size"
-        )
-        cuts = [f"int(size * {number} DIV {segments})" for number in range(segments + 1)]
-        pieces = ", ".join(
-            f"nvl(substr({text}, {start} + shifts[{number}] + 1, {end} - {start}), '')"
-            for number, (start, end) in enumerate(zip(cuts, cuts[1:]))
-        )
-        return laid_out.selectExpr(*rows.columns, f"xxhash64(size, {pieces}) AS signature")
-
     layouts = _layouts(edits, segments)
-    unshifted = {layout for layout in layouts if not any(layout)}
-    candidates = signatures(wanted, "text", layouts).join(
-        signatures(known, "known_text", unshifted), ["league_id", "signature"]
-    )
-    measured = candidates.selectExpr("*", f"levenshtein(text, known_text, {edits}) AS distance")
+    probes = _signatures(wanted, "text", layouts)
+    index = _signatures(known, "known_text", [layout for layout in layouts if not any(layout)])
     return (
-        measured.where("distance >= 0")
+        probes.join(index, ["league_id", "signature"])
+        .selectExpr("*", f"levenshtein(text, known_text, {edits}) AS distance")
+        .where("distance >= 0")
         .groupBy("league_id", "feed_name")
         .agg(*named(best="min(struct(distance, team_name, team))"))
     )
 
 
-def _layouts(edits: int, segments: int) -> set[tuple[int | None, ...]]:
-    """Every way in which the edits can move a name's segments.
-
-    A layout holds each intact segment's shift, None for an edited one, then the change in length.
-    """
+def _layouts(edits: int, segments: int) -> list[Layout]:
+    """Every way in which the edits can move a name's segments."""
     layouts = set()
     for edited in combinations(range(segments), edits):
         for growths in product(range(-edits, edits + 1), repeat=edits):
-            if sum(map(abs, growths)) <= edits:
-                layouts.add(
-                    tuple(
-                        None
-                        if number in edited
-                        else sum(growth for at, growth in zip(edited, growths) if at < number)
-                        for number in range(segments + 1)
-                    )
-                )
-    return layouts
+            if sum(map(abs, growths)) > edits:
+                continue
+            growth = dict(zip(edited, growths))
+            shifts = accumulate((growth.get(number, 0) for number in range(segments)), initial=0)
+            layouts.add(tuple(None if n in edited else shift for n, shift in enumerate(shifts)))
+    return sorted(layouts, key=str)
+
+
+def _signatures(names: DataFrame, text: str, layouts: Sequence[Layout]) -> DataFrame:
+    """Per name and layout, a hash of the length and the intact segments of the unedited name."""
+    segments = len(layouts[0]) - 1
+    cuts = [f"int(size * {number} DIV {segments})" for number in range(segments + 1)]
+    pieces = ", ".join(
+        f"nvl(substr({text}, {start} + shifts[{number}] + 1, {end} - {start}), '')"
+        for number, (start, end) in enumerate(pairwise(cuts))
+    )
+    every_layout = F.from_json(F.lit(json.dumps(layouts)), "array<array<int>>")
+    return (
+        names.withColumn("shifts", F.explode(every_layout))
+        .selectExpr("*", f"length({text}) - shifts[{segments}] AS size")
+        .selectExpr(*names.columns, f"xxhash64(size, {pieces}) AS signature")
+    )

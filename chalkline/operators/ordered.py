@@ -122,7 +122,8 @@ class OrderedGroups:
                 *scope,
                 *(f"{running.format(name)} {earlier_slices} AS {carried[name]}" for name in values),
             )
-            rows = rows.join(carry, scope)
+            # The window needs this shuffle anyway, and neither side has a bound for broadcasting.
+            rows = rows.join(carry.hint("merge"), scope)
         earlier_rows = over(scope, self.order, _EARLIER_ROWS)
         added = {
             name: combine.format(

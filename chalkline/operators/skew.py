@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.runtime import checkpoint, checkpoint_measured, group_limit
+from chalkline.runtime import checkpoint, checkpoint_measured, group_limit, shuffle_partitions
 
 SLICE = "_slice"
 MAX_BROADCAST_ROWS = 200_000
@@ -57,8 +57,7 @@ def range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     The cuts come from a sample, so they are checkpointed: every later use sees the same ones.
     """
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(slices, *order)
+    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
     return checkpoint(ranged.withColumn(SLICE, F.spark_partition_id()))
 
 

@@ -83,3 +83,9 @@ def suggest_team_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest known team for each feed name that the team table lacks."""
     data = Dataset(spark, data_dir)
     return names.suggest_aliases(data.snapshots, data.teams)
+
+
+def infer_team_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The right code for feed names with a wrong or missing one, from whom they played when."""
+    data = Dataset(spark, data_dir)
+    return names.infer_codes(data.events, data.games)

@@ -67,7 +67,10 @@ def refresh_revised_features(
 def incremental_game_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build the feature table from yearly deliveries of plays, skipping those already applied."""
+    """Build the feature table from yearly deliveries of plays, skipping those already applied.
+
+    A year is applied once. For deliveries of any other size, call :func:`deliver_plays`.
+    """
     plays, folder = Dataset(spark, data_dir).plays, output_folder(spark, output_dir)
     years = plays.select(F.year(utc_date("published_at"))).distinct().collect()
     for (year,) in sorted(years):

@@ -57,6 +57,17 @@ def backtest_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return betting.drawdown(edge_backtest(spark, data_dir))
 
 
+def returns_by_edge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the backtest returns for each smallest edge backed, to decide which edges are real."""
+    return betting.returns_by_edge(edge_backtest(spark, data_dir))
+
+
+def closing_line_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the market moves towards the saved model between opening and close."""
+    data = Dataset(spark, data_dir)
+    return betting.closing_line_value(_scored_links(data), market.market_lines(data.snapshots))
+
+
 def model_versus_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model against plain Elo and the closing market, on the same games."""
     data = Dataset(spark, data_dir)

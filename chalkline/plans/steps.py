@@ -362,8 +362,10 @@ def edge_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def to_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasters' delivered texts beside the percentages that the report would read them as."""
     percent = named(percent=display.to_percent("stated_prob"))
-    return Dataset(spark, data_dir).table("forecasts").select(
-        "forecast_id", "stated_prob", *percent
+    return (
+        Dataset(spark, data_dir)
+        .table("forecasts")
+        .select("forecast_id", "stated_prob", *percent)
     )
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,25 +47,24 @@ def weekly_run(
         train_win_model(stores.read_plays_csv(spark, f"{folder}/plays_csv"), folder, run_id)
 
     def predict() -> None:
-        upcoming, network = Dataset(spark, data_dir).fixtures, load_network(
-            spark, f"{folder}/model"
-        )
+        upcoming = Dataset(spark, data_dir).fixtures
+        network = load_network(spark, f"{folder}/model")
         predicted = predict_from_store(upcoming, f"{folder}/features", network)
-        stores.write_predictions(
-            predicted.select(*PREDICTIONS, *FEATURES), f"{folder}/predictions", run_id
-        )
+        with_inputs = predicted.select(*PREDICTIONS, *FEATURES)
+        stores.write_predictions(with_inputs, f"{folder}/predictions", run_id)
 
     def report() -> None:
         publish_report(spark, folder, run_id)
 
     last_outputs = {export: "plays_csv", build: "metrics", predict: "predictions", report: "site"}
-    for stage, output in last_outputs.items():
-        published = VersionedFolder(spark, f"{folder}/{output}").versions()
-        if published and published[-1].label == run_id:
-            logger.info("Run %s: %s is already done", run_id, stage.__name__)
-        else:
-            logger.info("Run %s: %s", run_id, stage.__name__)
-            stage()
+
+    def is_finished(stage: Callable[[], None]) -> bool:
+        published = VersionedFolder(spark, f"{folder}/{last_outputs[stage]}").versions()
+        return bool(published) and published[-1].label == run_id
+
+    for stage in dropwhile(is_finished, last_outputs):
+        logger.info("Run %s: %s", run_id, stage.__name__)
+        stage()
 
     return fixtures.with_us_odds(stores.read_predictions(spark, f"{folder}/predictions")).select(
         "event_id",

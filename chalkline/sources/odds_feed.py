@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.values import parse_instant
+from chalkline.functions.values import computed_once, parse_instant
 from chalkline.schemas import BOOKMAKERS, ddl
 from chalkline.sources.tables import SOLE_LEAGUE
 
@@ -38,8 +38,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     wrapped = F.concat(F.lit('{"items":['), "json_text", F.lit('],"complete":true}'))
     layout = f"items array<array<struct<{ddl(FEED_EVENT)}>>>, complete boolean"
     body = F.from_json(wrapped, layout, _STRICT_JSON)
-    # As a generator's output the body is parsed once; filters cannot pull the parsing into copies.
-    parsed = responses.select("*", F.inline(F.array(F.when(F.expr("http_status = 200"), body))))
+    parsed = responses.select("*", computed_once(F.when(F.expr("http_status = 200"), body)))
     return parsed.selectExpr(
         "response_id",
         "league_id",

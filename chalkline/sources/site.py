@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.display import html_text
 from chalkline.functions.values import named
 from chalkline.operators.skew import join_summary
-from chalkline.runtime import group_limit
+from chalkline.runtime import group_limit, shuffle_partitions
 from chalkline.schemas import SIDES, both_sides
 from chalkline.sources.folders import VersionedFolder
 
@@ -55,9 +55,11 @@ def page_lines(report: DataFrame) -> DataFrame:
 
 def write_site(report: DataFrame, path: str, label: str = "run") -> None:
     """Publish the pages under ``league_id=<n>/page=<n>/``, each streamed to its file in order."""
-    page = ["league_id", "page"]
-    lines = page_lines(report).repartition(*page).sortWithinPartitions(*page, "section", "event_id")
-    with VersionedFolder(report.sparkSession, path).publish(label) as staging:
+    spark, page = report.sparkSession, ["league_id", "page"]
+    # Many small files cost more than their bytes suggest, so the tasks are not coalesced.
+    by_page = page_lines(report).repartition(shuffle_partitions(spark), *page)
+    lines = by_page.sortWithinPartitions(*page, "section", "event_id")
+    with VersionedFolder(spark, path).publish(label) as staging:
         # The CSV writer can name its files *.html. Lines hold no tabs or double quotes to escape.
         writer = lines.select(*page, "line").write.partitionBy(*page).option("extension", "html")
         writer.csv(staging, sep="\t", compression="none")

@@ -40,9 +40,9 @@ def model_updates(plays: DataFrame, start: Network, folder: str) -> StreamJob:
         completed = log.labels()
         if label in completed:
             return
-        network = pick_network(
-            models.written_by(completed[-1]), completed[-1]
-        ) if completed else start
+        network = start
+        if completed:
+            network = pick_network(models.written_by(completed[-1]), completed[-1])
         history = box_scores.read().join(leagues, "league_id", "left_semi")
         finished = (
             features.feature_matrix(features.features_from_box_scores(history))

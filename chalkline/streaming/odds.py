@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-from chalkline import schemas
 from chalkline.functions.values import named, utc_date
 from chalkline.operators import fixtures, forecasts, market, predictions
 from chalkline.operators.market import QUOTE_SERIES
@@ -26,19 +25,25 @@ PRICE_ALERTS = (
     | {"previous_snapshot_id": "bigint"}
     | dict.fromkeys(["previous_prob", "fair_home_prob", "movement"], "double")
 )
-LIVE_EDGES = {"response_id": "bigint", "event_id": "string", "fetched_at": "timestamp"} | (
-    dict.fromkeys(
-        [*schemas.both_sides("decimal_odds"), "home_win_prob", *schemas.both_sides("edge")],
-        "double",
-    )
-)
+LIVE_EDGES = {
+    "response_id": "bigint",
+    "event_id": "string",
+    "fetched_at": "timestamp",
+    "home_decimal_odds": "double",
+    "away_decimal_odds": "double",
+    "home_win_prob": "double",
+    "home_edge": "double",
+    "away_edge": "double",
+}
 
 
 def latest_odds(snapshots: DataFrame, folder: str) -> StreamJob:
     """Keep a board of each bookmaker's newest usable prices per event."""
     quote = "struct(fetched_at, snapshot_id, home_price, away_price)"
-    newest = market.offered_quotes(snapshots).groupBy(*QUOTE_SERIES).agg(
-        *named(quote=f"max({quote})")
+    newest = (
+        market.offered_quotes(snapshots)
+        .groupBy(*QUOTE_SERIES)
+        .agg(*named(quote=f"max({quote})"))
     )
     board = newest.select(
         *QUOTE_SERIES,
@@ -59,16 +64,21 @@ def odds_activity(snapshots: DataFrame, folder: str) -> StreamJob:
         "after_start": "fetched_at >= commence_time",
     }
     # Streams cannot count distinct values, but they can count first sightings.
-    new_snapshots = dated.select(
-        "snapshot_id", *day, *named(**flags)
-    ).dropDuplicates(["snapshot_id"])
+    new_snapshots = (
+        dated.select("snapshot_id", *day, *named(**flags))
+        .dropDuplicates(["snapshot_id"])
+    )
     new_events = dated.select(*day, "event_id").distinct()
-    counts = new_snapshots.unionByName(new_events, allowMissingColumns=True).groupBy(*day).agg(
-        *named(
-            snapshots="count(snapshot_id)",
-            listed_events="count(event_id)",
-            without_bookmakers="count_if(without_bookmakers)",
-            after_start="count_if(after_start)",
+    counts = (
+        new_snapshots.unionByName(new_events, allowMissingColumns=True)
+        .groupBy(*day)
+        .agg(
+            *named(
+                snapshots="count(snapshot_id)",
+                listed_events="count(event_id)",
+                without_bookmakers="count_if(without_bookmakers)",
+                after_start="count_if(after_start)",
+            )
         )
     )
     return upsert_job(counts, folder, day)

@@ -50,9 +50,10 @@ def test_no_name_within_three_edits_is_missed(spark, tmp_path):
 
 
 def vectors(spark, name, values):
-    return frame(
-        spark, f"{name} int, vector array<double>", enumerate(values.tolist())
-    ).repartition(3)
+    return (
+        frame(spark, f"{name} int, vector array<double>", enumerate(values.tolist()))
+        .repartition(3)
+    )
 
 
 @pytest.mark.parametrize(

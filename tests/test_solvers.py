@@ -31,8 +31,10 @@ def ridge_logistic(inputs, won, penalty):
 
 
 def scaled_games(data_dir):
-    games = expected("scaled_features", data_dir).to_pandas().merge(
-        expected("game_results", data_dir).to_pandas()
+    games = (
+        expected("scaled_features", data_dir)
+        .to_pandas()
+        .merge(expected("game_results", data_dir).to_pandas())
     )
     games = games.sort_values("game_id", ignore_index=True)
     return games, np.c_[np.ones(len(games)), games[list(FEATURES)]]
@@ -83,9 +85,8 @@ def test_per_league_models(spark, request, limit_groups, tables, group_limit):
             inputs[own] @ ridge_logistic(inputs[fitted], games.home_win[fitted], np.ones(8))
         )
     limit_groups(group_limit)
-    assert column(
-        modelling.per_league_models(spark, data_dir), "home_win_prob"
-    ) == pytest.approx(wanted, abs=1e-9)
+    found = modelling.per_league_models(spark, data_dir)
+    assert column(found, "home_win_prob") == pytest.approx(wanted, abs=1e-9)
 
 
 def test_a_league_without_training_games_is_even(spark):
@@ -98,8 +99,10 @@ def test_a_league_without_training_games_is_even(spark):
 
 
 def test_opponent_adjusted_epa(spark, data_dir):
-    sides = expected("game_sides", data_dir).to_pandas().merge(
-        expected("stack_sides", data_dir).to_pandas()
+    sides = (
+        expected("game_sides", data_dir)
+        .to_pandas()
+        .merge(expected("stack_sides", data_dir).to_pandas())
     )
     wanted = []
     for key, season in sides.groupby(["league_id", "season"]):
@@ -139,12 +142,13 @@ def test_paired_strengths(spark, data_dir):
 
 @pytest.mark.parametrize("fit", [strengths.paired_strengths, strengths.opponent_adjusted_epa])
 def test_a_season_too_large_for_a_task_gets_the_same_strengths(spark, limit_groups, fit):
-    games = results(
-        spark, [("A", "B", 7), ("B", "home", -3), ("C", "A", 0), ("D", "E", 10)]
-    ).selectExpr(
-        "*",
-        "home_margin / 10 AS home_epa_per_play",
-        "nullif(home_margin, 0) / -20 AS away_epa_per_play",
+    games = (
+        results(spark, [("A", "B", 7), ("B", "home", -3), ("C", "A", 0), ("D", "E", 10)])
+        .selectExpr(
+            "*",
+            "home_margin / 10 AS home_epa_per_play",
+            "nullif(home_margin, 0) / -20 AS away_epa_per_play",
+        )
     )
     in_task = fit(games).toArrow()
     limit_groups(3)

@@ -28,13 +28,13 @@ STREAMED_TABLES = {
 def deliver(source_dir, landing, streamed, batch):
     """Land a further share of the streamed tables, whose rows are in random order."""
     for name in INPUT_TABLES.keys() - {"play_files"}:
-        whole = pq.read_table(f"{source_dir}/{name}.parquet")
-        if name in streamed or batch == 0:
-            share = whole.take(
-                list(range(batch, len(whole), BATCHES))
-            ) if name in streamed else whole
-            (landing / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-            pq.write_table(share, landing / f"{name}.parquet" / f"{batch}.parquet")
+        records = pq.read_table(f"{source_dir}/{name}.parquet")
+        if name in streamed:
+            records = records.take(list(range(batch, len(records), BATCHES)))
+        elif batch > 0:
+            continue
+        (landing / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+        pq.write_table(records, landing / f"{name}.parquet" / f"{batch}.parquet")
 
 
 def feed_in_batches(spark, job, source_dir, streamed, folder):
@@ -79,9 +79,10 @@ def test_a_running_stream_takes_files_as_they_land_and_leaves_the_session_alone(
 
 def test_every_finished_game_is_scored_once_despite_crashes(spark, odd_dir, tmp_path, configure):
     configure("spark.sql.shuffle.partitions", 2)
-    log = feed_in_batches(
-        spark, streams.stream_model_updates, odd_dir, ["plays"], tmp_path
-    ).toPandas()
+    log = (
+        feed_in_batches(spark, streams.stream_model_updates, odd_dir, ["plays"], tmp_path)
+        .toPandas()
+    )
     finished = expected("game_results", odd_dir).to_pandas().dropna(subset="home_margin")
     assert sorted(log.game_id) == sorted(finished.game_id)
     assert log.home_win_prob.between(0, 1).all()

@@ -52,9 +52,8 @@ def stored_csv(folder):
 
 def assert_about_as_good_as(scored, yardstick="elo_diff"):
     assert scored.home_win_prob.between(0, 1).all()
-    assert exact_auc(scored.home_win_prob, scored.home_win) > exact_auc(
-        scored[yardstick], scored.home_win
-    ) - AUC_ALLOWANCE
+    auc, to_match = (exact_auc(scored[p], scored.home_win) for p in ("home_win_prob", yardstick))
+    assert auc > to_match - AUC_ALLOWANCE
 
 
 def log_loss(scored):
@@ -89,9 +88,11 @@ def test_sums_over_many_partitions_are_added_up_in_stages(spark):
 def test_the_network_learns_an_interaction(games):
     trial = training.Trial(Scaler(FEATURES, [0.0] * 7, [1.0] * 7))
     networks, history = training.train_networks(games, {"only": trial})
-    scored = games.where("split = 'test'").withColumn(
-        "p", dense_forward(networks["only"])
-    ).toPandas()
+    scored = (
+        games.where("split = 'test'")
+        .withColumn("p", dense_forward(networks["only"]))
+        .toPandas()
+    )
     assert exact_auc(scored.p, scored.home_win) > 0.9
     assert history.toPandas().sort_values("pass_no").fit_loss.is_monotonic_decreasing
 
@@ -109,8 +110,10 @@ def test_only_fit_games_influence_the_weights_however_they_are_partitioned(games
 
 
 def test_equal_inputs_score_exactly_equal_wherever_they_lie(games):
-    scored = games.union(games.where("game_id % 7 < 3")).repartition(5).withColumn(
-        "p", dense_forward(random_network(1))
+    scored = (
+        games.union(games.where("game_id % 7 < 3"))
+        .repartition(5)
+        .withColumn("p", dense_forward(random_network(1)))
     )
     assert scored.select("game_id", "p").distinct().count() == games.count()
 
@@ -162,9 +165,11 @@ def test_network_search_chooses_by_validation_loss(spark, sample_dir, matrix):
 
 
 def test_walk_forward_scores_every_season_but_the_first(spark, sample_dir, matrix, tmp_path):
-    scored = modelling.walk_forward_validation(
-        spark, sample_dir, str(tmp_path)
-    ).toPandas().merge(matrix)
+    scored = (
+        modelling.walk_forward_validation(spark, sample_dir, str(tmp_path))
+        .toPandas()
+        .merge(matrix)
+    )
     assert len(scored) == (matrix.season > matrix.season.min()).sum()
     for season, own in scored.groupby("season"):
         assert set(own.trained_on) == {(matrix.season < season).sum()}
@@ -173,9 +178,11 @@ def test_walk_forward_scores_every_season_but_the_first(spark, sample_dir, matri
 
 
 def test_boosted_trees(spark, sample_dir, matrix, tmp_path):
-    scored = modelling.boosted_trees_model(
-        spark, sample_dir, str(tmp_path)
-    ).toPandas().merge(matrix)
+    scored = (
+        modelling.boosted_trees_model(spark, sample_dir, str(tmp_path))
+        .toPandas()
+        .merge(matrix)
+    )
     assert len(scored) == len(matrix)
     assert_about_as_good_as(scored.query("split == 'test'"))
     saved = PipelineModel.load(VersionedFolder(spark, tmp_path / "trees").current())

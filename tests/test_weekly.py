@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from chalkline import cli
-from chalkline.models.network import dense_forward, load_network
-from chalkline.operators import fixtures, predictions, serving
+from chalkline.models.network import load_network
+from chalkline.operators import fixtures, predictions
 from chalkline.plans.modelling import train_win_model
+from chalkline.plans.upcoming import predict_from_store
 from chalkline.plans.weekly import weekly_run
 from chalkline.schemas import GAME_RESULTS
 from chalkline.sources import odds_feed, stores
@@ -89,14 +90,11 @@ def test_one_league_from_a_wide_csv_and_one_feed_answer(spark, odd_dir, tmp_path
     upcoming = fixtures.map_team_names(
         fixtures.flatten_odds(odds_feed.read_odds(spark, f"{tmp_path}/odds.json")), teams
     )
-    profiles = serving.serving_profiles(serving.team_history(features))
-    predicted = predictions.predict_matchups(
-        upcoming, profiles, dense_forward(load_network(spark, f"{tmp_path}/model"))
-    )
+    network = load_network(spark, f"{tmp_path}/model")
+    predicted = predict_from_store(upcoming, f"{tmp_path}/features", network)
     assert rows(predicted, "home_has_history", "away_has_history") == [(True, True)]
-    assert rows(
-        predictions.edge_report(predicted), "home_us_odds", "away_edge_class"
-    ) == [("-400", "none")]
+    report = predictions.edge_report(predicted)
+    assert rows(report, "home_us_odds", "away_edge_class") == [("-400", "none")]
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, odd_dir, tmp_path, capsys, monkeypatch):
