@@ -11,6 +11,7 @@ sweeps reach it for a few seasons, whatever the number of teams.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,7 @@ from chalkline.functions.values import named
 from chalkline.operators.ordered import OrderedGroups, fold_in_order, over
 from chalkline.operators.sides import pair_sides, stack_sides
 from chalkline.operators.skew import by_group_size
+from chalkline.operators.timelines import in_stretches, number_games, timeline
 from chalkline.runtime import checkpoint_measured
 from chalkline.schemas import GAME_ORDER, SIDES, TEAM_KEY, both_sides
 
@@ -36,45 +38,88 @@ _RATINGS = both_sides("elo_pre")
 _SETTLED = 1e-11
 
 
+@dataclass(frozen=True)
+class Elo:
+    """The rating rules. ``keys`` separate independent competitions.
+
+    ``k`` and ``home_advantage`` are numbers, or names of columns among the keys.
+    """
+
+    k: float | str = UPDATE_FACTOR
+    home_advantage: float | str = HOME_ADVANTAGE
+    base: float = BASE_RATING
+    scale: float = RATING_SCALE
+    keys: Sequence[str] = ("league_id",)
+
+    def home_expected(self) -> Column:
+        """The home side's chance according to both sides' ``elo_pre``."""
+        deficit = f"away_elo_pre - home_elo_pre - {self.home_advantage}"
+        return F.expr(f"1 / (1 + pow(10, ({deficit}) / {self.scale}))")
+
+    def replay(self, games: DataFrame) -> DataFrame:
+        """Set both sides' ``elo_pre``, with one task for each competition."""
+        return self._follow(games, self.keys, both_sides("team"))
+
+    def relax(self, games: DataFrame) -> DataFrame:
+        """Set both sides' ``elo_pre``, with each competition spread over the cluster."""
+        team, game = [*self.keys, "team"], [*self.keys, "game_id"]
+        facts = [*self.keys, *GAME_ORDER, *both_sides("team"), "home_win"]
+        guesses = games.select(*facts, *named(**self._known_ratings(games)))
+        numbered = number_games(stack_sides(guesses, facts, ["team", "elo_pre"]), team)
+        state, moved = pair_sides(numbered, facts, ["game_no", "elo_pre"]), float("inf")
+        facts += both_sides("game_no")
+
+        def follow_own_side(sides: DataFrame) -> DataFrame:
+            own_team = [f"IF(side = '{side}', team, NULL)" for side in SIDES]
+            return self._follow(sides, timeline(sides, team), own_team)
+
+        while moved > _SETTLED:
+            sides = stack_sides(state, [*facts, *_RATINGS], ["team", "game_no", "elo_pre"])
+            # A stretch starts from the last sweep's rating before the game that precedes it.
+            swept = in_stretches(sides, follow_own_side, overlap=1).selectExpr(
+                *facts,
+                "side",
+                "elo_pre AS guess",
+                "IF(side = 'home', home_elo_pre, away_elo_pre) AS elo_pre",
+            )
+            state, moved = checkpoint_measured(
+                pair_sides(swept, facts, ["elo_pre", "guess"]),
+                "max(greatest(abs(home_elo_pre - home_guess), abs(away_elo_pre - away_guess)))",
+            )
+        return games.drop(*_RATINGS).join(state.select(*game, *_RATINGS), game)
+
+    def _known_ratings(self, games: DataFrame) -> dict[str, str]:
+        """The rating of a side that has not been seen yet: that on its row, or else the base."""
+        return {
+            name: f"nvl({name if name in games.columns else 'NULL'}, double({self.base}))"
+            for name in _RATINGS
+        }
+
+    def _follow(self, games: DataFrame, keys: Sequence[str], teams: Sequence[str]) -> DataFrame:
+        rules = (f"double({rule})" for rule in (self.k, self.home_advantage, self.scale))
+        inputs = [*teams, *self._known_ratings(games).values(), "home_win", *rules]
+        return fold_in_order(games, keys, GAME_ORDER, inputs, _follow_ratings, _RATINGS)
+
+
+STANDARD_ELO = Elo()
+
+
 def elo_ratings(
-    games: DataFrame,
-    *,
-    k: float | str = UPDATE_FACTOR,
-    home_advantage: float | str = HOME_ADVANTAGE,
-    base: float = BASE_RATING,
-    scale: float = RATING_SCALE,
-    keys: Sequence[str] = ("league_id",),
-    start: DataFrame | None = None,
+    games: DataFrame, rules: Elo = STANDARD_ELO, start: DataFrame | None = None
 ) -> DataFrame:
     """Add both sides' ``elo_pre``, ``home_expected`` and the points the home team then gains.
 
-    ``k`` and ``home_advantage`` are numbers or names of columns among the ``keys``, which separate
-    independent competitions. ``start`` (keys, ``team``, ``rating``) continues earlier ratings.
+    ``start`` (the keys, ``team`` and ``rating``) continues from earlier ratings.
     """
-    for side in SIDES:
-        known = "NULL"
-        if start is not None:
-            known = f"{side}_elo_pre"
-            seeds = start.selectExpr(*keys, f"team AS {side}_team", f"rating AS {known}")
-            games = games.join(seeds, [*keys, f"{side}_team"], "left")
-        games = games.withColumn(f"{side}_elo_pre", F.expr(f"coalesce({known}, double({base}))"))
-
-    rules = [f"double({k})", f"double({home_advantage})", f"double({scale})"]
-    rated = by_group_size(
-        games,
-        keys,
-        in_task=lambda rows: _replay(rows, keys, both_sides("team"), rules),
-        distributed=lambda rows: _relax(rows, keys, rules),
-    )
-    expected = rated.withColumn("home_expected", home_expected(home_advantage, scale))
-    return expected.selectExpr("*", f"{k} * (home_win - home_expected) AS home_gain")
-
-
-def home_expected(
-    home_advantage: float | str = HOME_ADVANTAGE, scale: float = RATING_SCALE
-) -> Column:
-    """The home side's chance according to both sides' ``elo_pre``."""
-    return F.expr(f"1 / (1 + pow(10, (away_elo_pre - home_elo_pre - {home_advantage}) / {scale}))")
+    if start is not None:
+        for side in SIDES:
+            seeds = start.selectExpr(
+                *rules.keys, f"team AS {side}_team", f"rating AS {side}_elo_pre"
+            )
+            games = games.join(seeds, [*rules.keys, f"{side}_team"], "left")
+    rated = by_group_size(games, rules.keys, rules.replay, rules.relax)
+    expected = rated.withColumn("home_expected", rules.home_expected())
+    return expected.selectExpr("*", f"{rules.k} * (home_win - home_expected) AS home_gain")
 
 
 def team_ratings(rated: DataFrame) -> DataFrame:
@@ -123,7 +168,7 @@ def parameter_search(
     for name, values in (("k", factors), ("home_advantage", home_advantages)):
         trials = trials.withColumn(name, F.explode(F.lit(list(values))))
     keys = ["league_id", "k", "home_advantage"]
-    rated = elo_ratings(trials, k="k", home_advantage="home_advantage", keys=keys)
+    rated = elo_ratings(trials, Elo(k="k", home_advantage="home_advantage", keys=keys))
     losses = rated.groupBy(*keys).agg(
         *named(games="count(*)", log_loss=F.avg(cross_entropy("home_expected", "home_win")))
     )
@@ -131,13 +176,6 @@ def parameter_search(
     return losses.selectExpr("*", f"row_number() {ranking} = 1 AS is_best")
 
 
-def _replay(
-    games: DataFrame, keys: Sequence[str], teams: Sequence[str], rules: Sequence[str]
-) -> DataFrame:
-    inputs = [*teams, *_RATINGS, "home_win", *rules]
-    return fold_in_order(games, keys, GAME_ORDER, inputs, _follow_ratings, _RATINGS)
-
-
 def _follow_ratings(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
     """Pre-game ratings. A side that is new, or whose team is null, keeps the rating on its row."""
     ratings: dict[str, float] = {}
@@ -155,23 +193,3 @@ def _follow_ratings(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Arra
             ratings.pop(None, None)
         columns = [pa.array(values, pa.float64()) for values in (home_before, away_before)]
         yield pa.StructArray.from_arrays(columns, _RATINGS)
-
-
-def _relax(games: DataFrame, keys: Sequence[str], rules: Sequence[str]) -> DataFrame:
-    fixed = [*keys, *GAME_ORDER, "home_team", "away_team", "home_win"]
-    own_team_only = [f"IF(side = '{side}', team, NULL)" for side in SIDES]
-    state, moved = games.select(*fixed, *_RATINGS), float("inf")
-    while moved > _SETTLED:
-        sides = stack_sides(state, keep=[*fixed, *_RATINGS], own=["team", "elo_pre"])
-        swept = _replay(sides, [*keys, "team"], own_team_only, rules).selectExpr(
-            *fixed,
-            "side",
-            "elo_pre AS guess",
-            "IF(side = 'home', home_elo_pre, away_elo_pre) AS elo_pre",
-        )
-        state, moved = checkpoint_measured(
-            pair_sides(swept, fixed, ["elo_pre", "guess"]),
-            "max(greatest(abs(home_elo_pre - home_guess), abs(away_elo_pre - away_guess)))",
-        )
-    game = [*keys, "game_id"]
-    return games.drop(*_RATINGS).join(state.select(*game, *_RATINGS), game)

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.operators import form
-from chalkline.operators.elo import elo_ratings
+from chalkline.operators.elo import STANDARD_ELO
 from chalkline.operators.games import box_scores
 from chalkline.operators.sides import pair_sides, stack_sides
+from chalkline.operators.skew import by_group_size
+from chalkline.operators.timelines import along_teams
 from chalkline.schemas import FEATURES, GAME_RESULTS, MEASURES, PREGAME, both_sides
 
 
@@ -54,8 +56,19 @@ def with_differences(games: DataFrame) -> DataFrame:
 
 def pregame_sides(games: DataFrame, keep: Iterable[str] = GAME_RESULTS) -> DataFrame:
     """Two rows per box score, with all that is known about that side's team before the game."""
-    sides = stack_sides(elo_ratings(games), keep, own=["team", *MEASURES, "elo_pre"])
-    return form.pregame_form(sides)
+
+    def sides(rated: DataFrame) -> DataFrame:
+        return stack_sides(rated, keep, own=["team", *MEASURES, "elo_pre"])
+
+    # Where a league fits a task, so does each of its teams, and they need no check of their own.
+    return by_group_size(
+        games,
+        STANDARD_ELO.keys,
+        in_task=lambda leagues: form.pregame_form(sides(STANDARD_ELO.replay(leagues))),
+        distributed=lambda leagues: along_teams(
+            sides(STANDARD_ELO.relax(leagues)), form.pregame_form
+        ),
+    )
 
 
 def pair_pregame_sides(sides: DataFrame, keep: Iterable[str] = GAME_RESULTS) -> DataFrame:

@@ -1,7 +1,7 @@
 """A team's form and rest before each game. Nothing resets between seasons.
 
-All operators share one shuffle and sort by team. Their input has one narrow row per team and game,
-so a team's share is bounded by the calendar, and each of them reads it as a stream.
+The operators take one narrow row per team and game, and share one shuffle and sort. They are steps
+for :func:`~chalkline.operators.timelines.along_teams`, which guards against an oversized team.
 """
 
 from __future__ import annotations
@@ -11,9 +11,11 @@ from collections.abc import Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chalkline.operators.ordered import fold_in_order, over
+from chalkline.operators.ordered import OrderedGroups, fold_in_order
 from chalkline.operators.sides import stack_sides
+from chalkline.operators.timelines import STRETCH, WARM_UP, along_teams, over_games, timeline
 from chalkline.schemas import GAME_ORDER, TEAM_KEY
 
 FORM_GAMES = 3
@@ -30,23 +32,18 @@ def team_games(box_scores: DataFrame) -> DataFrame:
     return stack_sides(box_scores, keep, own=["team", *FORM_MEASURES.values()])
 
 
-def number_games(sides: DataFrame) -> DataFrame:
-    """Add ``game_no``, which counts a team's games from 1."""
-    return sides.selectExpr("*", f"bigint(row_number() {over(TEAM_KEY, GAME_ORDER)}) AS game_no")
-
-
 def lagged_rolling_mean(
     sides: DataFrame, measures: Mapping[str, str] = FORM_MEASURES, games: int = FORM_GAMES
 ) -> DataFrame:
     """Add ``rolling_<name>``: the mean over the previous games; a null still takes a place."""
-    previous = over(TEAM_KEY, GAME_ORDER, f"ROWS BETWEEN {games} PRECEDING AND 1 PRECEDING")
+    previous = over_games(sides, f"ROWS BETWEEN {games} PRECEDING AND 1 PRECEDING")
     means = [f"avg({column}) {previous} AS rolling_{name}" for name, column in measures.items()]
     return sides.selectExpr("*", *means)
 
 
 def rest_days(sides: DataFrame, default: int = DEFAULT_REST_DAYS) -> DataFrame:
     """Add ``last_game_date`` and the uncapped ``days_rest`` since then, the default at first."""
-    dated = sides.selectExpr("*", f"lag(game_date) {over(TEAM_KEY, GAME_ORDER)} AS last_game_date")
+    dated = sides.selectExpr("*", f"lag(game_date) {over_games(sides)} AS last_game_date")
     return dated.selectExpr(
         "*", f"coalesce(datediff(game_date, last_game_date), {default}) AS days_rest"
     )
@@ -61,7 +58,7 @@ def lagged_ewma(
     ``d`` games after the previous one makes it ``(w*m + a*x) / (w + a)`` for ``w = (1 - a)**d``, so
     games without a value age the mean too.
     """
-    outputs = [f"ewma_{name}_{span}" for name in measures for span in spans]
+    outputs = {f"ewma_{name}_{span}": column for name, column in measures.items() for span in spans}
 
     def fold(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         smoothers = [[_Smoother(span) for span in spans] for _ in measures]
@@ -73,15 +70,16 @@ def lagged_ewma(
                 for values, by_span in zip(columns, smoothers)
                 for smoother in by_span
             ]
-            yield pa.StructArray.from_arrays(means, outputs)
+            yield pa.StructArray.from_arrays(means, list(outputs))
 
     inputs = [f"double({column})" for column in measures.values()]
-    return fold_in_order(sides, TEAM_KEY, GAME_ORDER, inputs, fold, outputs)
+    smoothed = fold_in_order(sides, timeline(sides), GAME_ORDER, inputs, fold, list(outputs))
+    return _bridge_gaps(smoothed, outputs) if STRETCH in sides.columns else smoothed
 
 
 def pregame_form(sides: DataFrame, measures: Mapping[str, str] = FORM_MEASURES) -> DataFrame:
-    """Add the game's number, both kinds of form and the days of rest."""
-    return lagged_ewma(rest_days(lagged_rolling_mean(number_games(sides), measures)), measures)
+    """Add both kinds of form and the days of rest."""
+    return lagged_ewma(rest_days(lagged_rolling_mean(sides, measures)), measures)
 
 
 def next_game_form(sides: DataFrame) -> DataFrame:
@@ -92,7 +90,27 @@ def next_game_form(sides: DataFrame) -> DataFrame:
         .selectExpr("*", "DATE'9999-12-31' + 1 AS game_date", "true AS is_upcoming")
     )
     extended = sides.unionByName(upcoming, allowMissingColumns=True)
-    return pregame_form(extended).where("is_upcoming").selectExpr("*", "game_no - 1 AS games")
+    counted = along_teams(
+        extended, pregame_form, lambda rows: rows.selectExpr("*", "game_no - 1 AS games")
+    )
+    return counted.where("is_upcoming")
+
+
+def _bridge_gaps(stretches: DataFrame, sources: Mapping[str, str]) -> DataFrame:
+    """Carry each mean forward from the last value, which may lie before a stretch's warm-up.
+
+    Only the means directly after a value are kept: the warm-up holds all that matters to them.
+    """
+    after_value = {
+        name: F.expr(
+            f"IF(lag({column}) {over_games(stretches)} IS NULL OR {WARM_UP}, NULL, {name})"
+        )
+        for name, column in sources.items()
+    }
+    ordered = OrderedGroups(stretches.withColumns(after_value), TEAM_KEY, [*GAME_ORDER, STRETCH])
+    carried = ordered.with_latest_before(**{f"_{name}": name for name in sources}).rows
+    filled = carried.withColumns({name: F.coalesce(name, f"_{name}") for name in sources})
+    return filled.select(*stretches.columns)
 
 
 class _Smoother:

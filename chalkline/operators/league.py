@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from chalkline.functions.values import named
@@ -19,6 +21,7 @@ from chalkline.operators.games import (
 from chalkline.operators.ordered import OrderedGroups
 from chalkline.operators.sides import pair_sides, stack_sides
 from chalkline.operators.skew import join_summary
+from chalkline.operators.timelines import along_teams
 from chalkline.schemas import GAME_ORDER
 
 SEASON_KEY = ("league_id", "season")
@@ -75,7 +78,8 @@ def team_defense_form(totals: DataFrame) -> DataFrame:
         "try_divide(opponent_epa_sum, opponent_epa_count) AS epa_allowed",
         "try_divide(opponent_pressures, opponent_dropbacks) AS pressure_rate",
     )
-    rolled = form.lagged_rolling_mean(allowed, {name: name for name in DEFENSE_MEASURES})
+    rolling = partial(form.lagged_rolling_mean, measures={name: name for name in DEFENSE_MEASURES})
+    rolled = along_teams(allowed, rolling)
     return rolled.select("game_id", "side", "league_id", "team", *DEFENSE_MEASURES, *DEFENSE_FORM)
 
 
@@ -147,7 +151,7 @@ def league_standings(games: DataFrame) -> DataFrame:
         opponent=["score"],
     )
     # A team's wins between two games that it did not win are one winning run.
-    schedule = OrderedGroups(sides, team, GAME_ORDER).with_totals_before(
+    schedule = OrderedGroups.of(sides, team, GAME_ORDER).with_totals_before(
         setbacks="int(score <= opponent_score)"
     )
     counts = {
@@ -211,9 +215,8 @@ def head_to_head(games: DataFrame) -> DataFrame:
 def home_and_rest_advantage(games: DataFrame) -> DataFrame:
     """Home results by season and better rested side, with totals, beside what Elo expected."""
     game = ["game_id", "season", "home_margin", "home_win", "home_expected"]
-    sides = form.rest_days(
-        stack_sides(elo_ratings(games), [*game, "league_id", "game_date"], ["team"])
-    )
+    schedule = stack_sides(elo_ratings(games), [*game, "league_id", "game_date"], ["team"])
+    sides = along_teams(schedule, form.rest_days)
     scored = rest_diff(pair_sides(sides, game, ["days_rest"])).where("home_margin IS NOT NULL")
     labelled = scored.selectExpr(
         "*",

@@ -14,8 +14,6 @@ from chalkline.functions.values import named
 from chalkline.operators.skew import SLICE, groups_fit, range_slices
 from chalkline.runtime import checkpoint, checkpoint_measured, group_limit
 
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
 Fold = Callable[[Iterator[tuple[pa.Array, ...]]], Iterator[pa.Array]]
 
 
@@ -46,7 +44,7 @@ class OrderedGroups:
     """Groups of rows in a strict ascending order, where each row can look back over its group.
 
     A plain window sorts a whole group in one task. If the rows carry ``_slice``, the window covers
-    one slice of a group instead, and a summary row per slice carries results across the cuts.
+    one slice of a group instead, led by one extra row that sums up all the earlier slices.
     """
 
     rows: DataFrame
@@ -77,22 +75,12 @@ class OrderedGroups:
 
     def with_totals_before(self, **values: str) -> OrderedGroups:
         """Add the sum of each SQL expression over the group's earlier rows, 0 at first."""
-        return self._look_back(
-            values,
-            running="sum({})",
-            summary="sum({})",
-            combine="coalesce({own}, 0) + coalesce({carried}, 0)",
-        )
+        return self._look_back(values, "nvl(sum({value}) {window}, 0)", summary="sum({value})")
 
     def with_latest_before(self, **values: str) -> OrderedGroups:
         """Add the last non-null value of each SQL expression among the group's earlier rows."""
-        position = f"struct({', '.join(self.order)})"
-        return self._look_back(
-            values,
-            running="last({}, true)",
-            summary=f"max_by({{0}}, IF({{0}} IS NULL, NULL, {position}))",
-            combine="coalesce({own}, {carried})",
-        )
+        last = f"max_by({{value}}, IF({{value}} IS NULL, NULL, struct({', '.join(self.order)})))"
+        return self._look_back(values, "last({value}, true) {window}", summary=last)
 
     def with_runs(self, number: str, values: Sequence[str]) -> OrderedGroups:
         """Number the group's runs of equal values from 1; ``starts_run`` marks their first rows."""
@@ -106,32 +94,27 @@ class OrderedGroups:
         )
         return replace(self, rows=numbered)
 
-    def _look_back(
-        self, values: Mapping[str, str], running: str, summary: str, combine: str
-    ) -> OrderedGroups:
-        rows, scope = self.rows, list(self.keys)
-        carried = dict.fromkeys(values, "NULL")
-        if SLICE in rows.columns:
-            scope.append(SLICE)
-            carried = {name: f"_carried_{name}" for name in values}
-            per_slice = rows.groupBy(*scope).agg(
-                *named(**{name: summary.format(value) for name, value in values.items()})
-            )
-            earlier_slices = over(self.keys, [SLICE], _EARLIER_ROWS)
-            carry = per_slice.selectExpr(
-                *scope,
-                *(f"{running.format(name)} {earlier_slices} AS {carried[name]}" for name in values),
-            )
-            # The window needs this shuffle anyway, and neither side has a bound for broadcasting.
-            rows = rows.join(carry.hint("merge"), scope)
-        earlier_rows = over(scope, self.order, _EARLIER_ROWS)
-        added = {
-            name: combine.format(
-                own=f"{running.format(value)} {earlier_rows}", carried=carried[name]
+    def _look_back(self, values: Mapping[str, str], running: str, summary: str) -> OrderedGroups:
+        """``running`` is the window expression, and ``summary`` its aggregate over a slice."""
+
+        def run_along(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+            window = over(keys, order, "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+            return rows.withColumns(
+                {name: F.expr(running.format(value=name, window=window)) for name in values}
             )
-            for name, value in values.items()
-        }
-        return replace(self, rows=rows.select(*self.rows.columns, *named(**added)))
+
+        rows = self.rows.select("*", *named(**values))
+        if SLICE not in rows.columns:
+            return replace(self, rows=run_along(rows, self.keys, self.order))
+
+        scope = [*self.keys, SLICE]
+        summaries = named(**{name: summary.format(value=name) for name in values})
+        carries = run_along(rows.groupBy(*scope).agg(*summaries), self.keys, [SLICE])
+        seeded = rows.unionByName(
+            carries.selectExpr("*", "true AS _is_carry"), allowMissingColumns=True
+        )
+        finished = run_along(seeded, scope, ["_is_carry NULLS LAST", *self.order])
+        return replace(self, rows=finished.where("_is_carry IS NULL").drop("_is_carry"))
 
 
 def as_of_join(

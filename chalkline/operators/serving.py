@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from chalkline.functions.values import default_if_falsy, named, utc_date
 from chalkline.operators.elo import BASE_RATING
 from chalkline.operators.features import feature_matrix, with_differences
-from chalkline.operators.form import DEFAULT_REST_DAYS, FORM_GAMES, number_games
+from chalkline.operators.form import DEFAULT_REST_DAYS, FORM_GAMES
 from chalkline.operators.ordered import as_of_join, over
 from chalkline.operators.sides import pair_sides, stack_sides
+from chalkline.operators.timelines import along_teams, over_games
 from chalkline.schemas import FEATURES, GAME_ORDER, PREGAME, SIDES, TEAM_KEY
 
 # Each form of a profile, and the pre-game value that it averages.
@@ -28,7 +29,7 @@ PROFILE_FORMS = {
     "form_ewma_3": "ewma_epa_3",
     "form_ewma_7": "ewma_epa_7",
 }
-PROFILE = ("games", *PROFILE_FORMS, "elo", "days_rest")
+PROFILE = (*PROFILE_FORMS, "elo", "days_rest")
 
 # A night game starts on the UTC day after its own date, so history must end two days earlier.
 CUTOFF_DAYS = 2
@@ -36,11 +37,11 @@ CUTOFF_DAYS = 2
 
 def team_history(features: DataFrame) -> DataFrame:
     """Every team's games, home or away, with the pre-game values of its own side."""
-    return number_games(stack_sides(features, ["league_id", *GAME_ORDER], ["team", *PREGAME]))
+    return stack_sides(features, ["league_id", *GAME_ORDER], ["team", *PREGAME])
 
 
 def last_n_games(history: DataFrame, games: int = FORM_GAMES) -> DataFrame:
-    """Each team's most recent games; ``recency`` is 1 for the last."""
+    """Each team's most recent games; ``recency`` is 1 for the last. Only those are shuffled."""
     newest_first = over(TEAM_KEY, [f"{name} DESC" for name in GAME_ORDER])
     ranked = history.selectExpr("*", f"row_number() {newest_first} AS recency")
     return ranked.where(f"recency <= {games}")
@@ -52,28 +53,20 @@ def recent_means(columns: Mapping[str, str]) -> list[Column]:
 
 
 def latest_values(columns: Mapping[str, str]) -> list[Column]:
-    """Aggregates over a team's history: each column's value in the last game, even if null."""
-    return named(**{name: f"max_by({column}, game_no)" for name, column in columns.items()})
+    """Aggregates over :func:`last_n_games`: each column's value in the last game, even if null."""
+    return named(**{name: f"min_by({column}, recency)" for name, column in columns.items()})
 
 
 def serving_profiles(history: DataFrame, games: int = FORM_GAMES) -> DataFrame:
     """One profile per team, from all the history it is given."""
-    latest = {"elo": "elo_pre", "days_rest": "days_rest"}
-    profiles = (
-        last_n_games(history, games)
-        .groupBy(*TEAM_KEY)
-        .agg(
-            *latest_values({"games": "game_no", "last_game_id": "game_id"}),
-            *recent_means(PROFILE_FORMS),
-            *latest_values(latest),
-        )
-    )
-    return _replace_zeros(profiles)
+    latest = latest_values({"last_game_id": "game_id", "elo": "elo_pre", "days_rest": "days_rest"})
+    recent = last_n_games(history, games).groupBy(*TEAM_KEY)
+    return _replace_zeros(recent.agg(*recent_means(PROFILE_FORMS), *latest))
 
 
 def running_profiles(history: DataFrame, games: int = FORM_GAMES) -> DataFrame:
-    """The profile as it stood after each of a team's games, as the struct ``profile``."""
-    recent = over(TEAM_KEY, GAME_ORDER, f"ROWS BETWEEN {games - 1} PRECEDING AND CURRENT ROW")
+    """A step along teams that adds ``profile`` as it stood after each game, with their number."""
+    recent = over_games(history, f"ROWS BETWEEN {games - 1} PRECEDING AND CURRENT ROW")
     profiles = history.selectExpr(
         "struct(*) AS game",
         "game_no AS games",
@@ -81,7 +74,7 @@ def running_profiles(history: DataFrame, games: int = FORM_GAMES) -> DataFrame:
         "elo_pre AS elo",
         "days_rest",
     )
-    return _replace_zeros(profiles).select("game.*", F.struct(*PROFILE).alias("profile"))
+    return _replace_zeros(profiles).select("game.*", F.struct("games", *PROFILE).alias("profile"))
 
 
 def matchup_features(fixtures: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -102,21 +95,10 @@ def point_in_time_features(events: DataFrame, history: DataFrame) -> DataFrame:
     """The inputs that serving would have built for each event, from earlier games only."""
     dated = events.withColumn("cutoff_date", F.date_sub(utc_date("commence_time"), CUTOFF_DAYS))
     sides = stack_sides(dated, ["event_id", "league_id", "cutoff_date"], ["team_abbr"])
-    # Sides without a code find no history; a key of their own keeps them from piling up.
-    requests = sides.selectExpr(
-        "event_id",
-        "cutoff_date",
-        "side",
-        "league_id",
-        "nvl(team_abbr, event_id) AS team",
-        "team_abbr IS NOT NULL AS is_known",
-    )
-    states = running_profiles(history).selectExpr(
-        *TEAM_KEY, "true AS is_known", *GAME_ORDER, "profile"
-    )
-    found = as_of_join(
-        requests, states, [*TEAM_KEY, "is_known"], ["cutoff_date", "event_id", "side"], GAME_ORDER
-    )
+    requests = sides.withColumnRenamed("team_abbr", "team")
+    profiles = along_teams(history.select(*TEAM_KEY, *GAME_ORDER, *PREGAME), running_profiles)
+    states = profiles.selectExpr(*TEAM_KEY, *GAME_ORDER, "profile")
+    found = as_of_join(requests, states, TEAM_KEY, ["cutoff_date", "event_id", "side"], GAME_ORDER)
     paired = pair_sides(
         found.select("*", "state.profile"), ["event_id", "cutoff_date"], ["profile"]
     )
@@ -126,9 +108,12 @@ def point_in_time_features(events: DataFrame, history: DataFrame) -> DataFrame:
 
 def train_serve_skew(history: DataFrame) -> DataFrame:
     """Per season and feature, how far the serving value lies from the training value."""
-    earlier = running_profiles(history).withColumn(
-        "profile", F.expr(f"lag(profile) {over(TEAM_KEY, GAME_ORDER)}")
-    )
+
+    def before_the_game(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("profile", F.expr(f"lag(profile) {over_games(rows)}"))
+
+    sides = history.select(*TEAM_KEY, *GAME_ORDER, "season", "side", *PREGAME)
+    earlier = along_teams(sides, running_profiles, before_the_game)
     paired = pair_sides(earlier, ["game_id", "season"], [*PREGAME, "profile"])
     served = _profile_differences()
     pairs = ", ".join(f"'{name}', {served[name]} - {name}" for name in FEATURES)

@@ -8,8 +8,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.models.network import Network, dense_forward, pick_network
-from chalkline.operators import features, fixtures, games, predictions, serving, splits
+from chalkline.operators.features import pair_pregame_sides, pregame_sides
+from chalkline.operators.fixtures import (
+    flatten_odds,
+    latest_events,
+    link_events,
+    map_team_names,
+    upcoming_fixtures,
+)
+from chalkline.operators.games import box_scores, game_results
+from chalkline.operators.predictions import predict_matchups, win_probabilities
+from chalkline.operators.serving import matchup_features, serving_profiles
 from chalkline.operators.skew import spread
+from chalkline.operators.splits import training_matrix
 from chalkline.schemas import FEATURE_INPUTS
 from chalkline.sources import odds_feed
 from chalkline.sources.tables import read_table
@@ -54,66 +65,64 @@ class Dataset:
     @cached_property
     def games(self) -> DataFrame:
         """The result of every regular-season game."""
-        return games.game_results(self.plays)
+        return game_results(self.plays)
 
     @cached_property
     def box_scores(self) -> DataFrame:
         """Results with both sides' measures."""
-        return games.box_scores(self.plays)
+        return box_scores(self.plays)
 
     @cached_property
     def history(self) -> DataFrame:
         """Every team's form, rest and rating before each of its games."""
-        return features.pregame_sides(self.box_scores)
+        return pregame_sides(self.box_scores)
 
     @cached_property
     def features(self) -> DataFrame:
         """The per-game feature table."""
-        return features.pair_pregame_sides(self.history)
+        return pair_pregame_sides(self.history)
 
     @cached_property
     def matrix(self) -> DataFrame:
         """Model inputs, label and chronological split per game."""
-        return splits.training_matrix(self.features)
+        return training_matrix(self.features)
 
     @cached_property
     def scored_matrix(self) -> DataFrame:
         """The matrix with the saved model's probabilities."""
-        return predictions.win_probabilities(self.matrix, dense_forward(self.network))
+        return win_probabilities(self.matrix, dense_forward(self.network))
 
     @cached_property
     def profiles(self) -> DataFrame:
         """What serving knows about each team."""
-        return serving.serving_profiles(self.history)
+        return serving_profiles(self.history)
 
     @cached_property
     def listings(self) -> DataFrame:
         """Everything that the feed's raw responses list, with prices and any fault."""
-        return fixtures.flatten_odds(odds_feed.judge_listings(self.responses))
+        return flatten_odds(odds_feed.judge_listings(self.responses))
 
     @cached_property
     def fixtures(self) -> DataFrame:
         """The upcoming games."""
-        return fixtures.upcoming_fixtures(odds_feed.accepted_listings(self.listings), self.teams)
+        return upcoming_fixtures(odds_feed.accepted_listings(self.listings), self.teams)
 
     @cached_property
     def matchups(self) -> DataFrame:
         """The upcoming games with their model inputs."""
-        return serving.matchup_features(self.fixtures, self.profiles)
+        return matchup_features(self.fixtures, self.profiles)
 
     @cached_property
     def predictions(self) -> DataFrame:
         """The upcoming games with the saved model's probabilities and edges."""
-        return predictions.predict_matchups(
-            self.fixtures, self.profiles, dense_forward(self.network)
-        )
+        return predict_matchups(self.fixtures, self.profiles, dense_forward(self.network))
 
     @cached_property
     def events(self) -> DataFrame:
         """Each archived event as last seen, with team codes."""
-        return fixtures.map_team_names(fixtures.latest_events(self.snapshots), self.teams)
+        return map_team_names(latest_events(self.snapshots), self.teams)
 
     @cached_property
     def links(self) -> DataFrame:
         """Each archived event with its played game, if any."""
-        return fixtures.link_events(self.events, self.games)
+        return link_events(self.events, self.games)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.models.scaler import apply_scaler, fit_scaler, scaler_table
 from chalkline.operators import elo, features, form, games
 from chalkline.operators.splits import IS_TRAINING
+from chalkline.operators.timelines import along_teams
 from chalkline.plans.dataset import Dataset
 from chalkline.runtime import output_folder
 from chalkline.schemas import EWMA_FORM, FEATURES, ROLLING_FORM, both_sides
@@ -27,9 +28,8 @@ def game_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's three-game form and days of rest before every game."""
-    sides = form.rest_days(
-        form.lagged_rolling_mean(form.team_games(Dataset(spark, data_dir).box_scores))
-    )
+    team_games = form.team_games(Dataset(spark, data_dir).box_scores)
+    sides = along_teams(team_games, form.lagged_rolling_mean, form.rest_days)
     measures = form.FORM_MEASURES.values()
     return sides.select(
         *_SIDE, "game_date", *measures, *ROLLING_FORM, "last_game_date", "days_rest"
@@ -38,7 +38,7 @@ def team_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_ewma_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's exponentially weighted form before every game."""
-    sides = form.lagged_ewma(form.team_games(Dataset(spark, data_dir).box_scores))
+    sides = along_teams(form.team_games(Dataset(spark, data_dir).box_scores), form.lagged_ewma)
     return sides.select(*_SIDE, *EWMA_FORM)
 
 

@@ -91,7 +91,10 @@ def recalibrate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_links(data: Dataset) -> DataFrame:
-    opinions = {"home_win_prob": dense_forward(data.network), "home_expected": elo.home_expected()}
+    opinions = {
+        "home_win_prob": dense_forward(data.network),
+        "home_expected": elo.STANDARD_ELO.home_expected(),
+    }
     games = features.feature_matrix(data.features).withColumns(opinions)
     return fixtures.link_events(data.events, games, *opinions)
 

@@ -1,10 +1,10 @@
--- uses: team_history, running_profiles, feature_values
+-- uses: numbered_history, running_profiles, feature_values
 WITH known AS (
     SELECT game_id, side,
            if(games IS NULL, [0, 0, 0, 1500, 0, 0, 7],
               [form_epa, form_success, -form_turnovers, elo, form_ewma_3, form_ewma_7, p.days_rest]
            ) AS v
-    FROM team_history t
+    FROM numbered_history t
     LEFT JOIN running_profiles p
            ON p.league_id = t.league_id AND p.team = t.team AND p.games = t.game_no - 1
 ), served AS (

@@ -23,6 +23,7 @@ from chalkline.operators import (
     splits,
 )
 from chalkline.operators.splits import IS_TRAINING
+from chalkline.operators.timelines import along_teams
 from chalkline.plans.dataset import Dataset
 from chalkline.plans.ingestion import MODEL_SEASONS, export_plays
 from chalkline.runtime import output_folder
@@ -151,17 +152,18 @@ def stack_sides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lagged_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team rows with the means of the previous three games."""
-    return form.lagged_rolling_mean(stack_sides(spark, data_dir))
+    return along_teams(stack_sides(spark, data_dir), form.lagged_rolling_mean)
 
 
 def lagged_ewma(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team rows with the exponentially weighted means of all earlier games."""
-    return form.lagged_ewma(stack_sides(spark, data_dir))
+    return along_teams(stack_sides(spark, data_dir), form.lagged_ewma)
 
 
 def rest_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team rows with the days since the previous game."""
-    return form.rest_days(stack_sides(spark, data_dir)).drop(*form.FORM_MEASURES.values())
+    schedule = stack_sides(spark, data_dir).drop(*form.FORM_MEASURES.values())
+    return along_teams(schedule, form.rest_days)
 
 
 def attach_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +174,7 @@ def attach_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_ewma_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results with both sides' exponentially weighted form and rest."""
-    team_rows = form.lagged_ewma(form.rest_days(stack_sides(spark, data_dir)))
+    team_rows = along_teams(stack_sides(spark, data_dir), form.rest_days, form.lagged_ewma)
     return sides.attach_sides(Dataset(spark, data_dir).games, team_rows, [*EWMA_FORM, "days_rest"])
 
 
@@ -301,7 +303,7 @@ def recent_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's rating and rest before its last game."""
     latest = serving.latest_values({"elo": "elo_pre", "days_rest": "days_rest"})
-    return Dataset(spark, data_dir).history.groupBy(*TEAM_KEY).agg(*latest)
+    return serving.last_n_games(Dataset(spark, data_dir).history).groupBy(*TEAM_KEY).agg(*latest)
 
 
 def default_if_falsy(spark: SparkSession, data_dir: str) -> DataFrame:

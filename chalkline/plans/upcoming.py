@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chalkline.functions.values import named
 from chalkline.models import diagnostics
 from chalkline.models.network import Network, dense_forward, each_network
 from chalkline.operators import features, neighbours, predictions, serving
@@ -11,13 +12,16 @@ from chalkline.operators.sides import pair_sides
 from chalkline.plans.dataset import Dataset
 from chalkline.plans.history import build_game_features
 from chalkline.runtime import checkpoint, output_folder
-from chalkline.schemas import FEATURES, MEASURES, PREDICTIONS, PREGAME, both_sides
+from chalkline.schemas import FEATURES, MEASURES, PREDICTIONS, PREGAME, TEAM_KEY, both_sides
 from chalkline.sources import odds_feed, site, stores
 
 
 def team_serving_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The form, rating and rest with which each team's next game is scored."""
-    return Dataset(spark, data_dir).profiles
+    data = Dataset(spark, data_dir)
+    played = data.history.groupBy(*TEAM_KEY).agg(*named(games="count(*)"))
+    profiles = played.join(data.profiles, list(TEAM_KEY))
+    return profiles.select(*TEAM_KEY, "games", "last_game_id", *serving.PROFILE)
 
 
 def matchup_features(spark: SparkSession, data_dir: str) -> DataFrame:

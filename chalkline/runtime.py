@@ -35,6 +35,9 @@ def build_session(
     builder = SparkSession.builder.appName("chalkline")
     if master:
         builder = builder.master(master)
+    if master and master.startswith("local"):
+        # Over loopback TCP, each short Python task waits some 40 ms for a delayed acknowledgement.
+        builder = builder.config("spark.python.unix.domain.socket.enabled", "true")
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 def stream_table(
@@ -51,7 +53,7 @@ class StreamJob:
             .foreachBatch(lambda batch, number: self.apply_batch(batch, f"batch-{number}"))
             .option("checkpointLocation", f"{self.folder}/progress")
         )
-        with _stream_defaults(self.rows.sparkSession):
+        with _STARTING, _stream_defaults(self.rows.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:

@@ -30,8 +30,10 @@ def test_ratings_are_those_before_each_game_and_a_tie_is_a_home_loss(spark):
     assert rows(elo.team_ratings(rated), "team", "rating")[0] == ("A", pytest.approx(1506.367816))
 
 
-def test_a_league_too_large_for_a_task_gets_the_same_ratings(spark, limit_groups):
-    games = results(spark, season(1, teams=40, games=900))
+def test_a_league_and_a_team_too_large_for_a_task_get_the_same_ratings(spark, limit_groups):
+    played = season(1, teams=40, games=900)
+    played[::3] = [("Everywhere", away, margin) for _, away, margin in played[::3]]
+    games = results(spark, played)
     replayed = elo.elo_ratings(games).toArrow()
     limit_groups(100)
     relaxed = elo.elo_ratings(games)

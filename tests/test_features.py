@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from chalkline.models.scaler import apply_scaler, fit_scaler
 from chalkline.operators import features, form, games, serving, splits
+from chalkline.operators.timelines import along_teams
 from chalkline.plans.dataset import Dataset
+from chalkline.runtime import GROUP_LIMIT_SETTING
 from chalkline.schemas import DIFFERENCES, FEATURES, GAME_FEATURES
 from tests.builders import OPENING_DAY, frame, play, results, table
 from tests.support import assert_same_rows, rows
@@ -76,8 +78,11 @@ def test_a_game_without_a_value_takes_a_place_and_ages_the_mean(spark):
     ]
 
 
-@pytest.mark.parametrize("batch_rows", [10_000, 7])
-def test_form_matches_a_plain_loop_over_thousands_of_games(spark, configure, batch_rows):
+@pytest.mark.parametrize(("group_limit", "batch_rows"), [(10_000, 10_000), (10_000, 7), (300, 100)])
+def test_form_matches_a_plain_loop_over_thousands_of_games(
+    spark, configure, group_limit, batch_rows
+):
+    configure(GROUP_LIMIT_SETTING, group_limit)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     dice, played, wanted = random.Random(1), [], []
     for team, count in {"A": 3, "B": 3000, "C": 1, "D": 40}.items():
@@ -89,7 +94,7 @@ def test_form_matches_a_plain_loop_over_thousands_of_games(spark, configure, bat
             recent = [value for value in seen[-3:] if value is not None]
             rolling = sum(recent) / len(recent) if recent else None
             wanted.append(
-                (game_id, number + 1, rolling, 1 - number % 2 if number else 7, *means.values())
+                (game_id, rolling, 1 - number % 2 if number else 7, *means.values())
             )
             for span, mean in means.items() if x is not None else ():
                 alpha = 2 / (span + 1)
@@ -97,10 +102,11 @@ def test_form_matches_a_plain_loop_over_thousands_of_games(spark, configure, bat
                 means[span] = x if mean is None else (weight * mean + alpha * x) / (weight + alpha)
             gap = gap + 1 if x is None else 1
             seen.append(x)
-    layout = "game_id string, game_no bigint, rolling_x double, days_rest int"
+    layout = "game_id string, rolling_x double, days_rest int"
     wanted = frame(spark, f"{layout}, ewma_x_3 double, ewma_x_7 double", wanted)
-    found = form.pregame_form(frame(spark, TEAM_ROWS, played).repartition(5), {"x": "x"})
-    assert_same_rows(found.select(*wanted.columns), wanted)
+    sides = frame(spark, TEAM_ROWS, played).repartition(5)
+    found = along_teams(sides, lambda rows: form.pregame_form(rows, {"x": "x"}))
+    assert_same_rows(found.select(*wanted.columns), wanted, tolerance=1e-14)
     late = "game_id > 'B2500'"
     assert_same_rows(found.where(late).select(*wanted.columns), wanted.where(late))
 

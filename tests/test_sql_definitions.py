@@ -1,10 +1,14 @@
 """Every job whose result SQL can state returns exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+
 import pytest
 
-from chalkline.plans import steps
+from chalkline.plans import steps, streams
 from chalkline.plans.catalog import jobs
 from chalkline.plans.sql import statement_names
+from chalkline.runtime import GROUP_LIMIT_SETTING
 from tests.support import assert_same_rows, expected
 
 JOBS = jobs()
@@ -15,41 +19,61 @@ STATEMENTS = {name: name for name in JOBS if name in statement_names()} | {
     "stream_team_game_stats": "team_game_stats",
 }
 
-# The streams meet the odd tables in their own tests, cut into batches.
+# Single steps meet the odd tables as parts of these jobs, and streams in their own tests.
 BATCH_JOBS = [
-    name for name in STATEMENTS if not (hasattr(steps, name) or name.startswith("stream_"))
+    name for name in STATEMENTS if JOBS[name].__module__ not in (steps.__name__, streams.__name__)
 ]
 
 # Group limits that the odd tables' hot keys exceed while other keys stay within them.
 HOT_KEY_LIMITS = {
-    "bookmaker_margins": 5,
-    "drive_summaries": 50,
-    "elo_parameter_search": 30,
-    "elo_power_rankings": 4,
-    "forecast_edges": 50,
-    "forecast_scorecard": 15,
-    "head_to_head": 4,
-    "league_standings": 4,
-    "merge_play_revisions": 50,
-    "passer_form": 20,
-    "point_in_time_features": 30,
-    "price_history": 50,
-    "training_matrix": 10,
+    4: ["bookmaker_margins", "elo_power_rankings", "head_to_head", "league_standings"],
+    10: ["point_in_time_features", "team_defense_form", "train_serve_skew", "training_matrix"],
+    15: ["elo_parameter_search", "forecast_scorecard", "passer_form", "stream_team_form"],
+    50: ["drive_summaries", "forecast_edges", "merge_play_revisions", "price_history"],
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql_on_the_sample_tables(spark, sample_dir, name):
-    assert_same_rows(JOBS[name](spark, sample_dir), expected(STATEMENTS[name], sample_dir))
+class Case(NamedTuple):
+    job: str
+    tables: str
+    group_limit: int | None = None
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir):
+    """On such small tables a job keeps one core busy, so the selected cases run side by side."""
+    folders, sessions = {"sample": sample_dir, "odd": odd_dir}, {None: spark}
+    for limit in HOT_KEY_LIMITS:
+        sessions[limit] = spark.newSession()
+        sessions[limit].conf.set(GROUP_LIMIT_SETTING, limit)
+        sessions[limit].conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+        sessions[limit].conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    def compare(case):
+        found = JOBS[case.job](sessions[case.group_limit], folders[case.tables])
+        assert_same_rows(found, expected(STATEMENTS[case.job], folders[case.tables]))
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    with ThreadPoolExecutor(4) as pool:
+        cases = (item.callspec.params["case"] for item in selected)
+        yield {case: pool.submit(compare, case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+def for_cases(cases):
+    return pytest.mark.parametrize("case", list(cases), ids=lambda case: case.job)
+
+
+@for_cases(Case(job, "sample") for job in STATEMENTS)
+def test_job_matches_its_sql_on_the_sample_tables(comparisons, case):
+    comparisons[case].result()
 
 
-@pytest.mark.parametrize("name", [*BATCH_JOBS, "write_plays_csv"])
-def test_job_matches_its_sql_on_odd_rows(spark, odd_dir, name):
-    assert_same_rows(JOBS[name](spark, odd_dir), expected(STATEMENTS[name], odd_dir))
+@for_cases(Case(job, "odd") for job in [*BATCH_JOBS, "write_plays_csv"])
+def test_job_matches_its_sql_on_odd_rows(comparisons, case):
+    comparisons[case].result()
 
 
-@pytest.mark.parametrize("name", HOT_KEY_LIMITS)
-def test_splitting_hot_keys_changes_nothing(spark, odd_dir, limit_groups, configure, name):
-    limit_groups(HOT_KEY_LIMITS[name])
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert_same_rows(JOBS[name](spark, odd_dir), expected(STATEMENTS[name], odd_dir))
+@for_cases(Case(job, "odd", limit) for limit, names in HOT_KEY_LIMITS.items() for job in names)
+def test_splitting_hot_keys_changes_nothing(comparisons, case):
+    comparisons[case].result()
