@@ -46,10 +46,10 @@ def with_predicted_winner(predictions: DataFrame) -> DataFrame:
     )
 
 
-def edge_report(predictions: DataFrame) -> DataFrame:
+def edge_report(predictions: DataFrame, *keep: str) -> DataFrame:
     """Predictions as display text: US odds, percentages and a class that colours each edge."""
     shown = {name: format_percent(to_percent(name)) for name in both_sides("win_prob", "edge")}
     classes = {f"{name}_class": edge_class(name) for name in both_sides("edge")}
     return with_us_odds(predictions).select(
-        "event_id", "league_id", *both_sides("team", "us_odds"), *named(**shown, **classes)
+        "event_id", "league_id", *both_sides("team", "us_odds"), *named(**shown, **classes), *keep
     )

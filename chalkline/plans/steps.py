@@ -29,7 +29,6 @@ from chalkline.plans.ingestion import MODEL_SEASONS, export_plays
 from chalkline.runtime import output_folder
 from chalkline.schemas import (
     EWMA_FORM,
-    FEATURE_INPUTS,
     FEATURES,
     GAME_ORDER,
     MEASURES,
@@ -60,11 +59,6 @@ def write_plays_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stores.read_plays_csv(spark, path)
 
 
-def read_plays_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The typed columns that the model build takes from the wider CSV export."""
-    return write_plays_csv(spark, data_dir, output_dir).select(*FEATURE_INPUTS)
-
-
 def feature_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the feature table as CSV, for tools that cannot read Parquet, and read it back."""
     path = f"{output_folder(spark, output_dir)}/features_csv"

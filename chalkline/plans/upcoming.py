@@ -72,9 +72,10 @@ def edge_report(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def publish_report(spark: SparkSession, folder: str, label: str = "run") -> DataFrame:
     """Write the site from the folder's predictions, and return the table that it shows."""
-    report = predictions.edge_report(stores.read_predictions(spark, f"{folder}/predictions"))
-    site.write_site(report, f"{folder}/site", label)
-    return report
+    saved = stores.read_predictions(spark, f"{folder}/predictions")
+    report = predictions.edge_report(saved, "commence_time")
+    site.write_site(report, f"{folder}/site", label, order=["commence_time", "event_id"])
+    return report.drop("commence_time")
 
 
 def predicted_winners(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +33,8 @@ _ROW = "<tr>" + "<td>%s</td>" * 6 + "<td class='%s'>%s</td>" * 2 + "</tr>"
 _PAGE_BOTTOM = "</tbody></table></body></html>"
 
 
-def page_lines(report: DataFrame) -> DataFrame:
-    """The pages line by line; ``section`` and then ``event_id`` give the order within a page.
+def page_lines(report: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The pages line by line; ``section`` and then the ``order`` columns sort a page.
 
     A league has one page, unless it has more games than one task may be given.
     """
@@ -44,7 +46,7 @@ def page_lines(report: DataFrame) -> DataFrame:
     row = F.format_string(_ROW, *teams, *(F.expr(f"nvl({name}, '')") for name in numbers))
     games = join_summary(report, leagues, ["league_id"]).select(
         "league_id",
-        "event_id",
+        *order,
         *named(page="1 + pmod(xxhash64(event_id), pages)", section="1", line=row),
     )
     top = F.format_string(_PAGE_TOP, "league_id")
@@ -53,12 +55,14 @@ def page_lines(report: DataFrame) -> DataFrame:
     return games.unionByName(pages.select("*", frame), allowMissingColumns=True)
 
 
-def write_site(report: DataFrame, path: str, label: str = "run") -> None:
+def write_site(
+    report: DataFrame, path: str, label: str = "run", order: Sequence[str] = ("event_id",)
+) -> None:
     """Publish the pages under ``league_id=<n>/page=<n>/``, each streamed to its file in order."""
     spark, page = report.sparkSession, ["league_id", "page"]
     # Many small files cost more than their bytes suggest, so the tasks are not coalesced.
-    by_page = page_lines(report).repartition(shuffle_partitions(spark), *page)
-    lines = by_page.sortWithinPartitions(*page, "section", "event_id")
+    by_page = page_lines(report, order).repartition(shuffle_partitions(spark), *page)
+    lines = by_page.sortWithinPartitions(*page, "section", *order)
     with VersionedFolder(spark, path).publish(label) as staging:
         # The CSV writer can name its files *.html. Lines hold no tabs or double quotes to escape.
         writer = lines.select(*page, "line").write.partitionBy(*page).option("extension", "html")
