@@ -20,6 +20,7 @@ from chalkline.models.network import logistic
 from chalkline.operators.ordered import over
 from chalkline.operators.skew import by_group_size
 from chalkline.runtime import checkpoint, checkpoint_measured
+from chalkline.schemas import ddl
 
 _SETTLED = 1e-10
 
@@ -79,9 +80,7 @@ def _fit_in_task(
         for groups in _whole_groups(batches, keys):
             yield from fit_batch(groups).to_batches()
 
-    layout = rows.select(*keys).selectExpr(
-        "*", "string(NULL) AS term", "double(NULL) AS effect"
-    ).schema
+    layout = ddl(dict(rows.select(*keys).dtypes) | {"term": "string", "effect": "double"})
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(fit_partition, layout)
 
 

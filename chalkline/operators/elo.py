@@ -86,7 +86,8 @@ class Elo:
                 pair_sides(swept, facts, ["elo_pre", "guess"]),
                 "max(greatest(abs(home_elo_pre - home_guess), abs(away_elo_pre - away_guess)))",
             )
-        return games.drop(*_RATINGS).join(state.select(*game, *_RATINGS), game)
+        # Spark's estimate of the state's size shrinks with each sweep and would invite a broadcast.
+        return games.drop(*_RATINGS).join(state.select(*game, *_RATINGS).hint("merge"), game)
 
     def _known_ratings(self, games: DataFrame) -> dict[str, str]:
         """The rating of a side that has not been seen yet: that on its row, or else the base."""
@@ -144,14 +145,9 @@ def team_ratings(rated: DataFrame) -> DataFrame:
 def power_rankings(games: DataFrame) -> DataFrame:
     """Each league's teams numbered from 1 by their latest rating; near ties go by team code."""
     teams = team_ratings(elo_ratings(games.select(*ELO_INPUTS))).drop("last_game_id")
-    ranked = (
-        OrderedGroups.of(
-            teams.selectExpr("*", "-round(rating, 6) AS _deficit"),
-            ["league_id"],
-            ["_deficit", "team"],
-        )
-        .with_totals_before(_ahead="1")
-    )
+    sortable = teams.selectExpr("*", "-round(rating, 6) AS _deficit")
+    leagues = OrderedGroups.of(sortable, ["league_id"], ["_deficit", "team"])
+    ranked = leagues.with_totals_before(_ahead="1")
     return ranked.rows.selectExpr(*teams.columns, "int(_ahead + 1) AS place")
 
 
@@ -164,14 +160,21 @@ def parameter_search(
 
     Every league and setting is a competition of its own, so the settings run side by side.
     """
-    trials = games.select(*ELO_INPUTS)
-    for name, values in (("k", factors), ("home_advantage", home_advantages)):
-        trials = trials.withColumn(name, F.explode(F.lit(list(values))))
     keys = ["league_id", "k", "home_advantage"]
-    rated = elo_ratings(trials, Elo(k="k", home_advantage="home_advantage", keys=keys))
-    losses = rated.groupBy(*keys).agg(
-        *named(games="count(*)", log_loss=F.avg(cross_entropy("home_expected", "home_win")))
+    rules = Elo(k="k", home_advantage="home_advantage", keys=keys)
+
+    def trials(leagues: DataFrame) -> DataFrame:
+        by_factor = leagues.withColumn("k", F.explode(F.lit(list(factors))))
+        return by_factor.withColumn("home_advantage", F.explode(F.lit(list(home_advantages))))
+
+    rated = by_group_size(
+        games.select(*ELO_INPUTS),
+        ["league_id"],
+        in_task=lambda leagues: rules.replay(trials(leagues)),
+        distributed=lambda leagues: rules.relax(trials(leagues)),
     )
+    loss = cross_entropy(rules.home_expected(), "home_win")
+    losses = rated.groupBy(*keys).agg(*named(games="count(*)", log_loss=F.avg(loss)))
     ranking = over(["league_id"], ["round(log_loss, 9)", "k", "home_advantage"])
     return losses.selectExpr("*", f"row_number() {ranking} = 1 AS is_best")
 

@@ -128,8 +128,9 @@ def _nearest(wanted: DataFrame, known: DataFrame, edits: int, segments: int) ->
     layouts = _layouts(edits, segments)
     probes = _signatures(wanted, "text", layouts)
     index = _signatures(known, "known_text", [layout for layout in layouts if not any(layout)])
+    # Spark's size estimates overlook that every name has become many rows, so nothing is broadcast.
     return (
-        probes.join(index, ["league_id", "signature"])
+        probes.join(index.hint("merge"), ["league_id", "signature"])
         .selectExpr("*", f"levenshtein(text, known_text, {edits}) AS distance")
         .where("distance >= 0")
         .groupBy("league_id", "feed_name")

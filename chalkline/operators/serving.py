@@ -30,6 +30,7 @@ PROFILE_FORMS = {
     "form_ewma_7": "ewma_epa_7",
 }
 PROFILE = (*PROFILE_FORMS, "elo", "days_rest")
+PROFILE_INPUTS = (*TEAM_KEY, *GAME_ORDER, *PROFILE_FORMS.values(), "elo_pre", "days_rest")
 
 # A night game starts on the UTC day after its own date, so history must end two days earlier.
 CUTOFF_DAYS = 2
@@ -96,7 +97,7 @@ def point_in_time_features(events: DataFrame, history: DataFrame) -> DataFrame:
     dated = events.withColumn("cutoff_date", F.date_sub(utc_date("commence_time"), CUTOFF_DAYS))
     sides = stack_sides(dated, ["event_id", "league_id", "cutoff_date"], ["team_abbr"])
     requests = sides.withColumnRenamed("team_abbr", "team")
-    profiles = along_teams(history.select(*TEAM_KEY, *GAME_ORDER, *PREGAME), running_profiles)
+    profiles = along_teams(history.select(*PROFILE_INPUTS), running_profiles)
     states = profiles.selectExpr(*TEAM_KEY, *GAME_ORDER, "profile")
     found = as_of_join(requests, states, TEAM_KEY, ["cutoff_date", "event_id", "side"], GAME_ORDER)
     paired = pair_sides(

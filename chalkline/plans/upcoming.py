@@ -18,9 +18,9 @@ from chalkline.sources import odds_feed, site, stores
 
 def team_serving_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The form, rating and rest with which each team's next game is scored."""
-    data = Dataset(spark, data_dir)
-    played = data.history.groupBy(*TEAM_KEY).agg(*named(games="count(*)"))
-    profiles = played.join(data.profiles, list(TEAM_KEY))
+    history = checkpoint(Dataset(spark, data_dir).history.select(*serving.PROFILE_INPUTS))
+    played = history.groupBy(*TEAM_KEY).agg(*named(games="count(*)"))
+    profiles = played.join(serving.serving_profiles(history), list(TEAM_KEY))
     return profiles.select(*TEAM_KEY, "games", "last_game_id", *serving.PROFILE)
 
 

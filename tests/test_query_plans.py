@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from chalkline.operators.elo import STANDARD_ELO
 from chalkline.operators.skew import join_summary
 from chalkline.plans import history, leagues, markets, upcoming
 from chalkline.plans.dataset import Dataset
 from chalkline.sources.tables import load_seasons
+from tests.builders import results
 
 
 @pytest.fixture
@@ -67,6 +69,11 @@ def test_nothing_that_grows_is_broadcast_paired_or_sent_to_one_task(spark, odd_d
     assert not re.search("Broadcast|CartesianProduct|SinglePartition|BatchEvalPython", plan)
 
 
+def test_relaxed_ratings_are_not_broadcast_however_small_spark_thinks_they_are(spark, capsys):
+    STANDARD_ELO.relax(results(spark, [("A", "B", 7), ("B", "A", 7)])).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, configure, plan_of):
     for name in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
         configure(f"spark.sql.adaptive.{name}", "16k")
