@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from chalkline.runtime import shuffle_partitions
 from chalkline.schemas import INPUT_TABLES, ddl
 from chalkline.sources.keyed_table import AppendedTable, KeyedTable
 
@@ -53,7 +54,7 @@ class StreamJob:
             .foreachBatch(lambda batch, number: self.apply_batch(batch, f"batch-{number}"))
             .option("checkpointLocation", f"{self.folder}/progress")
         )
-        with _STARTING, _stream_defaults(self.rows.sparkSession):
+        with _STARTING, _stream_settings(self.rows.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
@@ -81,16 +82,22 @@ def upsert_job(changes: DataFrame, folder: str, key: Sequence[str]) -> StreamJob
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset settings while a query starts; it keeps its own copy of them."""
-    # State partitions are fixed at the first start and never coalesced, so match them to the cores.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    defaults = _STATE_SETTINGS | partitions
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Change the session's settings just while a query starts; it keeps its own copy of them."""
+    conf, context = spark.conf, spark.sparkContext
+    settings = {name: conf.get(name, None) or value for name, value in _STATE_SETTINGS.items()}
+    if context.master.startswith("local"):
+        # Every batch opens and commits every state partition, so one machine wants one per core.
+        partitions = min(shuffle_partitions(spark), context.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {name: conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)
