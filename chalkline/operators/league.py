@@ -35,7 +35,7 @@ DEFENSE_TALLIES = {
     "pressures": "IF(pass_attempt = 1 AND (sack = 1 OR qb_hit = 1), 1, 0)",
 }
 
-# How a drive can end, judged by its last play. The first that applies counts.
+# How a drive can end, going by its last play. The first that applies counts.
 _DRIVE_ENDINGS = {
     "turnover": "is_turnover",
     "touchdown": "touchdown = 1",

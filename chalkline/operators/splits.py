@@ -1,4 +1,4 @@
-"""Chronological splits, so that a model is always judged on games after those it learned from."""
+"""Chronological splits, so that a model is always measured on games after those it learned from."""
 
 from __future__ import annotations
 

@@ -100,7 +100,7 @@ class Dataset:
     @cached_property
     def listings(self) -> DataFrame:
         """Everything that the feed's raw responses list, with prices and any fault."""
-        return flatten_odds(odds_feed.judge_listings(self.responses))
+        return flatten_odds(odds_feed.validate_listings(self.responses))
 
     @cached_property
     def fixtures(self) -> DataFrame:

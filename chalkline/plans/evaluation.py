@@ -1,4 +1,4 @@
-"""Judging the saved model and its inputs on past games."""
+"""Evaluating the saved model and its inputs on past games."""
 
 from __future__ import annotations
 

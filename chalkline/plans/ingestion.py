@@ -37,9 +37,9 @@ def read_play_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Load landed CSV files into a typed table, and quarantine bad files and records."""
     folder = output_folder(spark, output_dir)
     files = spread(read_table(spark, data_dir, "play_files"), "file_id")
-    judged = checkpoint(play_files.judge_records(files))
-    stores.write_table(play_files.quarantined_records(judged), f"{folder}/play_quarantine")
-    return stores.store(play_files.accepted_plays(judged), f"{folder}/landed_plays")
+    validated = checkpoint(play_files.validate_records(files))
+    stores.write_table(play_files.quarantined_records(validated), f"{folder}/play_quarantine")
+    return stores.store(play_files.accepted_plays(validated), f"{folder}/landed_plays")
 
 
 def ingest_odds_feed(

@@ -163,7 +163,6 @@ MEASURES = {
     "pass_attempts": "bigint",
     "rush_attempts": "bigint",
 }
-TEAM_GAME_STATS = {"game_id": "string", "team": "string"} | MEASURES
 BOX_SCORES = GAME_RESULTS | _per_side(MEASURES)
 
 ROLLING_FORM = ("rolling_epa", "rolling_success", "rolling_turnovers")

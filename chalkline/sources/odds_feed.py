@@ -51,7 +51,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def judge_listings(responses: DataFrame) -> DataFrame:
+def validate_listings(responses: DataFrame) -> DataFrame:
     """One row per listed event, and one per response that lists none.
 
     ``reason`` is null for a usable listing, and ``place`` is its position in the response. Works
@@ -77,14 +77,14 @@ def judge_listings(responses: DataFrame) -> DataFrame:
     return listings.withColumn("commence_time", parse_instant("commence_time"))
 
 
-def accepted_listings(judged: DataFrame) -> DataFrame:
+def accepted_listings(validated: DataFrame) -> DataFrame:
     """The listings that name an event and both of its teams."""
-    return judged.where("reason IS NULL").drop("reason")
+    return validated.where("reason IS NULL").drop("reason")
 
 
-def quarantined_listings(judged: DataFrame) -> DataFrame:
+def quarantined_listings(validated: DataFrame) -> DataFrame:
     """Failed, malformed and empty responses and incomplete events, each with its reason."""
-    return judged.where("reason IS NOT NULL").select(*QUARANTINE)
+    return validated.where("reason IS NOT NULL").select(*QUARANTINE)
 
 
 def require_events(events: DataFrame) -> DataFrame:

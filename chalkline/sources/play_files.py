@@ -34,7 +34,7 @@ _SOUND_RECORD = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
 _FIELD_CONTENT = rf',"?+((?<="){_IN_QUOTES}|[^,]*+)'
 
 
-def judge_records(files: DataFrame) -> DataFrame:
+def validate_records(files: DataFrame) -> DataFrame:
     """One row per record with its typed fields, and one per unusable file.
 
     ``reason`` is null for an accepted record and otherwise says what is wrong; ``record`` then
@@ -54,14 +54,14 @@ def judge_records(files: DataFrame) -> DataFrame:
     )
 
 
-def accepted_plays(judged: DataFrame) -> DataFrame:
+def accepted_plays(validated: DataFrame) -> DataFrame:
     """The sound records as typed plays."""
-    return judged.where("reason IS NULL").drop("reason", "record")
+    return validated.where("reason IS NULL").drop("reason", "record")
 
 
-def quarantined_records(judged: DataFrame) -> DataFrame:
+def quarantined_records(validated: DataFrame) -> DataFrame:
     """The unusable files and records, each with its reason."""
-    faulty = judged.where("reason IS NOT NULL")
+    faulty = validated.where("reason IS NOT NULL")
     return faulty.select("file_id", "record_no", "league_id", "reason", "record")
 
 

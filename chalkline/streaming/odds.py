@@ -121,7 +121,7 @@ def live_edges(
         events = fixtures.upcoming_fixtures(accepted, teams, per=["response_id", "fetched_at"])
         log.write(predictions.predict_matchups(events, profiles, home_win_prob), label)
 
-    listed = fixtures.flatten_odds(odds_feed.judge_listings(responses))
+    listed = fixtures.flatten_odds(odds_feed.validate_listings(responses))
     return StreamJob(listed, folder, score_responses, log.read)
 
 

@@ -24,9 +24,9 @@ def record(**changes):
     return ",".join((SOUND | changes).values())
 
 
-def judge(spark, *texts):
+def validate(spark, *texts):
     files = [{"file_id": n, "league_id": 1, "csv_text": text} for n, text in enumerate(texts)]
-    return play_files.judge_records(table(spark, "play_files", files))
+    return play_files.validate_records(table(spark, "play_files", files))
 
 
 def typed(text, kind):
@@ -75,7 +75,7 @@ def test_text_survives_quoting_and_is_never_trimmed(spark):
         '"' + long_text.replace('"', '""') + '"': long_text,
     }
     content = "\r\n\r\n".join(["", HEADER, *(record(play_text=text) for text in texts)])
-    found = rows(judge(spark, content), "record_no", "play_text", "reason")
+    found = rows(validate(spark, content), "record_no", "play_text", "reason")
     assert found == [(number, text, None) for number, text in enumerate(texts.values(), start=1)]
 
 
@@ -95,8 +95,8 @@ def test_every_bad_record_keeps_its_number_and_gets_a_reason(spark):
         (record(play_id="NA", epa="NaN"), None),
         (record(play_text='"cut off\n') + record(), "unbalanced quotes"),
     ]
-    judged = judge(spark, "\n".join([HEADER, *(text for text, _ in faults)]))
-    assert rows(judged, "record_no", "reason", "record") == [
+    validated = validate(spark, "\n".join([HEADER, *(text for text, _ in faults)]))
+    assert rows(validated, "record_no", "reason", "record") == [
         (number, reason, reason and text) for number, (text, reason) in enumerate(faults, start=1)
     ]
 
@@ -106,10 +106,10 @@ def test_columns_are_found_by_name_and_unusable_files_are_set_aside(spark):
         ["grass", *reversed(SOUND.values())]
     )
     lacking = f"{HEADER.replace('epa', 'EPA')}\n{record()}"
-    judged = judge(spark, f"{HEADER}\n{record()}\n", shuffled, HEADER, None, "", lacking)
-    usual, reordered = rows(play_files.accepted_plays(judged))
+    validated = validate(spark, f"{HEADER}\n{record()}\n", shuffled, HEADER, None, "", lacking)
+    usual, reordered = rows(play_files.accepted_plays(validated))
     assert usual[1:] == reordered[1:]
-    assert rows(play_files.quarantined_records(judged), "file_id", "reason") == [
+    assert rows(play_files.quarantined_records(validated), "file_id", "reason") == [
         (3, "no content"),
         (4, "no content"),
         (5, "header lacks epa"),
