@@ -168,7 +168,8 @@ def _tile_pairs(tiles: DataFrame, max_distance: int) -> DataFrame:
     )
     matching = F.expr(
         f"""left_tile.segment = tile.segment AND variant = tile.bits
-        AND (left_tile > tile OR left_tile = tile AND in_all != in_any)
+        AND (left_tile.bits != variant OR left_tile.part >= tile.part)
+        AND (left_tile != tile OR in_all != in_any)
         AND bit_count((left_all & ~in_any) | (in_all & ~left_any)) <= {max_distance}"""
     )
     return variants.join(tiles.hint("merge"), matching).selectExpr("left_tile", "tile right_tile")
