@@ -99,11 +99,11 @@ def fit_budget(
     knapsack closes the gap. For budgets up to the largest reserve, no other choice comes nearer.
     """
     unit = max(1, int(np.gcd.reduce(lengths)))
-    lengths, budget = lengths // unit, (budget + unit // 2) // unit
     for reserve in _RESERVES:
-        taken = _even_share(lengths, counts, max(0, budget - reserve), random)
-        taken += _knapsack(lengths, counts - taken, budget - int(lengths @ taken), random)
-        if lengths @ taken == budget or reserve >= budget:
+        taken = _even_share(lengths, counts, max(0, budget - reserve * unit), random)
+        gap = (budget - int(lengths @ taken)) / unit
+        taken += _knapsack(lengths // unit, counts - taken, gap, random)
+        if 2 * abs(lengths @ taken - budget) <= unit or reserve * unit >= budget:
             break
     return taken
 
@@ -125,10 +125,10 @@ def _even_share(
 
 
 def _knapsack(
-    lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator
+    lengths: np.ndarray, counts: np.ndarray, budget: float, random: np.random.Generator
 ) -> np.ndarray:
     """The counts whose sum is nearest to the budget. Bundles of 1, 2, 4, ... make up any count."""
-    limit = 2 * budget
+    limit = int(2 * budget)
     bundles = []
     for place in np.flatnonzero(lengths):
         left, size = min(counts[place], limit // lengths[place]), 1
@@ -139,7 +139,7 @@ def _knapsack(
     reached = np.arange(limit + 1) == 0
     last_bundle = np.zeros(limit + 1, np.int32)
     for number in random.permutation(len(bundles)):
-        if reached[budget]:
+        if reached[round(budget)]:
             break
         place, size = bundles[number]
         tokens = size * lengths[place]
