@@ -24,7 +24,7 @@ from chalkline.runtime import checkpoint
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
 
-# A trigram is three code points packed into one integer.
+# A trigram is three code points packed into one integer, with 0 for the blank between words.
 _LETTER_BITS = 21
 # Profiles are matrix products of at most this many texts by this many trigram vectors.
 _BLOCK_ROWS = 256
@@ -44,12 +44,12 @@ class LetterSpace:
 
     def bind(self, trigrams: np.ndarray) -> np.ndarray:
         """One vector per trigram. Signs are held as bits, whose product is their exclusive or."""
-        lanes = scramble(np.arange(self.dimensions // 64) + (self.seed << 32))
+        lanes = np.arange(self.dimensions // 64, dtype=np.uint64)
         bound = np.zeros((len(trigrams), len(lanes)), np.uint64)
         for place in range(3):
             letters = trigrams >> (place * _LETTER_BITS) & ((1 << _LETTER_BITS) - 1)
             alphabet, numbers = np.unique(letters, return_inverse=True)
-            vectors = scramble(scramble(alphabet)[:, None] ^ lanes)
+            vectors = scramble(scramble(alphabet + (self.seed << _LETTER_BITS))[:, None] + lanes)
             bound ^= np.roll(vectors, place, axis=1)[numbers]
         signs = np.unpackbits(bound.view(np.uint8), axis=1).view(np.int8)
         return (1 - 2 * signs).astype(np.float32)
