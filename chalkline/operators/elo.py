@@ -1,15 +1,17 @@
 """Elo ratings, game by game. Ties and unknown scores are home losses, and nothing ever resets.
 
 Each game couples two teams, so ratings follow a league's games in order. A league that fits the
-group limit is replayed in one pass by one task. A larger one is solved by relaxation: every team
-replays its own games against its opponents' ratings from the previous sweep, all teams in parallel,
-until no rating moves. A sweep settles at least one more step of every chain of games, so the fixed
-point is the replay's result; as one game passes on under 3% of an opponent's error, about twenty
-sweeps reach it for a few seasons, whatever the number of teams.
+group limit is replayed in one pass by one task. A larger one is worked off in blocks of time, each
+starting from the ratings that the last one left. A block that is still too large, because its
+league has very many teams, is solved by relaxation: every team replays its own games against its
+opponents' ratings from the previous sweep, all teams in parallel, until no rating moves. A sweep
+settles at least one more step of every chain of games, so the fixed point is the replay's result.
+One game passes on under 3% of an opponent's error, so about a dozen sweeps reach it.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -21,10 +23,10 @@ from chalkline.functions.scoring import cross_entropy
 from chalkline.functions.values import named
 from chalkline.operators.ordered import OrderedGroups, fold_in_order, over
 from chalkline.operators.sides import pair_sides, stack_sides
-from chalkline.operators.skew import by_group_size
-from chalkline.operators.timelines import in_stretches, number_games, timeline
-from chalkline.runtime import checkpoint_measured
-from chalkline.schemas import GAME_ORDER, SIDES, TEAM_KEY, both_sides
+from chalkline.operators.skew import by_group_size, join_summary
+from chalkline.operators.timelines import STRETCH, in_stretches, number_games
+from chalkline.runtime import checkpoint, checkpoint_measured, group_limit
+from chalkline.schemas import GAME_ORDER, SIDES, both_sides
 
 # The rating system: starting rating, update factor, home advantage and points per tenfold odds.
 BASE_RATING = 1500.0
@@ -36,6 +38,10 @@ ELO_INPUTS = ("game_id", "league_id", "game_date", "home_team", "away_team", "ho
 
 _RATINGS = both_sides("elo_pre")
 _SETTLED = 1e-11
+# A block has this many games for each team that ever hosts one, or as many as fit a task.
+_BLOCK_GAMES_PER_HOST = 8
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -61,17 +67,67 @@ class Elo:
         return self._follow(games, self.keys, both_sides("team"))
 
     def relax(self, games: DataFrame) -> DataFrame:
-        """Set both sides' ``elo_pre``, with each competition spread over the cluster."""
-        team, game = [*self.keys, "team"], [*self.keys, "game_id"]
+        """Set both sides' ``elo_pre``, for competitions of any size."""
         facts = [*self.keys, *GAME_ORDER, *both_sides("team"), "home_win"]
-        guesses = games.select(*facts, *named(**self._known_ratings(games)))
+        narrow = games.select(*facts, *named(**self._known_ratings(games)))
+        ordered = OrderedGroups.of(narrow, self.keys, GAME_ORDER)
+        by_teams = f"{_BLOCK_GAMES_PER_HOST} * count(DISTINCT home_team)"
+        sizes = ordered.rows.groupBy(*self.keys).agg(
+            *named(size=f"greatest({by_teams}, {group_limit(games.sparkSession)})")
+        )
+        counted = join_summary(ordered.with_totals_before(earlier="1").rows, sizes, self.keys)
+        blocks, last = checkpoint_measured(
+            counted.selectExpr(*narrow.columns, "earlier DIV size AS block"), "nvl(max(block), 0)"
+        )
+        rated, _ = self._rate_blocks(blocks, range(last + 1), standing=None)
+        game = [*self.keys, "game_id"]
+        # Spark's estimate of the ratings' size shrinks with each step and would invite a broadcast.
+        return games.drop(*_RATINGS).join(rated.select(*game, *_RATINGS).hint("merge"), game)
+
+    def seeded(self, games: DataFrame, standing: DataFrame) -> DataFrame:
+        """Start each side that ``standing`` lists, by keys and ``team``, from its ``rating``."""
+        for side, (name, known) in zip(SIDES, self._known_ratings(games).items()):
+            seeds = standing.selectExpr(*self.keys, f"team AS {side}_team", "rating AS _seed")
+            joined = join_summary(games, seeds.hint("merge"), [*self.keys, f"{side}_team"], "left")
+            games = joined.withColumn(name, F.expr(f"nvl(_seed, {known})")).drop("_seed")
+        return games
+
+    def with_gain(self, rated: DataFrame) -> DataFrame:
+        """Add ``home_expected`` and the points that the home team gains."""
+        expected = rated.withColumn("home_expected", self.home_expected())
+        return expected.selectExpr("*", f"{self.k} * (home_win - home_expected) AS home_gain")
+
+    def _rate_blocks(
+        self, games: DataFrame, blocks: range, standing: DataFrame | None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The blocks' rated games, and the ratings after them. Halving keeps the scans short."""
+        if len(blocks) > 1:
+            halves = []
+            for half in (blocks[: len(blocks) // 2], blocks[len(blocks) // 2 :]):
+                own = games.where(f"block BETWEEN {half[0]} AND {half[-1]}")
+                own = checkpoint(own) if len(half) > 1 else own
+                rated, standing = self._rate_blocks(own, half, standing)
+                halves.append(rated)
+            return checkpoint(halves[0].unionByName(halves[1]).hint("rebalance")), standing
+
+        games = games if standing is None else self.seeded(games, standing)
+        rated = checkpoint(by_group_size(games.drop("block"), self.keys, self.replay, self._sweep))
+        after = team_ratings(self.with_gain(rated), self.keys).select(*self.keys, "team", "rating")
+        if standing is not None:
+            idle = standing.join(after.hint("merge"), [*self.keys, "team"], "left_anti")
+            after = after.unionByName(idle).hint("rebalance")
+        return rated, checkpoint(after)
+
+    def _sweep(self, guesses: DataFrame) -> DataFrame:
+        team = [*self.keys, "team"]
+        facts = [name for name in guesses.columns if name not in _RATINGS]
         numbered = number_games(stack_sides(guesses, facts, ["team", "elo_pre"]), team)
         state, moved = pair_sides(numbered, facts, ["game_no", "elo_pre"]), float("inf")
         facts += both_sides("game_no")
 
         def follow_own_side(sides: DataFrame) -> DataFrame:
             own_team = [f"IF(side = '{side}', team, NULL)" for side in SIDES]
-            return self._follow(sides, timeline(sides, team), own_team)
+            return self._follow(sides, [*team, STRETCH], own_team)
 
         while moved > _SETTLED:
             sides = stack_sides(state, [*facts, *_RATINGS], ["team", "game_no", "elo_pre"])
@@ -86,8 +142,8 @@ class Elo:
                 pair_sides(swept, facts, ["elo_pre", "guess"]),
                 "max(greatest(abs(home_elo_pre - home_guess), abs(away_elo_pre - away_guess)))",
             )
-        # Spark's estimate of the state's size shrinks with each sweep and would invite a broadcast.
-        return games.drop(*_RATINGS).join(state.select(*game, *_RATINGS).hint("merge"), game)
+            logger.info("The sweep moved ratings by up to %g", moved)
+        return state.select(*guesses.columns)
 
     def _known_ratings(self, games: DataFrame) -> dict[str, str]:
         """The rating of a side that has not been seen yet: that on its row, or else the base."""
@@ -112,26 +168,19 @@ def elo_ratings(
 
     ``start`` (the keys, ``team`` and ``rating``) continues from earlier ratings.
     """
-    if start is not None:
-        for side in SIDES:
-            seeds = start.selectExpr(
-                *rules.keys, f"team AS {side}_team", f"rating AS {side}_elo_pre"
-            )
-            games = games.join(seeds, [*rules.keys, f"{side}_team"], "left")
-    rated = by_group_size(games, rules.keys, rules.replay, rules.relax)
-    expected = rated.withColumn("home_expected", rules.home_expected())
-    return expected.selectExpr("*", f"{rules.k} * (home_win - home_expected) AS home_gain")
+    games = games if start is None else rules.seeded(games, start)
+    return rules.with_gain(by_group_size(games, rules.keys, rules.replay, rules.relax))
 
 
-def team_ratings(rated: DataFrame) -> DataFrame:
+def team_ratings(rated: DataFrame, keys: Sequence[str] = STANDARD_ELO.keys) -> DataFrame:
     """Each team's rating after its last game, its peak and the mean rating of its opponents."""
     sides = stack_sides(
         rated.selectExpr("*", "-home_gain AS away_gain"),
-        keep=["league_id", *GAME_ORDER],
+        keep=[*keys, *GAME_ORDER],
         own=["team", "elo_pre", "gain"],
         opponent=["elo_pre"],
     )
-    return sides.groupBy(*TEAM_KEY).agg(
+    return sides.groupBy(*keys, "team").agg(
         *named(
             games="count(*)",
             last_game_id="max(struct(game_date, game_id)).game_id",

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.operators import form
-from chalkline.operators.elo import STANDARD_ELO
+from chalkline.operators.elo import STANDARD_ELO, Elo
 from chalkline.operators.games import box_scores
 from chalkline.operators.sides import pair_sides, stack_sides
 from chalkline.operators.skew import by_group_size
@@ -54,8 +55,14 @@ def with_differences(games: DataFrame) -> DataFrame:
     return elo_diff(rest_diff(ewma_diffs(rolling_diffs(games))))
 
 
-def pregame_sides(games: DataFrame, keep: Iterable[str] = GAME_RESULTS) -> DataFrame:
+def pregame_sides(
+    games: DataFrame,
+    keep: Iterable[str] = GAME_RESULTS,
+    rules: Elo = STANDARD_ELO,
+    form_games: int = form.FORM_GAMES,
+) -> DataFrame:
     """Two rows per box score, with all that is known about that side's team before the game."""
+    with_form = partial(form.pregame_form, games=form_games)
 
     def sides(rated: DataFrame) -> DataFrame:
         return stack_sides(rated, keep, own=["team", *MEASURES, "elo_pre"])
@@ -63,11 +70,9 @@ def pregame_sides(games: DataFrame, keep: Iterable[str] = GAME_RESULTS) -> DataF
     # Where a league fits a task, so does each of its teams, and they need no check of their own.
     return by_group_size(
         games,
-        STANDARD_ELO.keys,
-        in_task=lambda leagues: form.pregame_form(sides(STANDARD_ELO.replay(leagues))),
-        distributed=lambda leagues: along_teams(
-            sides(STANDARD_ELO.relax(leagues)), form.pregame_form
-        ),
+        rules.keys,
+        in_task=lambda leagues: with_form(sides(rules.replay(leagues))),
+        distributed=lambda leagues: along_teams(sides(rules.relax(leagues)), with_form),
     )
 
 
@@ -76,18 +81,25 @@ def pair_pregame_sides(sides: DataFrame, keep: Iterable[str] = GAME_RESULTS) ->
     return with_differences(pair_sides(sides, keep, [*MEASURES, *PREGAME]))
 
 
-def features_from_box_scores(games: DataFrame) -> DataFrame:
+def features_from_box_scores(
+    games: DataFrame, rules: Elo = STANDARD_ELO, form_games: int = form.FORM_GAMES
+) -> DataFrame:
     """The feature table from box scores, which must cover whole leagues; further columns stay.
 
     The rows move from league to team and back to game, so nothing is joined or computed twice.
     """
     keep = [name for name in games.columns if name not in both_sides(*MEASURES)]
-    return pair_pregame_sides(pregame_sides(games, keep), keep)
+    return pair_pregame_sides(pregame_sides(games, keep, rules, form_games), keep)
 
 
-def game_features(plays: DataFrame) -> DataFrame:
-    """One row per regular-season game: box score, label, form, rest, ratings and differences."""
-    return features_from_box_scores(box_scores(plays))
+def game_features(
+    plays: DataFrame, rules: Elo = STANDARD_ELO, form_games: int = form.FORM_GAMES
+) -> DataFrame:
+    """One row per regular-season game: box score, label, form, rest, ratings and differences.
+
+    ``rules`` are those of the ratings, and ``form_games`` is the length of the rolling means.
+    """
+    return features_from_box_scores(box_scores(plays), rules, form_games)
 
 
 def feature_matrix(games: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

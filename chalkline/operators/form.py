@@ -7,15 +7,17 @@ for :func:`~chalkline.operators.timelines.along_teams`, which guards against an
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from chalkline.operators.ordered import OrderedGroups, fold_in_order
+from chalkline.operators.ordered import OrderedGroups, fold_in_order, linear_recurrence
 from chalkline.operators.sides import stack_sides
-from chalkline.operators.timelines import STRETCH, WARM_UP, along_teams, over_games, timeline
+from chalkline.operators.skew import SLICE
+from chalkline.operators.timelines import along_teams, over_recent_games
+from chalkline.runtime import checkpoint
 from chalkline.schemas import GAME_ORDER, TEAM_KEY
 
 FORM_GAMES = 3
@@ -36,14 +38,13 @@ def lagged_rolling_mean(
     sides: DataFrame, measures: Mapping[str, str] = FORM_MEASURES, games: int = FORM_GAMES
 ) -> DataFrame:
     """Add ``rolling_<name>``: the mean over the previous games; a null still takes a place."""
-    previous = over_games(sides, f"ROWS BETWEEN {games} PRECEDING AND 1 PRECEDING")
-    means = [f"avg({column}) {previous} AS rolling_{name}" for name, column in measures.items()]
-    return sides.selectExpr("*", *means)
+    means = {f"rolling_{name}": f"avg({column})" for name, column in measures.items()}
+    return over_recent_games(sides, games, 1, **means)
 
 
 def rest_days(sides: DataFrame, default: int = DEFAULT_REST_DAYS) -> DataFrame:
     """Add ``last_game_date`` and the uncapped ``days_rest`` since then, the default at first."""
-    dated = sides.selectExpr("*", f"lag(game_date) {over_games(sides)} AS last_game_date")
+    dated = over_recent_games(sides, 1, 1, last_game_date="last(game_date)")
     return dated.selectExpr(
         "*", f"coalesce(datediff(game_date, last_game_date), {default}) AS days_rest"
     )
@@ -58,7 +59,9 @@ def lagged_ewma(
     ``d`` games after the previous one makes it ``(w*m + a*x) / (w + a)`` for ``w = (1 - a)**d``, so
     games without a value age the mean too.
     """
-    outputs = {f"ewma_{name}_{span}": column for name, column in measures.items() for span in spans}
+    if SLICE in sides.columns:
+        return _ewma_across_slices(sides, measures, spans)
+    outputs = [f"ewma_{name}_{span}" for name in measures for span in spans]
 
     def fold(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         smoothers = [[_Smoother(span) for span in spans] for _ in measures]
@@ -70,16 +73,17 @@ def lagged_ewma(
                 for values, by_span in zip(columns, smoothers)
                 for smoother in by_span
             ]
-            yield pa.StructArray.from_arrays(means, list(outputs))
+            yield pa.StructArray.from_arrays(means, outputs)
 
     inputs = [f"double({column})" for column in measures.values()]
-    smoothed = fold_in_order(sides, timeline(sides), GAME_ORDER, inputs, fold, list(outputs))
-    return _bridge_gaps(smoothed, outputs) if STRETCH in sides.columns else smoothed
+    return fold_in_order(sides, TEAM_KEY, GAME_ORDER, inputs, fold, outputs)
 
 
-def pregame_form(sides: DataFrame, measures: Mapping[str, str] = FORM_MEASURES) -> DataFrame:
+def pregame_form(
+    sides: DataFrame, measures: Mapping[str, str] = FORM_MEASURES, games: int = FORM_GAMES
+) -> DataFrame:
     """Add both kinds of form and the days of rest."""
-    return lagged_ewma(rest_days(lagged_rolling_mean(sides, measures)), measures)
+    return lagged_ewma(rest_days(lagged_rolling_mean(sides, measures, games)), measures)
 
 
 def next_game_form(sides: DataFrame) -> DataFrame:
@@ -96,21 +100,20 @@ def next_game_form(sides: DataFrame) -> DataFrame:
     return counted.where("is_upcoming")
 
 
-def _bridge_gaps(stretches: DataFrame, sources: Mapping[str, str]) -> DataFrame:
-    """Carry each mean forward from the last value, which may lie before a stretch's warm-up.
-
-    Only the means directly after a value are kept: the warm-up holds all that matters to them.
-    """
-    after_value = {
-        name: F.expr(
-            f"IF(lag({column}) {over_games(stretches)} IS NULL OR {WARM_UP}, NULL, {name})"
-        )
-        for name, column in sources.items()
-    }
-    ordered = OrderedGroups(stretches.withColumns(after_value), TEAM_KEY, [*GAME_ORDER, STRETCH])
-    carried = ordered.with_latest_before(**{f"_{name}": name for name in sources}).rows
-    filled = carried.withColumns({name: F.coalesce(name, f"_{name}") for name in sources})
-    return filled.select(*stretches.columns)
+def _ewma_across_slices(
+    sides: DataFrame, measures: Mapping[str, str], spans: Sequence[int]
+) -> DataFrame:
+    """Once the distance to the previous value is known, a game is an affine map of the mean."""
+    valued = {f"_{name}_no": f"nvl2({column}, game_no, NULL)" for name, column in measures.items()}
+    steps, means = {}, []
+    for (name, column), span in product(measures.items(), spans):
+        alpha, mean = 2 / (span + 1), f"ewma_{name}_{span}"
+        weight = f"nvl(pow({1 - alpha}D, game_no - _{name}_no), 0)"
+        kept = f"nvl2({column}, {weight} / ({weight} + {alpha}D), 1)"
+        steps[mean] = (kept, f"(1 - {kept}) * nvl({column}, 0)")
+        means.append(f"nvl2(_{name}_no, {mean}, NULL) AS {mean}")
+    teams = OrderedGroups(checkpoint(sides), TEAM_KEY, GAME_ORDER).with_latest_before(**valued)
+    return teams.with_recurrences_before(**steps).rows.selectExpr(*sides.columns, *means)
 
 
 class _Smoother:
@@ -131,19 +134,9 @@ class _Smoother:
             return values[1:]
         weight = (1 - self.alpha) ** np.diff(rows[seen])
         kept = np.r_[0, np.where(np.diff(team[seen]) == 0, weight / (weight + self.alpha), 0)]
-        means = _linear_recurrence(kept, (1 - kept) * values[seen])
+        means = linear_recurrence(kept, (1 - kept) * values[seen])
 
         last = np.searchsorted(seen, np.arange(len(values)), side="right") - 1
         after = np.where((last >= 0) & (team[seen[last]] == team), means[last], np.nan)
         self.mean, self.row = after[-1], rows[seen[-1]] - rows[-1] - 1
         return np.where(np.diff(team) == 0, after[:-1], np.nan)
-
-
-def _linear_recurrence(factor: np.ndarray, term: np.ndarray) -> np.ndarray:
-    """``y[i] = factor[i] * y[i - 1] + term[i]`` for all ``i``, by doubling the reach of a step."""
-    factor, term, reach = factor.copy(), term.copy(), 1
-    while factor[reach:].any():
-        term[reach:] = term[reach:] + factor[reach:] * term[:-reach]
-        factor[reach:] = factor[reach:] * factor[:-reach]
-        reach *= 2
-    return term

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,6 +95,27 @@ class OrderedGroups:
         )
         return replace(self, rows=numbered)
 
+    def with_recurrences_before(self, **steps: tuple[str, str]) -> OrderedGroups:
+        """Add values that start at 0, and that each row turns into ``factor * value + term``.
+
+        A step is the pair of those two SQL expressions, and the rows must be sliced. A whole slice
+        is again such a step, so a short fold over the slices gives the value that enters each.
+        """
+        scope = [*self.keys, SLICE]
+        within = checkpoint(_compose_steps(self.rows, scope, self.order, steps))
+        last, totals = f"struct({', '.join(self.order)})", {}
+        for name, (factor, term) in steps.items():
+            totals[f"{name}_factor"] = f"max_by(({factor}) * {name}_factor, {last})"
+            totals[f"{name}_term"] = f"max_by(({factor}) * {name}_term + ({term}), {last})"
+        by_slice = {name: (f"{name}_factor", f"{name}_term") for name in steps}
+        slices = within.groupBy(*scope).agg(*named(**totals))
+        entering = _compose_steps(slices, self.keys, [SLICE], by_slice).selectExpr(
+            *scope, *(f"{name}_term AS {name}_entering" for name in steps)
+        )
+        values = (f"{name}_factor * {name}_entering + {name}_term AS {name}" for name in steps)
+        joined = within.join(entering, scope)
+        return replace(self, rows=joined.selectExpr(*self.rows.columns, *values))
+
     def _look_back(self, values: Mapping[str, str], running: str, summary: str) -> OrderedGroups:
         """``running`` is the window expression, and ``summary`` its aggregate over a slice."""
 
@@ -189,3 +211,37 @@ def global_index(rows: DataFrame, order: Sequence[str], name: str) -> tuple[Data
     starts = ", ".join(f"{offset}L" for offset in offsets)
     index = f"array({starts})[_part] + _place AS {name}"
     return placed.selectExpr("* EXCEPT (_part, _place)", index), offsets[-1]
+
+
+def linear_recurrence(factor: np.ndarray, term: np.ndarray) -> np.ndarray:
+    """``y[i] = factor[i] * y[i - 1] + term[i]`` for all ``i``, by doubling the reach of a step."""
+    factor, term, reach = factor.copy(), term.copy(), 1
+    while factor[reach:].any():
+        term[reach:] = term[reach:] + factor[reach:] * term[:-reach]
+        factor[reach:] = factor[reach:] * factor[:-reach]
+        reach *= 2
+    return term
+
+
+def _compose_steps(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Mapping[str, tuple[str, str]]
+) -> DataFrame:
+    """Add ``<name>_factor`` and ``<name>_term``: the steps of a group's earlier rows as one."""
+    outputs = [f"{name}_{part}" for name in steps for part in ("factor", "term")]
+
+    def fold(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        carried = np.zeros(len(outputs))
+        for batch in batches:
+            starts, *columns = (array.to_numpy(zero_copy_only=False) for array in batch)
+            composed = []
+            for factor, term in zip(columns[::2], columns[1::2]):
+                kept = np.where(starts, 0, np.r_[0, factor[:-1]])
+                for initial, added in ((1, np.zeros_like(term)), (0, term)):
+                    inflow = np.where(starts, initial, np.r_[carried[len(composed)], added[:-1]])
+                    before = linear_recurrence(kept, inflow)
+                    carried[len(composed)] = factor[-1] * before[-1] + added[-1]
+                    composed.append(before)
+            yield pa.StructArray.from_arrays(composed, outputs)
+
+    inputs = [f"double({part})" for step in steps.values() for part in step]
+    return fold_in_order(rows, keys, order, inputs, fold, outputs)

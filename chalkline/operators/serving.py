@@ -18,7 +18,8 @@ from chalkline.operators.features import feature_matrix, with_differences
 from chalkline.operators.form import DEFAULT_REST_DAYS, FORM_GAMES
 from chalkline.operators.ordered import as_of_join, over
 from chalkline.operators.sides import pair_sides, stack_sides
-from chalkline.operators.timelines import along_teams, over_games
+from chalkline.operators.skew import join_summary
+from chalkline.operators.timelines import along_teams, over_recent_games
 from chalkline.schemas import FEATURES, GAME_ORDER, PREGAME, SIDES, TEAM_KEY
 
 # Each form of a profile, and the pre-game value that it averages.
@@ -67,11 +68,11 @@ def serving_profiles(history: DataFrame, games: int = FORM_GAMES) -> DataFrame:
 
 def running_profiles(history: DataFrame, games: int = FORM_GAMES) -> DataFrame:
     """A step along teams that adds ``profile`` as it stood after each game, with their number."""
-    recent = over_games(history, f"ROWS BETWEEN {games - 1} PRECEDING AND CURRENT ROW")
-    profiles = history.selectExpr(
-        "struct(*) AS game",
+    means = {name: f"avg({column})" for name, column in PROFILE_FORMS.items()}
+    profiles = over_recent_games(history, games - 1, 0, **means).selectExpr(
+        f"struct({', '.join(history.columns)}) AS game",
         "game_no AS games",
-        *(f"avg({column}) {recent} AS {name}" for name, column in PROFILE_FORMS.items()),
+        *PROFILE_FORMS,
         "elo_pre AS elo",
         "days_rest",
     )
@@ -87,7 +88,7 @@ def matchup_features(fixtures: DataFrame, profiles: DataFrame) -> DataFrame:
             f"team AS {side}_team_abbr",
             f"struct({', '.join(PROFILE)}) AS {side}_profile",
         )
-        joined = joined.join(known, ["league_id", f"{side}_team_abbr"], "left")
+        joined = join_summary(joined, known, ["league_id", f"{side}_team_abbr"], "left")
     flags = {f"{side}_has_history": f"{side}_profile IS NOT NULL" for side in SIDES}
     return joined.select(*fixtures.columns, *named(**flags, **_profile_differences()))
 
@@ -111,7 +112,9 @@ def train_serve_skew(history: DataFrame) -> DataFrame:
     """Per season and feature, how far the serving value lies from the training value."""
 
     def before_the_game(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("profile", F.expr(f"lag(profile) {over_games(rows)}"))
+        return over_recent_games(
+            rows.withColumnRenamed("profile", "after"), 1, 1, profile="last(after)"
+        )
 
     sides = history.select(*TEAM_KEY, *GAME_ORDER, "season", "side", *PREGAME)
     earlier = along_teams(sides, running_profiles, before_the_game)

@@ -1,7 +1,7 @@
 """Windows and folds along each team's games, also where one team has too many for a task.
 
-No real team does, but a placeholder code can. Form looks back over a bounded number of games, so
-such a timeline is cut into stretches, each of which repeats the end of the one before as a warm-up.
+No real team does, but a placeholder code can. A window over such a timeline runs on stretches, each
+of which repeats as many games of the one before as the window looks back.
 """
 
 from __future__ import annotations
@@ -10,41 +10,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from chalkline.functions.values import named
 from chalkline.operators.ordered import OrderedGroups, over
 from chalkline.operators.skew import SLICE, Transform
 from chalkline.runtime import group_limit
 from chalkline.schemas import GAME_ORDER, TEAM_KEY
 
 STRETCH = "_stretch"
-WARM_UP = "_is_warm_up"
 
-# In an exponentially weighted mean of span 7, a value this many games older than the newest one
-# weighs under 1e-24, which is far below the precision of a double.
-WARM_UP_GAMES = 400
 
-
-def timeline(sides: DataFrame, keys: Sequence[str] = TEAM_KEY) -> list[str]:
-    """The columns by which a window along teams must partition these rows."""
-    return [*keys, STRETCH] if STRETCH in sides.columns else list(keys)
-
-
-def over_games(sides: DataFrame, frame: str = "") -> str:
-    """A SQL ``OVER`` clause along each team's games."""
-    return over(timeline(sides), GAME_ORDER, frame)
-
-
-def along_teams(sides: DataFrame, *steps: Transform, warm_up: int = WARM_UP_GAMES) -> DataFrame:
-    """Apply steps that look back at most ``warm_up`` of a team's games; they see ``game_no``."""
-
-    def apply_steps(rows: DataFrame) -> DataFrame:
-        for step in steps:
-            rows = step(rows)
-        return rows
-
-    numbered = number_games(sides)
-    if SLICE not in numbered.columns:
-        return apply_steps(numbered).drop("game_no")
-    return in_stretches(numbered, apply_steps, warm_up).drop("game_no", SLICE)
+def along_teams(sides: DataFrame, *steps: Transform) -> DataFrame:
+    """Apply steps that look back over a team's games; they see ``game_no``."""
+    rows = number_games(sides)
+    for step in steps:
+        rows = step(rows)
+    return rows.drop("game_no", SLICE)
 
 
 def number_games(sides: DataFrame, keys: Sequence[str] = TEAM_KEY) -> DataFrame:
@@ -53,10 +33,22 @@ def number_games(sides: DataFrame, keys: Sequence[str] = TEAM_KEY) -> DataFrame:
     return counted.rows.selectExpr("* EXCEPT (_earlier)", "_earlier + 1 AS game_no")
 
 
+def over_recent_games(sides: DataFrame, oldest: int, newest: int, **aggregates: str) -> DataFrame:
+    """Add SQL aggregates over the games from ``oldest`` to ``newest`` back; 0 is the row's own."""
+    frame = f"ROWS BETWEEN {oldest} PRECEDING AND {newest} PRECEDING"
+
+    def aggregated(rows: DataFrame, *keys: str) -> DataFrame:
+        window = over([*TEAM_KEY, *keys], GAME_ORDER, frame)
+        return rows.select("*", *named(**{n: f"{sql} {window}" for n, sql in aggregates.items()}))
+
+    if SLICE not in sides.columns:
+        return aggregated(sides)
+    return in_stretches(sides, lambda rows: aggregated(rows, STRETCH), overlap=oldest)
+
+
 def in_stretches(numbered: DataFrame, step: Transform, overlap: int) -> DataFrame:
     """Apply the step to stretches that fit a task, each led in by ``overlap`` earlier games."""
-    length = group_limit(numbered.sparkSession)
+    length = max(group_limit(numbered.sparkSession), overlap)
     own, last = (f"(game_no - 1 + {reach}) DIV {length}" for reach in (0, overlap))
     repeated = numbered.selectExpr("*", f"explode(sequence({own}, {last})) AS {STRETCH}")
-    marked = repeated.selectExpr("*", f"{STRETCH} != {own} AS {WARM_UP}")
-    return step(marked).where(f"NOT {WARM_UP}").drop(STRETCH, WARM_UP)
+    return step(repeated).where(f"{STRETCH} = {own}").drop(STRETCH)

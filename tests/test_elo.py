@@ -31,16 +31,27 @@ def test_ratings_are_those_before_each_game_and_a_tie_is_a_home_loss(spark):
 
 
 def test_a_league_and_a_team_too_large_for_a_task_get_the_same_ratings(spark, limit_groups):
-    played = season(1, teams=40, games=900)
+    played = season(1, teams=40, games=600)
     played[::3] = [("Everywhere", away, margin) for _, away, margin in played[::3]]
     games = results(spark, played)
     replayed = elo.elo_ratings(games).toArrow()
-    limit_groups(100)
+    limit_groups(80)
     relaxed = elo.elo_ratings(games)
     assert_same_rows(relaxed, replayed, tolerance=1e-12)
     assert elo.team_ratings(relaxed).selectExpr("avg(rating)").first()[0] == pytest.approx(1500)
 
 
+def test_a_long_history_of_few_teams_is_replayed_in_blocks_without_a_sweep(
+    spark, limit_groups, caplog
+):
+    games = results(spark, [("Retired", "T0", 7), *season(4, 32, 4000), ("T1", "Retired", 7)])
+    replayed = elo.elo_ratings(games).toArrow()
+    limit_groups(1000)
+    with caplog.at_level("INFO", "chalkline"):
+        assert_same_rows(elo.elo_ratings(games), replayed, tolerance=1e-12)
+    assert "sweep" not in caplog.text
+
+
 @pytest.mark.parametrize("group_limit", [1_000_000, 30])
 def test_continuing_from_stored_ratings_equals_a_full_replay(spark, limit_groups, group_limit):
     games = results(spark, season(2, teams=12, games=60) + [("T1", "New", 3)])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chalkline.models.scaler import apply_scaler, fit_scaler
 from chalkline.operators import features, form, games, serving, splits
+from chalkline.operators.elo import Elo
 from chalkline.operators.timelines import along_teams
 from chalkline.plans.dataset import Dataset
 from chalkline.runtime import GROUP_LIMIT_SETTING
@@ -78,20 +79,29 @@ def test_a_game_without_a_value_takes_a_place_and_ages_the_mean(spark):
     ]
 
 
-@pytest.mark.parametrize(("group_limit", "batch_rows"), [(10_000, 10_000), (10_000, 7), (300, 100)])
+@pytest.mark.parametrize(
+    ("group_limit", "batch_rows", "window", "spans"),
+    [
+        (10_000, 7, 3, (3, 7)),
+        (300, 100, 3, (3, 7)),
+        (1_000_000, 10_000, 600, (1, 300)),
+        (1_000, 100, 600, (1, 300)),
+        (50, 100, 1_500, (2, 5_000)),
+    ],
+)
 def test_form_matches_a_plain_loop_over_thousands_of_games(
-    spark, configure, group_limit, batch_rows
+    spark, configure, group_limit, batch_rows, window, spans
 ):
     configure(GROUP_LIMIT_SETTING, group_limit)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     dice, played, wanted = random.Random(1), [], []
     for team, count in {"A": 3, "B": 3000, "C": 1, "D": 40}.items():
-        means, gap, seen = {3: None, 7: None}, 1, []
+        means, gap, seen = dict.fromkeys(spans), 1, []
         for number in range(count):
             silent = dice.random() < 0.3 or 1000 < number < 2200
             x, game_id = None if silent else dice.gauss(0, 1), f"{team}{number:04d}"
             played.append((1, team, game_id, OPENING_DAY + timedelta(days=number // 2), x))
-            recent = [value for value in seen[-3:] if value is not None]
+            recent = [value for value in seen[-window:] if value is not None]
             rolling = sum(recent) / len(recent) if recent else None
             wanted.append(
                 (game_id, rolling, 1 - number % 2 if number else 7, *means.values())
@@ -103,9 +113,14 @@ def test_form_matches_a_plain_loop_over_thousands_of_games(
             gap = gap + 1 if x is None else 1
             seen.append(x)
     layout = "game_id string, rolling_x double, days_rest int"
-    wanted = frame(spark, f"{layout}, ewma_x_3 double, ewma_x_7 double", wanted)
+    wanted = frame(spark, layout + "".join(f", ewma_x_{span} double" for span in spans), wanted)
     sides = frame(spark, TEAM_ROWS, played).repartition(5)
-    found = along_teams(sides, lambda rows: form.pregame_form(rows, {"x": "x"}))
+    found = along_teams(
+        sides,
+        lambda rows: form.lagged_ewma(rows, {"x": "x"}, spans),
+        lambda rows: form.lagged_rolling_mean(rows, {"x": "x"}, window),
+        form.rest_days,
+    )
     assert_same_rows(found.select(*wanted.columns), wanted, tolerance=1e-14)
     late = "game_id > 'B2500'"
     assert_same_rows(found.where(late).select(*wanted.columns), wanted.where(late))
@@ -171,3 +186,13 @@ def test_serving_falls_back_on_defaults_and_never_gives_null(spark):
     assert newcomer.away_has_history and newcomer.epa_diff == newcomer.epa_diff_ewm_3 == 0
     assert newcomer.elo_diff == unknown.elo_diff > 0
     assert [other_league[name] for name in FEATURES] == [0] * 7
+
+
+def test_the_feature_table_takes_other_rating_rules_and_windows(spark):
+    plays = [
+        play(game_id=f"g{day}", game_date=OPENING_DAY + timedelta(days=day), epa=float(day))
+        for day in range(3)
+    ]
+    found = features.game_features(table(spark, "plays", plays), Elo(40, 0), form_games=1)
+    assert rows(found, "home_rolling_epa") == [(None,), (0,), (1,)]
+    assert rows(found, "elo_diff")[:2] == [(0,), (40,)]
