@@ -26,11 +26,12 @@ from chalkline.operators.splits import IS_TRAINING
 from chalkline.operators.timelines import along_teams
 from chalkline.plans.dataset import Dataset
 from chalkline.plans.ingestion import MODEL_SEASONS, export_plays
-from chalkline.runtime import output_folder
+from chalkline.runtime import checkpoint, output_folder
 from chalkline.schemas import (
     EWMA_FORM,
     FEATURES,
     GAME_ORDER,
+    GAME_RESULTS,
     MEASURES,
     PLAY_KEY,
     PREDICTIONS,
@@ -135,8 +136,9 @@ def prefix_columns(spark: SparkSession, data_dir: str, side: str = "away") -> Da
 
 def assemble_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box scores joined together from results and team statistics."""
-    data = Dataset(spark, data_dir)
-    return games.assemble_games(data.games, games.team_game_stats(data.plays))
+    played = checkpoint(Dataset(spark, data_dir).box_scores)
+    stats = sides.stack_sides(played, ["game_id"], ["team", *MEASURES]).where("plays IS NOT NULL")
+    return games.assemble_games(played.select(*GAME_RESULTS), stats.drop("side"))
 
 
 def stack_sides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,14 +164,16 @@ def rest_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results with both sides' three-game form."""
-    results = Dataset(spark, data_dir).games
-    return sides.attach_sides(results, lagged_rolling_mean(spark, data_dir), ROLLING_FORM)
+    played = checkpoint(Dataset(spark, data_dir).box_scores)
+    team_rows = along_teams(form.team_games(played), form.lagged_rolling_mean)
+    return sides.attach_sides(played.select(*GAME_RESULTS), team_rows, ROLLING_FORM)
 
 
 def attach_ewma_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results with both sides' exponentially weighted form and rest."""
-    team_rows = along_teams(stack_sides(spark, data_dir), form.rest_days, form.lagged_ewma)
-    return sides.attach_sides(Dataset(spark, data_dir).games, team_rows, [*EWMA_FORM, "days_rest"])
+    played = checkpoint(Dataset(spark, data_dir).box_scores)
+    team_rows = along_teams(form.team_games(played), form.rest_days, form.lagged_ewma)
+    return sides.attach_sides(played.select(*GAME_RESULTS), team_rows, [*EWMA_FORM, "days_rest"])
 
 
 def attach_elo(spark: SparkSession, data_dir: str) -> DataFrame:

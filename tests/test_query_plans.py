@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from chalkline.operators import fixtures, serving
 from chalkline.operators.elo import STANDARD_ELO
 from chalkline.operators.skew import join_summary
-from chalkline.plans import history, leagues, markets, upcoming
+from chalkline.plans import history, leagues, markets, steps, upcoming
 from chalkline.plans.dataset import Dataset
+from chalkline.schemas import both_sides
 from chalkline.sources.tables import load_seasons
 from tests.builders import results
 
@@ -87,3 +89,27 @@ def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, configure, pla
     )
     assert len(above_mean.collect()) == 500
     assert "skew=true" in plan_of(above_mean)
+
+
+@pytest.mark.parametrize("lookup", ["profiles", "games"])
+def test_events_with_unknown_teams_are_split_and_kept(spark, odd_dir, configure, plan_of, lookup):
+    for name in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        configure(f"spark.sql.adaptive.{name}", "16k")
+    events = spark.range(0, 60_000, 1, 8).selectExpr(
+        "string(id) AS event_id",
+        "1L AS league_id",
+        "TIMESTAMP'2024-12-24' AS commence_time",
+        *(f"IF(id % 9 = 0, chr(65 + id % 26), NULL) AS {name}" for name in both_sides("team_abbr")),
+    )
+    join = {"profiles": serving.matchup_features, "games": fixtures.link_events}[lookup]
+    joined = join(events, getattr(Dataset(spark, odd_dir), lookup))
+    assert len(joined.collect()) == 60_000
+    final_plan = plan_of(joined).partition("Initial Plan")[0]
+    assert final_plan.count("Join") == final_plan.count("skew=true") > 0
+
+
+@pytest.mark.parametrize(
+    "job", [steps.assemble_games, steps.attach_rolling, steps.attach_ewma_rest]
+)
+def test_joined_steps_do_not_go_back_to_the_plays(spark, odd_dir, plan_of, job):
+    assert "FileScan" not in plan_of(job(spark, odd_dir))
