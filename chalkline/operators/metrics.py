@@ -6,6 +6,7 @@ in one task, and windows only run over those counts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -26,7 +27,6 @@ AUC_OF_LEVELS = (
 )
 
 _OUTCOME_COUNTS = {"wins": "count_if(home_win = 1)", "losses": "count_if(home_win = 0)"}
-_BOOTSTRAP_BANDS = 1024
 
 
 def classification_metrics(
@@ -102,19 +102,26 @@ def calibration(scored: DataFrame, keys: Sequence[str], bins: int = 10) -> DataF
 
 
 def auc_interval(
-    scored: DataFrame, level: float = 0.95, resamples: int = 2000, seed: int = 0
+    scored: DataFrame,
+    level: float = 0.95,
+    resamples: int = 2000,
+    seed: int = 0,
+    pooled_pairs: float = 0.001,
 ) -> DataFrame:
     """The exact AUC of all games, with a percentile bootstrap interval.
 
     Drawing games with replacement only changes how many wins and losses each score has, so the
     resamples are multinomial draws on those counts and never touch the games again. Neighbouring
-    scores are pooled into at most 1,024 bands of equal size; pairs inside a band keep their
-    observed order, and they are about a thousandth of all pairs.
+    scores are pooled into bands of equal size, in which pairs keep their observed order. Such pairs
+    make up about the share ``pooled_pairs`` of all, which bounds the error of a resample's AUC.
     """
+    if not 0 < pooled_pairs <= 1:
+        raise ValueError("The share of pooled pairs must be above 0 and at most 1")
     levels, games = checkpoint_measured(
         score_levels(scored, [], "home_win_prob"), "nvl(sum(wins + losses), 0)"
     )
-    band = F.expr(f"(wins_below + losses_below) * {_BOOTSTRAP_BANDS} DIV {max(games, 1)} AS band")
+    band_games = max(1, math.floor(pooled_pairs * games))
+    band = F.expr(f"(wins_below + losses_below) DIV {band_games} AS band")
     bands = levels.groupBy(band).agg(
         *named(
             wins="sum(wins)",
