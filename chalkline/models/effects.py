@@ -8,6 +8,7 @@ depends on the games per team and not on the number of teams, and no matrix is e
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ from chalkline.schemas import ddl
 
 _SETTLED = 1e-10
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Loss:
@@ -60,6 +63,12 @@ def _momentum(steps_since_restart: int) -> float:
     return steps_since_restart / (steps_since_restart + 3)
 
 
+def _has_settled(largest_step: float) -> bool:
+    if not np.isfinite(largest_step):
+        raise FloatingPointError("The effects are not finite, so a label is NaN or infinite")
+    return largest_step <= _SETTLED
+
+
 def _fit_in_task(
     rows: DataFrame, keys: Sequence[str], signs: Mapping[str, int], loss: Loss
 ) -> DataFrame:
@@ -96,7 +105,7 @@ def _descend(index: np.ndarray, sign: np.ndarray, labels: np.ndarray, loss: Loss
         stepped = ahead - gradient / stiffness
         effects, velocity = stepped, stepped - effects
         run = 0 if gradient @ velocity > 0 else run + 1
-        if not np.abs(gradient / stiffness).max() > _SETTLED:
+        if _has_settled(np.abs(gradient / stiffness).max()):
             return effects
 
 
@@ -136,7 +145,8 @@ def _fit_across_tasks(
             "struct(sum(gradient * velocity) AS uphill, max(abs(gradient / stiffness)) AS step)",
         )
         run = 0 if progress.uphill > 0 else run + 1
-        if not progress.step > _SETTLED:
+        logger.info("The step moved effects by up to %g", progress.step)
+        if _has_settled(progress.step):
             return state.select(*effect, "effect")
 
 

@@ -3,8 +3,9 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 
-from chalkline.models import linear, logistic, strengths
+from chalkline.models import effects, linear, logistic, strengths
 from chalkline.models.isotonic import recalibrate
 from chalkline.plans import leagues, markets, modelling
 from chalkline.schemas import FEATURES
@@ -192,3 +193,11 @@ def test_a_forecaster_too_large_for_a_task_is_pooled_slice_by_slice(spark, limit
         spark, "forecaster string, home_prob double, home_win int", settled.itertuples(index=False)
     )
     assert_recalibrated(recalibrate(forecasts, ["forecaster"]), settled)
+
+
+@pytest.mark.parametrize("group_limit", [1_000_000, 1])
+def test_a_nan_label_fails_instead_of_passing_for_a_solution(spark, limit_groups, group_limit):
+    limit_groups(group_limit)
+    observed = frame(spark, "league int, team string, y double", [(1, "A", np.nan), (1, "B", 1.0)])
+    with pytest.raises((FloatingPointError, PythonException), match="not finite"):
+        effects.fit_effects(observed, ["league"], "y", {"team": 1}, effects.SQUARED_LOSS).collect()
