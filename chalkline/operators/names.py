@@ -6,6 +6,7 @@ import json
 import re
 import unicodedata
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate, combinations, pairwise, product
 
 import pyarrow as pa
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.values import named, utc_date
 from chalkline.operators.sides import stack_sides
-from chalkline.runtime import checkpoint
+from chalkline.runtime import checkpoint, checkpoint_measured
 from chalkline.schemas import TEAM_KEY
 
 MAX_EDITS = 3
+# A signature that more known names share is refined before it is joined on.
+_CROWD_NAMES = 16
 
 # How far edits have moved each segment of a name (None if they hit it), then the change in length.
 Layout = tuple[int | None, ...]
@@ -77,6 +80,30 @@ def suggest_aliases(
     )
 
 
+def candidate_pairs(wanted: DataFrame, known: DataFrame, edits: int, segments: int) -> DataFrame:
+    """A row for each signature shared by a wanted ``text`` and a ``known_text`` of its league.
+
+    What is left of two names without their shared segments is no more edits apart than they are. So
+    a signature that many known names have is not joined on, but refined by cutting those rests.
+    """
+    layouts = _layouts(edits, segments)
+    unmoved = [layout for layout in layouts if not any(layout)]
+    probes, index = (
+        names.selectExpr("*", "xxhash64(league_id) AS signature", f"{text} AS rest")
+        for names, text in ((wanted, "text"), (known, "known_text"))
+    )
+    index, crowds, found = index.drop("league_id"), None, []
+    while True:
+        probes = _signatures(probes, layouts, crowds)
+        index = checkpoint(_signatures(index, unmoved, crowds).distinct())
+        crowds, count = checkpoint_measured(_crowds(index, edits))
+        # Spark's size estimates overlook that every name has become many rows: broadcast nothing.
+        rare = index.join(crowds.hint("merge"), "signature", "left_anti") if count else index
+        found.append(probes.drop("rest").join(rare.drop("rest").hint("merge"), "signature"))
+        if not count:
+            return reduce(DataFrame.unionByName, found).drop("signature")
+
+
 def infer_codes(events: DataFrame, games: DataFrame) -> DataFrame:
     """Feed names whose schedule is that of another code than the team table gives, if any.
 
@@ -125,12 +152,9 @@ def _comparable(names: pa.Array) -> pa.Array:
 
 def _nearest(wanted: DataFrame, known: DataFrame, edits: int, segments: int) -> DataFrame:
     """The best known name within ``edits`` of each wanted one that has any."""
-    layouts = _layouts(edits, segments)
-    probes = _signatures(wanted, "text", layouts)
-    index = _signatures(known, "known_text", [layout for layout in layouts if not any(layout)])
-    # Spark's size estimates overlook that every name has become many rows, so nothing is broadcast.
     return (
-        probes.join(index.hint("merge"), ["league_id", "signature"])
+        candidate_pairs(wanted, known, edits, segments)
+        .distinct()
         .selectExpr("*", f"levenshtein(text, known_text, {edits}) AS distance")
         .where("distance >= 0")
         .groupBy("league_id", "feed_name")
@@ -138,6 +162,24 @@ def _nearest(wanted: DataFrame, known: DataFrame, edits: int, segments: int) ->
     )
 
 
+def _crowds(index: DataFrame, edits: int) -> DataFrame:
+    """The signatures of many names, with the ``head`` and ``tail`` that all their rests share."""
+
+    def shared(text: str) -> str:
+        agree = f"left(min({text}), n) = left(max({text}), n)"
+        return f"size(filter(sequence(0, max(length(rest))), n -> {agree})) - 1"
+
+    groups = index.groupBy("signature").agg(
+        *named(
+            names="count(*)",
+            size="max(length(rest))",
+            head=shared("rest"),
+            tail=shared("reverse(rest)"),
+        )
+    )
+    return groups.where(f"names > {_CROWD_NAMES} AND size - head - tail > {edits}").drop("names")
+
+
 def _layouts(edits: int, segments: int) -> list[Layout]:
     """Every way in which the edits can move a name's segments."""
     layouts = set()
@@ -151,17 +193,29 @@ def _layouts(edits: int, segments: int) -> list[Layout]:
     return sorted(layouts, key=str)
 
 
-def _signatures(names: DataFrame, text: str, layouts: Sequence[Layout]) -> DataFrame:
-    """Per name and layout, a hash of the length and the intact segments of the unedited name."""
-    segments = len(layouts[0]) - 1
-    cuts = [f"int(size * {number} DIV {segments})" for number in range(segments + 1)]
-    pieces = ", ".join(
-        f"nvl(substr({text}, {start} + shifts[{number}] + 1, {end} - {start}), '')"
-        for number, (start, end) in enumerate(pairwise(cuts))
-    )
-    every_layout = F.from_json(F.lit(json.dumps(layouts)), "array<array<int>>")
-    return (
-        names.withColumn("shifts", F.explode(every_layout))
-        .selectExpr("*", f"length({text}) - shifts[{segments}] AS size")
-        .selectExpr(*names.columns, f"xxhash64(size, {pieces}) AS signature")
-    )
+def _signatures(
+    names: DataFrame, layouts: Sequence[Layout], crowds: DataFrame | None = None
+) -> DataFrame:
+    """Per name and layout, move the intact segments of its ``rest`` into its ``signature``.
+
+    With ``crowds``, only their names go on, and the cuts divide the part in which they differ.
+    """
+    segments, columns = len(layouts[0]) - 1, names.columns
+    every_layout = F.explode(F.from_json(F.lit(json.dumps(layouts)), "array<array<int>>"))
+    unedited_size = f"length(rest) - shifts[{segments}]"
+    if crowds is None:
+        laid_out = names.withColumn("shifts", every_layout)
+        laid_out = laid_out.select("*", *named(size=unedited_size, head="0", tail="0"))
+    else:
+        members = names.join(crowds.hint("merge"), "signature").distinct()
+        laid_out = members.withColumn("shifts", every_layout).where(f"size = {unedited_size}")
+
+    inner = (f"int(head + (size - head - tail) * {n} DIV {segments})" for n in range(1, segments))
+    pieces, rest = [], "rest"
+    for number, (start, end) in reversed(list(enumerate(pairwise(["0", *inner, "size"])))):
+        shift = f"shifts[{number}]"
+        span = f"nvl({start} + {shift} + 1, 1), nvl2({shift}, {end} - {start}, 0)"
+        pieces.append(f"substr(rest, {span})")
+        rest = f"overlay({rest}, '', {span})"
+    signature = F.expr(f"xxhash64(signature, size, {', '.join(pieces)})")
+    return laid_out.withColumns({"signature": signature, "rest": F.expr(rest)}).select(*columns)

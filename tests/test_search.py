@@ -1,11 +1,12 @@
 """Name matching, nearest neighbours and connected groups, each against an exhaustive search."""
 
 import random
+import string
 
 import numpy as np
 import pytest
 
-from chalkline.operators import components
+from chalkline.operators import components, names
 from chalkline.operators.neighbours import CellTree, nearest_neighbours
 from chalkline.plans import ingestion, upcoming
 from chalkline.plans.dataset import Dataset
@@ -49,6 +50,33 @@ def test_no_name_within_three_edits_is_missed(spark, tmp_path):
     assert_same_rows(ingestion.suggest_team_aliases(spark, str(tmp_path)), wanted)
 
 
+@pytest.mark.parametrize("prefix", ["united athletic club of ", "the very long common name " * 4])
+def test_names_with_a_common_prefix_give_linear_work_and_exact_matches(spark, tmp_path, prefix):
+    dice = random.Random(5)
+    known = [prefix + "".join(dice.choices(string.ascii_lowercase, k=10)) for _ in range(800)]
+
+    def misspell(name):
+        for at in dice.sample(range(len(name) - 14, len(name) - 3), dice.randint(2, 4)):
+            name = name[:at] + dice.choice(["", "?", "??"]) + name[at + 1 :]
+        return name
+
+    misspelt, candidates = [misspell(name) for name in known], []
+    for count in (200, 800):
+        wanted, index = (
+            frame(spark, f"league_id int, {column} string", [(1, name) for name in given[:count]])
+            for column, given in (("text", misspelt), ("known_text", known))
+        )
+        candidates.append(names.candidate_pairs(wanted, index, edits=3, segments=5).count())
+    assert candidates[1] < 6 * candidates[0] and candidates[1] < 800 * 40
+
+    teams = [{"league_id": 1, "team_name": name, "team": "T"} for name in known[:150]]
+    events = [{"league_id": 1, "home_team": name, "away_team": name[1:]} for name in misspelt[:150]]
+    write_input(tmp_path, "teams", teams)
+    write_input(tmp_path, "odds_events", events)
+    found = ingestion.suggest_team_aliases(spark, str(tmp_path))
+    assert_same_rows(found, expected("suggest_team_aliases", str(tmp_path)))
+
+
 def vectors(spark, name, values):
     return (
         frame(spark, f"{name} int, vector array<double>", enumerate(values.tolist()))
