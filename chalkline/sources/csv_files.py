@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.schemas import Schema, ddl
-from chalkline.sources.tables import require_columns
+from chalkline.sources.tables import list_files, require_columns
 
 _DIALECT = {
     "header": True,
@@ -18,6 +18,7 @@ _DIALECT = {
 }
 # With a null marker that no field holds, Spark reads an empty field as null and "" as empty text.
 _NO_MARKER = "\0"
+_PARSED_AS = {"int": "double", "bigint": "string"}
 
 
 def write_csv(rows: DataFrame, path: str, missing: str = "") -> None:
@@ -40,27 +41,50 @@ def read_csv(
     *,
     missing: str = "",
     lenient: bool = False,
+    line_breaks: bool | None = True,
 ) -> DataFrame:
     """The declared columns that the files have, found by name and in their declared types.
 
     If the files have a ``missing`` marker, empty text counts as missing too. An unreadable value
     fails the job, or is null if ``lenient``. Files whose headers disagree always fail.
+
+    A file whose fields may hold ``line_breaks`` is read by one task, and any other by many. With
+    None, files too large for one task are first searched for such fields, in parallel; if there are
+    any, the rows are dealt out right after the read.
     """
-    options = {**_DIALECT, "multiLine": True, "enforceSchema": False}
+    is_large = line_breaks is None and _has_large_file(spark, path)
+    if line_breaks is None:
+        line_breaks = not is_large or _has_line_breaks(spark, path)
+    options = {**_DIALECT, "multiLine": line_breaks, "enforceSchema": False}
     header = spark.read.csv(path, **options).columns
     require_columns(header, required, path)
 
-    # Spark binds a schema by position, so it is laid out like the header. Counts are parsed as
-    # doubles, because pandas writes 1.0 for 1 in a column that has gaps.
-    parsed = {name: "double" if kind == "int" else kind for name, kind in schema.items()}
+    # Spark binds a schema by position, so it is laid out like the header. Whole numbers are cast
+    # afterwards, because pandas writes 1.0 for 1 in a column that has gaps.
+    parsed = {name: _PARSED_AS.get(kind, kind) for name, kind in schema.items()}
     layout = ddl({f"`{name}`": parsed.get(name, "string") for name in header})
     mode = "PERMISSIVE" if lenient else "FAILFAST"
     rows = spark.read.csv(path, layout, mode=mode, nullValue=missing or _NO_MARKER, **options)
 
     def typed(name: str, kind: str) -> str:
-        if kind == "double":
-            return f"nanvl({name}, NULL)"
-        return f"nullif({name}, '')" if missing and kind == "string" else f"CAST({name} AS {kind})"
+        if parsed[name] == "double":
+            return f"CAST(nanvl({name}, NULL) AS {kind})"
+        if kind == "bigint":
+            cast, digits = "TRY_CAST" if lenient else "CAST", f"nullif(nullif({name}, 'NaN'), '')"
+            return f"{cast}({cast}({digits} AS decimal(19)) AS bigint)"
+        return f"nullif({name}, '')" if missing and kind == "string" else name
 
     present = {name: kind for name, kind in schema.items() if name in header}
-    return rows.selectExpr(*(f"{typed(name, kind)} AS {name}" for name, kind in present.items()))
+    rows = rows.selectExpr(*(f"{typed(name, kind)} AS {name}" for name, kind in present.items()))
+    return rows.hint("rebalance") if is_large and line_breaks else rows
+
+
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return not list_files(spark, path).where(f"length > {split_bytes}").isEmpty()
+
+
+def _has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """A line that ends inside a quoted field has an odd number of quotes."""
+    quotes = "length(value) - length(replace(value, '\"'))"
+    return not spark.read.text(path).where(f"({quotes}) % 2 = 1").isEmpty()

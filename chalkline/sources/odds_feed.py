@@ -34,17 +34,19 @@ class EmptyFeedError(ValueError):
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Give each response its ``verdict`` and, if that is ``ok``, its parsed ``events``."""
     # Spark's parser takes a lone object for a one-element array and ignores whatever follows the
-    # first value. As the only item of a list, with a closing member after it, neither goes unseen.
-    wrapped = F.concat(F.lit('{"items":['), "json_text", F.lit('],"complete":true}'))
-    layout = f"items array<array<struct<{ddl(FEED_EVENT)}>>>, complete boolean"
-    body = F.from_json(wrapped, layout, _STRICT_JSON)
-    parsed = responses.select("*", computed_once(F.when(F.expr("http_status = 200"), body)))
+    # first value. So the body is parsed as the first of two items. The second holds the body's own
+    # hash, which no body can supply itself, and is reached only if the body is exactly one value.
+    sealed = responses.selectExpr("*", "IF(http_status = 200, sha2(json_text, 256), NULL) AS seal")
+    wrapped = F.concat(F.lit("["), "json_text", F.lit(',[{"id":"'), "seal", F.lit('"}]]'))
+    items = F.from_json(wrapped, f"array<array<struct<{ddl(FEED_EVENT)}>>>", _STRICT_JSON)
+    parsed = sealed.select("*", computed_once(F.struct(items.alias("items"))))
     return parsed.selectExpr(
         "response_id",
         "league_id",
         "fetched_at",
         """CASE WHEN http_status != 200 THEN 'http_error'
-                WHEN complete IS NULL OR size(items) > 1 OR get(items, 0) IS NULL THEN 'malformed'
+                WHEN (size(items) = 2 AND get(get(items, 1), 0).id = seal) IS NOT TRUE
+                  OR get(items, 0) IS NULL THEN 'malformed'
                 WHEN size(get(items, 0)) = 0 THEN 'empty'
                 ELSE 'ok' END AS verdict""",
         "IF(verdict = 'ok', get(items, 0), NULL) AS events",

@@ -53,17 +53,22 @@ def write_plays_csv(plays: DataFrame, path: str, label: str = "run") -> None:
         write_csv(plays, staging, missing="NA")
 
 
-def read_plays_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_plays_csv(spark: SparkSession, path: str, line_breaks: bool | None = None) -> DataFrame:
     """Plays from an export, or from any wider play-by-play CSV with the needed columns.
 
-    Files without a ``league_id`` column are taken to cover a single league.
+    Files without a ``league_id`` column are taken to cover a single league. A large file is read by
+    many tasks unless its fields hold ``line_breaks``; saying whether they do saves a pass over it.
     """
     required = set(schemas.FEATURE_INPUTS) - {"league_id"}
     current = VersionedFolder(spark, path).current()
-    plays = read_csv(spark, current, schemas.PLAYS, required, missing="NA")
-    if "league_id" in plays.columns:
-        return plays
-    return plays.withColumn("league_id", F.lit(SOLE_LEAGUE).cast("bigint"))
+    return _with_league(
+        read_csv(spark, current, schemas.PLAYS, required, missing="NA", line_breaks=line_breaks)
+    )
+
+
+def read_teams_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The feed's ``team_name`` and the plays' ``team`` code, by ``league_id`` or for one league."""
+    return _with_league(read_csv(spark, path, schemas.INPUT_TABLES["teams"], ["team_name", "team"]))
 
 
 def write_features(
@@ -91,3 +96,9 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     schema = schemas.PREDICTIONS | dict.fromkeys(schemas.FEATURES, "double")
     current = VersionedFolder(spark, path).current()
     return read_csv(spark, current, schema, required=schemas.PREDICTIONS, lenient=True)
+
+
+def _with_league(rows: DataFrame) -> DataFrame:
+    if "league_id" in rows.columns:
+        return rows
+    return rows.withColumn("league_id", F.lit(SOLE_LEAGUE).cast("bigint"))

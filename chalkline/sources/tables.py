@@ -54,6 +54,11 @@ def load_seasons(spark: SparkSession, data_dir: str, seasons: Sequence[int]) ->
     return read_table(spark, data_dir, "plays").where(F.col("season").isin(list(seasons)))
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of a table's files; none is opened."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).drop("content")
+
+
 def literal_table(
     spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: Schema
 ) -> DataFrame:

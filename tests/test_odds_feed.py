@@ -51,6 +51,10 @@ def test_only_a_complete_strict_json_array_is_well_formed(spark):
         good.replace("2.5", "NaN"),
         good.replace("2.5", "2 5"),
         good[:-1] + ",]",
+        f"{good},{good}",
+        f'{good}],"x":[[1]',
+        f'{good}],"complete":true}} junk',
+        f'{good},[{{"id":"guess"}}]] junk',
     ]
     responses = [
         response(number, text) for number, text in enumerate([*malformed, " [ ] ", f"\n{good}\n"])
