@@ -41,13 +41,11 @@ class VersionedFolder:
 
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
-        markers = self._glob(f"v*/{_MARKER}")
-        return self._parse(marker.getParent().getName() for marker in markers)
+        return self._published("v*")
 
     def find(self, label: str) -> Version | None:
         """The newest published version with that label, if any."""
-        markers = self._glob(f"v*-{label}/{_MARKER}")
-        candidates = self._parse(marker.getParent().getName() for marker in markers)
+        candidates = self._published(f"v*-{label}")
         return next((version for version in reversed(candidates) if version.label == label), None)
 
     def current(self) -> str:
@@ -55,7 +53,7 @@ class VersionedFolder:
         versions = self.versions()
         if versions:
             return versions[-1].path
-        if self._glob(f"{_STAGING}*") or self._numbered():
+        if self.matching(f"{self.path}/{_STAGING}*") or self._numbered():
             raise FileNotFoundError(f"No write to {self.path} has finished")
         return self.path
 
@@ -68,16 +66,25 @@ class VersionedFolder:
         yield staging
         number = 1 + max((version.number for version in self._numbered()), default=0)
         target = f"{self.path}/v{number:06d}-{label}"
-        if not self._files.rename(self._hadoop_path(staging), self._hadoop_path(target)):
-            raise OSError(f"Could not publish {staging} as {target}")
+        self.rename(staging, target)
         self._files.create(self._hadoop_path(f"{target}/{_MARKER}"), False).close()
 
+    def matching(self, pattern: str) -> list[str]:
+        """The files and folders whose whole path matches a glob."""
+        found = self._files.globStatus(self._hadoop_path(pattern))
+        return [status.getPath().toString() for status in found or ()]
+
+    def rename(self, source: str, target: str) -> None:
+        """Give a file or folder a path that is not taken."""
+        if not self._files.rename(self._hadoop_path(source), self._hadoop_path(target)):
+            raise OSError(f"Could not rename {source} to {target}")
+
     def _numbered(self) -> list[Version]:
-        return self._parse(folder.getName() for folder in self._glob("v*"))
+        return self._parse(path.split("/")[-1] for path in self.matching(f"{self.path}/v*"))
 
-    def _glob(self, pattern: str) -> list:
-        found = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}"))
-        return [status.getPath() for status in found or ()]
+    def _published(self, pattern: str) -> list[Version]:
+        markers = self.matching(f"{self.path}/{pattern}/{_MARKER}")
+        return self._parse(marker.split("/")[-2] for marker in markers)
 
     def _parse(self, names: Iterator[str]) -> list[Version]:
         matches = filter(None, map(_VERSION_NAME.fullmatch, names))

@@ -8,27 +8,45 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chalkline.schemas import DELETED, Schema, ddl
 from chalkline.sources.folders import Version, VersionedFolder
 
+BUCKETS_SETTING = "spark.chalkline.tableBuckets"
+DEFAULT_BUCKETS = 16
+
 _CHANGE_NO = "_change_no"
-_COMPACTED = "compacted"
+_COMPACTED = "compacted-"
 
 
 class AppendedTable:
-    """A table to which batches only add rows."""
+    """A table to which batches only add rows.
+
+    With ``bucket_by``, rows are stored in a folder per hash bucket of those columns, so that a few
+    keys can be read without the rest. Whenever over ``compact_after`` writes of one generation have
+    piled up, they are merged into one of the next, so a row is rewritten only a few times.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        bucket_by: Sequence[str] = (),
+        compact_after: int = 32,
+    ):
         self.spark = spark
         self.schema = schema
+        self.bucket_by = list(bucket_by)
+        self.compact_after = compact_after
         self._folder = VersionedFolder(spark, path)
         self._stored_schema = schema
 
     def labels(self) -> list[str]:
         """The labels of the writes so far, oldest first."""
-        return [v.label for v in self._folder.versions() if v.label != _COMPACTED]
+        return [version.label for version in self._folder.versions() if not _generation(version)]
 
     def has(self, label: str) -> bool:
         """Whether the write with that label has been applied."""
@@ -36,38 +54,93 @@ class AppendedTable:
 
     def read(self) -> DataFrame:
         """The current rows. The result stays as it is when the table changes later."""
-        return self._scan(self._folder.versions())
+        return self._visible(self._merged(self._live_versions()))
+
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows that agree with some given one on ``bucket_by``, from those buckets."""
+        versions, keys = self._live_versions(), rows.select(*self.bucket_by).distinct()
+        touched = keys.select(self._bucket(self._bucket_count(versions))).distinct().collect()
+        stored = self._visible(self._merged(versions, [bucket for (bucket,) in touched]))
+        return stored.join(keys, self.bucket_by, "left_semi").select(*stored.columns)
 
     def written_by(self, label: str) -> DataFrame:
-        """The rows of the write with that label."""
+        """The rows that the write with that label added or updated."""
+        return self._visible(self.changes(label))
+
+    def changes(self, label: str) -> DataFrame:
+        """The write with that label as it is stored."""
         version = self._folder.find(label)
         if version is None:
             raise KeyError(f"{self._folder.path} has no write labelled {label}")
         return self._scan([version])
 
     def write(self, rows: DataFrame, label: str) -> None:
-        """Add the rows, unless a write with that label is already there."""
-        if not self.has(label):
-            self._publish(rows, label)
+        """Store the rows, unless a write with that label is already there."""
+        if self.has(label):
+            return
+        live = self._live_versions()
+        self._publish(self._as_stored(rows, live), label, live)
+        while len(live) >= self.compact_after:
+            live = self._live_versions()
+            piled = [version for version in live if _generation(version) == _generation(live[-1])]
+            if len(piled) <= self.compact_after:
+                return
+            self._publish(self._merged(piled), f"{_COMPACTED}{_generation(piled[0]) + 1}", live)
+
+    def _as_stored(self, rows: DataFrame, live: Sequence[Version]) -> DataFrame:
+        return rows
+
+    def _merged(self, versions: Sequence[Version], buckets: list[str] | None = None) -> DataFrame:
+        return self._scan(versions, buckets)
 
-    def _publish(self, rows: DataFrame, label: str) -> None:
+    def _visible(self, stored: DataFrame) -> DataFrame:
+        return stored
+
+    def _publish(self, rows: DataFrame, label: str, live: Sequence[Version]) -> None:
         typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self._stored_schema.items()]
+        rows, folders = rows.selectExpr(*typed), []
+        if self.bucket_by:
+            bucketed = rows.withColumn("bucket", self._bucket(self._bucket_count(live)))
+            rows, folders = bucketed.hint("rebalance", "bucket"), ["bucket"]
         with self._folder.publish(label) as path:
-            rows.selectExpr(*typed).write.parquet(path)
-
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        reader = self.spark.read.schema(ddl(self._stored_schema))
-        if versions:
-            return reader.parquet(*(version.path for version in versions))
+            rows.write.partitionBy(folders).parquet(path)
+
+    def _scan(self, versions: Sequence[Version], buckets: list[str] | None = None) -> DataFrame:
+        paths = [version.path for version in versions]
+        if buckets is not None:
+            wanted = f"bucket={{{','.join(buckets)}}}"
+            paths = [found for path in paths for found in self._folder.matching(f"{path}/{wanted}")]
+        if paths:
+            reader = self.spark.read.schema(ddl(self._stored_schema))
+            return reader.parquet(*paths, recursiveFileLookup=True)
         nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._stored_schema.items())
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
+    def _bucket(self, count: int) -> Column:
+        key = ", ".join(f"CAST({name} AS {self.schema[name]})" for name in self.bucket_by)
+        return F.expr(f"pmod(xxhash64({key}), {count}) || '-of-{count}'")
+
+    def _bucket_count(self, live: Sequence[Version]) -> int:
+        """The session's setting decides for a new table, which then keeps its number of buckets."""
+        for version in live:
+            if stored := self._folder.matching(f"{version.path}/bucket=*"):
+                return int(stored[0].rpartition("-of-")[2])
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+
+    def _live_versions(self) -> list[Version]:
+        live: list[Version] = []
+        for version in self._folder.versions():
+            while live and _generation(live[-1]) < _generation(version):
+                live.pop()
+            live.append(version)
+        return live
+
 
 class KeyedTable(AppendedTable):
     """A table that takes upserts and deletes by key: a base version, then changed rows only.
 
-    A write costs as much as the rows it changes, not as much as the table. After ``compact_after``
-    writes the table is rewritten as a new base, which keeps reading cheap.
+    The rows of one write have distinct keys, and a true ``_deleted`` column deletes a key instead.
+    A write costs as much as the rows it changes. ``bucket_by`` must be a part of the key.
     """
 
     def __init__(
@@ -76,43 +149,32 @@ class KeyedTable(AppendedTable):
         path: str,
         schema: Schema,
         key: Sequence[str],
+        bucket_by: Sequence[str] = (),
         compact_after: int = 32,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, bucket_by, compact_after)
         self.key = list(key)
-        self.compact_after = compact_after
         self._stored_schema = {**schema, DELETED: "boolean", _CHANGE_NO: "int"}
 
-    def read(self) -> DataFrame:
-        """The newest row of every key that is not deleted."""
-        versions = self._live_versions()
-        rows = self._scan(versions[:1])
-        if len(versions) > 1:
-            changes = self._scan(versions[1:])
-            newest_first = f"PARTITION BY {', '.join(self.key)} ORDER BY {_CHANGE_NO} DESC"
-            aged = changes.selectExpr("*", f"row_number() OVER ({newest_first}) AS _age")
-            untouched = rows.join(changes.select(*self.key), self.key, "left_anti")
-            rows = untouched.unionByName(aged.where("_age = 1").drop("_age"))
-        return rows.where(f"NOT {DELETED}").drop(DELETED, _CHANGE_NO)
-
-    def written_by(self, label: str) -> DataFrame:
-        """The rows that the write with that label inserted or updated."""
-        return super().written_by(label).where(f"NOT {DELETED}").drop(DELETED, _CHANGE_NO)
-
-    def write(self, rows: DataFrame, label: str) -> None:
-        """Upsert rows with distinct keys; a true ``_deleted`` column deletes the key instead."""
-        if self.has(label):
-            return
-        change_no = len(self._live_versions())
-        self._publish(self._numbered(rows, change_no), label)
-        if change_no >= self.compact_after:
-            self._publish(self._numbered(self.read(), 0), _COMPACTED)
-
-    def _numbered(self, rows: DataFrame, change_no: int) -> DataFrame:
+    def _as_stored(self, rows: DataFrame, live: Sequence[Version]) -> DataFrame:
         deleted = [] if DELETED in rows.columns else [f"false AS {DELETED}"]
-        return rows.selectExpr("*", *deleted, f"{change_no} AS {_CHANGE_NO}")
-
-    def _live_versions(self) -> list[Version]:
-        versions = self._folder.versions()
-        bases = [place for place, version in enumerate(versions) if version.label == _COMPACTED]
-        return versions[max(bases, default=0) :]
+        return rows.selectExpr("*", *deleted, f"{live[-1].number if live else 0} AS {_CHANGE_NO}")
+
+    def _merged(self, versions: Sequence[Version], buckets: list[str] | None = None) -> DataFrame:
+        base = self._scan(versions[:1], buckets)
+        if len(versions) <= 1:
+            return base
+        changes = self._scan(versions[1:], buckets)
+        newest_first = f"PARTITION BY {', '.join(self.key)} ORDER BY {_CHANGE_NO} DESC"
+        aged = changes.selectExpr("*", f"row_number() OVER ({newest_first}) AS _age")
+        untouched = base.join(changes.select(*self.key), self.key, "left_anti")
+        return aged.where("_age = 1").drop("_age").unionByName(untouched)
+
+    def _visible(self, stored: DataFrame) -> DataFrame:
+        return stored.where(f"NOT {DELETED}").drop(DELETED, _CHANGE_NO)
+
+
+def _generation(version: Version) -> int:
+    """How many merges the version's rows have been through."""
+    is_merged = version.label.startswith(_COMPACTED)
+    return int(version.label.removeprefix(_COMPACTED)) if is_merged else 0

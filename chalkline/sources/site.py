@@ -9,19 +9,27 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.display import html_text
 from chalkline.functions.values import named
-from chalkline.operators.skew import join_summary
-from chalkline.runtime import group_limit, shuffle_partitions
+from chalkline.operators.ordered import global_index
+from chalkline.operators.skew import groups_fit
+from chalkline.runtime import shuffle_partitions
 from chalkline.schemas import SIDES, both_sides
 from chalkline.sources.folders import VersionedFolder
 
 SHOWN_COLUMNS = both_sides("team", "us_odds", "win_prob", "edge")
 
-# The report's look: a dark header, green for positive edges and red for negative ones.
+_LATEST = "latest"
+_FRAGMENT_GAMES = 1_000
+
+# A ruled ledger with figures set flush right; the colour of an edge's text gives its sign.
 _STYLE = (
-    "th{background-color:#2c3e50;color:white;font-weight:bold;text-align:center;padding:8px}"
-    "td{text-align:center;padding:6px;border:1px solid #ddd}"
-    ".positive{background-color:#c6f5c6}"
-    ".negative{background-color:#f5c6c6}"
+    "table{border-collapse:collapse;font:15px/1.7 system-ui,sans-serif}"
+    "caption{font-size:1.3em;text-align:left}"
+    "thead{border-bottom:2px solid}"
+    "tbody tr:nth-child(even){background:whitesmoke}"
+    "th,td{padding:0 .9em;text-align:left}"
+    "tr>:nth-child(n+3){font-variant-numeric:tabular-nums;text-align:right}"
+    ".positive{color:green;font-weight:600}"
+    ".negative{color:red}"
 )
 _PAGE_TOP = (
     "<!DOCTYPE html><html><head><meta charset='utf-8'><title>League %1$d</title>"
@@ -33,37 +41,48 @@ _ROW = "<tr>" + "<td>%s</td>" * 6 + "<td class='%s'>%s</td>" * 2 + "</tr>"
 _PAGE_BOTTOM = "</tbody></table></body></html>"
 
 
-def page_lines(report: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The pages line by line; ``section`` and then the ``order`` columns sort a page.
+def page_parts(report: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The pages in pieces of ``html``; ``section`` and then ``rank`` sort a league's pieces.
 
-    A league has one page, unless it has more games than one task may be given.
+    If a league has too many games for one task to sort, the games are sorted across the cluster and
+    joined into fragments, which the task that writes the page only has to copy.
     """
-    limit = group_limit(report.sparkSession)
-    leagues = report.groupBy("league_id").agg(*named(pages=f"ceil(count(*) / {limit})"))
     numbers = both_sides("us_odds", "win_prob")
     numbers += [f"{side}_{part}" for side in SIDES for part in ("edge_class", "edge")]
     teams = map(html_text, both_sides("team"))
     row = F.format_string(_ROW, *teams, *(F.expr(f"nvl({name}, '')") for name in numbers))
-    games = join_summary(report, leagues, ["league_id"]).select(
-        "league_id",
-        *order,
-        *named(page="1 + pmod(xxhash64(event_id), pages)", section="1", line=row),
-    )
+    games = report.select("league_id", *named(section="1", rank=F.struct(*order), html=row))
+    if not groups_fit(report, ["league_id"]):
+        placed, _ = global_index(games, ["league_id", "rank"], "place")
+        fragment = named(rank=f"place DIV {_FRAGMENT_GAMES}")
+        games = placed.groupBy("league_id", "section", *fragment).agg(
+            *named(html="array_join(sort_array(collect_list(struct(place, html))).html, '\\n')")
+        )
     top = F.format_string(_PAGE_TOP, "league_id")
-    frame = F.stack(F.lit(2), F.lit(0), top, F.lit(2), F.lit(_PAGE_BOTTOM)).alias("section", "line")
-    pages = leagues.selectExpr("league_id", "explode(sequence(1L, pages)) AS page")
-    return games.unionByName(pages.select("*", frame), allowMissingColumns=True)
+    frame = F.stack(F.lit(2), F.lit(0), top, F.lit(2), F.lit(_PAGE_BOTTOM)).alias("section", "html")
+    frames = report.select("league_id").distinct().select("*", frame)
+    return games.unionByName(frames, allowMissingColumns=True)
 
 
 def write_site(
     report: DataFrame, path: str, label: str = "run", order: Sequence[str] = ("event_id",)
 ) -> None:
-    """Publish the pages under ``league_id=<n>/page=<n>/``, each streamed to its file in order."""
-    spark, page = report.sparkSession, ["league_id", "page"]
+    """Publish each league's page at the fixed address ``latest/league_id=<n>/index.html``.
+
+    The new pages take the place of the old ones only once all are written. The old ones are kept as
+    ``replaced`` in the numbered version that records this publication.
+    """
+    spark = report.sparkSession
     # Many small files cost more than their bytes suggest, so the tasks are not coalesced.
-    by_page = page_lines(report, order).repartition(shuffle_partitions(spark), *page)
-    lines = by_page.sortWithinPartitions(*page, "section", *order)
-    with VersionedFolder(spark, path).publish(label) as staging:
-        # The CSV writer can name its files *.html. Lines hold no tabs or double quotes to escape.
-        writer = lines.select(*page, "line").write.partitionBy(*page).option("extension", "html")
-        writer.csv(staging, sep="\t", compression="none")
+    by_league = page_parts(report, order).repartition(shuffle_partitions(spark), "league_id")
+    parts = by_league.sortWithinPartitions("league_id", "section", "rank")
+    site = VersionedFolder(spark, path)
+    with site.publish(label) as staging:
+        pages, latest = f"{staging}/pages", f"{site.path}/{_LATEST}"
+        writer = parts.select("league_id", "html").write.partitionBy("league_id")
+        writer.option("maxRecordsPerFile", 0).text(pages, compression="none")
+        for page in site.matching(f"{pages}/*/part-*"):
+            site.rename(page, f"{page.rpartition('/')[0]}/index.html")
+        if site.matching(latest):
+            site.rename(latest, f"{staging}/replaced")
+        site.rename(pages, latest)

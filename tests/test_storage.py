@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from chalkline import runtime
 from chalkline.models.network import load_network, model_table, pick_network, save_network
@@ -16,7 +17,7 @@ from chalkline.plans.history import build_game_features
 from chalkline.schemas import PREDICTIONS
 from chalkline.sources import site, stores
 from chalkline.sources.folders import VersionedFolder
-from chalkline.sources.keyed_table import AppendedTable, KeyedTable
+from chalkline.sources.keyed_table import BUCKETS_SETTING, AppendedTable, KeyedTable
 from chalkline.sources.tables import MissingColumnsError, literal_table
 from tests.builders import NOON, frame, play, random_network, table
 from tests.support import rows
@@ -70,6 +71,45 @@ def test_an_appended_table_takes_each_batch_once(spark, tmp_path):
     assert rows(stored.read()) == [(1, "batch-0"), (1, "batch-1")]
 
 
+def test_a_log_is_compacted_generation_by_generation(spark, tmp_path):
+    stored = AppendedTable(spark, str(tmp_path), PAIRS, bucket_by=["key"], compact_after=1)
+    for number in range(7):
+        stored.write(pairs(spark, (1, f"batch-{number}")), f"batch-{number}")
+    assert [value for _, value in rows(stored.read())] == stored.labels()
+    assert len(stored.labels()) == 7 and len(stored.read().inputFiles()) == 3
+
+
+def test_matching_rows_come_from_their_own_buckets_even_if_the_setting_changes(
+    spark, tmp_path, configure
+):
+    stored = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], bucket_by=["key"])
+    stored.write(pairs(spark, *((key, "old") for key in range(200))), "all")
+    configure(BUCKETS_SETTING, 5)
+    changes = pairs(spark, (7, "new"), (8, None)).selectExpr("*", "key = 8 AS _deleted")
+    stored.write(changes, "some")
+    assert rows(stored.read_matching(spark.range(6, 9).toDF("key"))) == [(6, "old"), (7, "new")]
+    assert len(stored.read_matching(pairs(spark, (7, None))).inputFiles()) == 2
+    assert rows(stored.read_matching(pairs(spark))) == [] and stored.read().count() == 199
+
+
+def test_whole_numbers_may_be_nan_or_have_a_decimal_point(spark, tmp_path):
+    written = {"sack": "NaN", "passer_id": "NaN", "qb_hit": "1.0", "play_id": f"{2**62 + 1}.0"}
+    plays = table(spark, "plays", [play()]).withColumns({k: F.lit(v) for k, v in written.items()})
+    stores.write_plays_csv(plays, str(tmp_path))
+    found = stores.read_plays_csv(spark, str(tmp_path))
+    assert rows(found, *written) == [(None, None, 1, 2**62 + 1)]
+
+
+@pytest.mark.parametrize("text", ['said "go", left', "two\nlines"])
+def test_one_large_csv_ends_up_in_several_tasks(spark, tmp_path, configure, text):
+    plays = table(spark, "plays", [play(play_id=n, play_text=text) for n in range(2000)])
+    stores.write_plays_csv(plays, str(tmp_path))
+    configure("spark.sql.files.maxPartitionBytes", "32k")
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    found = stores.read_plays_csv(spark, str(tmp_path))
+    assert found.rdd.getNumPartitions() > 3 and rows(found) == rows(plays)
+
+
 def test_building_features_fails_if_a_needed_column_is_absent(spark, tmp_path):
     table(spark, "plays", [play()]).drop("epa", "sack").write.parquet(f"{tmp_path}/plays.parquet")
     with pytest.raises(MissingColumnsError, match="columns epa$"):
@@ -115,13 +155,20 @@ def test_a_saved_network_comes_back_exactly(spark, tmp_path):
         pick_network(model_table(spark, network, "candidate"))
 
 
-def test_a_league_too_large_for_a_task_is_published_on_several_pages(spark, tmp_path, limit_groups):
-    limit_groups(20)
-    games = [{"event_id": f"e{number}", "league_id": 1} for number in range(50)]
-    site.write_site(edge_report(literal_table(spark, games, PREDICTIONS)), str(tmp_path))
-    pages = [path.read_text() for path in tmp_path.glob("v*/league_id=1/page=*/*.html")]
-    assert [page.count("</table>") for page in pages] == [1, 1, 1]
-    assert sum(page.count("<tr><td>") for page in pages) == 50
+def test_a_league_of_any_size_has_one_ordered_table_at_a_fixed_address(spark, tmp_path, configure):
+    games = [
+        {"event_id": f"e{n % 7}-{n}", "league_id": min(n, 1), "home_team": f"e{n % 7}-{n}"}
+        for n in range(2500)
+    ]
+    report, pages = edge_report(literal_table(spark, games, PREDICTIONS).repartition(5)), []
+    for limit in (1_000_000, 20):
+        configure(runtime.GROUP_LIMIT_SETTING, limit)
+        configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+        site.write_site(report, str(tmp_path))
+        pages.append((tmp_path / "latest/league_id=1/index.html").read_text())
+    assert pages[0] == pages[1] and pages[0].count("</table>") == 1
+    assert re.findall("<tr><td>(.*?)<", pages[0]) == sorted(game["event_id"] for game in games[1:])
+    assert len(list(tmp_path.glob("v000002-run/replaced/*/index.html"))) == 2
 
 
 def test_the_site_has_one_escaped_and_coloured_table_per_league(spark, tmp_path):
@@ -137,7 +184,7 @@ def test_the_site_has_one_escaped_and_coloured_table_per_league(spark, tmp_path)
         for n in range(5)
     ]
     site.write_site(edge_report(literal_table(spark, games, PREDICTIONS)), str(tmp_path))
-    pages = [path.read_text() for path in sorted(tmp_path.glob("v*/league_id=*/page=1/*.html"))]
+    pages = [path.read_text() for path in sorted(tmp_path.glob("latest/league_id=*/index.html"))]
     assert [page.count("<tr><td>") for page in pages] == [3, 2]
     for page in pages:
         assert page.startswith("<!DOCTYPE html>") and page.endswith("</html>\n")
