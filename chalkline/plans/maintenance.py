@@ -13,17 +13,19 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.values import named, utc_date
+from chalkline.functions.values import utc_date
 from chalkline.operators import features, games, revisions
-from chalkline.operators.skew import join_summary
 from chalkline.plans.dataset import Dataset
 from chalkline.runtime import output_folder
-from chalkline.schemas import BOX_SCORES, FEATURES, GAME_FEATURES, PLAY_KEY
+from chalkline.schemas import BOX_SCORES, FEATURE_INPUTS, FEATURES, GAME_FEATURES, PLAY_KEY
 from chalkline.sources.keyed_table import KeyedTable
 
 _ORIGINAL = "original"
 _MODEL_INPUTS = [f"double({name}) AS {name}" for name in FEATURES]
 _BATCH_SPAN = {"first_batch": "int", "last_batch": "int"}
+# A batch's row count and checksum. Rows are hashed as JSON, since a hash of columns skips nulls.
+_ROW_HASH = f"CAST(xxhash64(to_json(struct({', '.join(FEATURE_INPUTS)}))) AS decimal(28))"
+_CONTENT = f"count(*) || '-' || hex(xxhash64(sum({_ROW_HASH})))"
 
 
 def merge_play_revisions(
@@ -67,16 +69,17 @@ def refresh_revised_features(
 def incremental_game_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build the feature table from yearly deliveries of plays, skipping those already applied.
+    """Bring the feature table up to date with yearly deliveries of plays.
 
-    A year is applied once. For deliveries of any other size, call :func:`deliver_plays`.
+    A year is applied again whenever its rows differ from those applied last, and skipped otherwise.
+    For deliveries of any other size, call :func:`deliver_plays`.
     """
     plays, folder = Dataset(spark, data_dir).plays, output_folder(spark, output_dir)
-    years = plays.select(F.year(utc_date("published_at"))).distinct().collect()
-    for (year,) in sorted(years):
+    years = plays.groupBy(F.year(utc_date("published_at"))).agg(F.expr(_CONTENT)).collect()
+    for year, content in sorted(years):
         start, end = (datetime(number, 1, 1, tzinfo=UTC) for number in (year, year + 1))
-        published_at = F.col("published_at")
-        deliver_plays(plays.where((published_at >= start) & (published_at < end)), year, folder)
+        in_year = (F.col("published_at") >= start) & (F.col("published_at") < end)
+        _apply_batch(plays.where(in_year), year, content, folder)
     stored = delivered_features(spark, folder).read()
     return stored.selectExpr(
         "game_id", "league_id", "game_date", "home_win", *_MODEL_INPUTS, *_BATCH_SPAN
@@ -85,30 +88,39 @@ def incremental_game_features(
 
 def delivered_features(spark: SparkSession, folder: str) -> KeyedTable:
     """The feature table of :func:`deliver_plays`; its labels are the applied batches."""
-    return KeyedTable(
-        spark, f"{folder}/delivered_features", GAME_FEATURES | _BATCH_SPAN, ["game_id"]
-    )
+    path, schema = f"{folder}/delivered_features", GAME_FEATURES | _BATCH_SPAN
+    return KeyedTable(spark, path, schema, ["game_id", "league_id"], bucket_by=["league_id"])
 
 
 def deliver_plays(plays: DataFrame, batch: int, folder: str) -> None:
-    """Add a numbered batch of plays, so that the table equals a build over all batches so far."""
-    spark, label = plays.sparkSession, f"batch-{batch}"
+    """Make the plays the content of a numbered batch, in place of any that it had before.
+
+    Afterwards the table equals a build over all batches.
+    """
+    _apply_batch(plays, batch, plays.selectExpr(_CONTENT).first()[0], folder)
+
+
+def _apply_batch(plays: DataFrame, batch: int, content: str, folder: str) -> None:
+    """Store the batch's share of each game's totals, then rebuild the leagues that this changes."""
+    spark, key = plays.sparkSession, ["league_id", "game_id", "batch"]
+    arrived = games.game_totals(plays).withColumn("batch", F.lit(batch))
+    shares = KeyedTable(spark, f"{folder}/batch_totals", dict(arrived.dtypes), key, ["league_id"])
+    earlier = [label for label in shares.labels() if label.startswith(f"batch-{batch}.")]
+    if not earlier or not earlier[-1].endswith(f"-{content}"):
+        if earlier:
+            stored = shares.read().where(f"batch = {batch}")
+            arrived = revisions.differing_rows(stored, arrived, key)
+        shares.write(arrived, f"batch-{batch}.{len(earlier)}-{content}")
+
     table = delivered_features(spark, folder)
-    if table.has(label):
-        return
-    arrived = games.game_totals(plays).withColumns(dict.fromkeys(_BATCH_SPAN, F.lit(batch)))
-    totals = KeyedTable(spark, f"{folder}/delivered_totals", dict(arrived.dtypes), ["game_id"])
-    if not totals.has(label):
-        earlier = totals.read().join(plays.select("game_id").distinct(), "game_id", "left_semi")
-        span = {"first_batch": "min(first_batch)", "last_batch": "max(last_batch)"}
-        totals.write(games.merge_game_totals(arrived.unionByName(earlier), **span), label)
-
-    changed = totals.written_by(label).groupBy("league_id").agg(*named(since="min(least_date)"))
-    leagues = join_summary(totals.read(), changed, ["league_id"])
-    fresh = features.features_from_box_scores(
-        games.finish_box_scores(leagues, *_BATCH_SPAN, "since")
-    )
-    table.write(fresh.where("game_date >= since"), label)
+    applied = set(table.labels())
+    for label in (label for label in shares.labels() if label not in applied):
+        changed = shares.changes(label).select("league_id")
+        totals = games.merge_game_totals(
+            shares.read_matching(changed), first_batch="min(batch)", last_batch="max(batch)"
+        )
+        fresh = features.features_from_box_scores(games.finish_box_scores(totals, *_BATCH_SPAN))
+        table.write(revisions.differing_rows(table.read_matching(changed), fresh, table.key), label)
 
 
 def _revision_label() -> str:

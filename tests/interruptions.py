@@ -17,14 +17,14 @@ class Stopped(Exception):
 
 
 def run_with_stops(job: Callable[[], DataFrame], label: str) -> DataFrame:
-    """Run a job to its end, crashing and restarting it after each write with that label."""
+    """Run a job to its end, crashing and restarting it after each write whose label so begins."""
     publish = VersionedFolder.publish
 
     @contextmanager
     def publish_then_stop(folder: VersionedFolder, written: str = "run") -> Iterator[str]:
         with publish(folder, written) as staging:
             yield staging
-        if written == label:
+        if written.startswith(label):
             raise Stopped("stopped on purpose")
 
     with pytest.MonkeyPatch.context() as patch:

@@ -75,7 +75,8 @@ def test_after_every_delivery_the_table_equals_a_build_over_all_rows_so_far(
         maintenance.deliver_plays(plays.where(f"batch = {batch}"), batch, str(tmp_path))
         so_far = features_of(plays.where(f"batch <= {batch}").toArrow(), tmp_path / str(batch))
         assert_same_rows(stored.read().select(*GAME_FEATURES), so_far)
-    assert stored.written_by("batch-2").where("league_id != 1 OR season < 2025").isEmpty()
+    last_write = stored.written_by(stored.labels()[-1])
+    assert last_write.where("league_id != 1 OR season < 2025").isEmpty()
 
 
 def test_deliveries_resume_after_a_stop_between_their_writes(spark, odd_dir, tmp_path):
@@ -83,3 +84,29 @@ def test_deliveries_resume_after_a_stop_between_their_writes(spark, odd_dir, tmp
         lambda: maintenance.incremental_game_features(spark, odd_dir, str(tmp_path)), "batch-2025"
     )
     assert_same_rows(result, expected("incremental_game_features", odd_dir))
+
+
+def test_a_year_that_lands_in_two_parts_loses_nothing(spark, sample_dir, tmp_path):
+    landing = tmp_path / "plays.parquet"
+    landing.mkdir()
+
+    def refresh():
+        return maintenance.incremental_game_features(spark, str(tmp_path), f"{tmp_path}/out")
+
+    for part, comparison in enumerate(("<", ">=")):
+        published = f"SELECT * FROM plays WHERE published_at {comparison} '2025-11-01'"
+        pq.write_table(sql_result(published, sample_dir), landing / f"{part}.parquet")
+        result = run_with_stops(refresh, "batch-2025") if part else refresh()
+        assert_same_rows(result, expected("incremental_game_features", str(tmp_path)))
+    refresh()
+    applied = maintenance.delivered_features(spark, f"{tmp_path}/out").labels()
+    assert [label.split("-")[1] for label in applied] == ["2023.0", "2024.0", "2025.0", "2025.1"]
+
+
+def test_a_batch_can_shrink_and_return_to_what_it_was(spark, odd_dir, tmp_path):
+    plays = Dataset(spark, odd_dir).plays
+    for step, content in enumerate([plays, plays.where("league_id = 1 AND play_id > 300"), plays]):
+        maintenance.deliver_plays(content, 1, str(tmp_path))
+        stored = maintenance.delivered_features(spark, str(tmp_path)).read()
+        wanted = features_of(content.toArrow(), tmp_path / str(step))
+        assert_same_rows(stored.select(*GAME_FEATURES), wanted)
