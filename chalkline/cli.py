@@ -12,6 +12,8 @@ from chalkline.plans.catalog import jobs
 from chalkline.runtime import build_session
 from chalkline.sources.stores import write_table
 
+_JOB_OPTIONS = ("seasons", "run_id", "plays_csv", "odds_json", "teams_csv")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """The ``chalkline`` command."""
@@ -25,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if job is None:
         parser.error(f"there is no job named {options.job}; see 'chalkline list'")
     accepted = inspect.signature(job).parameters
-    given = {name: value for name in ("seasons", "run_id") if (value := getattr(options, name))}
+    given = {name: value for name in _JOB_OPTIONS if (value := getattr(options, name))}
     for name in given.keys() - accepted.keys():
         parser.error(f"{options.job} takes no --{name.replace('_', '-')}")
     if "output_dir" in accepted:
@@ -49,7 +51,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of input tables")
     run.add_argument("--output", help="folder for results; without it the first rows are shown")
     run.add_argument("--seasons", type=int, nargs="+", help="seasons to export and train on")
-    run.add_argument("--run-id", help="name of a weekly run; repeat it to resume that run")
+    run.add_argument("--run-id", help="name of a weekly run; a new one rebuilds every stage")
+    run.add_argument("--plays-csv", help="wide play-by-play CSV, in place of the plays table")
+    run.add_argument("--odds-json", help="saved answer of the odds feed, in place of its table")
+    run.add_argument("--teams-csv", help="CSV of team_name and team, in place of the teams table")
     run.add_argument("--master", help="Spark master, unless spark-submit sets it")
     return parser
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
 from itertools import dropwhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,54 +18,86 @@ from chalkline.plans.modelling import train_win_model
 from chalkline.plans.upcoming import predict_from_store, publish_report
 from chalkline.runtime import output_folder
 from chalkline.schemas import FEATURES, PREDICTIONS, both_sides
-from chalkline.sources import stores
+from chalkline.sources import odds_feed, stores
 from chalkline.sources.folders import VersionedFolder
-from chalkline.sources.tables import load_seasons
+from chalkline.sources.tables import list_files
 
 logger = logging.getLogger(__name__)
 
 
+class _Stage(NamedTuple):
+    run: Callable[[str], None]
+    label: str
+    outputs: Sequence[str]
+
+
 def weekly_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     seasons: Sequence[int] = MODEL_SEASONS,
-    run_id: str | None = None,
+    run_id: str = "run",
+    plays_csv: str | None = None,
+    odds_json: str | None = None,
+    teams_csv: str | None = None,
 ) -> DataFrame:
     """Run all four stages in order, and return the predictions with US odds.
 
-    Stages hand over through published files only, and the first error stops the run. Everything is
-    published under ``run_id``, by default the ISO week. Running again with the same id skips the
-    finished stages, while a new id rebuilds all of them.
-    """
-    folder = output_folder(spark, output_dir)
-    run_id = run_id or f"{datetime.now(UTC):%G-W%V}"
-
-    def export() -> None:
-        export_plays(load_seasons(spark, data_dir, seasons), f"{folder}/plays_csv", run_id)
-
-    def build() -> None:
-        train_win_model(stores.read_plays_csv(spark, f"{folder}/plays_csv"), folder, run_id)
+    Stages hand over through published files only, and the first error stops the run. Every output
+    is labelled with ``run_id`` and a digest of the seasons and input files behind it. A run starts
+    at the first stage whose outputs have another label. So a stopped run resumes at any later time,
+    new odds are scored without training again, and a new ``run_id`` rebuilds everything.
 
-    def predict() -> None:
-        upcoming = Dataset(spark, data_dir).fixtures
+    A wide play-by-play CSV, a saved answer of the odds feed, and a CSV of ``team_name`` and
+    ``team`` can each take the place of the table in ``data_dir``.
+    """
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
+
+    def export(label: str) -> None:
+        plays = stores.read_plays_csv(spark, plays_csv) if plays_csv else data.plays
+        export_plays(plays.where(plays["season"].isin(list(seasons))), f"{folder}/plays_csv", label)
+
+    def build(label: str) -> None:
+        train_win_model(stores.read_plays_csv(spark, f"{folder}/plays_csv"), folder, label)
+
+    def predict(label: str) -> None:
+        teams = stores.read_teams_csv(spark, teams_csv) if teams_csv else data.teams
+        if odds_json:
+            events = fixtures.flatten_odds(odds_feed.read_odds(spark, odds_json))
+            upcoming = fixtures.map_team_names(events, teams)
+        else:
+            upcoming = fixtures.upcoming_fixtures(odds_feed.accepted_listings(data.listings), teams)
         network = load_network(spark, f"{folder}/model")
         predicted = predict_from_store(upcoming, f"{folder}/features", network)
         with_inputs = predicted.select(*PREDICTIONS, *FEATURES)
-        stores.write_predictions(with_inputs, f"{folder}/predictions", run_id)
-
-    def report() -> None:
-        publish_report(spark, folder, run_id)
-
-    last_outputs = {export: "plays_csv", build: "metrics", predict: "predictions", report: "site"}
-
-    def is_finished(stage: Callable[[], None]) -> bool:
-        published = VersionedFolder(spark, f"{folder}/{last_outputs[stage]}").versions()
-        return bool(published) and published[-1].label == run_id
-
-    for stage in dropwhile(is_finished, last_outputs):
-        logger.info("Run %s: %s", run_id, stage.__name__)
-        stage()
+        stores.write_predictions(with_inputs, f"{folder}/predictions", label)
+
+    def report(label: str) -> None:
+        publish_report(spark, folder, label)
+
+    def state_of(table: str, path: str | None) -> object:
+        files = list_files(spark, path or f"{data_dir}/{table}.parquet")
+        return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+    def label_for(*inputs: object) -> str:
+        return f"{run_id}-{hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]}"
+
+    def is_finished(stage: _Stage) -> bool:
+        outputs = (VersionedFolder(spark, f"{folder}/{name}").versions() for name in stage.outputs)
+        return all(versions and versions[-1].label == stage.label for versions in outputs)
+
+    history = label_for(sorted(set(seasons)), state_of("plays", plays_csv))
+    feed = state_of("odds_responses", odds_json), state_of("teams", teams_csv)
+    outlook = label_for(history, feed)
+    stages = (
+        _Stage(export, history, ["plays_csv"]),
+        _Stage(build, history, ["features", "learning_curve", "model", "metrics"]),
+        _Stage(predict, outlook, ["predictions"]),
+        _Stage(report, outlook, ["site"]),
+    )
+    for stage in dropwhile(is_finished, stages):
+        logger.info("%s: %s", stage.label, stage.run.__name__)
+        stage.run(stage.label)
 
     return fixtures.with_us_odds(stores.read_predictions(spark, f"{folder}/predictions")).select(
         "event_id",

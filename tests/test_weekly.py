@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -9,21 +10,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from chalkline import cli
-from chalkline.models.network import load_network
-from chalkline.operators import fixtures, predictions
-from chalkline.plans.modelling import train_win_model
-from chalkline.plans.upcoming import predict_from_store
 from chalkline.plans.weekly import weekly_run
 from chalkline.schemas import GAME_RESULTS
 from chalkline.sources import odds_feed, stores
-from chalkline.sources.tables import team_dimension
 from tests.builders import bookmaker
 from tests.odd_tables import write_input
 from tests.support import assert_same_rows, expected, rows, sql_result
 
+BUILT = ["plays_csv", "features", "learning_curve", "model", "metrics"]
+SERVED = ["predictions", "site"]
 
-def published(folder):
-    return sorted(str(path.relative_to(folder)) for path in folder.glob("*/v*"))
+
+def versions(folder):
+    """How often each output has been published."""
+    return Counter(path.parent.name for path in folder.glob("*/v*"))
 
 
 def test_a_failed_run_resumes_without_redoing_finished_stages(spark, sample_dir, tmp_path):
@@ -33,16 +33,12 @@ def test_a_failed_run_resumes_without_redoing_finished_stages(spark, sample_dir,
         shutil.copyfile(Path(sample_dir, f"{name}.parquet"), inputs / f"{name}.parquet")
     write_input(inputs, "odds_responses", [])
     with pytest.raises(odds_feed.EmptyFeedError):
-        weekly_run(spark, str(inputs), str(output), run_id="w1")
-    built = [
-        f"{name}/v000001-w1"
-        for name in ("features", "learning_curve", "metrics", "model", "plays_csv")
-    ]
-    assert published(output) == built
+        weekly_run(spark, str(inputs), str(output))
+    assert versions(output) == Counter(BUILT)
 
     shutil.copyfile(Path(sample_dir, "odds_responses.parquet"), inputs / "odds_responses.parquet")
-    result = weekly_run(spark, str(inputs), str(output), run_id="w1")
-    assert published(output) == [*built, "predictions/v000001-w1", "site/v000001-w1"]
+    result = weekly_run(spark, str(inputs), str(output))
+    assert versions(output) == Counter(BUILT + SERVED)
 
     pq.write_table(expected("load_seasons", sample_dir), inputs / "plays.parquet")
     shown = ["event_id", "league_id", "home_team", "away_team", "home_us_odds", "away_us_odds"]
@@ -55,13 +51,28 @@ def test_a_failed_run_resumes_without_redoing_finished_stages(spark, sample_dir,
     assert games.home_win_prob.rank().corr(games.elo_diff.rank()) > 0.6
     edges = 1 - games.home_win_prob - 1 / games.away_decimal_odds.where(games.away_decimal_odds > 0)
     assert list(games.away_edge) == pytest.approx(list(edges), nan_ok=True)
-    assert len(list(output.glob("site/v*/*/*/*.html"))) == games.league_id.nunique()
+    assert len(list(output.glob("site/latest/*/index.html"))) == games.league_id.nunique()
+
+
+def test_a_run_redoes_just_the_stages_whose_inputs_or_arguments_changed(spark, odd_dir, tmp_path):
+    inputs, output = shutil.copytree(odd_dir, tmp_path / "in"), tmp_path / "out"
+    responses = pq.read_table(inputs / "odds_responses.parquet")
+
+    def run(**arguments):
+        return weekly_run(spark, str(inputs), str(output), **arguments).count()
 
+    pq.write_table(responses.filter(pc.field("league_id") == 1), inputs / "odds_responses.parquet")
+    assert run() == run() == len(expected("ingest_odds_feed", str(inputs)))
+    assert versions(output) == Counter(BUILT + SERVED)
 
-def test_a_new_run_id_rebuilds_every_stage(spark, odd_dir, tmp_path):
-    for run_id in ("w1", "w2", "w2"):
-        weekly_run(spark, odd_dir, str(tmp_path), run_id=run_id)
-    assert [name.split("/")[1] for name in published(tmp_path)] == ["v000001-w1", "v000002-w2"] * 7
+    pq.write_table(responses, inputs / "odds_responses.parquet")
+    assert run() == len(expected("ingest_odds_feed", odd_dir))
+    assert versions(output) == Counter(BUILT + SERVED * 2)
+
+    run(seasons=[2023, 2024])
+    assert rows(stores.read_features(spark, f"{output}/features"), "season")[-1] == (2024,)
+    run(seasons=[2023, 2024], run_id="again")
+    assert versions(output) == Counter(BUILT * 3 + SERVED * 4)
 
 
 def test_one_league_from_a_wide_csv_and_one_feed_answer(spark, odd_dir, tmp_path):
@@ -78,23 +89,17 @@ def test_one_league_from_a_wide_csv_and_one_feed_answer(spark, odd_dir, tmp_path
         "bookmakers": [bookmaker("b", ("Town As", 1.25))],
     }
     (tmp_path / "odds.json").write_text(json.dumps([event]))
+    (tmp_path / "teams.csv").write_text("team_name,team\nTown As,A\nTown Bs,B\n")
 
-    train_win_model(stores.read_plays_csv(spark, f"{tmp_path}/plays.csv"), str(tmp_path))
+    landed = {path.name.replace(".", "_"): str(path) for path in tmp_path.iterdir()}
+    predicted = weekly_run(spark, str(tmp_path), str(tmp_path), range(2023, 2026), **landed)
     features = stores.read_features(spark, f"{tmp_path}/features")
     wanted = expected("game_features", odd_dir)
     assert_same_rows(
         features.drop("league_id"), wanted.filter(pc.field("league_id") == 1).drop("league_id")
     )
-
-    teams = team_dimension(spark, {"Town As": "A", "Town Bs": "B"})
-    upcoming = fixtures.map_team_names(
-        fixtures.flatten_odds(odds_feed.read_odds(spark, f"{tmp_path}/odds.json")), teams
-    )
-    network = load_network(spark, f"{tmp_path}/model")
-    predicted = predict_from_store(upcoming, f"{tmp_path}/features", network)
-    assert rows(predicted, "home_has_history", "away_has_history") == [(True, True)]
-    report = predictions.edge_report(predicted)
-    assert rows(report, "home_us_odds", "away_edge_class") == [("-400", "none")]
+    assert rows(predicted, "event_id", "home_us_odds", "away_edge") == [("e", "-400", None)]
+    assert predicted.first().elo_diff != 0
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, odd_dir, tmp_path, capsys, monkeypatch):
