@@ -73,15 +73,17 @@ def team_game_stats(plays: DataFrame) -> DataFrame:
     return tallies.selectExpr("game_id", "team", *_measures(prefix=""))
 
 
-def game_totals(plays: DataFrame, tallies: Mapping[str, str] = OFFENSE_TALLIES) -> DataFrame:
+def game_totals(
+    plays: DataFrame, tallies: Mapping[str, str] = OFFENSE_TALLIES, **further: str
+) -> DataFrame:
     """A mergeable summary of each regular-season game. Works on streams too.
 
-    It holds what decides date and score, and each side's sums of the ``tallies``. Every aggregate
-    has a fixed width, so plays are combined in a hash table before anything is shuffled.
+    It holds what decides date and score, each side's sums of the ``tallies``, and any ``further``
+    SQL aggregates. All have a fixed width, so plays are combined before anything is shuffled.
     """
     rows = flag_plays(regular_season(plays)) if tallies else regular_season(plays)
     parts = {name: f"{merge}({value})" for name, (merge, value) in _summary(tallies).items()}
-    return rows.groupBy(*GAME_KEY).agg(*named(**parts))
+    return rows.groupBy(*GAME_KEY).agg(*named(**parts, **further))
 
 
 def merge_game_totals(totals: DataFrame, **further: str) -> DataFrame:

@@ -54,11 +54,14 @@ def stream_elo_ratings(
 
 
 def stream_model_updates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_ended: bool = False
 ) -> DataFrame:
-    """Keep training the saved network as games finish, scoring each before learning from it."""
-    arrivals = stream_table(spark, data_dir, "plays")
-    return _catch_up(learning.model_updates, output_dir, arrivals, Dataset(spark, data_dir).network)
+    """Keep training the saved network as games finish, scoring each before learning from it.
+
+    Once no more plays will come, ``feed_ended`` releases the games that may still be under way.
+    """
+    arrivals, network = stream_table(spark, data_dir, "plays"), Dataset(spark, data_dir).network
+    return _catch_up(learning.model_updates, output_dir, arrivals, network, feed_ended)
 
 
 def stream_latest_odds(

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chalkline import schemas
-from chalkline.functions.values import named
+from chalkline.functions.values import named, utc_date
 from chalkline.models.network import Network, dense_forward, model_table, pick_network
 from chalkline.models.online import score_then_learn
 from chalkline.operators import features, games
-from chalkline.runtime import checkpoint
+from chalkline.runtime import checkpoint, checkpoint_measured
 from chalkline.sources.keyed_table import AppendedTable, KeyedTable
 from chalkline.streaming.job import StreamJob, land
 
@@ -22,39 +25,80 @@ SCORE_LOG = {
     "home_win_prob": "double",
 }
 
+# A night game ends on the UTC day after its date, so on the day after that it is surely over.
+DAYS_UNTIL_OVER = 2
+
+_GAME, _LEAGUE = ["game_id", "league_id"], ["league_id"]
+_PROGRESS = {"clock": "min(game_seconds_remaining)", "published_at": "max(published_at)"}
+_BOX_SCORES = schemas.BOX_SCORES | {"clock": "int", "published_at": "timestamp"}
+
 
-def model_updates(plays: DataFrame, start: Network, folder: str) -> StreamJob:
-    """Score every game once, when its score first arrives, and then learn from it.
+def model_updates(plays: DataFrame, start: Network, feed_ended: bool, folder: str) -> StreamJob:
+    """Score every game once, when it has finished and has a score, and then learn from it.
+
+    A game has finished when its clock has run out, or when any play has been published two days
+    after its date, which also releases games whose last rows never come. If ``feed_ended``, reading
+    the result releases all that are still waiting.
 
     The log holds each game's probability from the learning network beside that from the unchanged
-    starting one. The network after each batch is stored under the batch's label.
+    starting one. If late rows change a logged game's date or label, the log follows, but the game
+    is not scored or learned again. The network after each batch is stored under the batch's label.
     """
     spark = plays.sparkSession
-    box_scores = KeyedTable(spark, f"{folder}/box_scores", schemas.BOX_SCORES, ["game_id"])
-    models = AppendedTable(spark, f"{folder}/models", schemas.SAVED_MODELS)
-    log = AppendedTable(spark, f"{folder}/scores", SCORE_LOG)
+    box_scores = KeyedTable(spark, f"{folder}/box_scores", _BOX_SCORES, _GAME, _LEAGUE)
+    waiting = AppendedTable(spark, f"{folder}/waiting", _BOX_SCORES)
+    models = AppendedTable(spark, f"{folder}/models", schemas.SAVED_MODELS | {"today": "date"})
+    log = KeyedTable(spark, f"{folder}/scores", SCORE_LOG, _GAME, _LEAGUE)
 
-    def learn_from_batch(batch: DataFrame, label: str) -> None:
-        leagues = land(box_scores, batch, label).select("league_id").distinct()
+    def learn(changed: DataFrame, label: str, release_all: bool = False) -> None:
         # The log is written last, so its newest label names the last batch that was completed.
         completed = log.labels()
         if label in completed:
             return
-        network = start
+        network, today = start, date.min
         if completed:
-            network = pick_network(models.written_by(completed[-1]), completed[-1])
-        history = box_scores.read().join(leagues, "league_id", "left_semi")
-        finished = (
-            features.feature_matrix(features.features_from_box_scores(history))
-            .where("home_margin IS NOT NULL")
-            .join(log.read(), "game_id", "left_anti")
+            saved = models.written_by(completed[-1])
+            network, today = pick_network(saved, completed[-1]), saved.select("today").first()[0]
+            unchanged = waiting.written_by(completed[-1]).join(changed, _GAME, "left_anti")
+            changed = changed.unionByName(unchanged)
+        dated = changed.withColumn("published_on", utc_date("published_at"))
+        due, newest = checkpoint_measured(dated, "max(published_on)")
+        today = max(today, newest or today)
+        is_over = F.expr(f"{release_all} OR (clock <= 0) IS TRUE") | (
+            F.date_add("game_date", DAYS_UNTIL_OVER) <= F.lit(today.isoformat()).cast("date")
         )
+
+        logged = log.read_matching(due)
+        released = checkpoint(
+            due.where(is_over & F.col("home_margin").isNotNull()).join(logged, _GAME, "left_anti")
+        )
+        history = box_scores.read_matching(released).select(*schemas.BOX_SCORES)
         finished = checkpoint(
-            finished.select("game_id", "league_id", "game_date", "home_win", *schemas.FEATURES)
+            features.feature_matrix(features.features_from_box_scores(history))
+            .join(released, _GAME, "left_semi")
+            .select(*_GAME, "game_date", "home_win", *schemas.FEATURES)
         )
         before_learning, learned = score_then_learn(finished, network)
-        models.write(model_table(spark, learned, label), label)
         scores = named(starting_model_prob=dense_forward(start), home_win_prob=before_learning)
-        log.write(finished.select("*", *scores), label)
+        corrected = due.join(logged.drop("game_date", "home_win"), _GAME).select(*SCORE_LOG)
+        entries = finished.select("*", *scores).select(*SCORE_LOG).union(corrected)
+
+        saved = model_table(spark, learned, label)
+        models.write(saved.withColumn("today", F.lit(today.isoformat())), label)
+        waiting.write(due.where(~is_over), label)
+        log.write(entries, label)
+
+    def result() -> DataFrame:
+        completed = log.labels()
+        if feed_ended and completed and not (rest := waiting.written_by(completed[-1])).isEmpty():
+            learn(rest, f"{completed[-1]}-end", release_all=True)
+        return log.read()
 
-    return StreamJob(games.box_scores(plays), folder, learn_from_batch, log.read, "update")
+    totals = games.finish_box_scores(games.game_totals(plays, **_PROGRESS), *_PROGRESS)
+    return StreamJob(
+        totals,
+        folder,
+        lambda batch, label: learn(land(box_scores, batch, label), label),
+        result,
+        "update",
+    )

@@ -87,15 +87,13 @@ def odds_activity(snapshots: DataFrame, folder: str) -> StreamJob:
 def price_moves(snapshots: DataFrame, folder: str) -> StreamJob:
     """Keep the table of price alerts; a late quote can add alerts and withdraw others."""
     spark = snapshots.sparkSession
-    log = AppendedTable(spark, f"{folder}/quotes", QUOTE_LOG)
-    alerts = KeyedTable(spark, f"{folder}/alerts", PRICE_ALERTS, ["snapshot_id", "bookmaker"])
+    log = AppendedTable(spark, f"{folder}/quotes", QUOTE_LOG, bucket_by=QUOTE_SERIES)
+    key = [*QUOTE_SERIES, "snapshot_id"]
+    alerts = KeyedTable(spark, f"{folder}/alerts", PRICE_ALERTS, key, bucket_by=QUOTE_SERIES)
 
     def update_series(batch: DataFrame, label: str) -> None:
         log.write(batch, label)
-        touched = log.written_by(label).select(*QUOTE_SERIES).distinct()
-        quotes, standing = (
-            table.read().join(touched, list(QUOTE_SERIES), "left_semi") for table in (log, alerts)
-        )
+        quotes, standing = (table.read_matching(log.written_by(label)) for table in (log, alerts))
         alerts.write(
             differing_rows(standing, market.price_moves(quotes.distinct()), alerts.key), label
         )

@@ -9,6 +9,7 @@ from chalkline import schemas
 from chalkline.functions.values import named
 from chalkline.operators import elo, form, games
 from chalkline.operators.skew import join_summary
+from chalkline.runtime import checkpoint
 from chalkline.schemas import PLAY_KEY, TEAM_KEY
 from chalkline.sources.keyed_table import AppendedTable, KeyedTable
 from chalkline.streaming.job import StreamJob, land, upsert_job
@@ -52,15 +53,16 @@ def team_game_stats(plays: DataFrame, folder: str) -> StreamJob:
 def team_form(plays: DataFrame, folder: str) -> StreamJob:
     """Keep each team's form for its next game current, redoing teams with a changed game only."""
     spark = plays.sparkSession
-    box_scores = KeyedTable(spark, f"{folder}/box_scores", schemas.BOX_SCORES, ["game_id"])
+    sides = form.team_games(games.box_scores(plays))
+    key = [*TEAM_KEY, "game_id"]
+    played = KeyedTable(spark, f"{folder}/team_games", dict(sides.dtypes), key, TEAM_KEY)
     forms = KeyedTable(spark, f"{folder}/form", TEAM_FORM, TEAM_KEY)
 
     def update_teams(batch: DataFrame, label: str) -> None:
-        touched = form.team_games(land(box_scores, batch, label)).select(*TEAM_KEY).distinct()
-        history = form.team_games(box_scores.read()).join(touched, list(TEAM_KEY), "left_semi")
+        history = played.read_matching(land(played, batch, label))
         forms.write(form.next_game_form(history), label)
 
-    return StreamJob(games.box_scores(plays), folder, update_teams, forms.read, "update")
+    return StreamJob(sides, folder, update_teams, forms.read, "update")
 
 
 def elo_ratings(plays: DataFrame, folder: str) -> StreamJob:
@@ -70,17 +72,22 @@ def elo_ratings(plays: DataFrame, folder: str) -> StreamJob:
     before that date. Games that arrive in order therefore cause no replay of older ones.
     """
     spark = plays.sparkSession
-    results = KeyedTable(spark, f"{folder}/results", schemas.GAME_RESULTS, ["game_id"])
-    rated = KeyedTable(spark, f"{folder}/rated_games", RATED_GAMES, ["game_id"])
+    results = AppendedTable(spark, f"{folder}/results", schemas.GAME_RESULTS)
+    key = ["game_id", "league_id"]
+    rated = KeyedTable(spark, f"{folder}/rated_games", RATED_GAMES, key, ["league_id"])
     ratings = KeyedTable(spark, f"{folder}/ratings", TEAM_RATINGS, TEAM_KEY)
 
     def replay(changed: DataFrame) -> DataFrame:
+        stored = checkpoint(rated.read_matching(changed))
         # Further rows can move a game to another date, so its earlier date counts as changed too.
-        moved = rated.read().join(changed, "game_id", "left_semi").select(*changed.columns)
+        moved, others = (
+            stored.join(changed, key, how).select(*changed.columns)
+            for how in ("left_semi", "left_anti")
+        )
         since = changed.union(moved).groupBy("league_id").agg(*named(since="min(game_date)"))
-        standing = join_summary(rated.read(), since, ["league_id"]).where("game_date < since")
-        pending = join_summary(results.read(), since, ["league_id"]).where("game_date >= since")
-        return elo.elo_ratings(pending, start=elo.team_ratings(standing))
+        standing = join_summary(stored, since, ["league_id"]).where("game_date < since")
+        played = join_summary(changed.union(others), since, ["league_id"])
+        return elo.elo_ratings(played.where("game_date >= since"), start=elo.team_ratings(standing))
 
     def update_leagues(batch: DataFrame, label: str) -> None:
         changed = land(results, batch, label)
@@ -89,7 +96,7 @@ def elo_ratings(plays: DataFrame, folder: str) -> StreamJob:
         touched = rated.written_by(label).selectExpr(
             "league_id", "explode(array(home_team, away_team)) AS team"
         )
-        current = elo.team_ratings(rated.read())
+        current = elo.team_ratings(rated.read_matching(changed))
         ratings.write(current.join(touched.distinct(), list(TEAM_KEY), "left_semi"), label)
 
     return StreamJob(games.game_results(plays), folder, update_leagues, ratings.read, "update")

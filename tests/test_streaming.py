@@ -1,15 +1,24 @@
 """Streams fed in shuffled batches, with crashes between writes, end where a batch job does."""
 
+import re
+import shutil
+import threading
+from datetime import timedelta
+from urllib.parse import urlparse
+
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from chalkline.plans import streams
 from chalkline.plans.sql import statement_names
 from chalkline.schemas import INPUT_TABLES
-from chalkline.streaming import odds
+from chalkline.streaming import learning, odds
 from chalkline.streaming.job import stream_table
+from tests.builders import NOON, OPENING_DAY, play, random_network, table
 from tests.interruptions import run_with_stops
-from tests.support import assert_same_rows, expected
+from tests.support import assert_same_rows, expected, rows, sql_result
 
 BATCHES = 3
 STREAMED_TABLES = {
@@ -79,13 +88,65 @@ def test_a_running_stream_takes_files_as_they_land_and_leaves_the_session_alone(
 
 def test_every_finished_game_is_scored_once_despite_crashes(spark, odd_dir, tmp_path, configure):
     configure("spark.sql.shuffle.partitions", 2)
-    log = (
-        feed_in_batches(spark, streams.stream_model_updates, odd_dir, ["plays"], tmp_path)
-        .toPandas()
-    )
-    finished = expected("game_results", odd_dir).to_pandas().dropna(subset="home_margin")
-    assert sorted(log.game_id) == sorted(finished.game_id)
-    assert log.home_win_prob.between(0, 1).all()
+    feed_in_batches(spark, streams.stream_model_updates, odd_dir, ["plays"], tmp_path)
+    log = streams.stream_model_updates(spark, f"{tmp_path}/in", f"{tmp_path}/out", feed_ended=True)
+    finished = expected("game_results", odd_dir).filter(pc.field("home_margin").is_valid())
+    labels = ["game_id", "game_date", "home_win"]
+    assert_same_rows(log.select(labels), finished.select(labels))
+    assert log.toPandas().home_win_prob.between(0, 1).all()
+
+
+def test_a_game_is_learned_when_its_clock_runs_out_or_the_feed_has_moved_on(spark, tmp_path):
+    later = {"game_date": OPENING_DAY + timedelta(2), "published_at": NOON + timedelta(2)}
+    deliveries = [
+        ([play(game_id="whole"), play(game_id="cut short")], []),
+        ([play(game_id="whole", game_seconds_remaining=0)], ["whole"]),
+        ([play(game_id="next", league_id=2, **later)], ["cut short", "whole"]),
+    ]
+    for plays, learned in deliveries:
+        table(spark, "plays", plays).write.parquet(f"{tmp_path}/plays.parquet", mode="append")
+        arrivals = stream_table(spark, str(tmp_path), "plays")
+        log = learning.model_updates(arrivals, random_network(0), False, f"{tmp_path}/out")
+        assert [game for (game,) in rows(log.catch_up(), "game_id")] == learned
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "one_row"),
+    [
+        (streams.stream_team_form, "plays", "season_type = 'REG'"),
+        (streams.stream_elo_ratings, "plays", "season_type = 'REG'"),
+        (streams.stream_model_updates, "plays", "season_type = 'REG'"),
+        (streams.stream_price_moves, "odds_events", "len(bookmakers) = 2"),
+    ],
+)
+def test_a_batch_of_one_row_reads_only_its_own_buckets_of_the_history(
+    spark, sample_dir, tmp_path, monkeypatch, configure, job, name, one_row
+):
+    configure("spark.sql.shuffle.partitions", 2)
+    shutil.copyfile(f"{sample_dir}/saved_models.parquet", tmp_path / "saved_models.parquet")
+    landing = tmp_path / f"{name}.parquet"
+    landing.mkdir()
+    recent = "game_date > '2025-11-20'" if name == "plays" else "true"
+    history = f"SELECT * FROM {name} WHERE {recent}"
+    pq.write_table(sql_result(history, sample_dir), landing / "0.parquet")
+    job(spark, str(tmp_path), f"{tmp_path}/out")
+    stored = {str(path) for path in tmp_path.glob("out/streams/*/*/v*/**/*.parquet")}
+
+    opened, read = set(), DataFrameReader.parquet
+
+    def recording(reader, *paths, **options):
+        found = read(reader, *paths, **options)
+        if threading.current_thread() is not threading.main_thread():
+            opened.update(urlparse(path).path for path in found.inputFiles())
+        return found
+
+    monkeypatch.setattr(DataFrameReader, "parquet", recording)
+    late_row = sql_result(f"{history} AND {one_row} LIMIT 1", sample_dir)
+    pq.write_table(late_row, landing / "1.parquet")
+    job(spark, str(tmp_path), f"{tmp_path}/out")
+    history_read = [path for path in opened & stored if not re.search("/(models|waiting)/", path)]
+    assert 1 <= len({path.split("/")[-2] for path in history_read}) <= 2
+    assert all("/bucket=" in path for path in history_read) and len(stored) > 10
 
 
 def test_the_learning_network_beats_the_one_it_started_from(spark, sample_dir):
