@@ -17,6 +17,8 @@ from chalkline.schemas import INPUT_TABLES
 
 def data_folder(scale: str) -> str:
     """The folder of sample tables at one scale."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
