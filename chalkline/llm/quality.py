@@ -37,8 +37,10 @@ RULES = {
 # Proposed cutoffs are multiples of 1 / _GRID, and the ladder multiplies them by powers of _STRIDE.
 _GRID = 1_000
 _STRIDE = 1.05
-# A proposal counts one rejected good document as this many missed bad ones.
-_FALSE_REJECTION_COST = 2
+_LEAST_LEEWAY = 0.05
+# What rejecting some documents is worth: a good one costs twice what a bad one gains.
+_NET_CATCH = "sum(IF(is_good, -2, 1))"
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _TERMS_PER_BLOCK = 4_096
 
 
@@ -120,7 +122,7 @@ def calibrate_rules(
     labelled = checkpoint(join_summary(shares, verdicts.where("is_good IS NOT NULL"), ["doc_id"]))
     is_tuning = F.pmod(F.xxhash64("doc_id"), F.lit(_GRID)) < wanted.tuning_share * _GRID
     cutoffs = _propose_cutoffs(labelled.where(is_tuning))
-    strata = _certify(labelled.where(~is_tuning & F.col("is_good")), cutoffs, wanted)
+    strata = _certify(labelled.where(~is_tuning), cutoffs, wanted)
     return Thresholds(stratum, cutoffs, checkpoint(strata))
 
 
@@ -182,18 +184,18 @@ def _repeated_words(words: Column) -> Column:
 
 
 def _step(share: Column, cutoff: float) -> Column:
-    """The lowest step of the ladder, from 0, at which the share passes."""
-    return F.ceil(F.log(_STRIDE, F.greatest(share / cutoff, F.lit(1.0))))
+    """The lowest step of the ladder at which the share passes; step 0 is the cutoff itself."""
+    return F.ceil(F.log(_STRIDE, F.greatest(share / cutoff, F.lit(_LEAST_LEEWAY))))
 
 
 def _propose_cutoffs(tuning: DataFrame) -> dict[str, float]:
     """Per rule, the cutoff with the best net catch, halfway between the shares on either side."""
     cells = ", ".join(f"'{rule}', ceil({rule} * {_GRID})" for rule in RULES)
-    above = over(["rule"], ["cell DESC"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    above = over(["rule"], ["cell DESC"], _EARLIER_ROWS)
     best = (
         tuning.selectExpr("is_good", f"stack({len(RULES)}, {cells}) AS (rule, cell)")
         .groupBy("rule", "cell")
-        .agg(*named(gain=f"sum(IF(is_good, -{_FALSE_REJECTION_COST}, 1))"))
+        .agg(*named(gain=_NET_CATCH))
         .selectExpr(
             "rule",
             f"sum(gain) {above} AS gain",
@@ -206,28 +208,32 @@ def _propose_cutoffs(tuning: DataFrame) -> dict[str, float]:
     return dict(sorted(best.collect()))
 
 
-def _certify(good: DataFrame, cutoffs: Mapping[str, float], wanted: Guarantee) -> DataFrame:
-    """Per stratum, the lowest step with too few false rejections for a risk above the bound."""
-    steps = [_step(F.col(rule), cutoff) for rule, cutoff in cutoffs.items()]
-    passing = F.array_max(F.array(F.lit(0), *steps)).alias("step")
+def _certify(holdout: DataFrame, cutoffs: Mapping[str, float], wanted: Guarantee) -> DataFrame:
+    """Per stratum, the step with the best net catch among those whose risk is provably in bounds.
+
+    Steps between two documents reject the same ones; of those, the nearest to the proposal is used.
+    """
+    steps = [_step(F.col(rule), cutoff) for rule, cutoff in cutoffs.items()] or [F.lit(0)]
+    above = over(["stratum"], ["step DESC"], _EARLIER_ROWS)
     ladder, strata = checkpoint_measured(
-        good.groupBy("stratum", passing)
-        .count()
+        holdout.groupBy("stratum", F.array_max(F.array(*steps)).alias("step"))
+        .agg(*named(good="count_if(is_good)", gain=_NET_CATCH))
         .selectExpr(
             "stratum",
-            "step",
-            "sum(count) OVER (PARTITION BY stratum) AS good",
-            "sum(count) OVER (PARTITION BY stratum ORDER BY step DESC) - count AS false_rejections",
+            f"greatest(step, least(0, min(step) {above} - 1)) AS step",
+            "sum(good) OVER (PARTITION BY stratum) AS good",
+            f"nvl(sum(good) {above}, 0) AS false_rejections",
+            f"sum(gain) {above} AS gain",
         ),
-        "count_if(false_rejections = 0)",
+        "count_if(gain IS NULL)",
     )
     is_hopeful = F.col("false_rejections") < wanted.risk * F.col("good")
     p_value = binomial_cdf(F.col("false_rejections"), F.col("good"), wanted.risk)
     tested = ladder.withColumn("p_value", F.when(is_hopeful, p_value))
-    leeway = f"pow({_STRIDE}, step) AS leeway"
+    choice = f"struct(step, pow({_STRIDE}, step) AS leeway, good, false_rejections, p_value)"
     return (
         tested.where(F.col("p_value") <= (1 - wanted.confidence) / max(1, strata or 0))
         .groupBy("stratum")
-        .agg(*named(best=f"min(struct(step, {leeway}, good, false_rejections, p_value))"))
+        .agg(*named(best=f"max_by({choice}, struct(nvl(gain, 0), step))"))
         .select("stratum", "best.*")
     )

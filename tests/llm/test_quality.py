@@ -65,7 +65,7 @@ def test_every_stratum_keeps_its_guarantee_on_unseen_documents(spark, spread_out
     assert list(thresholds.cutoffs) == ["symbols"]
 
     strata = {row.stratum: row for row in thresholds.strata.collect()}
-    assert strata.keys() == {None, "code"} and strata["code"].leeway > strata[None].leeway == 1
+    assert strata.keys() == {None, "code"} and strata["code"].leeway > 2 * strata[None].leeway
     for row in strata.values():
         assert row.p_value == pytest.approx(exact_cdf(row.false_rejections, row.good))
         assert row.p_value <= 0.05 / 3
