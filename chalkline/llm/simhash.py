@@ -11,8 +11,8 @@ and verified links are thinned to a spanning forest before they leave the task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import islice, pairwise, repeat
+from collections.abc import Iterator, Sequence
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -96,7 +96,8 @@ def fingerprint_roots(
     """Add ``root`` to rows with distinct values of ``fingerprint``: one value per component."""
     if not 0 <= max_distance < 64:
         raise ValueError("The distance must be from 0 to 63 bits")
-    tiles = checkpoint(_tiles(fingerprints, max_distance // 2 + 1, tile_size))
+    fingerprints, count = checkpoint_measured(fingerprints)
+    tiles = checkpoint(_tiles(fingerprints, _keys(count, max_distance, tile_size), tile_size))
     pairs = _tile_pairs(tiles.drop("members"), max_distance)
     for side in ("left", "right"):
         members = tiles.selectExpr(f"tile AS {side}_tile", f"members AS {side}_members")
@@ -112,7 +113,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     distinct = rows.groupBy("fingerprint").agg(
         *named(first="min(struct(doc_id IS NULL AS no_id, doc_id, text_hash))", rows="count(*)")
     )
-    rooted = checkpoint(fingerprint_roots(checkpoint(distinct), max_distance))
+    rooted = checkpoint(fingerprint_roots(distinct, max_distance))
     groups = rooted.groupBy("root").agg(*named(leader="min(first)", size="sum(rows)"))
     members = join_summary(rooted.select("fingerprint", "root"), groups.where("size > 1"), ["root"])
     rows, group = look_up(rows, members.drop("root"), fingerprint=F.col("fingerprint"))
@@ -125,22 +126,40 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     )
 
 
-def _tiles(fingerprints: DataFrame, segments: int, tile_size: int) -> DataFrame:
-    """The fingerprints by the value of each segment, with a common value dealt over many tiles.
+def _keys(count: int, max_distance: int, tile_size: int) -> list[tuple[range, int]]:
+    """Each segment's bits, with the mask of all bits that two fingerprints are matched on.
+
+    Among billions of fingerprints, every value of a segment is common by chance alone. The other
+    bits are then cut into k + 1 blocks, of which a link leaves one intact, and the segment is
+    indexed once with each of them.
+    """
+
+    def cut[T: Sequence[int]](bits: T, parts: int) -> list[T]:
+        return [bits[len(bits) * n // parts : len(bits) * (n + 1) // parts] for n in range(parts)]
+
+    keys = []
+    for segment in cut(range(64), max_distance // 2 + 1):
+        others = [bit for bit in range(64) if bit not in segment]
+        blocks = cut(others, max_distance + 1) if count > tile_size << len(segment) else [[]]
+        keys += [(segment, sum(1 << bit for bit in (*segment, *block))) for block in blocks]
+    return keys
+
+
+def _tiles(fingerprints: DataFrame, keys: Sequence[tuple[range, int]], tile_size: int) -> DataFrame:
+    """The fingerprints by their bits under each key, with a common value dealt over many tiles.
 
     A tile also has the bits that are set ``in_all`` of its members, and those set ``in_any``.
     """
-    cuts = [64 * number // segments for number in range(segments + 1)]
     pieces = ", ".join(
-        f"struct({low} AS segment, {high - low} AS width, "
-        f"shiftrightunsigned(shiftleft(fingerprint, {64 - high}), {64 - high + low}) AS bits)"
-        for low, high in pairwise(cuts)
+        f"struct({number} AS segment, {segment[0]} AS low, {segment[-1]} AS high, "
+        f"fingerprint & {np.uint64(mask).view(np.int64)}L AS bits)"
+        for number, (segment, mask) in enumerate(keys)
     )
     cut = fingerprints.selectExpr("fingerprint", f"inline(array({pieces}))")
     common = cut.groupBy("segment", "bits").count().where(f"count > {tile_size}")
     cut, crowd = look_up(cut, common, segment=F.col("segment"), bits=F.col("bits"))
     part = f"int(pmod(xxhash64(fingerprint), ceil(nvl({crowd}.count, 1) / {tile_size}))) AS part"
-    return cut.groupBy("width", *named(tile=f"struct(segment, bits, {part})")).agg(
+    return cut.groupBy("low", "high", *named(tile=f"struct(segment, bits, {part})")).agg(
         *named(
             in_all="bit_and(fingerprint)",
             in_any="bit_or(fingerprint)",
@@ -157,13 +176,13 @@ def _tile_pairs(tiles: DataFrame, max_distance: int) -> DataFrame:
     from all of the other bound the distance from below; for two single members that is exact.
     """
     variants = (
-        tiles.selectExpr("*", "explode(sequence(-1, width - 1)) AS wildcard")
-        .where("wildcard < 0 OR shiftrightunsigned(tile.bits, wildcard) & 1 = 1")
+        tiles.selectExpr("*", "explode(sequence(low - 1, high)) AS wildcard")
+        .where("wildcard < low OR shiftrightunsigned(tile.bits, wildcard) & 1 = 1")
         .selectExpr(
             "tile AS left_tile",
             "in_all AS left_all",
             "in_any AS left_any",
-            "IF(wildcard < 0, tile.bits, tile.bits ^ shiftleft(1L, wildcard)) AS variant",
+            "IF(wildcard < low, tile.bits, tile.bits ^ shiftleft(1L, wildcard)) AS variant",
         )
     )
     matching = F.expr(

@@ -36,8 +36,11 @@ def test_fingerprints_and_components_equal_brute_force(spark):
     assert len(set(groups)) < len(set(fingerprints))
 
 
-@pytest.mark.parametrize("distance", [0, 1, 4, 5])
-def test_no_link_is_lost_in_chains_crowds_and_pairs_at_the_limit(spark, spread_out, distance):
+# In the last case the segments are so short that every value is common, and they are refined.
+@pytest.mark.parametrize(("distance", "tile_size"), [(0, 16), (1, 16), (4, 16), (5, 16), (14, 2)])
+def test_no_link_is_lost_in_chains_crowds_and_pairs_at_the_limit(
+    spark, spread_out, distance, tile_size
+):
     dice = random.Random(distance)
 
     def flipped(value, bits, among=range(64)):
@@ -51,7 +54,7 @@ def test_no_link_is_lost_in_chains_crowds_and_pairs_at_the_limit(spark, spread_o
     values = list(dict.fromkeys(values))
 
     given = table(spark, {"doc_id": "int", "fingerprint": "bigint"}, enumerate(signed(values)))
-    found = in_order(fingerprint_roots(given, distance, tile_size=16))
+    found = in_order(fingerprint_roots(given, distance, tile_size))
     assert as_partition(row["root"] for row in found) == plain.components(values, distance)
 
 
