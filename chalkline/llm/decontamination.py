@@ -6,6 +6,7 @@ search it for the benchmark's phrases. Matching is exact, and the corpus is not
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -74,15 +75,17 @@ def remove_spans(found: DataFrame) -> DataFrame:
     """Cut the ``spans`` of ``find_overlap`` out of ``text``. A null text stays null."""
     spans = F.col("spans")
 
-    def outside(characters: Column) -> Column:
+    def outside(encoded: Column) -> Column:
         def gap(number: Column) -> Column:
-            start = F.coalesce(F.get(spans, number - 1)["end"], F.lit(0))
-            end = F.coalesce(F.get(spans, number)["start"], F.size(characters))
-            return F.slice(characters, (start + 1).cast("int"), (end - start).cast("int"))
+            start = F.coalesce(4 * F.get(spans, number - 1)["end"], F.lit(0))
+            end = F.coalesce(4 * F.get(spans, number)["start"], F.length(encoded))
+            piece = F.substring(encoded, start + 1, end - start)
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
-        return F.array_join(F.flatten(F.transform(places(F.size(spans) + 1), gap)), "")
+        return F.array_join(F.transform(places(F.size(spans) + 1), gap), "")
 
-    rest = let(F.split("text", ""), outside)
+    # With four bytes to every code point, a cut costs the same anywhere in the text.
+    rest = let(F.encode("text", "UTF-32"), outside)
     return found.withColumn("text", F.when(F.size(spans) > 0, rest).otherwise(F.col("text")))
 
 

@@ -213,12 +213,16 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) ->
 
 def _draw_sequences(tagged: DataFrame, training: Training) -> DataFrame:
     width = training.sequence_tokens
-    pieces = F.transform(
-        places(F.ceil(F.size("tokens") / width).cast("int")),
-        lambda number: F.struct(
-            *(F.slice(name, number * width + 1, width).alias(name) for name in ("tokens", "tags"))
-        ),
-    )
+
+    def piece(number: Column) -> Column:
+        # Inside a lambda, ``slice`` would copy the whole array for every piece.
+        own = F.sequence(number * width, F.least((number + 1) * width, F.size("tokens")) - 1)
+        return F.struct(
+            F.transform(own, lambda at: F.get("tokens", at)).alias("tokens"),
+            F.transform(own, lambda at: F.get("tags", at)).alias("tags"),
+        )
+
+    pieces = F.transform(places(F.ceil(F.size("tokens") / width).cast("int")), piece)
     lot = F.xxhash64(F.lit(training.seed), "tokens", "tags")
     sequences = checkpoint(tagged.select(F.inline(pieces)).distinct().withColumn("lot", lot))
 
