@@ -208,11 +208,11 @@ class Detector:
     def __init__(self, given_names: Sequence[Sequence[str]]):
         self._given = frozenset(chain.from_iterable(given_names))
         names = "|".join(re.escape(name.title()) for name in sorted(self._given)) or _TITLES
-        word = r"[^\W\d_]{2,}(?:-[^\W\d_]{2,})?"
-        self._word = re.compile(rf"\b{word}\b")
-        self._person = re.compile(rf"\b(?=(?:(?:{_TITLES})\.?|({names})) ({word})\b)")
-        self.triggers = [kind.trigger for kind in PATTERN_KINDS]
-        self.triggers.append(rf"(?:(?:{_TITLES})\.?|{names}) \p{{Lu}}")
+        word = rf"\b(?!(?:{_TITLES})\b)[^\W\d_]{{2,64}}\b"
+        self._word = re.compile(word)
+        opening = rf"(?:(?:{_TITLES})\.?|({names})) "
+        self._person = re.compile(rf"\b(?={opening}({word})(?:[ -]({word}))?)")
+        self.triggers = [*(kind.trigger for kind in PATTERN_KINDS), opening + r"\p{Lu}"]
 
     def mentions(self, text: str, triggered: Sequence[bool]) -> list[Mention]:
         """Start, end, kind and canonical value of each mention, given which triggers match."""
@@ -233,7 +233,7 @@ class Detector:
     def _names(self, text: str) -> list[Mention]:
         """Once a person is named in full or by title, each part counts wherever it stands."""
         named = (match.groups() for match in self._person.finditer(text) if match[2][0].isupper())
-        parts = {SURNAME.canonical(part) for part in chain.from_iterable(named) if part}
+        parts = {SURNAME.canonical(part) for part in chain(*named) if part and part[0].isupper()}
         return [
             (*match.span(), GIVEN_NAME if value in self._given else SURNAME, value)
             for match in self._word.finditer(text)

@@ -60,6 +60,13 @@ def test_names_keep_gender_and_script(spark):
         assert first not in text and last not in text
 
 
+def test_titles_stay_and_every_part_of_a_longer_name_goes(spark):
+    given = texts(spark, ["Herr Dr. Lorz-Quandt met John Quincy Birch, the Birch-led team said."])
+    text = replace_personal_data(given, KEYED).first().text
+    assert re.fullmatch(r"Herr Dr\. \w+-\w+ met \w+ \w+ (\w+), the \1-led team said\.", text)
+    assert not re.search("Lorz|Quandt|John|Quincy|Birch", text)
+
+
 def test_all_spellings_of_an_entity_get_one_surrogate_in_every_document(spark):
     first, second = replacements(
         spark,
