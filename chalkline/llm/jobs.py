@@ -48,8 +48,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, in enough partitions for work on their texts."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    sizes = docs.select("_metadata.file_size").take(1) if len(docs.inputFiles()) == 1 else []
-    is_small = any(row.file_size <= _SMALL_FILE_BYTES for row in sizes)
+    if len(docs.inputFiles()) != 1:
+        return docs
+    sizes = docs.select(docs.metadataColumn("_metadata")["file_size"]).take(1)
+    is_small = any(size <= _SMALL_FILE_BYTES for (size,) in sizes)
     return docs.repartition(spark.sparkContext.defaultParallelism) if is_small else docs
 
 
@@ -179,3 +181,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         "failed_rules",
     )
+
+
+JOBS = (
+    source_mix,
+    document_languages,
+    pseudonymised_documents,
+    toxicity_scores,
+    secret_findings,
+    shard_assignments,
+    benchmark_overlap,
+    licence_findings,
+    near_duplicates,
+    quality_verdicts,
+)

@@ -86,8 +86,8 @@ def in_order(result: DataFrame) -> list[dict]:
 
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
     """The documents with extra columns, each "own", named like results and working columns."""
-    names = """_work0 _WORK1 row plan size Score spans count shard fingerprint text_hash lot place
-        tie cut rules bytes step stratum toxic quality item_id entity licence a.b `x`""".split()
+    names = """_work0 _WORK1 _metadata row plan size Score spans count shard fingerprint text_hash
+        lot place tie cut rules bytes step stratum toxic quality item_id licence a.b `x`""".split()
     return docs.select("*", *(F.lit("own").alias(name) for name in names))
 
 

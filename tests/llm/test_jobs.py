@@ -7,6 +7,7 @@ import zlib
 import pandas as pd
 import pytest
 
+from chalkline.llm import __main__ as command
 from chalkline.llm import jobs
 from tests.llm import plain
 from tests.llm.corpus import (
@@ -21,15 +22,6 @@ from tests.llm.corpus import (
 from tests.support import exact_auc, rows
 
 NATIVE_JOBS = [jobs.secret_findings, jobs.licence_findings, jobs.quality_verdicts]
-JOBS = NATIVE_JOBS + [
-    jobs.source_mix,
-    jobs.document_languages,
-    jobs.pseudonymised_documents,
-    jobs.toxicity_scores,
-    jobs.shard_assignments,
-    jobs.benchmark_overlap,
-    jobs.near_duplicates,
-]
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +62,7 @@ def remainders(docs, divisor):
     return docs.index.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % divisor)
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", jobs.JOBS)
 def test_odd_rows_each_get_a_result_and_empty_tables_none(spark, odd_corpus, empty_corpus, job):
     found, nothing = job(spark, odd_corpus), job(spark, empty_corpus)
     assert sorted(found.toArrow()["doc_id"].to_pylist(), key=str) == sorted(
@@ -85,6 +77,13 @@ def test_native_jobs_start_no_python_worker(spark, odd_corpus, monkeypatch, job)
     assert len(job(spark, odd_corpus).collect()) == len(ODD_ROWS)
 
 
+def test_the_command_line_stores_result_and_slot_map(spark, odd_corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr(command, "build_session", lambda master: spark)
+    command.main(["shard_assignments", "--data", odd_corpus, "--output", str(tmp_path)])
+    assert spark.read.parquet(f"{tmp_path}/results/shard_assignments/v*").count() == len(ODD_ROWS)
+    assert (tmp_path / "slot_map/v000001-16-shards").is_dir()
+
+
 def test_source_mix(run):
     docs, found = run(jobs.source_mix)
     sizes = docs.text.map(lambda text: len(plain.words(text)))
