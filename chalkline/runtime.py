@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 GROUP_LIMIT_SETTING = "spark.chalkline.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 1_000_000
+_RUNAWAY_BYTES = 10**60
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -72,7 +73,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    return _without_runaway_estimate(rows.checkpoint())
 
 
 def checkpoint_measured(rows: DataFrame, aggregate: str = "count(*)") -> tuple[DataFrame, Any]:
@@ -80,3 +81,17 @@ def checkpoint_measured(rows: DataFrame, aggregate: str = "count(*)") -> tuple[D
     observation = Observation()
     saved = checkpoint(rows.observe(observation, F.expr(f"{aggregate} AS value")))
     return saved, observation.get["value"]
+
+
+def _without_runaway_estimate(saved: DataFrame) -> DataFrame:
+    """Make Spark forget a checkpoint's estimated size once that has lost all meaning.
+
+    A checkpoint inherits the estimate of its plan, and a join multiplies those of its sides. In a
+    loop, the number of digits can double with every step, until planning outlasts the work.
+    """
+    execution = saved._jdf.queryExecution()
+    if execution.analyzed().stats().sizeInBytes() < _RUNAWAY_BYTES:
+        return saved
+    session = saved.sparkSession._jsparkSession
+    plain = session.internalCreateDataFrame(execution.toRdd(), saved._jdf.schema(), False)
+    return DataFrame(plain, saved.sparkSession)

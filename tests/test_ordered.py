@@ -7,6 +7,7 @@ import pytest
 
 from chalkline.operators.ordered import OrderedGroups, as_of_join
 from chalkline.operators.skew import SLICE, by_group_size
+from chalkline.runtime import checkpoint
 from tests.builders import frame
 from tests.support import rows
 
@@ -76,3 +77,10 @@ def test_only_oversized_groups_take_the_distributed_way(spark, limit_groups):
         ("b", "cluster", 4),
         ("c", "task", 1),
     ]
+
+
+def test_a_long_loop_of_self_joins_does_not_choke_on_its_size_estimate(spark):
+    numbers = spark.range(0, 3, 1, 1)
+    for _ in range(30):
+        numbers = checkpoint(numbers.join(numbers, "id"))
+    assert numbers.count() == 3
