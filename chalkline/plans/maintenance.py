@@ -23,9 +23,9 @@ from chalkline.sources.keyed_table import KeyedTable
 _ORIGINAL = "original"
 _MODEL_INPUTS = [f"double({name}) AS {name}" for name in FEATURES]
 _BATCH_SPAN = {"first_batch": "int", "last_batch": "int"}
-# A batch's row count and checksum. Rows are hashed as JSON, since a hash of columns skips nulls.
-_ROW_HASH = f"CAST(xxhash64(to_json(struct({', '.join(FEATURE_INPUTS)}))) AS decimal(28))"
-_CONTENT = f"count(*) || '-' || hex(xxhash64(sum({_ROW_HASH})))"
+# A batch's row count and checksum. A hash skips nulls, so it is also told where they are.
+_ROW_HASH = f"xxhash64({', '.join(f'{name}, isnull({name})' for name in FEATURE_INPUTS)})"
+_CONTENT = f"count(*) || '-' || hex(xxhash64(sum(CAST({_ROW_HASH} AS decimal(28)))))"
 
 
 def merge_play_revisions(
