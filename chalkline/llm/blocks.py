@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Callable, Iterator
 
@@ -45,6 +46,15 @@ def block_udf(
     return F.arrow_udf(over_blocks, layout)
 
 
+def pieces(block: Block, piece_bytes: int = 1 << 20) -> Iterator[Block]:
+    """The block itself or, if it is one very long text, that text cut at white space."""
+    start, space = 0, re.compile(rb"\s")
+    while len(block) == 1 and (cut := space.search(block[0], start + piece_bytes)):
+        yield [block[0][start : cut.start()]]
+        start = cut.start()
+    yield [block[0][start:], *block[1:]]
+
+
 def folded_characters(block: Block, categories: str) -> tuple[np.ndarray, np.ndarray]:
     """The block's code points in lower case, and where each text starts, followed by the end.
 

@@ -17,7 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.llm.blocks import Block, block_udf, folded_characters, records, scramble, text_blocks
+from chalkline.llm.blocks import (
+    Block,
+    block_udf,
+    folded_characters,
+    pieces,
+    records,
+    scramble,
+    text_blocks,
+)
 from chalkline.llm.columns import with_fields
 from chalkline.runtime import checkpoint
 
@@ -148,6 +156,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _count_trigrams(block: Block, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Trigrams, owners and counts, given each text's owner. Words are parted by one blank."""
+    parts = [_count_in_piece(piece, owners) for piece in pieces(block)]
+    if len(parts) == 1:
+        return parts[0]
+    trigrams, owners, counts = map(np.concatenate, zip(*parts))
+    distinct, numbers = np.unique(trigrams, return_inverse=True)
+    return distinct, owners[: len(distinct)], np.bincount(numbers, counts).astype(np.int64)
+
+
+def _count_in_piece(block: Block, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     codes, bounds = folded_characters(block, "LM")
     wanted = codes != 0
     wanted[1:] |= codes[:-1] != 0

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.values import named
-from chalkline.llm.blocks import Block, block_udf
+from chalkline.llm.blocks import Block, block_udf, pieces
 from chalkline.llm.columns import look_up
 from chalkline.llm.components import CHUNK_LINKS, LINK_LAYOUT, component_roots, spanning_links
 from chalkline.operators.skew import join_summary
@@ -38,13 +38,19 @@ def fingerprint(shingle_words: int = 4) -> Column:
     and one without any has the fingerprint 0.
     """
 
-    def of_text(text: bytes) -> bytes:
-        words = text.lower().split()
-        shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
-        shingles = map(b" ".join, zip(*shifted))
+    def votes(words: list[bytes], width: int) -> np.ndarray:
+        shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-        return np.packbits(votes > len(hashes) // 2).tobytes()
+        ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
+        return 2 * ones - len(hashes)
+
+    def of_text(text: bytes) -> bytes:
+        lead, words, count = 0, [], 0
+        for (piece,) in pieces([text]):
+            fresh = piece.lower().split()
+            words = words[max(0, len(words) - shingle_words + 1) :] + fresh
+            lead, count = lead + votes(words, shingle_words), count + len(fresh)
+        return np.packbits((lead if count >= shingle_words else votes(words, count)) > 0).tobytes()
 
     def of_block(block: Block) -> pa.Array:
         return pa.array(np.frombuffer(b"".join(map(of_text, block)), np.int64))
@@ -150,12 +156,12 @@ def _tiles(fingerprints: DataFrame, keys: Sequence[tuple[range, int]], tile_size
 
     A tile also has the bits that are set ``in_all`` of its members, and those set ``in_any``.
     """
-    pieces = ", ".join(
+    keyed = ", ".join(
         f"struct({number} AS segment, {segment[0]} AS low, {segment[-1]} AS high, "
         f"fingerprint & {np.uint64(mask).view(np.int64)}L AS bits)"
         for number, (segment, mask) in enumerate(keys)
     )
-    cut = fingerprints.selectExpr("fingerprint", f"inline(array({pieces}))")
+    cut = fingerprints.selectExpr("fingerprint", f"inline(array({keyed}))")
     common = cut.groupBy("segment", "bits").count().where(f"count > {tile_size}")
     cut, crowd = look_up(cut, common, segment=F.col("segment"), bits=F.col("bits"))
     part = f"int(pmod(xxhash64(fingerprint), ceil(nvl({crowd}.count, 1) / {tile_size}))) AS part"

@@ -22,6 +22,7 @@ from chalkline.llm.blocks import (
     folded_characters,
     lists,
     offsets,
+    pieces,
     records,
     runs,
     scramble,
@@ -214,17 +215,17 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) ->
 def _draw_sequences(tagged: DataFrame, training: Training) -> DataFrame:
     width = training.sequence_tokens
 
-    def piece(number: Column) -> Column:
-        # Inside a lambda, ``slice`` would copy the whole array for every piece.
+    def sequence(number: Column) -> Column:
+        # Inside a lambda, ``slice`` would copy the whole array for every sequence.
         own = F.sequence(number * width, F.least((number + 1) * width, F.size("tokens")) - 1)
         return F.struct(
             F.transform(own, lambda at: F.get("tokens", at)).alias("tokens"),
             F.transform(own, lambda at: F.get("tags", at)).alias("tags"),
         )
 
-    pieces = F.transform(places(F.ceil(F.size("tokens") / width).cast("int")), piece)
+    cut = F.transform(places(F.ceil(F.size("tokens") / width).cast("int")), sequence)
     lot = F.xxhash64(F.lit(training.seed), "tokens", "tags")
-    sequences = checkpoint(tagged.select(F.inline(pieces)).distinct().withColumn("lot", lot))
+    sequences = checkpoint(tagged.select(F.inline(cut)).distinct().withColumn("lot", lot))
 
     def drawn(rows: DataFrame) -> DataFrame:
         return rows.orderBy("lot").limit(training.max_sequences)
@@ -286,23 +287,25 @@ def _with_neighbours(hashes: np.ndarray, is_first: np.ndarray) -> np.ndarray:
 
 
 def _tag(tagger: ChainModel, block: Block) -> pa.Array:
-    codes, bounds = folded_characters(block, _TOKEN_CATEGORIES)
-    starts, ends = runs(codes != 0)
-    texts = np.searchsorted(bounds, starts, side="right") - 1
-    is_first = np.diff(texts, prepend=-1) != 0
-    features = _with_neighbours(_word_hashes(codes, starts, ends), is_first)
-    chances = tagger.marginals(features, is_first)
-
-    is_toxic = chances >= 0.5
-    evidence = np.bincount(texts, chances * is_toxic, len(block)).astype(float)
-    np.maximum.at(evidence, texts, chances)
-    continues = is_toxic & np.roll(is_toxic, 1) & ~is_first
-    firsts = np.flatnonzero(is_toxic & ~continues)
-    lasts = np.flatnonzero(is_toxic & ~np.roll(continues, -1))
-    origins = bounds[texts[firsts]] + 1
-    spans = records(
-        start=starts[firsts] - origins,
-        end=ends[lasts] - origins,
-        probability=np.maximum.reduceat(chances, firsts),
-    )
-    return records(evidence=evidence, spans=lists(spans, texts[firsts], len(block)))
+    mass, peak, found, done = np.zeros(len(block)), np.zeros(len(block)), [], 0
+    for piece in pieces(block):
+        codes, bounds = folded_characters(piece, _TOKEN_CATEGORIES)
+        starts, ends = runs(codes != 0)
+        texts = np.searchsorted(bounds, starts, side="right") - 1
+        is_first = np.diff(texts, prepend=-1) != 0
+        features = _with_neighbours(_word_hashes(codes, starts, ends), is_first)
+        chances = tagger.marginals(features, is_first)
+
+        is_toxic = chances >= 0.5
+        mass += np.bincount(texts, chances * is_toxic, len(block))
+        np.maximum.at(peak, texts, chances)
+        continues = is_toxic & np.roll(is_toxic, 1) & ~is_first
+        firsts = np.flatnonzero(is_toxic & ~continues)
+        lasts = np.flatnonzero(is_toxic & ~np.roll(continues, -1))
+        shift, highest = done - bounds[texts[firsts]] - 1, np.maximum.reduceat(chances, firsts)
+        found.append((texts[firsts], starts[firsts] + shift, ends[lasts] + shift, highest))
+        done += len(codes) - 2
+
+    owners, starts, ends, highest = map(np.concatenate, zip(*found))
+    spans = lists(records(start=starts, end=ends, probability=highest), owners, len(block))
+    return records(evidence=np.maximum(mass, peak), spans=spans)

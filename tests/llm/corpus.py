@@ -44,6 +44,7 @@ def insulting(seed: object, words: int = 80) -> str:
     return " ".join(text)
 
 
+# Over a megabyte, so that it is read in pieces.
 LONG_TEXT = prose("long", 150_000)
 # Nulls in every column, empty and long texts, an id with two texts, and repeated rows.
 ODD_ROWS = [
