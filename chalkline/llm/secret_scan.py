@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.functions.values import named
 from chalkline.llm.columns import let, look_up, whole_text, with_fields
 from chalkline.llm.trigram_queries import TrigramQuery, required_trigrams
 
@@ -96,8 +97,9 @@ def candidate_documents(index: DataFrame, queries: Mapping[int, TrigramQuery]) -
 def find_secrets(
     docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each, by start and then by rule.
+    """Add ``secrets``: each match's ``kind``, ``start`` and ``end``, by start and then by rule.
 
+    A match's ``secret_start`` is where the part to be redacted begins, after any name or prefix.
     ``index`` is a stored ``trigram_index`` of the documents; without one, the postings are built on
     the way. Null and empty texts have no secrets. Spans of different rules may overlap. Rows with
     the same id, or a null one, share their postings, but each is verified on its own text.
@@ -121,20 +123,24 @@ def find_secrets(
 def _spans(number: int, rule: SecretRule) -> Column:
     """A rule's secrets in a text with a match. Gaps and matches alternate, and so give offsets."""
     text, pattern = whole_text(), F.lit(rule.pattern)
-    strides = F.zip_with(
-        F.split(text, rule.pattern),
+    measured = F.zip_with(
         F.regexp_extract_all(text, pattern, 0),
-        lambda gap, match: F.length(gap) + F.length(match),
+        F.regexp_extract_all(text, pattern, rule.group),
+        lambda match, secret: F.struct(*named(match=F.length(match), secret=F.length(secret))),
     )
 
-    def sortable(end: Column, secret: Column) -> Column:
-        start = (end - F.length(secret)).alias("start")
-        span = F.struct(F.lit(rule.kind).alias("kind"), start, end.alias("end")).alias("span")
-        is_long_enough = F.length(secret) >= rule.min_length
-        return F.when(is_long_enough, F.struct(start, F.lit(number).alias("rule"), span))
+    def sortable(lengths: Column, end: Column) -> Column:
+        start, secret_start = end - lengths["match"], end - lengths["secret"]
+        span = named(kind=F.lit(rule.kind), start=start, end=end, secret_start=secret_start)
+        entry = F.struct(*named(start=start, rule=F.lit(number), span=F.struct(*span)))
+        return F.when(lengths["secret"] >= rule.min_length, entry)
 
-    secrets = F.regexp_extract_all(text, pattern, rule.group)
-    return F.array_compact(F.zip_with(let(strides, _running_sums), secrets, sortable))
+    def located(matches: Column) -> Column:
+        gaps = F.split(text, rule.pattern)
+        strides = F.zip_with(gaps, matches, lambda gap, lengths: F.length(gap) + lengths["match"])
+        return F.zip_with(matches, let(strides, _running_sums), sortable)
+
+    return F.array_compact(let(measured, located))
 
 
 def _running_sums(values: Column) -> Column:

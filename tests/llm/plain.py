@@ -76,9 +76,9 @@ def overlaps(
 
 
 def secrets(text: str | None) -> list[tuple[str, int, int]]:
-    """The kind, start and end of the generic secrets, by start."""
+    """The kind, start and end of the matches of the generic rules, by start."""
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in _SECRETS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -77,6 +77,13 @@ def test_native_jobs_start_no_python_worker(spark, odd_corpus, monkeypatch, job)
     assert len(job(spark, odd_corpus).collect()) == len(ODD_ROWS)
 
 
+@pytest.mark.parametrize("job", [jobs.benchmark_overlap, jobs.licence_findings, jobs.source_mix])
+def test_texts_are_scanned_once_in_the_last_pass_and_not_shuffled(spark, odd_corpus, capsys, job):
+    job(spark, odd_corpus).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and not re.search(r"\bExchange|NestedLoop", plan)
+
+
 def test_the_command_line_stores_result_and_slot_map(spark, odd_corpus, tmp_path, monkeypatch):
     monkeypatch.setattr(command, "build_session", lambda master: spark)
     command.main(["shard_assignments", "--data", odd_corpus, "--output", str(tmp_path)])

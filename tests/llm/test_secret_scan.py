@@ -17,8 +17,8 @@ PIECES = """token TOKEN Api_Key apikey passwd secret = : " ' AKIA AKIAAKIA ABCDE
     0123456789abcdef deadbeef é 😀 İ K ſecret . -""".split() + [" ", "\n"]
 
 
-def spans(row):
-    return [tuple(span.values()) for span in row["secrets"]]
+def spans(row, start="start"):
+    return [(span["kind"], span[start], span["end"]) for span in row["secrets"]]
 
 
 def admits(pattern, text):
@@ -85,7 +85,7 @@ def test_published_formats_add_spans(spark):
     frames = {"bearer": "Authorization: Bearer {}", "url_password": "db://me:{}@example.org"}
     given = [frames.get(kind, "é {} end").format(secret) for kind, secret in samples.items()]
     found = in_order(find_secrets(texts(spark, given)))
-    cut = [(kind, row["text"][start:end]) for row in found for kind, start, end in spans(row)]
+    cut = [(kind, row["text"][a:b]) for row in found for kind, a, b in spans(row, "secret_start")]
     assert cut == list(samples.items())
 
 
@@ -94,7 +94,7 @@ def test_indexed_rules_run_on_candidates_only_and_the_others_everywhere(spark, t
     trigram_index(docs.where("doc_id = 0")).write.parquet(f"{tmp_path}/index")
     rules = [SecretRule("pin", r"PIN (\d+)", group=1), SecretRule("number", r"\d{4}")]
     found = in_order(find_secrets(docs, rules, spark.read.parquet(f"{tmp_path}/index")))
-    assert list(map(spans, found)) == [[("pin", 4, 8), ("number", 4, 8)], [("number", 4, 8)]]
+    assert list(map(spans, found)) == [[("pin", 0, 8), ("number", 4, 8)], [("number", 4, 8)]]
     assert find_secrets(docs, rules[1:]).where("size(secrets) = 1").count() == 2
 
 
