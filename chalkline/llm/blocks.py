@@ -8,12 +8,24 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 Block = list[bytes]
 
-BLOCK_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 18
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, unless the session has chosen a size of its own.
+
+    Texts do fill Spark's default of 64 MB, and a task holds a batch several times outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
 
 
 def text_blocks(
@@ -43,6 +55,7 @@ def block_udf(
     def over_blocks(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(*block) for block in text_blocks(*columns, **bounds)])
 
+    limit_arrow_batches(SparkSession.active())
     return F.arrow_udf(over_blocks, layout)
 
 

@@ -21,6 +21,7 @@ from chalkline.llm.blocks import (
     Block,
     block_udf,
     folded_characters,
+    limit_arrow_batches,
     pieces,
     records,
     scramble,
@@ -113,6 +114,7 @@ def fit_languages(examples: DataFrame, space: LetterSpace = LetterSpace()) -> La
             names = coded.dictionary.take(owners)
             yield pa.record_batch({"lang": names, "axis": axes, "value": sums.ravel()})
 
+    limit_arrow_batches(examples.sparkSession)
     counts = checkpoint(
         examples.selectExpr("string(lang) AS lang", "text")
         .where("lang IS NOT NULL")
