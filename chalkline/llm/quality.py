@@ -10,7 +10,7 @@ in sequence costs nothing, and a Bonferroni correction covers the strata.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -162,25 +162,34 @@ def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together; their hash leads only to make comparing cheap."""
+    """Windows are sorted as plain numbers first, and compared as text only where hashes recur."""
 
-    def window(at: Column) -> Column:
+    def hash_and_place(at: Column) -> Column:
+        return F.shiftleft(F.hash(words[at], words[at + 1], words[at + 2]).cast("long"), 32) + at
+
+    def spelt_out(key: Column) -> Column:
+        at = key.bitwiseAND(2**31 - 1).cast("int")
         wording = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
-        key = F.xxhash64(words[at], words[at + 1], words[at + 2])
-        return F.struct(key.alias("key"), wording.alias("wording"), at.alias("at"))
+        return F.struct(wording.alias("wording"), at.alias("at"))
 
-    def covered(ordered: Column) -> Column:
-        def both_windows(later: Column) -> Column:
-            starts = (ordered[later - back]["at"] for back in (0, 1))
-            return F.array(*(start + word for start in starts for word in range(3)))
+    keys = F.transform(places(F.size(words) - 2), hash_and_place)
+    suspects = _recurring(keys, lambda key: F.shiftright(key, 32))
+    repeats = _recurring(F.transform(suspects, spelt_out), lambda window: window["wording"])
+    covered = F.transform(repeats["at"], lambda at: F.array(at, at + 1, at + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
 
-        repeats = F.filter(
-            places(F.size(ordered)),
-            lambda at: ordered[at]["wording"] == F.get(ordered, at - 1)["wording"],
-        )
-        return F.size(F.array_distinct(F.flatten(F.transform(repeats, both_windows))))
 
-    return let(F.sort_array(F.transform(places(F.size(words) - 2), window)), covered)
+def _recurring(entries: Column, identity: Callable[[Column], Column]) -> Column:
+    """The entries that share their identity, by which they must sort, with another."""
+
+    def beside_a_twin(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            before, after = (identity(F.get(ordered, at + step)) for step in (-1, 1))
+            return (identity(entry) == before) | (identity(entry) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), beside_a_twin)
 
 
 def _step(share: Column, cutoff: float) -> Column:
