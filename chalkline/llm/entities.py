@@ -11,10 +11,11 @@ import hashlib
 import re
 import string
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from ipaddress import AddressValueError, IPv6Address
 from itertools import chain, repeat
 
-# Common given names, in groups of one script and gender.
+# Common given names, in groups of one script and gender. Latin ones with accents stand apart.
 GIVEN_NAMES = tuple(
     tuple(group.split())
     for group in (
@@ -28,10 +29,16 @@ GIVEN_NAMES = tuple(
         "александр алексей андрей владимир дмитрий иван михаил николай павел сергей",
         "αθηνά βασιλική δήμητρα ειρήνη ελένη κατερίνα μαρία σοφία",
         "αλέξανδρος βασίλης γιάννης γιώργος δημήτρης κώστας νίκος πέτρος",
+        "amélie cécile chloé françoise hélène inés lucía maría mónica sofía",
+        "andré andrés björn françois jérôme josé jürgen ramón raúl stéphane",
     )
 )
 # Forms of address that are followed by a name.
 _TITLES = "Dr|Frau|Herr|Madame|Miss|Mme|Monsieur|Mrs?|Ms|Prof|Señora?|Sra?|Госпожа|Господин"
+# What may stand before a surname, and is kept: initials, particles and elided articles.
+_LINKS = r"(?:[A-ZА-ЯΑ-Ω]\. ?){0,3}(?:(?:d[aeiu]|de[lnr]|l[ae]|v[ao]n) ){0,2}(?:[DOd]['’])?"
+# Words that end a street's name.
+_STREETS = "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St"
 # Endings of Russian and Greek surnames that tell the bearer's gender.
 _GENDERED_ENDING = re.compile(r"(?<=\w)(?:[оеё]ва?|ина?|ск(?:ий|ая)|ος|ου|ης|ας|η)$")
 # Characters that stand in for each other. A shape names a class by its first member.
@@ -44,6 +51,7 @@ _CLASSES = (
     "αεηιουω",
     "βγδζθκλμνξπρτφχ",
 )
+_HEX_DIGITS = "0123456789abcdef"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 
@@ -69,8 +77,21 @@ class Kind:
     def __init__(self, name: str, trigger: str = "", pattern: str = ""):
         self.name, self.trigger, self.pattern = name, trigger, re.compile(pattern)
 
-    def canonical(self, mention: str) -> str | None:
-        """The value that all spellings share, or None if the mention is not of this kind."""
+    def find(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """For each mention, where its match begins, and its own start and end."""
+        position = 0
+        while match := self.pattern.search(text, position):
+            position = match.start() + 1
+            if mention := self.valid_part(match["value"]):
+                position = match.start("value") + len(mention)
+                yield match.start(), match.start("value"), position
+
+    def valid_part(self, matched: str) -> str:
+        """As much of the match, from its start, as is of this kind: maybe nothing."""
+        return matched
+
+    def canonical(self, mention: str) -> str:
+        """The value that all spellings share."""
         return "".join(filter(str.isalnum, mention)).lower()
 
     def shape(self, value: str) -> str:
@@ -131,9 +152,13 @@ class CardNumber(Kind):
 class BankAccount(Kind):
     """An IBAN keeps its country and gets valid check digits."""
 
-    def canonical(self, mention: str) -> str | None:
-        value = super().canonical(mention)
-        return value if _mod_97(value[4:] + value[:4]) == 1 else None
+    def valid_part(self, matched: str) -> str:
+        """A following word in capitals or digits looks like one more group, but fails the check."""
+        while len(value := self.canonical(matched)) >= 15:
+            if _mod_97(value[4:] + value[:4]) == 1:
+                return matched
+            matched = matched.rpartition(" ")[0]
+        return ""
 
     def shape(self, value: str) -> str:
         return f"{_mask(value[4:])}|{value[:2]}"
@@ -155,6 +180,68 @@ class IpAddress(Word):
         return ".".join(str(dice.pick(options)) for options in choices)
 
 
+class Ipv6Address(Kind):
+    """An IPv6 address keeps its zero groups and the widths of the others while there is room."""
+
+    def valid_part(self, matched: str) -> str:
+        """Addresses with under three groups other than zero are more often names in code."""
+        closing_colons = len(matched) - len(matched.rstrip(":"))
+        mention = matched[:-1] if closing_colons % 2 else matched
+        try:
+            groups = self.canonical(mention).split(":")
+        except AddressValueError:
+            return ""
+        return mention if len(groups) - groups.count("0") >= 3 else ""
+
+    def canonical(self, mention: str) -> str:
+        return ":".join(f"{int(group, 16):x}" for group in IPv6Address(mention).exploded.split(":"))
+
+    def shape(self, value: str) -> str:
+        return ":".join("0" * len(group.lstrip("0")) for group in value.split(":")) + "|"
+
+    def draw(self, shape: str, dice: Dice, widening: int) -> str:
+        widths = (4 if widening else len(group) for group in shape[:-1].split(":"))
+        return ":".join(f"{dice.pick(range(16**width // 16, 16**width)):x}" for width in widths)
+
+    def render(self, mention: str, surrogate: str) -> str:
+        def padded(written: str, groups: list[str]) -> str:
+            widths = map(len, written.split(":"))
+            return ":".join(group.zfill(width) for width, group in zip(widths, groups) if width)
+
+        head, gap, tail = mention.partition("::")
+        groups = surrogate.split(":")
+        laid_out = padded(head, groups) + gap + padded(tail, groups[-1 - tail.count(":") :])
+        fitting = laid_out if self.canonical(laid_out) == surrogate else surrogate
+        return fitting.upper() if mention.isupper() else fitting
+
+
+class MacAddress(Kind):
+    """A hardware address stays hexadecimal."""
+
+    def shape(self, value: str) -> str:
+        return "|"
+
+    def draw(self, shape: str, dice: Dice, widening: int) -> str:
+        return "".join(dice.pick(_HEX_DIGITS) for _ in range(12))
+
+    def render(self, mention: str, surrogate: str) -> str:
+        return super().render(mention, surrogate.upper() if mention.isupper() else surrogate)
+
+
+class NationalPhone(Kind):
+    """A number dialled with a leading 0, which is no part of the value, has nine or ten digits."""
+
+    def valid_part(self, matched: str) -> str:
+        return matched if len(self.canonical(matched)) in (9, 10) else ""
+
+
+class StreetAddress(Word):
+    """A house number, which never begins with 0, and the street's own name."""
+
+    def draw(self, shape: str, dice: Dice, widening: int) -> str:
+        return dice.pick(string.digits[1:]) + super().draw(shape[1:], dice, widening)
+
+
 # Of two kinds that claim the same characters, the earlier one gets them.
 PATTERN_KINDS = (
     Email(
@@ -172,11 +259,22 @@ PATTERN_KINDS = (
         r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]",
         rf"(?=[0-9])(?<!\w)(?<![0-9]\.)(?P<value>(?:{_OCTET}\.){{3}}{_OCTET})(?!\w|\.[0-9])",
     ),
+    Ipv6Address(
+        "ipv6",
+        r":[0-9A-Fa-f]*:",
+        r"(?<!\w)(?<![0-9A-Fa-f:]:)(?P<value>(?:[0-9A-Fa-f]{0,4}:){2,8}[0-9A-Fa-f]{0,4})(?![\w:])",
+    ),
+    MacAddress(
+        "mac",
+        r"(?:[:-][0-9A-Fa-f]{2}){5}",
+        r"(?<!\w)(?<!\b[0-9A-Fa-f]{2}[:-])"
+        r"(?P<value>[0-9A-Fa-f]{2}(?:[:-][0-9A-Fa-f]{2}){5})(?![:-]?\w)",
+    ),
     CardNumber(
         "card",
         r"[0-9]{4}[ -]?[0-9]{4}",
         r"(?=[0-9])(?<![\w+])(?<![0-9][.,-])"
-        r"(?P<value>[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})\b",
+        r"(?P<value>[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})\b",
     ),
     Kind(
         "ssn",
@@ -195,6 +293,24 @@ PATTERN_KINDS = (
         r"\+(?:[17]|[0-9]{2,3}(?=[ .(-])|[0-9]{2})[ .-]?"
         r"(?P<value>(?:\([0-9]{1,4}\)[ .-]?)?[0-9](?:[ .-]?[0-9]){6,11})\b",
     ),
+    # Without brackets, dashes or a country code, a number counts only outside a row of others.
+    Kind(
+        "phone",
+        r"[0-9]{3} [0-9]{3} [0-9]{4}",
+        r"(?=[2-9])(?<!\w)(?<![0-9][ .,])(?P<value>(?:[2-9][0-9]{2} ){2}[0-9]{4})\b(?![ .,][0-9])",
+    ),
+    NationalPhone(
+        "phone",
+        r"0[1-9][0-9]{0,3}[ .-][0-9]{2}",
+        r"0(?<![\w+-]0)(?<![0-9][ .,]0)(?P<value>[1-9][0-9]{0,3}(?P<gap>[ .-])"
+        r"[0-9]{2,8}(?:(?P=gap)[0-9]{2,4}){0,3})\b(?![ .,:-][0-9])",
+    ),
+    StreetAddress(
+        "street",
+        rf"[a-z] (?:{_STREETS})\b",
+        r"(?=[1-9])(?<![\w.,])(?P<value>[0-9]{1,5}[A-Za-z]?(?: [A-Z][a-z]{1,30}){1,3})"
+        rf"(?= (?:{_STREETS})\b)",
+    ),
 )
 GIVEN_NAME, SURNAME = Word("given_name"), Surname("surname")
 KINDS = {kind.name: kind for kind in (*PATTERN_KINDS, GIVEN_NAME, SURNAME)}
@@ -210,22 +326,20 @@ class Detector:
         names = "|".join(re.escape(name.title()) for name in sorted(self._given)) or _TITLES
         word = rf"\b(?!(?:{_TITLES})\b)[^\W\d_]{{2,64}}\b"
         self._word = re.compile(word)
-        opening = rf"(?:(?:{_TITLES})\.?|({names})) "
-        self._person = re.compile(rf"\b(?={opening}({word})(?:[ -]({word}))?)")
+        opening = rf"(?:(?:{_TITLES})\.?|({names}))[ \xA0]{_LINKS}"
+        self._person = re.compile(rf"\b(?={opening}({word})(?:[ \xA0-]{_LINKS}({word}))?)")
         self.triggers = [*(kind.trigger for kind in PATTERN_KINDS), opening + r"\p{Lu}"]
 
     def mentions(self, text: str, triggered: Sequence[bool]) -> list[Mention]:
         """Start, end, kind and canonical value of each mention, given which triggers match."""
         found: list[Mention] = []
         for kind in (kind for kind, is_possible in zip(PATTERN_KINDS, triggered) if is_possible):
-
-            def claim(match: re.Match, kind: Kind = kind) -> str:
-                value = kind.canonical(match["value"])
-                if value:
-                    found.append((*match.span("value"), kind, value))
-                return "\n" * len(match[0]) if value else match[0]
-
-            text = kind.pattern.sub(claim, text)
+            unclaimed, done = [], 0
+            for opening, start, end in kind.find(text):
+                found.append((start, end, kind, kind.canonical(text[start:end])))
+                unclaimed += [text[done:opening], "\n" * (end - opening)]
+                done = end
+            text = "".join([*unclaimed, text[done:]])
         if triggered[-1]:
             found += self._names(text)
         return sorted(found, key=lambda mention: mention[0])

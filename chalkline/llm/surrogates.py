@@ -103,10 +103,11 @@ class Surrogates:
 def replace_personal_data(docs: DataFrame, surrogates: Surrogates) -> DataFrame:
     """Rewrite ``text``, and add ``surrogates``: the kind and new offsets of every replacement.
 
-    E-mail addresses, IBANs, IPv4 addresses, card, social security and phone numbers, and names are
-    replaced. Texts without any, null and empty ones included, stay as they are. Equal texts are
-    rewritten alike, whatever their ids. The result depends on the key and the corpus's entities,
-    not on the order of the rows. Where a format has too few free values, surrogates get longer.
+    Names, IBANs, card, social security and phone numbers, and e-mail, IP, hardware and street
+    addresses are replaced. Texts without any, null and empty ones included, stay as they are. Equal
+    texts are rewritten alike, whatever their ids. The result depends on the key and the corpus's
+    entities, not on the order of the rows. Where a format has too few free values, surrogates get
+    longer.
     """
     layout = "array<struct<entity: binary, kind: string, shape: string>>"
     text_hash = F.xxhash64("text")

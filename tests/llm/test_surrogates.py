@@ -11,7 +11,7 @@ from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, in_order, texts
 from tests.support import rows
 
 KEYED = Surrogates(b"made-up key for the tests")
-LATIN_WOMEN, LATIN_MEN, RUSSIAN_WOMEN, RUSSIAN_MEN, _, GREEK_MEN = GIVEN_NAMES
+LATIN_WOMEN, LATIN_MEN, RUSSIAN_WOMEN, RUSSIAN_MEN, _, GREEK_MEN, _, ACCENTED_MEN = GIVEN_NAMES
 
 
 def replacements(spark, given, surrogates=KEYED):
@@ -40,8 +40,12 @@ def test_every_kind_is_replaced_by_a_valid_value_of_the_same_format(spark):
         ("card", "4111111111111112"),
         ("ssn", "078-05-1120"),
         ("phone", "(202) 555-0143"),
+        ("phone", "202 555 0144"),
+        ("card", "3056 930902 5904"),
+        ("street", "48B Upper Quill"),
     ]
-    found = [only for (only,) in replacements(spark, [f"é😀 at {value}, ok" for _, value in real])]
+    given = [f"é😀 at {value}{' Road' * (kind == 'street')}, ok" for kind, value in real]
+    found = [only for (only,) in replacements(spark, given)]
     for (kind, value), (new_kind, new_value) in zip(real, found):
         assert (new_kind, layout(new_value)) == (kind, layout(value)) and new_value != value
     email, iban, address, valid_card, invalid_card, *_ = (value for _, value in found)
@@ -67,6 +71,55 @@ def test_titles_stay_and_every_part_of_a_longer_name_goes(spark):
     assert not re.search("Lorz|Quandt|John|Quincy|Birch", text)
 
 
+def test_initials_and_particles_do_not_hide_a_name(spark):
+    layouts = {
+        "John Q. Birch": r"\w+ Q\. \w{5}",
+        "Dr. J.R. Birch": r"Dr\. J\.R\. \w{5}",
+        "Mary O'Quill": r"\w+ O'\w{5}",
+        "Anna van der Lorz": r"\w+ van der \w{4}",
+        "Mme Quill de la Lorz": r"Mme \w{5} de la \w{4}",
+        "José\xa0Quíllez": rf"(?i:{'|'.join(ACCENTED_MEN)})\xa0\w{{7}}",
+    }
+    found = in_order(replace_personal_data(texts(spark, layouts), KEYED))
+    for row, (real, pattern) in zip(found, layouts.items(), strict=True):
+        assert re.fullmatch(pattern, row["text"])
+        assert set(re.findall(r"\w{4,}", real)).isdisjoint(re.findall(r"\w+", row["text"]))
+
+
+def test_an_iban_ends_before_words_that_look_like_more_of_it(spark):
+    real = "BE68 5390 0754 7034"
+    given = [real, f"{real} BIC", f"{real} 1000 EUR", f"{real} DE89 3704 0044 0532 0130 00"]
+    alone, *followed, pair = replacements(spark, given)
+    assert followed == [alone, alone] and pair[:1] == alone
+    assert [kind for kind, _ in pair] == ["iban", "iban"]
+
+
+def test_hexadecimal_addresses_stay_valid_and_the_same_in_every_spelling(spark):
+    real = ["2001:db8::8a2e:7", "2001:0DB8:0000:0000:0000:0000:8A2E:0007", "2001:db8:1::"]
+    real += ["00:00:5e:00:53:af", "00-00-5E-00-53-AF"]
+    found = [value for ((_, value),) in replacements(spark, [f"to {one}: ok" for one in real])]
+    assert [re.sub(r"\w", "x", value) for value in found] == [re.sub(r"\w", "x", v) for v in real]
+    short, long, other = map(ipaddress.IPv6Address, found[:3])
+    assert short == long != other and found[1].isupper() and set(found).isdisjoint(real)
+    assert re.fullmatch("[0-9a-f:]+", found[3]) and found[4] == found[3].upper().replace(":", "-")
+
+
+def test_a_phone_number_is_one_entity_with_a_trunk_zero_or_a_country_code(spark):
+    given = ["020 7946 0123", "+44 20 7946 0123", "01.99.00.45.67", "+33 1.99.00.45.67"]
+    london, from_abroad, paris, paris_from_abroad = replacements(spark, given)
+    assert london == from_abroad and paris == paris_from_abroad and london and paris
+
+
+def test_code_times_and_rows_of_numbers_are_not_personal(spark):
+    given = [
+        "std::vector, dead::beef and x[1::2] at 12:30:45 on 01.02.2024 10:15 or 01-02-2024",
+        "100 200 300 4000 5000 and 01 02 03 04 05 06 07",
+        "digest aa:bb:cc:dd:ee:ff:00:11:22:33 of ::1",
+        "Anna de facto crossed the Road",
+    ]
+    assert replacements(spark, given) == [[]] * len(given)
+
+
 def test_all_spellings_of_an_entity_get_one_surrogate_in_every_document(spark):
     first, second = replacements(
         spark,
