@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.llm.columns import let, places, whole_text, with_fields
-from chalkline.llm.licence_templates import FAMILIES, TEMPLATES, Template
+from chalkline.llm.licence_templates import EXTENSIONS, FAMILIES, TEMPLATES, Template
 
 # The templates become part of the plan, so their total length is bounded.
 MAX_TEMPLATE_CHARACTERS = 4_000_000
@@ -25,6 +25,8 @@ _MATCHES = "array<struct<licence: string, family: string, dice: double, start: i
 _BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"(?<=[.!?])\s")
 # Keeps the size bounds on the safe side of rounding errors.
 _SLACK = 1e-9
+# A reservation of rights belongs to a grant that begins within this many characters behind it.
+_NOTICE_GAP = 100
 
 
 def word_bigrams(text: Column) -> Column:
@@ -47,7 +49,8 @@ def find_licences(
     its nearest template if their coefficient reaches the threshold. ``licences`` has the best
     passage for each licence, with its offsets. The most restrictive family comes first, then the
     higher coefficient, the longer template and the smaller identifier; a tie between templates goes
-    the same way. Null, empty and unlicensed texts get an empty list and nulls.
+    the same way. Matches that are only part of another's notice come last, like the "All rights
+    reserved" above a grant. Null, empty and unlicensed texts get an empty list and nulls.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
@@ -73,7 +76,8 @@ def find_licences(
         return F.struct(*first, licences.alias("licences"))
 
     known = F.array_intersect(vocabulary, word_bigrams(whole_text()))
-    return with_fields(docs, let(let(let(known, possible), matches).cast(_MATCHES), summary))
+    declared = let(let(known, possible), matches).cast(_MATCHES)
+    return with_fields(docs, let(let(declared, _parts_last), summary))
 
 
 def _catalogue(spark: SparkSession, templates: Sequence[Template]) -> tuple[Column, Column]:
@@ -148,3 +152,20 @@ def _first_per_licence(ranked: Column) -> Column:
         F.array_distinct(names), lambda name: ranked[F.array_position(names, name) - 1]
     )
     return F.transform(firsts, placed)
+
+
+def _parts_last(matches: Column) -> Column:
+    """Move the matches that belong to another licence's notice to the end."""
+
+    def belongs_to(part: Column, whole: Column) -> Column:
+        is_part = (
+            (part["family"] == "reserved")
+            & (whole["family"] != "reserved")
+            & part["end"].between(whole["start"] - _NOTICE_GAP, whole["end"])
+        )
+        for base, extended in EXTENSIONS:
+            is_part |= (part["licence"] == base) & (whole["licence"] == extended)
+        return is_part
+
+    parts = F.filter(matches, lambda part: F.exists(matches, lambda whole: belongs_to(part, whole)))
+    return F.concat(F.array_except(matches, parts), parts)

@@ -36,8 +36,12 @@ _SOFTWARE = {
     "MPL-2.0": ("copyleft", "the Mozilla Public License, version 2.0"),
     "GPL-2.0": ("copyleft", "the GNU General Public License, version 2", "the GPLv2"),
     "GPL-3.0": ("copyleft", "the GNU General Public License, version 3", "the GPLv3"),
+    "LGPL-2.0": ("copyleft", "the GNU Library General Public License, version 2"),
+    "LGPL-2.1": ("copyleft", "the GNU Lesser General Public License, version 2.1"),
     "LGPL-3.0": ("copyleft", "the GNU Lesser General Public License, version 3"),
     "AGPL-3.0": ("copyleft", "the GNU Affero General Public License, version 3"),
+    "GFDL-1.2": ("copyleft", "the GNU Free Documentation License, version 1.2"),
+    "GFDL-1.3": ("copyleft", "the GNU Free Documentation License, version 1.3"),
 }
 # Creative Commons licences: the code, the family and the spelt-out terms.
 _COMMONS = (
@@ -48,15 +52,38 @@ _COMMONS = (
     ("BY-NC-SA", "non_commercial", "Attribution-NonCommercial-ShareAlike"),
     ("BY-NC-ND", "non_commercial", "Attribution-NonCommercial-NoDerivatives"),
 )
+_COMMONS_VERSIONS = {"2.0": "Generic", "3.0": "Unported", "4.0": "International"}
 _NAMES = _SOFTWARE | {
-    f"CC-{code}-4.0": (
+    f"CC-{code}-{version}": (
         family,
-        f"CC {code} 4.0",
-        f"a Creative Commons {terms} 4.0 International License",
+        f"CC {code} {version}",
+        f"a Creative Commons {terms} {version} {scope} License",
     )
     for code, family, terms in _COMMONS
+    for version, scope in _COMMONS_VERSIONS.items()
 }
 _OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
+# The usual footer of a wiki page.
+_FOOTERS = {
+    f"CC-{code}-{number}": f"Text is available under the Creative Commons {terms} {number} License"
+    for code, _, terms in _COMMONS
+    for number in _COMMONS_VERSIONS
+}
+
+# The headings of licences whose full text may come without the notice that applies it.
+_HEADINGS = {
+    "CC0-1.0": "CC0 1.0 Universal",
+    "Apache-2.0": "Apache License, Version 2.0, January 2004, http://www.apache.org/licenses/",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License, Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    "GFDL-1.2": "GNU Free Documentation License, Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3, 3 November 2008",
+}
 
 # The paragraphs by which licences grant their rights, as their stewards publish them.
 _GNU_GRANT = (
@@ -96,13 +123,22 @@ _GRANTS = {
     ),
     "GPL-2.0": _GNU_GRANT.format("General", 2),
     "GPL-3.0": _GNU_GRANT.format("General", 3),
+    "LGPL-2.0": _GNU_GRANT.format("Library General", 2).replace("program", "library"),
+    "LGPL-2.1": _GNU_GRANT.format("Lesser General", 2.1).replace("program", "library"),
     "LGPL-3.0": _GNU_GRANT.format("Lesser General", 3),
     "AGPL-3.0": _GNU_GRANT.format("Affero General", 3),
 }
 
+# Pairs of licences of which the second consists of the first and a further clause.
+EXTENSIONS = (("BSD-2-Clause", "BSD-3-Clause"),)
+
 TEMPLATES = (
     Template("LicenseRef-All-Rights-Reserved", "reserved", "All rights reserved."),
-    *(Template(licence, _NAMES[licence][0], text) for licence, text in _GRANTS.items()),
+    *(
+        Template(licence, _NAMES[licence][0], text)
+        for wordings in (_GRANTS, _HEADINGS, _FOOTERS)
+        for licence, text in wordings.items()
+    ),
     *(
         Template(licence, family, " ".join(wording))
         for licence, (family, *names) in _NAMES.items()
