@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Callable, Sequence
 from itertools import dropwhile
@@ -19,8 +18,8 @@ from chalkline.plans.upcoming import predict_from_store, publish_report
 from chalkline.runtime import output_folder
 from chalkline.schemas import FEATURES, PREDICTIONS, both_sides
 from chalkline.sources import odds_feed, stores
-from chalkline.sources.folders import VersionedFolder
-from chalkline.sources.tables import list_files
+from chalkline.sources.folders import VersionedFolder, run_label
+from chalkline.sources.tables import files_checksum
 
 logger = logging.getLogger(__name__)
 
@@ -75,20 +74,16 @@ def weekly_run(
     def report(label: str) -> None:
         publish_report(spark, folder, label)
 
-    def state_of(table: str, path: str | None) -> object:
-        files = list_files(spark, path or f"{data_dir}/{table}.parquet")
-        return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
-
-    def label_for(*inputs: object) -> str:
-        return f"{run_id}-{hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]}"
+    def state_of(table: str, path: str | None) -> int | None:
+        return files_checksum(spark, path or f"{data_dir}/{table}.parquet")
 
     def is_finished(stage: _Stage) -> bool:
-        outputs = (VersionedFolder(spark, f"{folder}/{name}").versions() for name in stage.outputs)
-        return all(versions and versions[-1].label == stage.label for versions in outputs)
+        outputs = (VersionedFolder(spark, f"{folder}/{name}") for name in stage.outputs)
+        return all(output.is_at(stage.label) for output in outputs)
 
-    history = label_for(sorted(set(seasons)), state_of("plays", plays_csv))
+    history = run_label(run_id, sorted(set(seasons)), state_of("plays", plays_csv))
     feed = state_of("odds_responses", odds_json), state_of("teams", teams_csv)
-    outlook = label_for(history, feed)
+    outlook = run_label(run_id, history, feed)
     stages = (
         _Stage(export, history, ["plays_csv"]),
         _Stage(build, history, ["features", "learning_curve", "model", "metrics"]),

@@ -8,6 +8,7 @@ is left to the storage's retention rules. A folder has one writer at a time.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Iterator
@@ -31,11 +32,17 @@ class Version(NamedTuple):
     path: str
 
 
+def run_label(run_id: str, *inputs: object) -> str:
+    """A label that is the same whenever a run of that name has inputs that print the same."""
+    return f"{run_id}-{hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]}"
+
+
 class VersionedFolder:
     """A folder of numbered versions on any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -43,6 +50,23 @@ class VersionedFolder:
         """The published versions, oldest first."""
         return self._published("v*")
 
+    def newest(self) -> Version | None:
+        """The last published version, if any. No older one is looked into."""
+        return next(filter(self.is_published, reversed(self.numbered())), None)
+
+    def is_at(self, label: str) -> bool:
+        """Whether the last published version has that label."""
+        newest = self.newest()
+        return newest is not None and newest.label == label
+
+    def numbered(self) -> list[Version]:
+        """All versions from one listing, oldest first, including any that were never finished."""
+        return self._parse(path.split("/")[-1] for path in self.matching(f"{self.path}/v*"))
+
+    def is_published(self, version: Version) -> bool:
+        """Whether the version is complete."""
+        return self._files.exists(self._hadoop_path(f"{version.path}/{_MARKER}"))
+
     def find(self, label: str) -> Version | None:
         """The newest published version with that label, if any."""
         candidates = self._published(f"v*-{label}")
@@ -50,10 +74,9 @@ class VersionedFolder:
 
     def current(self) -> str:
         """Where to read: the newest version, or the path itself if other tools wrote it."""
-        versions = self.versions()
-        if versions:
-            return versions[-1].path
-        if self.matching(f"{self.path}/{_STAGING}*") or self._numbered():
+        if newest := self.newest():
+            return newest.path
+        if self.matching(f"{self.path}/{_STAGING}*") or self.numbered():
             raise FileNotFoundError(f"No write to {self.path} has finished")
         return self.path
 
@@ -64,7 +87,7 @@ class VersionedFolder:
             raise ValueError(f"A label holds letters, digits, '.', '_' and '-' only: {label!r}")
         staging = f"{self.path}/{_STAGING}{uuid.uuid4().hex}"
         yield staging
-        number = 1 + max((version.number for version in self._numbered()), default=0)
+        number = 1 + max((version.number for version in self.numbered()), default=0)
         target = f"{self.path}/v{number:06d}-{label}"
         self.rename(staging, target)
         self._files.create(self._hadoop_path(f"{target}/{_MARKER}"), False).close()
@@ -72,16 +95,18 @@ class VersionedFolder:
     def matching(self, pattern: str) -> list[str]:
         """The files and folders whose whole path matches a glob."""
         found = self._files.globStatus(self._hadoop_path(pattern))
-        return [status.getPath().toString() for status in found or ()]
+        if not found:
+            return []
+        # One string crosses over from the JVM, instead of several calls for every path.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        return listed.mkString("\0").split("\0")
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a path that is not taken."""
         if not self._files.rename(self._hadoop_path(source), self._hadoop_path(target)):
             raise OSError(f"Could not rename {source} to {target}")
 
-    def _numbered(self) -> list[Version]:
-        return self._parse(path.split("/")[-1] for path in self.matching(f"{self.path}/v*"))
-
     def _published(self, pattern: str) -> list[Version]:
         markers = self.matching(f"{self.path}/{pattern}/{_MARKER}")
         return self._parse(marker.split("/")[-2] for marker in markers)

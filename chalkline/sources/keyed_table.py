@@ -128,12 +128,13 @@ class AppendedTable:
         return int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
 
     def _live_versions(self) -> list[Version]:
+        """The versions that no later merge covers, oldest first. The others are not looked into."""
         live: list[Version] = []
-        for version in self._folder.versions():
-            while live and _generation(live[-1]) < _generation(version):
-                live.pop()
-            live.append(version)
-        return live
+        for version in reversed(self._folder.numbered()):
+            is_covered = bool(live) and _generation(version) < _generation(live[-1])
+            if not is_covered and self._folder.is_published(version):
+                live.append(version)
+        return live[::-1]
 
 
 class KeyedTable(AppendedTable):

@@ -28,7 +28,7 @@ def write_table(
 
 def is_published(spark: SparkSession, path: str) -> bool:
     """Whether any write to the folder has finished."""
-    return bool(VersionedFolder(spark, path).versions())
+    return VersionedFolder(spark, path).newest() is not None
 
 
 def read_stored(

@@ -59,6 +59,12 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.load(path, "binaryFile", recursiveFileLookup=True).drop("content")
 
 
+def files_checksum(spark: SparkSession, path: str) -> int | None:
+    """A number that changes when a table's files are added, removed or written again."""
+    files = list_files(spark, path)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 def literal_table(
     spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: Schema
 ) -> DataFrame:

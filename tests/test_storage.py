@@ -79,6 +79,25 @@ def test_a_log_is_compacted_generation_by_generation(spark, tmp_path):
     assert len(stored.labels()) == 7 and len(stored.read().inputFiles()) == 3
 
 
+def test_only_live_versions_are_looked_into_and_an_unfinished_merge_covers_nothing(
+    spark, tmp_path, monkeypatch
+):
+    stored = AppendedTable(spark, str(tmp_path), PAIRS, compact_after=3)
+    for number in range(5):
+        stored.write(pairs(spark, (number, "kept")), f"batch-{number}")
+    (tmp_path / "v000007-compacted-2").mkdir()
+    opened, is_published = [], VersionedFolder.is_published
+
+    def recorded(folder, version):
+        opened.append(version.label)
+        return is_published(folder, version)
+
+    monkeypatch.setattr(VersionedFolder, "is_published", recorded)
+    assert rows(stored.read()) == [(number, "kept") for number in range(5)]
+    assert opened == ["compacted-2", "batch-4", "compacted-1"]
+    assert VersionedFolder(spark, tmp_path).is_at("batch-4")
+
+
 def test_matching_rows_come_from_their_own_buckets_even_if_the_setting_changes(
     spark, tmp_path, configure
 ):
