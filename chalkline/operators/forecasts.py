@@ -15,6 +15,8 @@ from chalkline.operators.ordered import as_of_join
 from chalkline.operators.sides import stack_sides
 from chalkline.schemas import SNAPSHOT_ORDER, both_sides
 
+OFFER_LANES = 3
+
 
 def read_probabilities(forecasts: DataFrame) -> DataFrame:
     """Replace the delivered text by ``home_prob``, null where it is not a plain probability."""
@@ -72,12 +74,23 @@ def scorecard(settled: DataFrame) -> DataFrame:
     )
 
 
-def forecast_offers(forecasts: DataFrame, snapshots: DataFrame) -> DataFrame:
+def forecast_offers(
+    forecasts: DataFrame, snapshots: DataFrame, lanes: int = OFFER_LANES
+) -> DataFrame:
     """The sides that a forecast rates above a price offered in the 24 hours after it.
 
     Works on two streams too. The join is by event and day, so a forecast meets only the snapshots
-    of two days rather than all that its event ever had.
+    of two days rather than all that its event ever had. Spark cannot split a hot key of a stream's
+    state, so each side is dealt into ``lanes`` by its id, and every pair of lanes is a key of its
+    own. That stores each row ``lanes`` times, and a stream must keep the number it began with.
     """
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_lane = f"int(pmod(xxhash64({own}_id), {lanes})) AS {own}_lane"
+        return rows.selectExpr("*", own_lane, f"explode(sequence(0, {lanes - 1})) AS {other}_lane")
+
+    if lanes < 1:
+        raise ValueError("There must be at least one lane")
     readable = read_probabilities(forecasts).where("home_prob IS NOT NULL").drop("forecaster")
     opinions = (
         readable.distinct()
@@ -85,7 +98,9 @@ def forecast_offers(forecasts: DataFrame, snapshots: DataFrame) -> DataFrame:
         .selectExpr("* EXCEPT (issue_date)", "explode(array(issue_date, issue_date + 1)) AS day")
     )
     prices = _prices(snapshots).distinct().withColumn("day", utc_date("fetched_at"))
-    met = opinions.join(prices, ["event_id", "day"]).where(
+    opinions = dealt(opinions, "forecast", "snapshot")
+    prices = dealt(prices, "snapshot", "forecast")
+    met = opinions.join(prices, ["event_id", "day", "forecast_lane", "snapshot_lane"]).where(
         f"unix_micros(fetched_at) - unix_micros(issued_at) BETWEEN 0 AND {86_400 * 10**6}"
     )
     sides = stack_sides(

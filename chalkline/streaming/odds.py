@@ -123,8 +123,10 @@ def live_edges(
     return StreamJob(listed, folder, score_responses, log.read)
 
 
-def forecast_offers(opinions: DataFrame, snapshots: DataFrame, folder: str) -> StreamJob:
+def forecast_offers(
+    opinions: DataFrame, snapshots: DataFrame, folder: str, lanes: int = forecasts.OFFER_LANES
+) -> StreamJob:
     """Log each positive edge as soon as both its forecast and its price have arrived."""
-    offers = forecasts.forecast_offers(opinions, snapshots)
+    offers = forecasts.forecast_offers(opinions, snapshots, lanes)
     log = AppendedTable(opinions.sparkSession, f"{folder}/offers", dict(offers.dtypes))
     return StreamJob(offers, folder, lambda batch, label: land(log, batch, label), log.read)

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from chalkline.operators import betting, fixtures, league, market, names
+from chalkline.operators import betting, fixtures, forecasts, league, market, names
 from tests.builders import NOON, OPENING_DAY, bookmaker, frame, play, results, table
 from tests.support import rows
 
@@ -54,6 +54,20 @@ def test_best_prices_go_to_the_smaller_name_and_ignore_a_bookmakers_second_entry
     ]
 
 
+def test_a_hot_event_is_spread_over_tasks_and_every_offer_is_found_once(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    fetched = [*range(-1, 26), 3]
+    prices = archive(spark, *(snapshot(at, at, ("a", 2.0, 2.0)) for at in fetched))
+    opinion = {"event_id": "e", "issued_at": hour(0), "stated_prob": "0.6"}
+    opinions = table(spark, "forecasts", [opinion | {"forecast_id": n} for n in [*range(30), 7]])
+    offers = forecasts.forecast_offers(opinions.repartition(2), prices.repartition(2))
+    wanted = [(number, at, "home") for number in range(30) for at in range(25)]
+    assert rows(offers, "forecast_id", "snapshot_id", "side") == wanted
+    loads = offers.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(load for _, load in loads.collect()) < len(wanted) / 2
+
+
 def test_margins_go_by_utc_month_and_an_even_count_has_the_mean_of_the_middle(spark):
     october = 22 * 24 + 12
     snapshots = [
