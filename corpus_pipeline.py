@@ -7,6 +7,8 @@ table stays empty. A null text counts as empty, and a null id or source as a val
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.llm import jobs
@@ -16,7 +18,12 @@ from chalkline.llm.sharding import arrange_shards
 from chalkline.llm.simhash import drop_near_duplicates
 from chalkline.llm.toxicity import drop_toxic
 from chalkline.runtime import output_folder
-from chalkline.sources.folders import VersionedFolder
+from chalkline.sources.folders import VersionedFolder, run_label
+from chalkline.sources.tables import files_checksum
+
+_INPUT_TABLES = ("documents", "labels", "benchmark")
+
+_log = logging.getLogger(__name__)
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,13 +60,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, publishing each result as Parquet for the next to read."""
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, run_id: str = "run"
+) -> DataFrame:
+    """Apply the stages to ``documents``, publishing each result as Parquet for the next to read.
+
+    Results are labelled with ``run_id`` and a digest of the input files. Run again on the same
+    output folder, the pipeline starts at the first stage that did not finish. Changed inputs or a
+    new ``run_id`` rebuild everything.
+    """
     root = output_folder(spark, output_dir)
-    docs = jobs.read_documents(spark, sf_dir)
+    inputs = (files_checksum(spark, f"{sf_dir}/{table}.parquet") for table in _INPUT_TABLES)
+    label = run_label(run_id, *inputs)
+    docs, is_finished = jobs.read_documents(spark, sf_dir), True
     for name, stage in STAGES:
         folder = VersionedFolder(spark, f"{root}/{name}")
-        with folder.publish() as staging:
-            stage(spark, docs, sf_dir).write.parquet(staging)
+        is_finished = is_finished and folder.is_at(label)
+        if not is_finished:
+            _log.info("%s: %s", label, name)
+            with folder.publish(label) as staging:
+                stage(spark, docs, sf_dir).write.parquet(staging)
         docs = spark.read.parquet(folder.current())
     return docs
