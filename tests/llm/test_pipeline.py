@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from tests.interruptions import run_with_stops
 from tests.llm import plain
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -56,6 +57,27 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, corp
     assert {shard for (shard,) in rows(sharded, "shard")} == set(range(16))
 
 
+def test_a_stopped_run_resumes_and_new_inputs_start_over(spark, tmp_path, monkeypatch):
+    data = write_tables(spark, tmp_path / "in", documents=[(1, "one")])
+    started = []
+
+    def stage_named(name):
+        def pass_on(spark, docs, sf_dir):
+            started.append(name)
+            return docs
+
+        return name, pass_on
+
+    def run(run_id="run"):
+        return corpus_pipeline.run(spark, data, f"{tmp_path}/out", run_id)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage_named("a"), stage_named("b")])
+    assert rows(run_with_stops(run, "run"), "doc_id") == [(1,)] and started == ["a", "b"]
+    documents(spark, [(2, "two")]).write.mode("append").parquet(f"{data}/documents.parquet")
+    assert rows(run(), "doc_id") == [(1,), (2,)] and started == ["a", "b"] * 2
+    assert run("again").count() == 2 and started == ["a", "b"] * 3
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_passes_odd_rows_and_clashing_columns_on_unchanged(spark, corpus, name, stage):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
