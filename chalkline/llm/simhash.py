@@ -6,11 +6,14 @@ the one-wildcard variants finds every such pair. The segments are twice as long
 exact matching needs, which leaves far fewer pairs that meet by chance.
 
 Equal fingerprints are searched once. Those that share a segment travel in tiles of bounded size,
-and verified links are thinned to a spanning forest before they leave the task.
+and verified links are thinned to a spanning forest before they leave the task. A crowd of near
+copies is not compared pair by pair: a pass of linear cost connects most of it, and further passes
+compare only what is not yet known to be connected, until no link can be missing.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from itertools import islice, repeat
 
@@ -28,6 +31,10 @@ from chalkline.operators.skew import join_summary
 from chalkline.runtime import checkpoint, checkpoint_measured
 
 _HASH_SEED = 42
+# How many tiles of another cell a tile meets in the first pass, and by what factor that then grows.
+_REACH = 4
+
+_log = logging.getLogger(__name__)
 
 
 def fingerprint(shingle_words: int = 4) -> Column:
@@ -103,12 +110,19 @@ def fingerprint_roots(
     if not 0 <= max_distance < 64:
         raise ValueError("The distance must be from 0 to 63 bits")
     fingerprints, count = checkpoint_measured(fingerprints)
-    tiles = checkpoint(_tiles(fingerprints, _keys(count, max_distance, tile_size), tile_size))
-    pairs = _tile_pairs(tiles.drop("members"), max_distance)
-    for side in ("left", "right"):
-        members = tiles.selectExpr(f"tile AS {side}_tile", f"members AS {side}_members")
-        pairs = pairs.join(members.hint("merge"), f"{side}_tile")
-    roots = component_roots(_verified_links(pairs, max_distance))
+    entries = _entries(fingerprints, _keys(count, max_distance, tile_size))
+    roots, reach = None, _REACH
+    while True:
+        tiles, most_parts = checkpoint_measured(_tiles(entries, tile_size), "nvl(max(parts), 0)")
+        meetings = _meetings(_cell_pairs(tiles, max_distance), tiles, reach)
+        links = _verified_links(meetings, max_distance)
+        roots = component_roots(links if roots is None else links.union(roots))
+        # A cell with no more tiles than the reach has met all of its neighbours in full.
+        crowded = tiles.where(F.col("parts") > reach)
+        if most_parts <= reach or _cell_pairs(crowded, max_distance).isEmpty():
+            break
+        _log.info("Cells of up to %d tiles need another pass", most_parts)
+        entries, reach = _by_family(crowded, roots, tile_size), reach * _REACH
     rooted = fingerprints.join(roots.hint("merge"), F.expr("fingerprint = node"), "left")
     return rooted.withColumn("root", F.coalesce("root", "fingerprint")).drop("node")
 
@@ -151,21 +165,44 @@ def _keys(count: int, max_distance: int, tile_size: int) -> list[tuple[range, in
     return keys
 
 
-def _tiles(fingerprints: DataFrame, keys: Sequence[tuple[range, int]], tile_size: int) -> DataFrame:
-    """The fingerprints by their bits under each key, with a common value dealt over many tiles.
-
-    A tile also has the bits that are set ``in_all`` of its members, and those set ``in_any``.
-    """
-    keyed = ", ".join(
+def _entries(fingerprints: DataFrame, keys: Sequence[tuple[range, int]]) -> DataFrame:
+    """Each fingerprint once per key, in the ``cell`` of all that have the same bits under it."""
+    cells = ", ".join(
         f"struct({number} AS segment, {segment[0]} AS low, {segment[-1]} AS high, "
-        f"fingerprint & {np.uint64(mask).view(np.int64)}L AS bits)"
+        f"fingerprint & {np.uint64(mask).view(np.int64)}L AS bits, bigint(NULL) AS family)"
         for number, (segment, mask) in enumerate(keys)
     )
-    cut = fingerprints.selectExpr("fingerprint", f"inline(array({keyed}))")
-    common = cut.groupBy("segment", "bits").count().where(f"count > {tile_size}")
-    cut, crowd = look_up(cut, common, segment=F.col("segment"), bits=F.col("bits"))
-    part = f"int(pmod(xxhash64(fingerprint), ceil(nvl({crowd}.count, 1) / {tile_size}))) AS part"
-    return cut.groupBy("low", "high", *named(tile=f"struct(segment, bits, {part})")).agg(
+    return fingerprints.selectExpr("fingerprint", f"explode(array({cells})) AS cell")
+
+
+def _by_family(tiles: DataFrame, roots: DataFrame, tile_size: int) -> DataFrame:
+    """The tiles' entries, where more than a tile of one component gets a cell to itself.
+
+    That cell's ``family`` is the component's root. The others share a cell without a family.
+    """
+    mixed = F.col("cell").withField("family", F.lit(None).cast("long"))
+    entries = checkpoint(
+        tiles.withColumn("cell", mixed)
+        .selectExpr("cell", "explode(members) AS fingerprint")
+        .join(roots.hint("merge"), F.expr("fingerprint = node"), "left")
+        .selectExpr("cell", "fingerprint", "nvl(root, fingerprint) AS root")
+    )
+    large = entries.groupBy("cell", "root").count().where(f"count > {tile_size}")
+    entries, family = look_up(entries, large, cell=F.col("cell"), root=F.col("root"))
+    cell = F.col("cell").withField("family", F.col(family)["root"])
+    return entries.select("fingerprint", cell.alias("cell"))
+
+
+def _tiles(entries: DataFrame, tile_size: int) -> DataFrame:
+    """The ``members`` of each cell, which are dealt over several ``parts`` if they are many.
+
+    A tile also has the bits that are set ``in_all`` of its members, and those set ``in_any``.
+    """
+    common = entries.groupBy("cell").count().where(f"count > {tile_size}")
+    entries, crowd = look_up(entries, common, cell=F.col("cell"))
+    parts = f"int(ceil(nvl({crowd}.count, 1) / {tile_size}))"
+    place = named(parts=parts, part=f"int(pmod(xxhash64(fingerprint), {parts}))")
+    return entries.groupBy("cell", *place).agg(
         *named(
             in_all="bit_and(fingerprint)",
             in_any="bit_or(fingerprint)",
@@ -174,30 +211,52 @@ def _tiles(fingerprints: DataFrame, keys: Sequence[tuple[range, int]], tile_size
     )
 
 
-def _tile_pairs(tiles: DataFrame, max_distance: int) -> DataFrame:
-    """Each pair of tiles whose segments differ in one bit at most and which may hold a link.
+def _cell_pairs(tiles: DataFrame, max_distance: int) -> DataFrame:
+    """Each pair of cells whose segments differ in one bit at most and which may hold a new link.
 
     The wildcard is written as 0. A segment is then its own variant for every bit that it lacks, and
-    needs one more variant for each bit that it has. Bits in which all members of one tile differ
+    needs one more variant for each bit that it has. Bits in which all members of one cell differ
     from all of the other bound the distance from below; for two single members that is exact.
     """
+    cells = tiles.groupBy("cell", "parts").agg(
+        *named(in_all="bit_and(in_all)", in_any="bit_or(in_any)")
+    )
     variants = (
-        tiles.selectExpr("*", "explode(sequence(low - 1, high)) AS wildcard")
-        .where("wildcard < low OR shiftrightunsigned(tile.bits, wildcard) & 1 = 1")
+        cells.selectExpr("*", "explode(sequence(cell.low - 1, cell.high)) AS wildcard")
+        .where("wildcard < cell.low OR shiftrightunsigned(cell.bits, wildcard) & 1 = 1")
         .selectExpr(
-            "tile AS left_tile",
-            "in_all AS left_all",
-            "in_any AS left_any",
-            "IF(wildcard < low, tile.bits, tile.bits ^ shiftleft(1L, wildcard)) AS variant",
+            *(f"{name} AS other_{name}" for name in cells.columns),
+            "IF(wildcard < cell.low, cell.bits, cell.bits ^ shiftleft(1L, wildcard)) AS variant",
         )
     )
     matching = F.expr(
-        f"""left_tile.segment = tile.segment AND variant = tile.bits
-        AND (left_tile.bits != variant OR left_tile.part >= tile.part)
-        AND (left_tile != tile OR in_all != in_any)
-        AND bit_count((left_all & ~in_any) | (in_all & ~left_any)) <= {max_distance}"""
+        f"""other_cell.segment = cell.segment AND variant = cell.bits
+        AND (other_cell.bits != variant OR other_cell >= cell)
+        AND (other_cell != cell OR in_all != in_any)
+        AND (other_cell.family = cell.family) IS NOT TRUE
+        AND bit_count((other_in_all & ~in_any) | (in_all & ~other_in_any)) <= {max_distance}"""
     )
-    return variants.join(tiles.hint("merge"), matching).selectExpr("left_tile", "tile right_tile")
+    return variants.join(cells.hint("merge"), matching).selectExpr(
+        "IF(parts >= other_parts, cell, other_cell) AS left_cell",
+        "IF(parts >= other_parts, other_cell, cell) AS right_cell",
+        "greatest(parts, other_parts) AS left_parts",
+        "least(parts, other_parts) AS right_parts",
+    )
+
+
+def _meetings(cell_pairs: DataFrame, tiles: DataFrame, reach: int) -> DataFrame:
+    """Every tile of a pair's larger cell beside up to ``reach`` tiles of its smaller one."""
+    steps = f"least({reach}, IF(left_cell = right_cell, right_parts DIV 2 + 1, right_parts))"
+    pairs = (
+        cell_pairs.selectExpr("*", "explode(sequence(0, left_parts - 1)) AS left_part")
+        .selectExpr("*", f"explode(sequence(0, {steps} - 1)) AS step")
+        .selectExpr("*", "int((left_part + step) % right_parts) AS right_part")
+    )
+    # The larger cell is joined last, so that its tiles spread the comparisons over the tasks.
+    for side in ("right", "left"):
+        own = tiles.selectExpr(*(f"{name} {side}_{name}" for name in ("cell", "part", "members")))
+        pairs = pairs.join(own.hint("merge"), [f"{side}_cell", f"{side}_part"])
+    return pairs
 
 
 def _verified_links(pairs: DataFrame, max_distance: int) -> DataFrame:
@@ -210,8 +269,7 @@ def _verified_links(pairs: DataFrame, max_distance: int) -> DataFrame:
             lefts, rights = (side.to_numpy(zero_copy_only=False) for side in batch.columns)
             for left, right in zip(lefts, rights):
                 distances = np.bitwise_count((left[:, None] ^ right).view(np.uint64))
-                near_left, near_right = np.nonzero(distances <= max_distance)
-                if len(near_left):
+                for near_left, near_right in _connecting(distances <= max_distance):
                     found.append(np.array([left[near_left], right[near_right]]))
                     held += len(near_left)
                 if held >= CHUNK_LINKS:
@@ -221,3 +279,24 @@ def _verified_links(pairs: DataFrame, max_distance: int) -> DataFrame:
             yield thinned(found)
 
     return pairs.select("left_members", "right_members").mapInArrow(verify, LINK_LAYOUT)
+
+
+def _connecting(near: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows and columns of a few true entries that connect as much as all true entries do.
+
+    While there are many, each row and column takes its first, and those that would then close a
+    cycle are struck out.
+    """
+    height, width = near.shape
+    labels = np.arange(height + width, dtype=np.int32)
+    while (count := np.count_nonzero(near)) > len(labels):
+        rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+        first_rows, first_columns = near[:, columns].argmax(axis=0), near[rows].argmax(axis=1)
+        rows, columns = np.r_[rows, first_rows], np.r_[first_columns, columns]
+        yield rows, columns
+        merged = np.arange(len(labels), dtype=np.int32)
+        np.put(merged, *spanning_links(labels[rows], labels[height + columns]))
+        labels = merged[labels]
+        near = near & (labels[:height, None] != labels[height:])
+    if count:
+        yield np.divmod(np.flatnonzero(near), width)

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from chalkline.llm import components
+from chalkline.llm import components, simhash
 from chalkline.llm.simhash import drop_near_duplicates, fingerprint_roots, near_duplicate_groups
 from tests.llm import plain
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, table, texts
@@ -58,6 +58,25 @@ def test_no_link_is_lost_in_chains_crowds_and_pairs_at_the_limit(
     assert as_partition(row["root"] for row in found) == plain.components(values, distance)
 
 
+def test_a_crowd_of_near_copies_is_grouped_exactly_without_comparing_all_pairs(spark, monkeypatch):
+    dice = random.Random(0)
+    fringe = (sum(1 << bit for bit in dice.sample(range(21), 10)) for _ in range(200))
+    values = [value << 42 for value in dict.fromkeys([*range(4096), *fringe])]
+    verify, comparisons = simhash._verified_links, []
+
+    def counting(meetings, distance):
+        sizes = "sum(size(left_members) * size(right_members))"
+        comparisons.append(meetings.selectExpr(sizes).first()[0])
+        return verify(meetings, distance)
+
+    monkeypatch.setattr(simhash, "_verified_links", counting)
+    given = table(spark, {"doc_id": "int", "fingerprint": "bigint"}, enumerate(values))
+    found = in_order(fingerprint_roots(given, 4, tile_size=16))
+    assert as_partition(row["root"] for row in found) == plain.components(values, 4)
+    # The crowd shares two segments, so comparing all its pairs in both would cost its size squared.
+    assert len(comparisons) > 1 and sum(comparisons) < len(values) ** 2 / 5
+
+
 def test_a_long_path_and_a_star_are_contracted_across_tasks_and_chunks(
     spark, spread_out, monkeypatch
 ):
