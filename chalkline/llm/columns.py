@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.runtime import checkpoint_measured
@@ -56,6 +56,11 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most narrow rows that may be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, entries: str = "count(*)", **keys: Column
 ) -> tuple[DataFrame, str]:
@@ -67,8 +72,7 @@ def look_up(
     """
     holder = unused_name(rows)
     saved, size = checkpoint_measured(table, entries)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    strategy = "broadcast" if (size or 0) <= limit else "shuffle_hash"
+    strategy = "broadcast" if (size or 0) <= broadcast_limit(rows.sparkSession) else "shuffle_hash"
     packed = saved.select(F.struct("*").alias(holder)).hint(strategy)
     matching = [key.eqNullSafe(F.col(holder)[name]) for name, key in keys.items()]
     return rows.join(packed, matching, "left"), holder

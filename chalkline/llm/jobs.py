@@ -1,7 +1,7 @@
 """The corpus operators with their production settings, on a folder of tables.
 
-Every job reads all of ``documents`` and returns one row per document. ``labels`` and ``benchmark``
-lie beside it.
+The tables are ``documents``, ``labels``, ``benchmark`` and ``embeddings``, and a job reads those
+that it needs in full. ``DOCUMENT_JOBS`` return one row per document, and ``RANKING_JOBS`` rankings.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from chalkline.llm.columns import in_fold
 from chalkline.llm.decontamination import find_overlap
+from chalkline.llm.divergence import audit_sources
 from chalkline.llm.language import fit_languages, identify_languages
+from chalkline.llm.lexical_search import build_index, search
 from chalkline.llm.licence_scan import find_licences
 from chalkline.llm.mixing import cyclic_weights, plan_mix
 from chalkline.llm.quality import apply_rules, calibrate_rules, measure_texts
@@ -22,6 +24,7 @@ from chalkline.llm.sharding import SlotMap, balance_slots, shard_manifest
 from chalkline.llm.simhash import near_duplicate_groups
 from chalkline.llm.surrogates import Surrogates, replace_personal_data
 from chalkline.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from chalkline.llm.vector_search import quantise, top_k
 from chalkline.runtime import checkpoint, output_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -29,6 +32,9 @@ SHARDS = 16
 # The folds, as (remainder, divisor), that are held out of training to measure the models on.
 LANGUAGE_HOLDOUT = (2, 4)
 TOXICITY_HOLDOUT = (1, 3)
+# Every embedding whose id is a multiple of the stride is a query, and gets this many neighbours.
+QUERY_STRIDE = 50
+NEIGHBOURS = 5
 
 # Spark hides settings with "secret" in their name from its logs.
 SURROGATE_KEY_SETTING = "spark.chalkline.surrogateSecret"
@@ -41,7 +47,7 @@ _log = logging.getLogger(__name__)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``labels`` or ``benchmark``."""
+    """``documents``, ``labels``, ``benchmark`` or ``embeddings``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -183,7 +189,24 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-JOBS = (
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every source's wording lies from the others of its language, and what it overuses."""
+    return audit_sources(read_documents(spark, data_dir))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product."""
+    vectors = quantise(read_corpus_table(spark, data_dir, "embeddings"))
+    return top_k(vectors.where(f"vec_id % {QUERY_STRIDE} = 0"), vectors, NEIGHBOURS)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match every benchmark item best, by BM25."""
+    index = build_index(read_documents(spark, data_dir))
+    return search(index, read_corpus_table(spark, data_dir, "benchmark"))
+
+
+DOCUMENT_JOBS = (
     source_mix,
     document_languages,
     pseudonymised_documents,
@@ -195,3 +218,5 @@ JOBS = (
     near_duplicates,
     quality_verdicts,
 )
+RANKING_JOBS = (source_divergence, nearest_embeddings, benchmark_matches)
+JOBS = DOCUMENT_JOBS + RANKING_JOBS

@@ -20,6 +20,13 @@ DOCUMENTS = {
 }
 LABELS = {"doc_id": "bigint", "quality": "int", "toxic": "int"}
 BENCHMARK = {"item_id": "bigint", "text": "string"}
+EMBEDDINGS = {"vec_id": "bigint", "embedding": "array<float>"}
+TABLES = {
+    "documents": DOCUMENTS,
+    "labels": LABELS,
+    "benchmark": BENCHMARK,
+    "embeddings": EMBEDDINGS,
+}
 
 SYLLABLES = {
     "north": "ka to ri sten vik hal dor mun bre sko".split(),
@@ -93,7 +100,7 @@ def with_clashing_columns(docs: DataFrame) -> DataFrame:
 
 
 def write_tables(spark: SparkSession, folder: Path, **tuples: Iterable[tuple]) -> str:
-    """A folder of documents, labels and benchmark items; tables that are not given are empty."""
-    for name, schema in (("documents", DOCUMENTS), ("labels", LABELS), ("benchmark", BENCHMARK)):
+    """A folder of all input tables; those that are not given are empty."""
+    for name, schema in TABLES.items():
         table(spark, schema, tuples.get(name, ())).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)

@@ -24,6 +24,11 @@ _SECRETS = (
 )
 
 
+def lowered(text: str | None) -> str:
+    """The text with only A-Z in lower case."""
+    return (text or "").translate(_ASCII_LOWER)
+
+
 def words(text: str | None) -> list[str]:
     """What lies between ASCII white space."""
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -31,7 +36,7 @@ def words(text: str | None) -> list[str]:
 
 def simhash(text: str | None) -> int:
     """The unsigned fingerprint over shingles of four words."""
-    found = words((text or "").translate(_ASCII_LOWER))
+    found = words(lowered(text))
     shingles = [" ".join(found[at : at + 4]) for at in range(max(len(found) - 3, bool(found)))]
     hashes = np.array([xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
@@ -55,8 +60,7 @@ def overlaps(
     """Per text, its number of words, the numbers of the hit ones, and the items that occur."""
 
     def split(text: str | None) -> tuple[str, ...]:
-        lowered = (text or "").translate(_ASCII_LOWER)
-        return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered))
+        return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text)))
 
     sources = defaultdict(set)
     for item_id, text in items:

@@ -3,25 +3,34 @@
 import hashlib
 import re
 import zlib
+from pathlib import Path
 
+import duckdb
 import pandas as pd
 import pytest
 
 from chalkline.llm import __main__ as command
-from chalkline.llm import jobs
+from chalkline.llm import definitions, jobs
 from tests.llm import plain
 from tests.llm.corpus import (
     BENCHMARK,
+    EMBEDDINGS,
     LABELS,
     ODD_ROWS,
+    TABLES,
     documents,
     table,
     with_clashing_columns,
     write_tables,
 )
-from tests.support import exact_auc, rows
+from tests.support import assert_same_rows, exact_auc, rows
 
 NATIVE_JOBS = [jobs.secret_findings, jobs.licence_findings, jobs.quality_verdicts]
+DEFINITIONS = {
+    jobs.source_divergence: definitions.SOURCE_DIVERGENCE_SQL,
+    jobs.nearest_embeddings: definitions.NEAREST_EMBEDDINGS_SQL,
+    jobs.benchmark_matches: definitions.BENCHMARK_MATCHES_SQL,
+}
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +55,11 @@ def odd_corpus(spark, tmp_path_factory):
     table(spark, LABELS, labels).write.parquet(f"{folder}/labels.parquet")
     items = [(1, "one"), (1, "one"), (None, "ka to"), (2, None)]
     table(spark, BENCHMARK, items).write.parquet(f"{folder}/benchmark.parquet")
+    vectors = [(0, [0.5, 1.0]), (-50, [0.0, 0.0]), (100, None), (150, [float("nan"), 1.0])]
+    vectors += [(1, [1.0, None]), (2, [0.5, 1.0]), (3, [0.5, 1.0]), (None, [2.0, 2.0])]
+    with_clashing_columns(table(spark, EMBEDDINGS, vectors)).write.parquet(
+        f"{folder}/embeddings.parquet"
+    )
     return str(folder)
 
 
@@ -62,7 +76,21 @@ def remainders(docs, divisor):
     return docs.index.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % divisor)
 
 
-@pytest.mark.parametrize("job", jobs.JOBS)
+@pytest.mark.parametrize("job", jobs.RANKING_JOBS)
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_corpus", "empty_corpus"])
+def test_a_ranking_equals_its_sql_definition(spark, request, job, tables):
+    folder = request.getfixturevalue(tables)
+    with duckdb.connect() as connection:
+        for name in TABLES:
+            path = Path(folder) / f"{name}.parquet"
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
+        wanted = connection.sql(DEFINITIONS[job]).to_arrow_table()
+    assert_same_rows(job(spark, folder), wanted)
+    assert (len(wanted) == 0) == (tables == "empty_corpus")
+
+
+@pytest.mark.parametrize("job", jobs.DOCUMENT_JOBS)
 def test_odd_rows_each_get_a_result_and_empty_tables_none(spark, odd_corpus, empty_corpus, job):
     found, nothing = job(spark, odd_corpus), job(spark, empty_corpus)
     assert sorted(found.toArrow()["doc_id"].to_pylist(), key=str) == sorted(
