@@ -17,7 +17,7 @@ MODEL_SEASONS = (2024, 2025)
 
 
 def export_plays(plays: DataFrame, path: str, label: str = "run") -> None:
-    """Write plays as many CSV files, since one with line breaks in its fields cannot be split."""
+    """Write plays as many CSV files, which are read back without a search for record starts."""
     stores.write_plays_csv(spread(plays, "game_id"), path, label)
 
 

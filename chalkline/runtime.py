@@ -83,15 +83,21 @@ def checkpoint_measured(rows: DataFrame, aggregate: str = "count(*)") -> tuple[D
     return saved, observation.get["value"]
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """The rows with their plan fixed, so that every use of a scan cuts its files at the same bytes.
+
+    Nothing is stored, and Spark no longer knows the rows' size.
+    """
+    session, planned = rows.sparkSession._jsparkSession, rows._jdf.queryExecution().toRdd()
+    plain = session.internalCreateDataFrame(planned, rows._jdf.schema(), False)
+    return DataFrame(plain, rows.sparkSession)
+
+
 def _without_runaway_estimate(saved: DataFrame) -> DataFrame:
     """Make Spark forget a checkpoint's estimated size once that has lost all meaning.
 
     A checkpoint inherits the estimate of its plan, and a join multiplies those of its sides. In a
     loop, the number of digits can double with every step, until planning outlasts the work.
     """
-    execution = saved._jdf.queryExecution()
-    if execution.analyzed().stats().sizeInBytes() < _RUNAWAY_BYTES:
-        return saved
-    session = saved.sparkSession._jsparkSession
-    plain = session.internalCreateDataFrame(execution.toRdd(), saved._jdf.schema(), False)
-    return DataFrame(plain, saved.sparkSession)
+    estimate = saved._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return saved if estimate < _RUNAWAY_BYTES else pinned(saved)

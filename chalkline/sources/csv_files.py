@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chalkline.functions.values import computed_once
 from chalkline.schemas import Schema, ddl
+from chalkline.sources.csv_records import CsvRecords
 from chalkline.sources.tables import list_files, require_columns
 
 _DIALECT = {
@@ -48,11 +51,10 @@ def read_csv(
     If the files have a ``missing`` marker, empty text counts as missing too. An unreadable value
     fails the job, or is null if ``lenient``. Files whose headers disagree always fail.
 
-    A file whose fields may hold ``line_breaks`` is read by one task, and any other by many. With
-    None, files too large for one task are first searched for such fields, in parallel; if there are
-    any, the rows are dealt out right after the read.
+    A large file is always parsed by many tasks. If its fields hold ``line_breaks``, that takes an
+    extra pass to find where the records start. With None, it is searched for such a field first.
     """
-    is_large = line_breaks is None and _has_large_file(spark, path)
+    is_large = line_breaks is not False and _has_large_file(spark, path)
     if line_breaks is None:
         line_breaks = not is_large or _has_line_breaks(spark, path)
     options = {**_DIALECT, "multiLine": line_breaks, "enforceSchema": False}
@@ -62,9 +64,13 @@ def read_csv(
     # Spark binds a schema by position, so it is laid out like the header. Whole numbers are cast
     # afterwards, because pandas writes 1.0 for 1 in a column that has gaps.
     parsed = {name: _PARSED_AS.get(kind, kind) for name, kind in schema.items()}
-    layout = ddl({f"`{name}`": parsed.get(name, "string") for name in header})
-    mode = "PERMISSIVE" if lenient else "FAILFAST"
-    rows = spark.read.csv(path, layout, mode=mode, nullValue=missing or _NO_MARKER, **options)
+    layout = {name: parsed.get(name, "string") for name in header}
+    options |= {"mode": "PERMISSIVE" if lenient else "FAILFAST", "nullValue": missing or _NO_MARKER}
+    # Spark's own header check refuses the unnamed column in which R and pandas number the rows.
+    if (is_large and line_breaks) or "_c0" in header:
+        rows = _parse_records(CsvRecords.locate(spark, path).all(), layout, options)
+    else:
+        rows = spark.read.csv(path, _quoted_ddl(layout), **options)
 
     def typed(name: str, kind: str) -> str:
         if parsed[name] == "double":
@@ -75,8 +81,35 @@ def read_csv(
         return f"nullif({name}, '')" if missing and kind == "string" else name
 
     present = {name: kind for name, kind in schema.items() if name in header}
-    rows = rows.selectExpr(*(f"{typed(name, kind)} AS {name}" for name, kind in present.items()))
-    return rows.hint("rebalance") if is_large and line_breaks else rows
+    return rows.selectExpr(*(f"{typed(name, kind)} AS {name}" for name, kind in present.items()))
+
+
+def _parse_records(records: DataFrame, layout: Schema, options: Mapping[str, object]) -> DataFrame:
+    """What Spark's reader would make of the files that these records come from."""
+    from_folders = records.drop("file", "record_no", "record").columns
+    fields = {name: kind for name, kind in layout.items() if name not in from_folders}
+    dialect = {name: str(value) for name, value in options.items() if name != "multiLine"}
+
+    names = F.from_csv("record", _quoted_ddl(dict.fromkeys(fields, "string")), dialect)
+    # Spark invents names for unnamed and repeated columns, so those are not compared.
+    comparable = [name for place, name in enumerate(fields) if not name.endswith(str(place))]
+    agrees = F.array(*(names[name] for name in comparable)) == F.lit(comparable)
+
+    def failing(problem: str) -> Column:
+        return F.raise_error(F.concat("file", F.lit(problem)))
+
+    is_row = (
+        F.when(F.isnull("record"), failing(" has a record of excessive length"))
+        .when(F.col("record_no") > 0, True)
+        .when(agrees, False)
+        .otherwise(failing(" has a header that differs from the other files'"))
+    )
+    row = computed_once(F.from_csv("record", _quoted_ddl(fields), dialect))
+    return records.where(is_row).select(row, *(F.col(n).cast(layout[n]) for n in from_folders))
+
+
+def _quoted_ddl(schema: Schema) -> str:
+    return ddl({f"`{name}`": kind for name, kind in schema.items()})
 
 
 def _has_large_file(spark: SparkSession, path: str) -> bool:

@@ -57,7 +57,7 @@ def read_plays_csv(spark: SparkSession, path: str, line_breaks: bool | None = No
     """Plays from an export, or from any wider play-by-play CSV with the needed columns.
 
     Files without a ``league_id`` column are taken to cover a single league. A large file is read by
-    many tasks unless its fields hold ``line_breaks``; saying whether they do saves a pass over it.
+    many tasks; saying whether its fields hold ``line_breaks`` can save a pass over it.
     """
     required = set(schemas.FEATURE_INPUTS) - {"league_id"}
     current = VersionedFolder(spark, path).current()
@@ -67,8 +67,15 @@ def read_plays_csv(spark: SparkSession, path: str, line_breaks: bool | None = No
 
 
 def read_teams_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The feed's ``team_name`` and the plays' ``team`` code, by ``league_id`` or for one league."""
-    return _with_league(read_csv(spark, path, schemas.INPUT_TABLES["teams"], ["team_name", "team"]))
+    """The feed's ``team_name`` and the plays' ``team`` code, by ``league_id`` or for one league.
+
+    Repeated lines count once, and a name with two codes in one league is an error.
+    """
+    listed = read_csv(spark, path, schemas.INPUT_TABLES["teams"], ["team_name", "team"])
+    teams = _with_league(listed).dropna().distinct()
+    if clash := teams.groupBy("league_id", "team_name").count().where("count > 1").first():
+        raise ValueError(f"{path} gives {clash.team_name!r} more than one code")
+    return teams
 
 
 def write_features(
