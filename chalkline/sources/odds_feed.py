@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.values import computed_once, parse_instant
+from chalkline.functions.values import computed_once, named, parse_instant
+from chalkline.runtime import checkpoint_measured
 from chalkline.schemas import BOOKMAKERS, ddl
-from chalkline.sources.tables import SOLE_LEAGUE
+from chalkline.sources.stores import write_table
+from chalkline.sources.tables import SOLE_LEAGUE, file_names, folder_league
 
 FEED_EVENT = {
     "id": "string",
@@ -31,6 +33,10 @@ class EmptyFeedError(ValueError):
     """The odds feed holds no usable upcoming game."""
 
 
+class MalformedFeedError(ValueError):
+    """A saved answer of the odds feed is not exactly one JSON array of events."""
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Give each response its ``verdict`` and, if that is ``ok``, its parsed ``events``."""
     # Spark's parser takes a lone object for a one-element array and ignores whatever follows the
@@ -96,20 +102,44 @@ def require_events(events: DataFrame) -> DataFrame:
     return events
 
 
-def read_odds(spark: SparkSession, path: str, league_id: int = SOLE_LEAGUE) -> DataFrame:
-    """Events from files that each hold one answer of the feed; a bad or empty feed is an error.
+def read_responses(spark: SparkSession, path: str, league_id: int = SOLE_LEAGUE) -> DataFrame:
+    """Files that each hold one answer of the feed, whole and unparsed, as a table of responses.
 
-    Folders named ``league_id=<n>`` give the league; without them it is the argument.
+    A file's path is its ``response_id``, and it was fetched when it was last written. Folders named
+    ``league_id=<n>`` give the league; without them it is the argument. A byte order mark is
+    dropped, and a file that is empty or not UTF-8 has a null body.
     """
-    events = spark.read.options(**_STRICT_JSON).json(
-        path, schema=ddl(FEED_EVENT), multiLine=True, mode="FAILFAST"
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file", "modificationTime", "content"
     )
-    league = F.col("league_id") if "league_id" in events.columns else F.lit(league_id)
-    return require_events(events).select(
-        F.col("id").alias("event_id"),
-        league.cast("bigint").alias("league_id"),
-        parse_instant("commence_time").alias("commence_time"),
-        "home_team",
-        "away_team",
-        "bookmakers",
+    empty = file_names(spark, path).join(files, "file", "left_anti")
+    body = "IF(startswith(content, X'EFBBBF'), substr(content, 4), content)"
+    return files.unionByName(empty, allowMissingColumns=True).select(
+        *named(
+            response_id="file",
+            league_id=F.coalesce(folder_league("file"), F.lit(league_id)),
+            fetched_at="modificationTime",
+            http_status="200",
+            json_text=f"try_validate_utf8(string({body}))",
+        )
+    )
+
+
+def read_odds(
+    spark: SparkSession, path: str, league_id: int = SOLE_LEAGUE, quarantine: str | None = None
+) -> DataFrame:
+    """The events that saved answers list, with the file, time and place of each listing.
+
+    An error object, a cut array, anything behind the array, or an event without its id or teams
+    fails the read, and so does a feed without any event. If a ``quarantine`` folder is given,
+    faulty answers and events are published there instead, and only an empty feed is an error.
+    """
+    fault = "min(IF(reason != 'empty', concat(response_id, ': ', reason), NULL))"
+    listings, first_fault = checkpoint_measured(
+        validate_listings(read_responses(spark, path, league_id)), fault
     )
+    if quarantine:
+        write_table(quarantined_listings(listings), quarantine)
+    elif first_fault:
+        raise MalformedFeedError(first_fault)
+    return require_events(accepted_listings(listings))

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -59,6 +59,20 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.load(path, "binaryFile", recursiveFileLookup=True).drop("content")
 
 
+def file_names(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``file`` under the path, named as scans name it. Scans themselves skip empty files."""
+    listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True)._jdf.inputFiles()
+    names = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(listed)
+    encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    table = DataFrame(spark._jsparkSession.createDataset(names, encoder).toDF(), spark)
+    return table.selectExpr("regexp_replace(value, '^([^:/]+):///', '$1:/') AS file")
+
+
+def folder_league(file: str) -> Column:
+    """The league that a folder ``league_id=<n>`` in a file's path names, or null."""
+    return F.regexp_extract(file, r".*/league_id=(-?\d+)/", 1).try_cast("bigint")
+
+
 def files_checksum(spark: SparkSession, path: str) -> int | None:
     """A number that changes when a table's files are added, removed or written again."""
     files = list_files(spark, path)

@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from chalkline.operators.fixtures import flatten_odds
 from chalkline.plans.ingestion import ingest_odds_feed
@@ -23,6 +22,7 @@ EVENT = {
         bookmaker("next", ("Hosts", 9)),
     ],
 }
+ANSWER = json.dumps([EVENT]).encode()
 
 
 def response(number, text, status=200):
@@ -101,9 +101,42 @@ def test_landed_answers_give_the_first_bookmakers_prices(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("text", "error"), [("[]", odds_feed.EmptyFeedError), ('[{"id": ', Py4JJavaError)]
+    "body",
+    [
+        b'{"message": "quota reached"}',
+        json.dumps(EVENT).encode(),
+        ANSWER + b" junk",
+        ANSWER + b"\n" + ANSWER,
+        ANSWER[:-20],
+        ANSWER.replace(b"Hosts", b"H\xf6sts"),
+        ANSWER.replace(b"away_team", b"visitors"),
+        b"",
+    ],
 )
-def test_an_empty_or_cut_landed_answer_fails(spark, tmp_path, text, error):
-    (tmp_path / "answer.json").write_text(text)
-    with pytest.raises(error):
+def test_one_bad_answer_among_good_ones_fails_the_read(spark, tmp_path, body):
+    (tmp_path / "good.json").write_bytes(ANSWER)
+    (tmp_path / "bad.json").write_bytes(body)
+    with pytest.raises(odds_feed.MalformedFeedError, match="bad.json"):
+        odds_feed.read_odds(spark, str(tmp_path))
+
+
+def test_a_landed_feed_without_any_event_fails(spark, tmp_path):
+    (tmp_path / "answer.json").write_text("[]")
+    with pytest.raises(odds_feed.EmptyFeedError):
         odds_feed.read_odds(spark, str(tmp_path))
+
+
+def test_folders_name_the_league_and_bad_answers_can_be_set_aside(spark, tmp_path):
+    files = {
+        "league_id=-3/day 1/ré%20.json": b"\xef\xbb\xbf" + ANSWER,
+        "league_id=4/idle.json": b"[]",
+        "league_id=4/none.json": b"",
+        "loose.json": ANSWER,
+    }
+    for name, body in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(body)
+    events = odds_feed.read_odds(spark, f"{tmp_path}/in", 9, quarantine=f"{tmp_path}/aside")
+    assert rows(events, "league_id", "event_id") == [(-3, "e1"), (9, "e1")]
+    aside = spark.read.parquet(VersionedFolder(spark, tmp_path / "aside").current())
+    assert rows(aside, "league_id", "reason") == [(4, "empty"), (4, "malformed")]
