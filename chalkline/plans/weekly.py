@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Sequence
-from itertools import dropwhile
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,21 +11,14 @@ from chalkline.operators import fixtures
 from chalkline.plans.dataset import Dataset
 from chalkline.plans.ingestion import MODEL_SEASONS, export_plays
 from chalkline.plans.modelling import train_win_model
+from chalkline.plans.stages import Stage, run_stages
 from chalkline.plans.upcoming import predict_from_store, publish_report
 from chalkline.runtime import output_folder
 from chalkline.schemas import FEATURES, PREDICTIONS, both_sides
-from chalkline.sources import odds_feed, stores
-from chalkline.sources.folders import VersionedFolder, run_label
+from chalkline.sources import odds_feed, site, stores
+from chalkline.sources.folders import run_label
 from chalkline.sources.tables import files_checksum
 
-logger = logging.getLogger(__name__)
-
-
-class _Stage(NamedTuple):
-    run: Callable[[str], None]
-    label: str
-    outputs: Sequence[str]
-
 
 def weekly_run(
     spark: SparkSession,
@@ -62,10 +52,10 @@ def weekly_run(
     def predict(label: str) -> None:
         teams = stores.read_teams_csv(spark, teams_csv) if teams_csv else data.teams
         if odds_json:
-            events = fixtures.flatten_odds(odds_feed.read_odds(spark, odds_json))
-            upcoming = fixtures.map_team_names(events, teams)
+            listings = fixtures.flatten_odds(odds_feed.read_odds(spark, odds_json))
         else:
-            upcoming = fixtures.upcoming_fixtures(odds_feed.accepted_listings(data.listings), teams)
+            listings = odds_feed.accepted_listings(data.listings)
+        upcoming = fixtures.upcoming_fixtures(listings, teams)
         network = load_network(spark, f"{folder}/model")
         predicted = predict_from_store(upcoming, f"{folder}/features", network)
         with_inputs = predicted.select(*PREDICTIONS, *FEATURES)
@@ -77,22 +67,16 @@ def weekly_run(
     def state_of(table: str, path: str | None) -> int | None:
         return files_checksum(spark, path or f"{data_dir}/{table}.parquet")
 
-    def is_finished(stage: _Stage) -> bool:
-        outputs = (VersionedFolder(spark, f"{folder}/{name}") for name in stage.outputs)
-        return all(output.is_at(stage.label) for output in outputs)
-
     history = run_label(run_id, sorted(set(seasons)), state_of("plays", plays_csv))
     feed = state_of("odds_responses", odds_json), state_of("teams", teams_csv)
     outlook = run_label(run_id, history, feed)
     stages = (
-        _Stage(export, history, ["plays_csv"]),
-        _Stage(build, history, ["features", "learning_curve", "model", "metrics"]),
-        _Stage(predict, outlook, ["predictions"]),
-        _Stage(report, outlook, ["site"]),
+        Stage(export, history, ["plays_csv"]),
+        Stage(build, history, ["features", "learning_curve", "model", "metrics"]),
+        Stage(predict, outlook, ["predictions"]),
+        Stage(report, outlook, [f"site/{site.PUBLICATIONS}"]),
     )
-    for stage in dropwhile(is_finished, stages):
-        logger.info("%s: %s", stage.label, stage.run.__name__)
-        stage.run(stage.label)
+    run_stages(spark, folder, stages)
 
     return fixtures.with_us_odds(stores.read_predictions(spark, f"{folder}/predictions")).select(
         "event_id",

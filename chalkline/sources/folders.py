@@ -46,6 +46,12 @@ class VersionedFolder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def create(self) -> str:
+        """Make the folder if it is not there, and return its URI as PyArrow in a task needs it."""
+        path = self._files.makeQualified(self._hadoop_path(self.path))
+        self._files.mkdirs(path)
+        return re.sub("^s3[an]:", "s3:", path.toUri().toASCIIString())
+
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
         return self._published("v*")

@@ -1,24 +1,34 @@
-"""The published report: one HTML table per league, written by the executors."""
+"""The published report: one HTML table per league, each page written and committed by a task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.display import html_text
 from chalkline.functions.values import named
-from chalkline.operators.ordered import global_index
+from chalkline.operators.ordered import OrderedGroups, global_index
 from chalkline.operators.skew import groups_fit
 from chalkline.runtime import shuffle_partitions
 from chalkline.schemas import SIDES, both_sides
 from chalkline.sources.folders import VersionedFolder
 
 SHOWN_COLUMNS = both_sides("team", "us_odds", "win_prob", "edge")
+# The folder within the site that logs which pages each finished publication wrote.
+PUBLICATIONS = "publications"
 
-_LATEST = "latest"
+_PAGE_SUFFIX = "_upcoming_predictions.html"
+_PAGE_ORDER = "struct(commence_time IS NULL AS is_undated, commence_time, event_id)"
 _FRAGMENT_GAMES = 1_000
+_TOP, _GAMES, _BOTTOM = range(3)
 
 # A ruled ledger with figures set flush right; the colour of an edge's text gives its sign.
 _STYLE = (
@@ -41,8 +51,20 @@ _ROW = "<tr>" + "<td>%s</td>" * 6 + "<td class='%s'>%s</td>" * 2 + "</tr>"
 _PAGE_BOTTOM = "</tbody></table></body></html>"
 
 
-def page_parts(report: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The pages in pieces of ``html``; ``section`` and then ``rank`` sort a league's pieces.
+def page_name() -> Column:
+    """The path of a league's page within the site."""
+    return F.concat(F.col("league_id").cast("string"), F.lit(_PAGE_SUFFIX))
+
+
+def with_addresses(games: DataFrame) -> DataFrame:
+    """Add the ``page`` that shows each game, and its ``row_no`` there: by start, undated last."""
+    ranked = games.select("*", *named(_rank=_PAGE_ORDER))
+    counted = OrderedGroups.of(ranked, ["league_id"], ["_rank"]).with_totals_before(_above="1").rows
+    return counted.select(*games.columns, *named(page=page_name(), row_no="int(_above + 1)"))
+
+
+def page_parts(report: DataFrame, leagues: DataFrame) -> DataFrame:
+    """The leagues' pages in pieces of ``html``, which sort by ``section`` and then ``rank``.
 
     If a league has too many games for one task to sort, the games are sorted across the cluster and
     joined into fragments, which the task that writes the page only has to copy.
@@ -51,38 +73,70 @@ def page_parts(report: DataFrame, order: Sequence[str]) -> DataFrame:
     numbers += [f"{side}_{part}" for side in SIDES for part in ("edge_class", "edge")]
     teams = map(html_text, both_sides("team"))
     row = F.format_string(_ROW, *teams, *(F.expr(f"nvl({name}, '')") for name in numbers))
-    games = report.select("league_id", *named(section="1", rank=F.struct(*order), html=row))
+    games = report.select("league_id", *named(section=F.lit(_GAMES), rank=_PAGE_ORDER, html=row))
     if not groups_fit(report, ["league_id"]):
         placed, _ = global_index(games, ["league_id", "rank"], "place")
         fragment = named(rank=f"place DIV {_FRAGMENT_GAMES}")
         games = placed.groupBy("league_id", "section", *fragment).agg(
             *named(html="array_join(sort_array(collect_list(struct(place, html))).html, '\\n')")
         )
-    top = F.format_string(_PAGE_TOP, "league_id")
-    frame = F.stack(F.lit(2), F.lit(0), top, F.lit(2), F.lit(_PAGE_BOTTOM)).alias("section", "html")
-    frames = report.select("league_id").distinct().select("*", frame)
-    return games.unionByName(frames, allowMissingColumns=True)
+    top, bottom = F.format_string(_PAGE_TOP, "league_id"), F.lit(_PAGE_BOTTOM)
+    frame = F.stack(F.lit(2), F.lit(_TOP), top, F.lit(_BOTTOM), bottom).alias("section", "html")
+    return games.unionByName(leagues.select("league_id", frame), allowMissingColumns=True)
 
 
-def write_site(
-    report: DataFrame, path: str, label: str = "run", order: Sequence[str] = ("event_id",)
-) -> None:
-    """Publish each league's page at the fixed address ``latest/league_id=<n>/index.html``.
+def write_site(report: DataFrame, path: str, label: str = "run") -> None:
+    """Publish each league's page at the fixed address ``<league_id>_upcoming_predictions.html``.
 
-    The new pages take the place of the old ones only once all are written. The old ones are kept as
-    ``replaced`` in the numbered version that records this publication.
+    A task writes a page under a hidden name and then renames it over the earlier one. So wherever a
+    run stops, each address shows the old page or the new one, whole, and a task can be repeated. A
+    league that no longer has games gets an empty table instead of its stale one.
+
+    Tasks reach the folder through PyArrow: it may be mounted, or on S3, GCS, Azure or HDFS.
     """
-    spark = report.sparkSession
+    spark, games = report.sparkSession, report.where("league_id IS NOT NULL")
+    address = VersionedFolder(spark, path).create()
+    leagues = games.select("league_id").union(_published_leagues(spark, path)).distinct()
     # Many small files cost more than their bytes suggest, so the tasks are not coalesced.
-    by_league = page_parts(report, order).repartition(shuffle_partitions(spark), "league_id")
+    by_league = page_parts(games, leagues).repartition(shuffle_partitions(spark), "league_id")
     parts = by_league.sortWithinPartitions("league_id", "section", "rank")
-    site = VersionedFolder(spark, path)
-    with site.publish(label) as staging:
-        pages, latest = f"{staging}/pages", f"{site.path}/{_LATEST}"
-        writer = parts.select("league_id", "html").write.partitionBy("league_id")
-        writer.option("maxRecordsPerFile", 0).text(pages, compression="none")
-        for page in site.matching(f"{pages}/*/part-*"):
-            site.rename(page, f"{page.rpartition('/')[0]}/index.html")
-        if site.matching(latest):
-            site.rename(latest, f"{staging}/replaced")
-        site.rename(pages, latest)
+    written = parts.select(*named(page=page_name()), "section", "html").mapInArrow(
+        partial(_commit_pages, address=address), "page string, bytes bigint"
+    )
+    with VersionedFolder(spark, f"{path}/{PUBLICATIONS}").publish(label) as staging:
+        written.write.parquet(staging)
+
+
+def commit_page(files: FileSystem, path: str, parts: Iterable[tuple[int, str]]) -> int:
+    """Replace a page by these sections and their HTML, and return its bytes.
+
+    A task's input can end early without an error, so a page counts only once its bottom is seen.
+    """
+    folder, _, name = path.rpartition("/")
+    draft, section, size = f"{folder}/.{name}.{uuid.uuid4().hex}", None, 0
+    stream = files.open_output_stream(draft, None, 1 << 20, {"Content-Type": "text/html"})
+    try:
+        with stream:
+            for section, html in parts:
+                size += stream.write(f"{html}\n".encode())
+        if section != _BOTTOM:
+            raise EOFError(f"The rows of {name} ended early")
+    except BaseException:
+        files.delete_file(draft)
+        raise
+    files.move(draft, path)
+    return size
+
+
+def _commit_pages(batches: Iterator[pa.RecordBatch], address: str) -> Iterator[pa.RecordBatch]:
+    files, folder = FileSystem.from_uri(address)
+    parts = (part for batch in batches for part in zip(*batch.to_pydict().values()))
+    for page, own in groupby(parts, itemgetter(0)):
+        size = commit_page(files, f"{folder}/{page}", (part[1:] for part in own))
+        yield pa.record_batch({"page": [page], "bytes": [size]})
+
+
+def _published_leagues(spark: SparkSession, path: str) -> DataFrame:
+    pages = spark.read.load(path, "binaryFile", pathGlobFilter=f"*{_PAGE_SUFFIX}")
+    league = F.regexp_extract("path", rf"/(-?\d+){_PAGE_SUFFIX}$", 1).try_cast("bigint")
+    return pages.select(*named(league_id=league)).dropna()

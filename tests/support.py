@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -67,6 +68,11 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def publications(folder: Path) -> Counter[str]:
+    """How often each output in the folder has been published."""
+    return Counter(path.relative_to(folder).parts[0] for path in folder.glob("**/v*/_PUBLISHED"))
+
+
 def exact_auc(scores: pd.Series, outcomes: pd.Series) -> float:
     """The share of (win, loss) pairs that the scores put in the right order, ties counting half."""
     wins, losses = np.asarray(scores[outcomes == 1]), np.asarray(scores[outcomes == 0])

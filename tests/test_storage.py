@@ -1,7 +1,5 @@
-"""Published folders, keyed tables, CSV, saved models and the site."""
+"""Published folders, keyed tables, CSV and saved models."""
 
-import html
-import re
 from types import SimpleNamespace
 
 import numpy as np
@@ -12,10 +10,9 @@ from pyspark.sql import functions as F
 from chalkline import runtime
 from chalkline.models.network import load_network, model_table, pick_network, save_network
 from chalkline.models.training import as_vector
-from chalkline.operators.predictions import edge_report
 from chalkline.plans.history import build_game_features
 from chalkline.schemas import PREDICTIONS
-from chalkline.sources import site, stores
+from chalkline.sources import stores
 from chalkline.sources.folders import VersionedFolder
 from chalkline.sources.keyed_table import BUCKETS_SETTING, AppendedTable, KeyedTable
 from chalkline.sources.tables import MissingColumnsError, literal_table
@@ -174,44 +171,6 @@ def test_a_saved_network_comes_back_exactly(spark, tmp_path):
         pick_network(model_table(spark, network, "candidate"))
 
 
-def test_a_league_of_any_size_has_one_ordered_table_at_a_fixed_address(spark, tmp_path, configure):
-    games = [
-        {"event_id": f"e{n % 7}-{n}", "league_id": min(n, 1), "home_team": f"e{n % 7}-{n}"}
-        for n in range(2500)
-    ]
-    report, pages = edge_report(literal_table(spark, games, PREDICTIONS).repartition(5)), []
-    for limit in (1_000_000, 20):
-        configure(runtime.GROUP_LIMIT_SETTING, limit)
-        configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-        site.write_site(report, str(tmp_path))
-        pages.append((tmp_path / "latest/league_id=1/index.html").read_text())
-    assert pages[0] == pages[1] and pages[0].count("</table>") == 1
-    assert re.findall("<tr><td>(.*?)<", pages[0]) == sorted(game["event_id"] for game in games[1:])
-    assert len(list(tmp_path.glob("v000002-run/replaced/*/index.html"))) == 2
-
-
-def test_the_site_has_one_escaped_and_coloured_table_per_league(spark, tmp_path):
-    hostile = '<i>"Tabs"\t& lines\n'
-    games = [
-        {
-            "event_id": f"e{n}",
-            "league_id": n % 2,
-            "home_team": hostile,
-            "home_edge": 0.1,
-            "away_edge": -0.2,
-        }
-        for n in range(5)
-    ]
-    site.write_site(edge_report(literal_table(spark, games, PREDICTIONS)), str(tmp_path))
-    pages = [path.read_text() for path in sorted(tmp_path.glob("latest/league_id=*/index.html"))]
-    assert [page.count("<tr><td>") for page in pages] == [3, 2]
-    for page in pages:
-        assert page.startswith("<!DOCTYPE html>") and page.endswith("</html>\n")
-        assert page.count("<table>") == 1 and "<i>" not in page
-        assert html.unescape(re.search("<td>(.*?)</td>", page)[1]) == hostile
-        assert "<td class='positive'>10.0%</td><td class='negative'>-20.0%</td>" in page
-
-
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

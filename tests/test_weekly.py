@@ -15,17 +15,12 @@ from chalkline.schemas import GAME_RESULTS
 from chalkline.sources import odds_feed, stores
 from tests.builders import bookmaker
 from tests.odd_tables import write_input
-from tests.support import assert_same_rows, expected, rows, sql_result
+from tests.support import assert_same_rows, expected, publications, rows, sql_result
 
 BUILT = ["plays_csv", "features", "learning_curve", "model", "metrics"]
 SERVED = ["predictions", "site"]
 
 
-def versions(folder):
-    """How often each output has been published."""
-    return Counter(path.parent.name for path in folder.glob("*/v*"))
-
-
 def test_a_failed_run_resumes_without_redoing_finished_stages(spark, sample_dir, tmp_path):
     inputs, output = tmp_path / "in", tmp_path / "out"
     inputs.mkdir()
@@ -34,11 +29,11 @@ def test_a_failed_run_resumes_without_redoing_finished_stages(spark, sample_dir,
     write_input(inputs, "odds_responses", [])
     with pytest.raises(odds_feed.EmptyFeedError):
         weekly_run(spark, str(inputs), str(output))
-    assert versions(output) == Counter(BUILT)
+    assert publications(output) == Counter(BUILT)
 
     shutil.copyfile(Path(sample_dir, "odds_responses.parquet"), inputs / "odds_responses.parquet")
     result = weekly_run(spark, str(inputs), str(output))
-    assert versions(output) == Counter(BUILT + SERVED)
+    assert publications(output) == Counter(BUILT + SERVED)
 
     pq.write_table(expected("load_seasons", sample_dir), inputs / "plays.parquet")
     shown = ["event_id", "league_id", "home_team", "away_team", "home_us_odds", "away_us_odds"]
@@ -51,7 +46,7 @@ def test_a_failed_run_resumes_without_redoing_finished_stages(spark, sample_dir,
     assert games.home_win_prob.rank().corr(games.elo_diff.rank()) > 0.6
     edges = 1 - games.home_win_prob - 1 / games.away_decimal_odds.where(games.away_decimal_odds > 0)
     assert list(games.away_edge) == pytest.approx(list(edges), nan_ok=True)
-    assert len(list(output.glob("site/latest/*/index.html"))) == games.league_id.nunique()
+    assert len(list(output.glob("site/*.html"))) == games.league_id.nunique()
 
 
 def test_a_run_redoes_just_the_stages_whose_inputs_or_arguments_changed(spark, odd_dir, tmp_path):
@@ -63,16 +58,16 @@ def test_a_run_redoes_just_the_stages_whose_inputs_or_arguments_changed(spark, o
 
     pq.write_table(responses.filter(pc.field("league_id") == 1), inputs / "odds_responses.parquet")
     assert run() == run() == len(expected("ingest_odds_feed", str(inputs)))
-    assert versions(output) == Counter(BUILT + SERVED)
+    assert publications(output) == Counter(BUILT + SERVED)
 
     pq.write_table(responses, inputs / "odds_responses.parquet")
     assert run() == len(expected("ingest_odds_feed", odd_dir))
-    assert versions(output) == Counter(BUILT + SERVED * 2)
+    assert publications(output) == Counter(BUILT + SERVED * 2)
 
     run(seasons=[2023, 2024])
     assert rows(stores.read_features(spark, f"{output}/features"), "season")[-1] == (2024,)
     run(seasons=[2023, 2024], run_id="again")
-    assert versions(output) == Counter(BUILT * 3 + SERVED * 4)
+    assert publications(output) == Counter(BUILT * 3 + SERVED * 4)
 
 
 def test_one_league_from_a_wide_csv_and_one_feed_answer(spark, odd_dir, tmp_path):
