@@ -6,13 +6,16 @@ on every row, because a game that carries running scores gets those of its openi
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chalkline.functions.plays import is_play, is_success, is_turnover
 from chalkline.functions.values import named, nan_to_null
 from chalkline.operators.sides import prefix_columns
+from chalkline.operators.skew import broadcast_if_small
+from chalkline.runtime import checkpoint_measured
 from chalkline.schemas import GAME_RESULTS, MEASURES, SIDES
 
 GAME_KEY = ("game_id", "league_id", "season", "home_team", "away_team")
@@ -39,6 +42,25 @@ def regular_season(plays: DataFrame, kind: str = "REG") -> DataFrame:
     return plays.where(plays["season_type"] == kind)
 
 
+def reconcile_games(plays: DataFrame) -> DataFrame:
+    """The regular-season plays of raw files, made to agree on each game's league, season and teams.
+
+    Each is taken from the game's row with the lowest clock, and then is the smallest value. Only
+    the games whose rows disagree are joined back.
+    """
+    regular, facts = regular_season(plays), GAME_KEY[1:]
+    variants = regular.groupBy(*GAME_KEY).agg(*named(clock=f"min({_CLOCK})"))
+    first = "min(struct(clock IS NULL, clock, {0})).{0} AS {0}"
+    firsts = ", ".join(map(first.format, facts))
+    games = variants.groupBy("game_id").agg(*named(variants="count(*)", _first=f"struct({firsts})"))
+    disputed, count = checkpoint_measured(games.where("variants > 1").drop("variants"))
+    if count == 0:
+        return regular
+    joined = regular.join(broadcast_if_small(disputed, count), "game_id", "left")
+    agreed = {name: F.coalesce(f"_first.{name}", name) for name in facts}
+    return joined.withColumns(agreed).drop("_first")
+
+
 def offensive_plays(plays: DataFrame) -> DataFrame:
     """The rows on which a team has the ball, with that team as ``team``."""
     return plays.where("posteam IS NOT NULL").withColumnRenamed("posteam", "team")
@@ -74,22 +96,26 @@ def team_game_stats(plays: DataFrame) -> DataFrame:
 
 
 def game_totals(
-    plays: DataFrame, tallies: Mapping[str, str] = OFFENSE_TALLIES, **further: str
+    plays: DataFrame,
+    tallies: Mapping[str, str] = OFFENSE_TALLIES,
+    per: Sequence[str] = (),
+    **further: str,
 ) -> DataFrame:
     """A mergeable summary of each regular-season game. Works on streams too.
 
     It holds what decides date and score, each side's sums of the ``tallies``, and any ``further``
     SQL aggregates. All have a fixed width, so plays are combined before anything is shuffled.
+    With further columns in ``per``, a game has one summary for each of their values.
     """
     rows = flag_plays(regular_season(plays)) if tallies else regular_season(plays)
     parts = {name: f"{merge}({value})" for name, (merge, value) in _summary(tallies).items()}
-    return rows.groupBy(*GAME_KEY).agg(*named(**parts, **further))
+    return rows.groupBy(*GAME_KEY, *per).agg(*named(**parts, **further))
 
 
-def merge_game_totals(totals: DataFrame, **further: str) -> DataFrame:
+def merge_game_totals(totals: DataFrame, per: Sequence[str] = (), **further: str) -> DataFrame:
     """Combine several :func:`game_totals` rows of a game, along with ``further`` SQL aggregates."""
     parts = {name: f"{merge}({name})" for name, (merge, _) in _summary(OFFENSE_TALLIES).items()}
-    return totals.groupBy(*GAME_KEY).agg(*named(**parts, **further))
+    return totals.groupBy(*GAME_KEY, *per).agg(*named(**parts, **further))
 
 
 def settle_games(totals: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from chalkline.plans import (
     maintenance,
     markets,
     modelling,
+    raw_files,
     steps,
     streams,
     upcoming,
@@ -25,6 +26,7 @@ Job = Callable[..., DataFrame]
 
 _MODULES = (
     weekly,
+    raw_files,
     ingestion,
     history,
     modelling,

@@ -1,21 +1,27 @@
-"""Landed play files, each a whole CSV text with a header of its own.
+"""Landed play files, each with a header of its own: texts in a table, or files under a path.
 
-Spark's CSV reader assumes one layout for all files and cannot number records, so the texts are cut
+Spark's CSV reader assumes one layout for all files and cannot number records, so records are cut
 with regular expressions and each field is looked up by its place in that file's header.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chalkline.functions.values import DATE_PATTERN, DECIMAL_PATTERN, INTEGER_PATTERN, named
+from chalkline.operators.skew import broadcast_if_small
+from chalkline.runtime import checkpoint_measured
 from chalkline.schemas import PLAY_FIELDS
+from chalkline.sources.csv_records import MAX_RECORD_BYTES, CsvRecords
+from chalkline.sources.tables import SOLE_LEAGUE, file_names, folder_league
 
 FILE_FIELDS = {
     name: kind
     for name, kind in PLAY_FIELDS.items()
     if name not in ("league_id", "sack", "qb_hit", "touchdown", "passer_id")
 }
+LANDED_PLAYS = {"league_id": "bigint"} | FILE_FIELDS
 MANDATORY_FIELDS = ("game_id", "season", "season_type", "game_date", "home_team", "away_team")
 
 _SHAPES = {
@@ -34,6 +40,10 @@ _SOUND_RECORD = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
 _FIELD_CONTENT = rf',"?+((?<="){_IN_QUOTES}|[^,]*+)'
 
 
+class NoPlaysError(ValueError):
+    """The landed files hold no usable play."""
+
+
 def validate_records(files: DataFrame) -> DataFrame:
     """One row per record with its typed fields, and one per unusable file.
 
@@ -41,16 +51,42 @@ def validate_records(files: DataFrame) -> DataFrame:
     holds the offending text. Records are numbered from 1 after the header, and a fault of the whole
     file has ``record_no`` 0.
     """
-    texts = {name: f"texts[{place}]" for place, name in enumerate(FILE_FIELDS)}
-    values = {name: _typed(texts[name], kind) for name, kind in FILE_FIELDS.items()}
-    typed = _split_records(files).select("*", *named(**values))
-    return typed.selectExpr(
+    cut = files.selectExpr(
         "file_id",
-        "record_no",
         "league_id",
-        *FILE_FIELDS,
-        f"{_first_fault(texts)} AS reason",
-        "IF(reason IS NULL, NULL, line) AS record",
+        f"array_remove(regexp_extract_all(csv_text, r'{_RECORD}'), '') AS lines",
+    )
+    lines = _with_layout(cut, "get(lines, 0)").selectExpr(
+        "* EXCEPT (lines, header)",
+        "posexplode(IF(file_fault IS NULL, lines, array(get(lines, 0)))) AS (record_no, line)",
+    )
+    return _validate(lines.where("record_no > 0 OR file_fault IS NOT NULL"))
+
+
+def validate_paths(
+    spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
+    """:func:`validate_records` for the files under a path, of which a large one takes many tasks.
+
+    A file's path is its ``file_id``. The league comes from a ``league_id`` column, or else from a
+    folder named ``league_id=<n>``; without either, the files are taken to cover a single league.
+    """
+    records = CsvRecords.locate(spark, path, max_record_bytes, recursive=True)
+    headers = file_names(spark, path).join(records.headers(), "file", "left")
+    league = F.coalesce(folder_league("file"), F.lit(SOLE_LEAGUE))
+    headers = headers.select(*named(file_id="file", league_id=league, line="record"))
+    layouts, count = checkpoint_measured(
+        _with_layout(headers, "line").selectExpr(
+            "* EXCEPT (header)", "int(array_position(header, 'league_id')) - 1 AS league_place"
+        )
+    )
+    usable = broadcast_if_small(layouts.where("file_fault IS NULL").drop("line"), count)
+    lines = records.all().toDF("file_id", "record_no", "line").where("record_no > 0")
+    unusable = layouts.where("file_fault IS NOT NULL").selectExpr("*", "0L AS record_no")
+    listed = _typed("get(fields, league_place)", "bigint")
+    return _validate(
+        lines.join(usable, "file_id").unionByName(unusable),
+        league=f"IF(league_place >= 0, {listed}, league_id)",
     )
 
 
@@ -65,33 +101,43 @@ def quarantined_records(validated: DataFrame) -> DataFrame:
     return faulty.select("file_id", "record_no", "league_id", "reason", "record")
 
 
-def _split_records(files: DataFrame) -> DataFrame:
-    """A row per record, with ``texts``: the wanted fields in our order, null where missing."""
+def require_plays(plays: DataFrame) -> DataFrame:
+    """Stop a run that would otherwise replace its history with nothing."""
+    if plays.isEmpty():
+        raise NoPlaysError("The landed files hold no usable play")
+    return plays
+
+
+def _with_layout(files: DataFrame, header_line: str) -> DataFrame:
+    """Add the ``header``, its ``width``, the ``places`` of the wanted fields and any fault."""
     wanted = f"array({', '.join(map(repr, FILE_FIELDS))})"
-    headed = files.selectExpr(
-        "file_id",
-        "league_id",
-        f"array_remove(regexp_extract_all(csv_text, r'{_RECORD}'), '') AS lines",
-        f"{_fields('get(lines, 0)')} AS header",
+    return files.selectExpr(
+        "*",
+        f"{_fields(header_line)} AS header",
+        "array_size(header) AS width",
         f"transform({wanted}, name -> int(array_position(header, name)) - 1) AS places",
         f"""CASE WHEN header IS NULL THEN 'no content'
                  WHEN array_contains(places, -1)
                  THEN concat('header lacks ', array_join(array_except({wanted}, header), ', '))
             END AS file_fault""",
     )
-    lines = headed.selectExpr(
-        "file_id",
-        "league_id",
-        "places",
-        "file_fault",
-        "array_size(header) AS width",
-        "posexplode(IF(file_fault IS NULL, lines, array(get(lines, 0)))) AS (record_no, line)",
-    )
-    records = lines.where("record_no > 0 OR file_fault IS NOT NULL")
+
+
+def _validate(lines: DataFrame, league: str = "league_id") -> DataFrame:
+    """Type and judge each ``line`` by its file's layout; ``texts`` are its wanted fields."""
     text = """IF(get(fields, at) IN ('', 'NA', 'NaN'), NULL, replace(get(fields, at), '""', '"'))"""
-    return records.selectExpr(
+    split = lines.selectExpr(
         "*", f"{_fields('line')} AS fields", f"transform(places, at -> {text}) AS texts"
     )
+    texts = {name: f"texts[{place}]" for place, name in enumerate(FILE_FIELDS)}
+    values = {name: F.expr(_typed(texts[name], kind)) for name, kind in FILE_FIELDS.items()}
+    return split.withColumns(values | {"league_id": F.expr(league)}).selectExpr(
+        "file_id",
+        "record_no",
+        *LANDED_PLAYS,
+        f"{_first_fault(texts)} AS reason",
+        "IF(reason IS NULL, NULL, line) AS record",
+    )
 
 
 def _fields(line: str) -> str:
@@ -107,13 +153,14 @@ def _typed(text: str, kind: str) -> str:
 
 def _first_fault(texts: dict[str, str]) -> str:
     faults = {
+        "line IS NULL": "record too long",
         f"NOT line RLIKE r'{_SOUND_RECORD}'": "unbalanced quotes",
         "size(fields) != width": "wrong number of fields",
     }
     for name, kind in FILE_FIELDS.items():
         if kind != "string":
             faults[f"{name} IS NULL AND {texts[name]} IS NOT NULL"] = f"unreadable {name}"
-    for name in MANDATORY_FIELDS:
+    for name in (*MANDATORY_FIELDS, "league_id"):
         faults[f"{name} IS NULL"] = f"missing {name}"
     cases = " ".join(f"WHEN {condition} THEN '{reason}'" for condition, reason in faults.items())
     return f"coalesce(file_fault, CASE {cases} END)"

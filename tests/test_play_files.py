@@ -114,3 +114,31 @@ def test_columns_are_found_by_name_and_unusable_files_are_set_aside(spark):
         (4, "no content"),
         (5, "header lacks epa"),
     ]
+
+
+def test_files_under_a_path_are_judged_like_the_same_texts_in_a_table(
+    spark, sample_dir, tmp_path, configure
+):
+    texts = pq.read_table(f"{sample_dir}/play_files.parquet")["csv_text"].to_pylist()[:12]
+    awkward = [record(play_text='6" short'), record(play_text='"a\r\n\r\n""b"""'), "", "g,1"]
+    after_a_cut = [record(play_text='"cut'), *[record()] * 400, *awkward]
+    texts += ["\r\n".join(["", HEADER, *awkward * 300, *after_a_cut])]
+    texts += ["", "\n\n", HEADER, f'"two\nlines",{HEADER}\nx,{record()}']
+    (tmp_path / "league_id=1").mkdir()
+    for number, text in enumerate(texts):
+        (tmp_path / f"league_id=1/{number}").write_bytes((text or "").encode())
+    configure("spark.sql.files.maxPartitionBytes", "16k")
+    found = play_files.validate_paths(spark, str(tmp_path))
+    numbered = found.selectExpr("bigint(substring_index(file_id, '/', -1))", "* EXCEPT (file_id)")
+    assert rows(numbered) == rows(validate(spark, *texts))
+
+
+def test_a_league_column_counts_and_an_endless_record_is_set_aside(spark, tmp_path):
+    lines = [f"league_id,{HEADER}", f"5,{record()}", f"NA,{record()}", '5,"' + "open\n" * 500]
+    (tmp_path / "plays.csv").write_text("\n".join(lines))
+    found = play_files.validate_paths(spark, str(tmp_path), max_record_bytes=1_000)
+    assert rows(found, "record_no", "league_id", "reason") == [
+        (1, 5, None),
+        (2, None, "missing league_id"),
+        (3, None, "record too long"),
+    ]
