@@ -12,7 +12,7 @@ from chalkline.operators import form
 from chalkline.operators.elo import STANDARD_ELO, Elo
 from chalkline.operators.games import box_scores
 from chalkline.operators.sides import pair_sides, stack_sides
-from chalkline.operators.skew import by_group_size
+from chalkline.operators.skew import by_group_size, join_summary
 from chalkline.operators.timelines import along_teams
 from chalkline.schemas import FEATURES, GAME_RESULTS, MEASURES, PREGAME, both_sides
 
@@ -92,6 +92,24 @@ def features_from_box_scores(
     return pair_pregame_sides(pregame_sides(games, keep, rules, form_games), keep)
 
 
+def features_by_league_settings(
+    games: DataFrame, settings: DataFrame, form_games: int = form.FORM_GAMES
+) -> DataFrame:
+    """The feature table from box scores, with each league's own ``k`` and ``home_advantage``.
+
+    ``settings`` has at most one row per ``league_id``, and what it leaves out is as in standard
+    Elo. Every row records the settings that it was built with, the window as ``form_games`` among
+    them.
+    """
+    if form_games < 1:
+        raise ValueError(f"Form needs a window of at least one game, not {form_games}")
+    standard = {"k": STANDARD_ELO.k, "home_advantage": STANDARD_ELO.home_advantage}
+    rules = Elo(k="k", home_advantage="home_advantage", keys=["league_id", *standard])
+    tuned = join_summary(games, settings.select(*rules.keys), ["league_id"], "left")
+    features = features_from_box_scores(tuned.fillna(standard), rules, form_games)
+    return features.withColumn("form_games", F.lit(form_games))
+
+
 def game_features(
     plays: DataFrame, rules: Elo = STANDARD_ELO, form_games: int = form.FORM_GAMES
 ) -> DataFrame:

@@ -9,10 +9,12 @@ from chalkline.operators import elo, features, form, games
 from chalkline.operators.splits import IS_TRAINING
 from chalkline.operators.timelines import along_teams
 from chalkline.plans.dataset import Dataset
-from chalkline.runtime import output_folder
+from chalkline.runtime import checkpoint, output_folder
 from chalkline.schemas import EWMA_FORM, FEATURES, ROLLING_FORM, both_sides
 from chalkline.sources import stores
 
+TUNED_FORM_GAMES = 5
+
 _SIDE = ("game_id", "side", "league_id", "team")
 
 
@@ -59,6 +61,33 @@ def build_game_features(
     return stores.read_features(spark, path)
 
 
+def tuned_game_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    form_games: int = TUNED_FORM_GAMES,
+) -> DataFrame:
+    """Store the feature table under each league's best Elo settings and a chosen form window.
+
+    Returns the settings, ratings and model inputs as read back. The settings are chosen on all of a
+    league's games, so a model that is tested on this table looks a little better than it is.
+    """
+    box_scores = checkpoint(Dataset(spark, data_dir).box_scores)
+    best = elo.parameter_search(box_scores).where("is_best")
+    tuned = features.features_by_league_settings(box_scores, best, form_games)
+    stored = stores.store(tuned, f"{output_folder(spark, output_dir)}/tuned_features")
+    return stored.selectExpr(
+        "game_id",
+        "league_id",
+        "game_date",
+        "home_win",
+        "k",
+        "home_advantage",
+        *both_sides("elo_pre"),
+        *(f"double({name}) AS {name}" for name in FEATURES),
+    )
+
+
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's inputs and label in time order, cut into fit, validation and test games."""
     return Dataset(spark, data_dir).matrix

@@ -29,6 +29,7 @@ HOT_KEY_LIMITS = {
     4: ["bookmaker_margins", "elo_power_rankings", "head_to_head", "league_standings"],
     10: ["point_in_time_features", "team_defense_form", "train_serve_skew", "training_matrix"],
     15: ["elo_parameter_search", "forecast_scorecard", "passer_form", "stream_team_form"],
+    30: ["tuned_game_features"],
     50: ["drive_summaries", "forecast_edges", "merge_play_revisions", "price_history"],
 }
 
