@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.functions.values import named
-from chalkline.models import diagnostics
-from chalkline.models.network import Network, dense_forward, each_network
-from chalkline.operators import features, neighbours, predictions, serving
+from chalkline.models import attribution, diagnostics
+from chalkline.models.network import Network, dense_forward, each_network, load_network
+from chalkline.operators import (
+    backfill,
+    features,
+    league,
+    neighbours,
+    predictions,
+    projection,
+    serving,
+)
 from chalkline.operators.sides import pair_sides
 from chalkline.plans.dataset import Dataset
 from chalkline.plans.history import build_game_features
 from chalkline.runtime import checkpoint, output_folder
 from chalkline.schemas import FEATURES, MEASURES, PREDICTIONS, PREGAME, TEAM_KEY, both_sides
 from chalkline.sources import odds_feed, site, stores
+from chalkline.sources.archive import RunArchive
 
 
 def team_serving_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,11 +53,14 @@ def predict_matchups(
     """Score upcoming games with the saved model, and store probabilities and edges as CSV.
 
     History comes from the output folder's feature table, which is built first if there is none.
+    If ``promote_model`` has released a model to that folder, it takes the saved model's place.
     """
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
     if not stores.is_published(spark, f"{folder}/features"):
         build_game_features(spark, data_dir, folder)
-    predicted = predict_from_store(data.fixtures, f"{folder}/features", data.network)
+    served = f"{folder}/serving_model"
+    network = load_network(spark, served) if stores.is_published(spark, served) else data.network
+    predicted = predict_from_store(data.fixtures, f"{folder}/features", network)
     stores.write_predictions(predicted.select(*PREDICTIONS), f"{folder}/predictions")
     return stores.read_predictions(spark, f"{folder}/predictions")
 
@@ -84,6 +98,45 @@ def predicted_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.with_predicted_winner(summary)
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each upcoming game's probability split into the exact contributions of its seven inputs."""
+    data = Dataset(spark, data_dir)
+    return attribution.explain(data.matchups, data.network, "event_id")
+
+
+def project_standings(
+    spark: SparkSession, data_dir: str, trials: int = projection.TRIALS
+) -> DataFrame:
+    """Each team's expected wins and place, and its chance to lead, after the upcoming games."""
+    data = Dataset(spark, data_dir)
+    data.box_scores = checkpoint(data.box_scores)
+    teams = checkpoint(projection.latest_tables(league.league_standings(data.box_scores)))
+    games = projection.remaining_games(data.predictions, teams)
+    return projection.project_standings(teams, games, trials).select(
+        *TEAM_KEY, "season", "wins", "remaining", "expected_wins", "mean_place", "first_prob"
+    )
+
+
+def backfill_weekly_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    since: date | None = None,
+    until: date | None = None,
+) -> DataFrame:
+    """Archive what every Wednesday's run would have predicted from the data of its day.
+
+    A run knows the plays, corrections and odds that had arrived by noon UTC. With ``since`` or
+    ``until``, only the runs in that period are done again. The whole archive is returned.
+    """
+    data, runs = Dataset(spark, data_dir), backfill.runs_between(since, until)
+    inputs = data.plays, data.table("play_revisions"), data.snapshots, data.teams
+    path = f"{output_folder(spark, output_dir)}/prediction_archive"
+    archive = RunArchive(spark, path, backfill.ARCHIVED)
+    archive.replace(backfill.backfill_predictions(*inputs, dense_forward(data.network), runs), runs)
+    return archive.read()
+
+
 def ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """What all saved models together say about each upcoming game, and where they disagree."""
     data = Dataset(spark, data_dir)
