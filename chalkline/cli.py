@@ -6,13 +6,25 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 from itertools import groupby
 
+from chalkline.models.release import ServingModel
 from chalkline.plans.catalog import jobs
 from chalkline.runtime import build_session
 from chalkline.sources.stores import write_table
 
-_JOB_OPTIONS = ("seasons", "run_id", "plays_csv", "odds_json", "teams_csv")
+_JOB_OPTIONS = (
+    "seasons",
+    "run_id",
+    "plays_csv",
+    "odds_json",
+    "teams_csv",
+    "form_games",
+    "trials",
+    "since",
+    "until",
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -22,6 +34,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "list":
         _list_jobs()
         return
+    if options.command == "restore":
+        serving = ServingModel(build_session(options.master), f"{options.output}/serving_model")
+        serving.restore(options.version)
+        return
 
     job = jobs().get(options.job)
     if job is None:
@@ -55,7 +71,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--plays-csv", help="wide play-by-play CSV, in place of the plays table")
     run.add_argument("--odds-json", help="saved answer of the odds feed, in place of its table")
     run.add_argument("--teams-csv", help="CSV of team_name and team, in place of the teams table")
-    run.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    run.add_argument("--form-games", type=int, help="games in the rolling means of tuned features")
+    run.add_argument("--trials", type=int, help="times that a projection plays the games out")
+    run.add_argument("--since", type=date.fromisoformat, help="first day of the runs to backfill")
+    run.add_argument("--until", type=date.fromisoformat, help="last day of the runs to backfill")
+    restore = commands.add_parser("restore", help="put a replaced model back into use")
+    restore.add_argument("--output", required=True, help="folder that the model was released to")
+    restore.add_argument("--version", type=int, help="its number; by default the last replaced")
+    for command in (run, restore):
+        command.add_argument("--master", help="Spark master, unless spark-submit sets it")
     return parser
 
 

@@ -95,7 +95,12 @@ def pick_network(models: DataFrame, name: str = CURRENT_MODEL) -> Network:
 
 def each_network(models: DataFrame) -> Iterator[Network]:
     """All networks of a ``saved_models`` table, fetched one partition at a time."""
-    return map(_from_row, models.toLocalIterator())
+    return (network for _, network in named_networks(models))
+
+
+def named_networks(models: DataFrame) -> Iterator[tuple[str, Network]]:
+    """:func:`each_network`, with their names."""
+    return ((row.model_name, _from_row(row)) for row in models.toLocalIterator())
 
 
 def save_network(spark: SparkSession, network: Network, path: str, label: str = "run") -> None:

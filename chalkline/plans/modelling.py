@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from chalkline.functions.scoring import sigmoid
 from chalkline.functions.values import named
 from chalkline.models import linear, logistic, trees
-from chalkline.models.network import dense_forward, dense_forward_by, load_network, save_network
+from chalkline.models.network import (
+    dense_forward,
+    dense_forward_by,
+    load_network,
+    pick_network,
+    save_network,
+)
+from chalkline.models.release import ServingModel, judge_challengers
 from chalkline.models.scaler import apply_scaler, fit_scaler, scaler_table
 from chalkline.models.training import PASSES, Trial, train_networks
 from chalkline.operators import league, market, splits
@@ -24,7 +31,8 @@ from chalkline.operators.splits import IS_FIT, IS_TEST, IS_TRAINING, IS_VALIDATI
 from chalkline.plans.dataset import Dataset
 from chalkline.runtime import checkpoint, output_folder
 from chalkline.sources import stores
-from chalkline.sources.folders import VersionedFolder
+from chalkline.sources.folders import VersionedFolder, run_label
+from chalkline.sources.tables import files_checksum
 
 logger = logging.getLogger(__name__)
 
@@ -55,6 +63,29 @@ def build_win_model(spark: SparkSession, data_dir: str, output_dir: str | None =
     return train_win_model(Dataset(spark, data_dir).plays, output_folder(spark, output_dir))
 
 
+def promote_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Release the best saved challenger if it clearly beats the current model on the test games.
+
+    The winner, or else the current model, is published at ``serving_model`` together with the
+    decision, which is returned. ``ServingModel.restore`` brings the replaced model back. While
+    plays and models stay as they are, a rerun changes nothing, and so does not undo such a
+    rollback.
+    """
+    data = Dataset(spark, data_dir)
+    serving = ServingModel(spark, f"{output_folder(spark, output_dir)}/serving_model")
+    inputs = (f"{data_dir}/{table}.parquet" for table in ("plays", "saved_models"))
+    label = run_label("decision", *(files_checksum(spark, path) for path in inputs))
+    if serving.decision(label) is None:
+        models = data.table("saved_models")
+        decision = judge_challengers(data.matrix.where(IS_TEST), models)
+        winner = decision.where("serving").first().model_name
+        logger.info("%s: the model %s serves", label, winner)
+        if not serving.history():
+            serving.release(data.network, "incumbent")
+        serving.release(pick_network(models, winner), label, decision)
+    return serving.decision(label)
+
+
 def network_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit three sizes of network side by side, and save the best on the validation games."""
     matrix = Dataset(spark, data_dir).matrix
