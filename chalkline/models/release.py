@@ -53,7 +53,7 @@ def judge_challengers(games: DataFrame, models: DataFrame, per_pass: int = 32) -
     baseline = cross_entropy(dense_forward(pick_network(models)), "home_win")
     games = checkpoint(games.withColumn("current_loss", baseline))
     passes = [_figures(games, dict(group)) for group in batched(named_networks(models), per_pass)]
-    scored = reduce(lambda earlier, later: earlier.union(later), passes)
+    scored = reduce(DataFrame.union, passes)
     figures = models.select("model_name").join(scored, "model_name", "left")
     is_clear = f"(mean_gain > {STANDARD_ERRORS} * gain_error + {NOISE}) IS TRUE AS passes"
     judged = checkpoint(figures.fillna(0, ["games"]).selectExpr("*", is_clear))

@@ -68,7 +68,8 @@ def read_csv(
     options |= {"mode": "PERMISSIVE" if lenient else "FAILFAST", "nullValue": missing or _NO_MARKER}
     # Spark's own header check refuses the unnamed column in which R and pandas number the rows.
     if (is_large and line_breaks) or "_c0" in header:
-        rows = _parse_records(CsvRecords.locate(spark, path).all(), layout, options)
+        records = CsvRecords.locate(spark, path).all(unify_line_ends=True)
+        rows = _parse_records(records, layout, options)
     else:
         rows = spark.read.csv(path, _quoted_ddl(layout), **options)
 
