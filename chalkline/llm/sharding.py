@@ -13,43 +13,43 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.llm.columns import look_up, whole_text
-from chalkline.operators.ordered import global_index
+from chalkline.llm.columns import look_up, unused_name, whole_text
+from chalkline.operators.ordered import global_index, over
 from chalkline.runtime import checkpoint
 from chalkline.sources.folders import VersionedFolder
 from chalkline.sources.tables import literal_table
 
 MAX_SLOTS = 1 << 16
 
-_MAP_SCHEMA = {"virtual_slot": "int", "shard": "int", "is_spread": "boolean", "shards": "int"}
+_MAP_SCHEMA = {"virtual_slot": "int", "shard": "int", "parted": "array<bigint>", "shards": "int"}
 
 
 @dataclass(frozen=True)
 class SlotMap:
     """The shard of every virtual slot. Version 0 has not been stored yet.
 
-    A document's slot follows from its text, so equal texts stay together. Documents that land in a
-    ``spread`` slot, which was too heavy to balance, are hashed again together with their id.
+    A document's slot follows from its text, so equal texts stay together. ``parted`` has the hashes
+    of the few texts whose copies alone overfill a shard; those are hashed together with their ids.
     """
 
     shards: int
     owners: tuple[int, ...]
-    spread: frozenset[int] = frozenset()
+    parted: frozenset[int] = frozenset()
     version: int = 0
 
     def virtual_slot(self) -> Column:
         """The slot of a document."""
-        slot = F.pmod(F.xxhash64(whole_text()), F.lit(len(self.owners)))
-        if self.spread:
-            by_id = F.pmod(F.xxhash64(whole_text(), "doc_id"), F.lit(len(self.owners)))
-            slot = F.when(slot.isin(sorted(self.spread)), by_id).otherwise(slot)
-        return slot.cast("int")
+        key = F.xxhash64(whole_text())
+        if self.parted:
+            key = F.when(key.isin(sorted(self.parted)), F.xxhash64(key, "doc_id")).otherwise(key)
+        return F.pmod(key, F.lit(len(self.owners))).cast("int")
 
     def rebalanced(self, sizes: np.ndarray, shards: int) -> SlotMap:
         """The map edited for these bytes per slot and this many shards.
 
         Slots are placed heaviest first. One stays where it is while its shard has room for it, and
-        otherwise goes to the shard with room that is heading for the smallest load.
+        otherwise goes to the shard with room that is heading for the smallest load. Ties go to the
+        lower slot and the lower shard.
         """
         owners = np.array(self.owners)
         outlook = np.bincount(owners, sizes, minlength=shards)
@@ -76,8 +76,9 @@ def balance_slots(
 
     A stored map is kept if it has this many shards and none is more than ``tolerance`` above the
     mean. Otherwise it is edited and stored as the next version. The first version fixes the slots.
-    Equal texts share a shard unless that breaks the tolerance, in which case the heavy slots are
-    spread. Rows equal in both id and text are never parted, nor is a text larger than a shard cut.
+    Equal texts share a shard, unless their copies alone are more than a shard may hold. No other
+    group is ever parted, nor are rows that are equal in both id and text. A text larger than a
+    shard is not cut, and leaves its shard too heavy.
     """
     spark = docs.sparkSession
     current = load_slot_map(spark, map_folder)
@@ -86,18 +87,15 @@ def balance_slots(
         raise ValueError(f"Need 1 <= shards <= slots <= {MAX_SLOTS}, not {shards} and {slots}")
     current = current or SlotMap(shards, tuple(slot % shards for slot in range(slots)))
     sizes = _slot_sizes(docs, current)
-    fair = sizes.sum() / shards
-
-    def is_even(candidate: SlotMap) -> bool:
-        return np.bincount(candidate.owners, sizes).max() <= (1 + tolerance) * fair
-
-    if current.version and current.shards == shards and is_even(current):
+    room = float((1 + tolerance) * sizes.sum() / shards)
+    is_even = np.bincount(current.owners, sizes).max() <= room
+    if current.version and current.shards == shards and is_even:
         return current
-    edited = current.rebalanced(sizes, shards)
-    if not is_even(edited):
-        heavy = np.flatnonzero(sizes > max(tolerance * fair, 2 * sizes.mean())).tolist()
-        loosened = replace(current, spread=current.spread.union(heavy))
-        edited = loosened.rebalanced(_slot_sizes(docs, loosened), shards)
+    edited = current
+    if current.parted or sizes.max() > room:
+        edited = replace(current, parted=_oversized_groups(docs, room))
+        sizes = sizes if edited == current else _slot_sizes(docs, edited)
+    edited = edited.rebalanced(sizes, shards)
     return current if current.version and edited == current else _store(spark, edited, map_folder)
 
 
@@ -110,8 +108,8 @@ def load_slot_map(
     if not wanted:
         return None
     slots = spark.read.parquet(wanted[-1].path).toArrow().sort_by("virtual_slot").to_pydict()
-    spread = frozenset(np.flatnonzero(slots["is_spread"]).tolist())
-    return SlotMap(slots["shards"][0], tuple(slots["shard"]), spread, wanted[-1].number)
+    parted = frozenset().union(*slots.get("parted", ()))
+    return SlotMap(slots["shards"][0], tuple(slots["shard"]), parted, wanted[-1].number)
 
 
 def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
@@ -122,16 +120,33 @@ def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
 
 
 def arrange_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
-    """The assigned documents in the order of the manifest, each shard over many partitions."""
-    order = ["shard", "virtual_slot", "doc_id", F.crc32(whole_text())]
-    return assign_shards(docs, slot_map).repartitionByRange(*order).sortWithinPartitions(*order)
+    """The assigned documents, with each shard over many partitions and repeats kept apart.
+
+    A partition is a stretch of the manifest. It has all its documents once, then those with a
+    second copy again, and so on, so that a model does not meet a text twice in a row.
+    """
+    holder = unused_name(docs)
+    order = ["shard", "virtual_slot", "doc_id", holder]
+    assigned = assign_shards(docs, slot_map).withColumn(holder, F.crc32(whole_text()))
+    copy_no = unused_name(assigned)
+    counted = assigned.repartitionByRange(*order).withColumn(
+        copy_no, F.expr(f"row_number() {over(order, [holder])}")
+    )
+    return counted.sortWithinPartitions("shard", copy_no, *order[1:]).drop(holder, copy_no)
+
+
+def write_shard_folders(arranged: DataFrame, path: str) -> None:
+    """Write Parquet with a folder per shard, which is still readable if there are no rows."""
+    arranged.write.partitionBy("shard").parquet(path)
+    if not VersionedFolder(arranged.sparkSession, path).matching(f"{path}/shard=*"):
+        arranged.limit(0).write.mode("append").parquet(path)
 
 
 def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> str:
     """Publish the documents as Parquet, in a folder per shard, and return where they are."""
     folder = VersionedFolder(docs.sparkSession, path)
     with folder.publish(f"map{slot_map.version}") as staging:
-        arrange_shards(docs, slot_map).write.partitionBy("shard").parquet(staging)
+        write_shard_folders(arrange_shards(docs, slot_map), staging)
     return folder.current()
 
 
@@ -162,11 +177,21 @@ def _slot_sizes(docs: DataFrame, slot_map: SlotMap) -> np.ndarray:
     return sizes
 
 
+def _oversized_groups(docs: DataFrame, room: float) -> frozenset[int]:
+    """The hashes of the texts that overfill a shard under several ids; at most one per shard."""
+    groups = docs.groupBy(F.xxhash64(whole_text())).agg(
+        ((F.sum(stored_size()) > room) & (F.min("doc_id") != F.max("doc_id"))).alias("is_oversized")
+    )
+    return frozenset(text_hash for text_hash, _ in groups.where("is_oversized").collect())
+
+
 def _store(spark: SparkSession, slot_map: SlotMap, map_folder: str) -> SlotMap:
     entries = [
-        dict(zip(_MAP_SCHEMA, (slot, shard, slot in slot_map.spread, slot_map.shards)))
+        dict(zip(_MAP_SCHEMA, (slot, shard, [], slot_map.shards)))
         for slot, shard in enumerate(slot_map.owners)
     ]
+    for text_hash in sorted(slot_map.parted):
+        entries[text_hash % len(entries)]["parted"].append(text_hash)
     folder = VersionedFolder(spark, map_folder)
     with folder.publish(f"{slot_map.shards}-shards") as staging:
         literal_table(spark, entries, _MAP_SCHEMA).write.parquet(staging)

@@ -3,10 +3,13 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
+import xxhash
 
 from chalkline.llm.sharding import (
+    arrange_shards,
     assign_shards,
     balance_slots,
     load_slot_map,
@@ -39,11 +42,52 @@ def test_shards_are_even_and_equal_texts_stay_together(spark, tmp_path):
     assert len(placed) == len(dict(placed))
 
 
-def test_a_text_that_makes_up_a_third_of_the_rows_is_spread(spark, tmp_path):
-    docs = documents(spark, VARIED + [(5000 + n, prose("hot", 30)) for n in range(1500)])
+def parted_texts(docs, slot_map):
+    homes = Counter(text for text, _ in set(rows(assign_shards(docs, slot_map), "text", "shard")))
+    return {text for text, shards in homes.items() if shards > 1}
+
+
+def test_a_text_that_makes_up_a_third_of_the_rows_is_spread_and_no_other(spark, tmp_path):
+    hot = [(5000 + n, prose("hot", 30)) for n in range(1500)]
+    docs = documents(spark, VARIED + hot)
     slot_map = balance_slots(docs, str(tmp_path), shards=16)
     assert loads(docs, slot_map) == pytest.approx([1] * 16, abs=0.02)
     assert load_slot_map(spark, str(tmp_path)) == slot_map
+    assert parted_texts(docs, slot_map) == {prose("hot", 30)}
+    assert not balance_slots(docs, str(tmp_path), shards=2).parted
+
+
+def test_a_text_larger_than_a_shard_parts_no_group(spark, tmp_path):
+    groups = [(n, prose(n % 110, 40)) for n in range(550)]
+    docs = documents(spark, [*groups, (999, prose("long", 3000))])
+    assert parted_texts(docs, balance_slots(docs, str(tmp_path), shards=16)) == set()
+
+
+def test_slots_and_their_shards_equal_a_plain_greedy_placement(spark, tmp_path):
+    def slot_of(text):
+        return xxhash.xxh64_intdigest(text, 42) % 64
+
+    sizes = Counter()
+    for _, text in VARIED[:500]:
+        sizes[slot_of(text)] += len(text.encode()) + 1
+    owners, placed = {slot: slot % 5 for slot in sizes}, [0] * 5
+    for slot in sorted(sizes, key=lambda slot: (-sizes[slot], slot)):
+        limit = max(sizes.total() / 5 - sizes[slot], min(placed))
+        roomy = [shard for shard in range(5) if placed[shard] <= limit]
+        if owners[slot] not in roomy:
+            owners[slot] = min(roomy, key=lambda n: sum(sizes[s] for s in sizes if owners[s] == n))
+        placed[owners[slot]] += sizes[slot]
+
+    docs = documents(spark, VARIED[:500])
+    assigned = assign_shards(docs, balance_slots(docs, str(tmp_path), shards=5, slots=64))
+    wanted = [(n, slot_of(text), owners[slot_of(text)]) for n, text in VARIED[:500]]
+    assert rows(assigned, "doc_id", "virtual_slot", "shard") == wanted
+
+
+def test_repeats_do_not_follow_their_originals(spark, tmp_path):
+    docs = documents(spark, VARIED[:400] + VARIED[:100] * 2)
+    arranged = arrange_shards(docs, balance_slots(docs, str(tmp_path), shards=2)).collect()
+    assert len(arranged) == 600 and all(a != b for a, b in pairwise(arranged))
 
 
 def test_the_map_is_edited_only_when_needed_and_moves_little(spark, tmp_path):
