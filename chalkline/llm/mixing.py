@@ -20,8 +20,8 @@ from chalkline.llm.columns import look_up, unused_name, with_fields, word_count
 from chalkline.operators.ordered import global_index
 from chalkline.runtime import checkpoint, checkpoint_measured
 
-# Tokens left to the knapsack, tried in turn until the budget is met exactly.
-_RESERVES = (1 << 12, 1 << 16, 1 << 20)
+# How far, in tokens, the knapsack's sums may stray at first, and by what factor that then grows.
+_FIRST_REACH, _REACH_GROWTH = 1 << 12, 8
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -96,16 +96,25 @@ def fit_budget(
     """How many documents of each length to take so that their tokens add up to the budget.
 
     Most of the budget is spent evenly, which keeps the source's distribution of lengths, and the
-    knapsack closes the gap. For budgets up to the largest reserve, no other choice comes nearer.
+    knapsack closes the gap by adding documents and putting others back. Its reach grows until the
+    budget is met, or until it covers every exchange that could help. So no choice comes nearer.
     """
+    taken, left = np.zeros_like(counts), budget
+    while (fitting := (counts - taken) * ((0 < lengths) & (lengths <= left))).any():
+        taken += _even_share(lengths, fitting, min(left, int(lengths @ fitting)), random)
+        left = budget - int(lengths @ taken)
+
+    # Done in a balanced order, a best exchange keeps its running sum within two lengths of the
+    # budget, and need not pass any sum twice. So it moves at most 4 * longest documents.
     unit = max(1, int(np.gcd.reduce(lengths)))
-    for reserve in _RESERVES:
-        taken = _even_share(lengths, counts, max(0, budget - reserve * unit), random)
-        gap = (budget - int(lengths @ taken)) / unit
-        taken += _knapsack(lengths // unit, counts - taken, gap, random)
-        if 2 * abs(lengths @ taken - budget) <= unit or reserve * unit >= budget:
-            break
-    return taken
+    longest = int(lengths.max(initial=0)) // unit
+    enough = min(4 * longest * longest, int(lengths @ counts) // unit)
+    reach = max(_FIRST_REACH, 2 * left // unit + 1)
+    while True:
+        changes = _knapsack(lengths // unit, counts - taken, taken, left / unit, reach, random)
+        if 2 * abs(lengths @ changes - left) <= unit or reach >= enough:
+            return taken + changes
+        reach *= _REACH_GROWTH
 
 
 def _even_share(
@@ -125,34 +134,44 @@ def _even_share(
 
 
 def _knapsack(
-    lengths: np.ndarray, counts: np.ndarray, budget: float, random: np.random.Generator
+    lengths: np.ndarray,
+    free: np.ndarray,
+    taken: np.ndarray,
+    gap: float,
+    reach: int,
+    random: np.random.Generator,
 ) -> np.ndarray:
-    """The counts whose sum is nearest to the budget. Bundles of 1, 2, 4, ... make up any count."""
-    limit = int(2 * budget)
+    """The change to each count that comes nearest to the gap, by sums of at most ``reach``.
+
+    Bundles of 1, 2, 4, ... documents make up any change. Only the sums that can be reached are
+    kept, so a few very long documents need little memory.
+    """
     bundles = []
     for place in np.flatnonzero(lengths):
-        left, size = min(counts[place], limit // lengths[place]), 1
-        while left > 0:
-            bundles.append((place, min(size, left)))
-            left, size = left - size, 2 * size
+        for sign, available in ((1, free[place]), (-1, taken[place])):
+            left, size = min(available, reach // lengths[place]), 1
+            while left > 0:
+                bundles.append((place, sign * min(size, left)))
+                left, size = left - size, 2 * size
 
-    reached = np.arange(limit + 1) == 0
-    last_bundle = np.zeros(limit + 1, np.int32)
+    sums, last_bundle = np.zeros(1, np.int64), np.zeros(1, np.int32)
     for number in random.permutation(len(bundles)):
-        if reached[round(budget)]:
+        if round(gap) in sums:
             break
         place, size = bundles[number]
-        tokens = size * lengths[place]
-        new = tokens + np.flatnonzero(reached[:-tokens] & ~reached[tokens:])
-        reached[new], last_bundle[new] = True, number
-
-    sums = np.flatnonzero(reached)
-    total, taken = sums[np.abs(sums - budget).argmin()], np.zeros_like(counts)
+        moved = sums + size * lengths[place]
+        moved = moved[np.abs(moved) <= reach]
+        slots = np.searchsorted(sums, moved)
+        is_new = sums.take(slots, mode="clip") != moved
+        sums = np.insert(sums, slots[is_new], moved[is_new])
+        last_bundle = np.insert(last_bundle, slots[is_new], number)
+
+    total, changes = sums[np.abs(sums - gap).argmin()], np.zeros_like(taken)
     while total:
-        place, size = bundles[last_bundle[total]]
-        taken[place] += size
+        place, size = bundles[last_bundle[np.searchsorted(sums, total)]]
+        changes[place] += size
         total -= size * lengths[place]
-    return taken
+    return changes
 
 
 def _plan(

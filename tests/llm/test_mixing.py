@@ -32,6 +32,27 @@ def test_no_choice_of_documents_comes_nearer_to_the_budget(seed):
     assert ((0 <= taken) & (taken <= counts)).all() and abs(lengths @ taken - budget) == best
 
 
+@pytest.mark.parametrize("seed", range(12))
+@pytest.mark.parametrize(
+    "count, shortest, longest", [(8, 300_000, 2_500_000), (20, 50_000, 300_000)]
+)
+def test_documents_of_millions_of_words_fit_as_well_as_any_subset(seed, count, shortest, longest):
+    dice = np.random.default_rng(seed)
+    lengths, sums = dice.integers(shortest, longest, count), np.zeros(1, np.int64)
+    for length in lengths:
+        sums = np.r_[sums, sums + length]
+    budget = int(dice.choice(sums) if seed % 2 else dice.integers(lengths.sum()))
+    taken = fit_budget(lengths, np.ones(count, np.int64), budget, dice)
+    assert set(taken) <= {0, 1} and abs(lengths @ taken - budget) == np.abs(sums - budget).min()
+
+
+@pytest.mark.parametrize("lengths, miss", [([1000, 1001], 0), ([1000, 1], 499)])
+def test_a_vast_budget_that_needs_a_long_exchange_or_cannot_be_met(lengths, miss):
+    counts, budget = np.array([10**9, 10**9 if miss == 0 else 1]), 5 * 10**11 + 500
+    taken = fit_budget(np.array(lengths), counts, budget, np.random.default_rng(0))
+    assert abs(taken @ lengths - budget) == miss
+
+
 def test_a_budget_of_trillions_is_met_exactly_and_keeps_the_lengths_in_proportion():
     lengths = np.arange(20, 20_000)
     counts = 10**13 // lengths**2
