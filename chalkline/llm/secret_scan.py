@@ -56,7 +56,7 @@ FORMAT_RULES = (
     SecretRule("google_key", r"\bAIza[A-Za-z0-9_-]{35}"),
     SecretRule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     SecretRule("bearer", r"(?i)authorization: bearer ([A-Za-z0-9+/_.=~-]+)", 1, min_length=16),
-    SecretRule("url_password", r"://[^\s:/@]{1,128}:([^\s/@]{1,256})(?=@)", 1, min_length=4),
+    SecretRule("url_password", r"://[^\s:/@]+:([^\s/@]+)(?=@)", 1, min_length=4),
 )
 RULES = BASE_RULES + FORMAT_RULES
 

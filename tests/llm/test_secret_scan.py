@@ -80,7 +80,7 @@ def test_published_formats_add_spans(spark):
         "google_key": "AIza" + "Z" * 35,
         "web_token": "eyJ{0}.eyJ{0}.{0}".format("Z" * 9),
         "bearer": "Z" * 16,
-        "url_password": "madeup",
+        "url_password": "madeup" * 5_000,
     }
     frames = {"bearer": "Authorization: Bearer {}", "url_password": "db://me:{}@example.org"}
     given = [frames.get(kind, "é {} end").format(secret) for kind, secret in samples.items()]
