@@ -5,8 +5,8 @@ otherwise, these rules hold for all of them:
 
 - Every row is a document of its own, also if its id is null or the whole row is repeated.
 - A null text is an empty one, and an empty table gives an empty result with the usual columns.
-- Texts are processed whole. The two models read one of over a megabyte in pieces, so that they need
-  little more memory than the text, and only the context across such a cut is not seen.
+- Texts are processed whole. The two models read a long one in pieces and carry their context across
+  the cuts, so memory stays at a few times the text, and no result depends on the pieces.
 - Other columns pass through untouched, except that a result replaces a column of the same name.
 - Offsets count code points from 0, and an end lies just behind the last character.
 """

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 Block = list[bytes]
 
 BLOCK_BYTES = 1 << 18
+PIECE_LENGTH = 1 << 19
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
@@ -74,13 +75,27 @@ def folded_characters(block: Block, categories: str) -> tuple[np.ndarray, np.nda
     Characters outside the given major Unicode categories become 0, and so does the one character of
     padding that every text gets on either side.
     """
-    padded = [f" {text.decode(errors='replace')} " for text in block]
-    codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.int64)
-    table = np.bincount(codes)
-    for code in np.flatnonzero(table).tolist():
-        wanted = unicodedata.category(chr(code))[0] in categories
-        table[code] = ord(chr(code).lower()[0]) if wanted else 0
-    return table[codes], offsets([len(text) for text in padded])
+    pieces, bounds = folded_pieces(block, categories)
+    return np.concatenate([codes for _, codes in pieces]), bounds
+
+
+def folded_pieces(
+    block: Block, categories: str, length: int = PIECE_LENGTH
+) -> tuple[Iterator[tuple[int, np.ndarray]], np.ndarray]:
+    """:func:`folded_characters` in pieces of that length, each with where it starts."""
+    texts = [text.decode(errors="replace") for text in block]
+    padded = "".join(part for text in texts for part in (" ", text, " "))
+
+    def folded(piece: str) -> np.ndarray:
+        codes = np.frombuffer(piece.encode("utf-32-le"), np.uint32).astype(np.int64)
+        table = np.bincount(codes)
+        for code in np.flatnonzero(table).tolist():
+            wanted = unicodedata.category(chr(code))[0] in categories
+            table[code] = ord(chr(code).lower()[0]) if wanted else 0
+        return table[codes]
+
+    pieces = ((at, folded(padded[at : at + length])) for at in range(0, len(padded), length))
+    return pieces, offsets([len(text) + 2 for text in texts])
 
 
 def offsets(sizes: np.ndarray | list[int]) -> np.ndarray:
@@ -118,3 +133,8 @@ def lists(values: pa.Array, owners: np.ndarray, rows: int) -> pa.ListArray:
     """One list for each of the rows, from values that are sorted by the row that owns them."""
     bounds = np.searchsorted(owners, np.arange(rows + 1))
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
+
+
+def one_list(values: pa.Array | np.ndarray) -> pa.ListArray:
+    """A single row that lists all the values."""
+    return pa.ListArray.from_arrays([0, len(values)], values)

@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.llm.blocks import (
+    PIECE_LENGTH,
     Block,
     block_udf,
-    folded_characters,
+    folded_pieces,
     limit_arrow_batches,
-    pieces,
     records,
     scramble,
     text_blocks,
@@ -156,29 +156,28 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, F.when(F.col("text").rlike(r"\p{L}"), found).otherwise(unknown))
 
 
-def _count_trigrams(block: Block, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _count_trigrams(
+    block: Block, owners: np.ndarray, piece_length: int = PIECE_LENGTH
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Trigrams, owners and counts, given each text's owner. Words are parted by one blank."""
-    parts = [_count_in_piece(piece, owners) for piece in pieces(block)]
-    if len(parts) == 1:
-        return parts[0]
-    trigrams, owners, counts = map(np.concatenate, zip(*parts))
-    distinct, numbers = np.unique(trigrams, return_inverse=True)
-    return distinct, owners[: len(distinct)], np.bincount(numbers, counts).astype(np.int64)
-
-
-def _count_in_piece(block: Block, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    codes, bounds = folded_characters(block, "LM")
-    wanted = codes != 0
-    wanted[1:] |= codes[:-1] != 0
-    wanted[bounds[:-1]] = True
-    texts = np.repeat(np.arange(len(block)), np.add.reduceat(wanted, bounds[:-1], dtype=np.int64))
-    codes = codes[wanted]
-    inside = texts[:-2] == texts[2:]
-    packed = (codes[:-2] << _LETTER_BITS | codes[1:-1]) << _LETTER_BITS | codes[2:]
-    coded = pa.array(packed[inside]).dictionary_encode()
-    cells = coded.indices.to_numpy().astype(np.int64) * len(block) + owners[texts[2:][inside]]
-    cells, counts = np.unique(cells, return_counts=True)
-    return coded.dictionary.to_numpy()[cells // len(block)], cells % len(block), counts
+    pieces, bounds = folded_pieces(block, "LM", piece_length)
+    trigrams = holders = counts = letters = texts = np.zeros(0, np.int64)
+    for start, codes in pieces:
+        wanted = (codes != 0) | np.r_[letters[-1:].any(), codes[:-1] != 0]
+        wanted[bounds[(bounds >= start) & (bounds < start + len(codes))] - start] = True
+        own = np.repeat(np.arange(len(block)), np.diff(bounds.clip(start, start + len(codes))))
+        letters, texts = np.r_[letters[-2:], codes[wanted]], np.r_[texts[-2:], own[wanted]]
+        inside = texts[:-2] == texts[2:]
+        packed = (letters[:-2] << _LETTER_BITS | letters[1:-1]) << _LETTER_BITS | letters[2:]
+
+        coded = pa.array(np.r_[trigrams, packed[inside]]).dictionary_encode()
+        cells = coded.indices.to_numpy().astype(np.int64) * len(block)
+        cells += np.r_[holders, owners[texts[2:][inside]]]
+        distinct, totals = np.unique(cells, return_counts=True)
+        totals[np.searchsorted(distinct, cells[: len(counts)])] += counts - 1
+        numbers, holders = np.divmod(distinct, len(block))
+        trigrams, counts = coded.dictionary.to_numpy()[numbers], totals
+    return trigrams, holders, counts
 
 
 def _unit_length(vectors: np.ndarray) -> np.ndarray:

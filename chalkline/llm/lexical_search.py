@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.values import named
-from chalkline.llm.blocks import expand, offsets
+from chalkline.llm.blocks import expand, offsets, one_list
 from chalkline.llm.columns import look_up, whole_text
 from chalkline.llm.terms import LETTERS_AND_DIGITS, count_terms
 from chalkline.llm.tiles import Batches, map_blocks, map_tiles, pack_queries, unpack
@@ -194,7 +194,7 @@ def _index_segment(block: pa.Table) -> Batches:
     }
     yield pa.record_batch(
         {
-            **{name: pa.ListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()},
+            **{name: one_list(values) for name, values in arrays.items()},
             "rows": [counts.row.astype("<u2").tobytes()],
             "occurrences": [counts.occurrences.astype(narrowest).tobytes()],
         }

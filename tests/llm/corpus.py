@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable
+import tracemalloc
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,6 +93,16 @@ def in_order(result: DataFrame) -> list[dict]:
     return result.toArrow().sort_by("doc_id").to_pylist()
 
 
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that Python and NumPy hold for the work at any time."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
     """The documents with extra columns, each "own", named like results and working columns."""
     names = """_work0 _WORK1 _metadata row plan size Score spans count shard fingerprint text_hash

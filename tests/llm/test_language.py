@@ -5,9 +5,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from chalkline.llm import language
 from chalkline.llm.language import LetterSpace, fit_languages, identify_languages
-from tests.llm.corpus import LONG_TEXT, SYLLABLES, documents, in_order, prose, texts
+from tests.llm.corpus import LONG_TEXT, SYLLABLES, documents, in_order, peak_bytes, prose, texts
 
 EXAMPLES = [(n, prose(n, 60, language), language) for n in range(12) for language in SYLLABLES]
 
@@ -18,16 +21,22 @@ def model(spark):
     return fit_languages(documents(spark, EXAMPLES + unusable))
 
 
-def vector(trigram):
+def packed(trigram):
     first, second, third = map(ord, trigram.replace(" ", "\0"))
-    return LetterSpace().bind(np.array([first << 42 | second << 21 | third]))[0].astype(float)
+    return first << 42 | second << 21 | third
+
+
+def vector(trigram):
+    return LetterSpace().bind(np.array([packed(trigram)]))[0].astype(float)
+
+
+def trigrams_of(wording):
+    letters = f" {' '.join(re.findall(r'[^\W\d_]+', wording.lower()))} "
+    return [letters[at : at + 3] for at in range(len(letters) - 2)]
 
 
 def profile(*wordings):
-    counts = Counter()
-    for wording in wordings:
-        letters = f" {' '.join(re.findall(r'[^\W\d_]+', wording.lower()))} "
-        counts.update(letters[at : at + 3] for at in range(len(letters) - 2))
+    counts = Counter(trigram for wording in wordings for trigram in trigrams_of(wording))
     total = sum(round(4 * count**0.5) * vector(trigram) for trigram, count in counts.items())
     return total / np.linalg.norm(total)
 
@@ -38,6 +47,34 @@ def test_binding_multiplies_letters_and_tells_their_order_apart():
     assert all(abs(vector("abc") @ vector(other)) < 200 for other in ("acb", "cba", "abd"))
 
 
+def test_a_trigram_is_the_product_of_its_letters_rotated_by_place():
+    def split_mix(value):
+        value = (value + 0x9E3779B97F4A7C15) % 2**64
+        value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+        return value ^ value >> 31
+
+    def letter(character):
+        lanes = (split_mix(split_mix(ord(character)) + lane) for lane in range(32))
+        return np.array([1 - 2 * (lane >> (bit ^ 7) & 1) for lane in lanes for bit in range(64)])
+
+    bound = np.roll(letter("ñ"), 128) * np.roll(letter("ж"), 64) * letter("a")
+    assert np.array_equal(vector("ñжa"), bound)
+
+
+@given(st.lists(st.text("aAbñ語 ,1"), min_size=2, max_size=4), st.integers(1, 20))
+def test_trigram_counts_do_not_depend_on_the_length_of_the_pieces(wordings, piece_length):
+    block, owners = [wording.encode() for wording in wordings], np.arange(len(wordings)) % 2
+    trigrams, holders, counts = language._count_trigrams(block, owners, piece_length)
+    wanted = Counter((packed(t), n) for n, text in zip(owners, wordings) for t in trigrams_of(text))
+    assert dict(zip(zip(trigrams, holders), counts)) == wanted
+
+
+def test_a_long_text_without_white_space_needs_little_memory():
+    text = b"abcdefg," * 2_500_000
+    assert peak_bytes(lambda: language._count_trigrams([text], np.zeros(1, int))) < 5 * len(text)
+
+
 def test_the_score_is_the_cosine_between_profile_and_prototype(spark, model):
     text = "Que LA ño, 42 pación!\n mibu"
     prototype = profile(*(wording for _, wording, language in EXAMPLES if language == "south"))
