@@ -11,9 +11,10 @@ import hashlib
 import re
 import string
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from ipaddress import AddressValueError, IPv6Address
-from itertools import chain, repeat
+from itertools import chain, repeat, takewhile
+from typing import NamedTuple
 
 # Common given names, in groups of one script and gender. Latin ones with accents stand apart.
 GIVEN_NAMES = tuple(
@@ -37,6 +38,28 @@ GIVEN_NAMES = tuple(
 _TITLES = "Dr|Frau|Herr|Madame|Miss|Mme|Monsieur|Mrs?|Ms|Prof|Señora?|Sra?|Госпожа|Господин"
 # What may stand before a surname, and is kept: initials, particles and elided articles.
 _LINKS = r"(?:[A-ZА-ЯΑ-Ω]\. ?){0,3}(?:(?:d[aeiu]|de[lnr]|l[ae]|v[ao]n) ){0,2}(?:[DOd]['’])?"
+# Words that mostly stand right before a person, and right behind one.
+_BEFORE_PERSON = (
+    "[Aa]ccording to|asked|Dear|Hello|Hi|interviewed|married|met|[Rr]egards,|said|says|thanked|"
+    "[Tt]hanks,?|told|[Ww]ritten by"
+)
+_AFTER_PERSON = (
+    "added|agreed|asked|died|explained|married|met|replied|said|says|spoke|thanked|told|was born|"
+    "wrote|writes|dijo|escribió|sagte|schrieb|a dit|a écrit"
+)
+# Function words, which have a capital because they open a sentence and are nobody's name.
+_FUNCTION_WORDS = (
+    "After|Also|An|And|As|At|Before|But|By|Earlier|For|From|He|Her|His|However|If|In|Is|It|Its|"
+    "Later|Meanwhile|My|No|Not|Now|Of|On|Or|Our|Please|She|So|That|The|Their|Then|There|These|They|"
+    "This|To|Today|We|What|When|While|Who|With|Yesterday|You|Your"
+)
+# Scripts in which a word does not end at a space: Thai, Lao, Myanmar, Khmer, kana, Han and Hangul.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uAC00-\uD7AF"
+# The prefixes and lengths of the numbers that the card networks issue, and words that announce one.
+_ISSUED = re.compile(
+    r"4.{12}(?:.{3}){0,2}|(?:2[2-7]|5[0-8]).{14}|3[47].{13}|3[0689].{12}|(?:35|6.).{14,17}"
+)
+_CARD_WORDS = re.compile(r"(?i)(?:card|carte|karte|tarjeta|visa|amex|карт|卡|カード)[^0-9\n]*$")
 # Words that end a street's name.
 _STREETS = "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St"
 # Endings of Russian and Greek surnames that tell the bearer's gender.
@@ -72,10 +95,14 @@ class Kind:
 
     ``pattern`` has a group ``value``. ``trigger`` is a cheap RE2 pattern that every text with a
     mention matches. A shape is a mask of character classes, then ``|``, then text that is kept.
+    Only ASCII letters count as a mention's neighbours, as some scripts put no space before a
+    number.
     """
 
+    flags = re.ASCII
+
     def __init__(self, name: str, trigger: str = "", pattern: str = ""):
-        self.name, self.trigger, self.pattern = name, trigger, re.compile(pattern)
+        self.name, self.trigger, self.pattern = name, trigger, re.compile(pattern, self.flags)
 
     def find(self, text: str) -> Iterator[tuple[int, int, int]]:
         """For each mention, where its match begins, and its own start and end."""
@@ -123,6 +150,8 @@ class Word(Kind):
 class Email(Word):
     """An address keeps its top-level domain."""
 
+    flags = re.UNICODE
+
     def shape(self, value: str) -> str:
         body, _, top = value.rpartition(".")
         return f"{_mask(body)}|.{top}"
@@ -137,9 +166,51 @@ class Surname(Word):
         return f"{_mask(value[:cut])}|{value[cut:]}"
 
 
+class GivenName(Word):
+    """A given name keeps its group of one script and gender.
+
+    An unlisted name joins the group whose names end most like it. Once the listed names are taken,
+    new ones are blended from them, and keep the ending of one.
+    """
+
+    def __init__(self, groups: Sequence[Sequence[str]]):
+        super().__init__("given_name")
+        self._groups = [sorted(set(group)) for group in groups]
+        self.listed = {name: number for number, group in enumerate(groups) for name in group}
+
+    def group_of(self, value: str) -> int | None:
+        """The number of the name's group, or None if no listed name ends in its last letter."""
+        if value in self.listed:
+            return self.listed[value]
+        likeness = [
+            sum(name.endswith(value[-size:]) for name in group for size in (1, 2, 3)) / len(group)
+            for group in self._groups
+        ]
+        return likeness.index(max(likeness)) if any(likeness) else None
+
+    def shape(self, value: str) -> str:
+        return f"|{self.group_of(value)}"
+
+    def draw(self, shape: str, dice: Dice, widening: int) -> str:
+        *heads, last = (dice.pick(self._groups[int(shape[1:])]) for _ in range(1 + widening))
+        return "".join(head[: dice.pick((2, 3))] for head in heads) + last[-3 * bool(heads) :]
+
+
 class CardNumber(Kind):
     """A card number keeps its first digit, and passes the Luhn check if the original does."""
 
+    def find(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """Digits that are not grouped like a card's need another sign that they are one."""
+        for opening, start, end in super().find(text):
+            digits = text[start:end]
+            if (
+                not digits.isdigit()
+                or _ISSUED.fullmatch(digits)
+                or (digits[0] in "23456" and _luhn(digits) == 0)
+                or _CARD_WORDS.search(text[max(0, start - 24) : start])
+            ):
+                yield opening, start, end
+
     def shape(self, value: str) -> str:
         return f"{_mask(value[2:])}|{value[0]}{min(1, _luhn(value))}"
 
@@ -247,6 +318,12 @@ PATTERN_KINDS = (
     Email(
         "email",
         "@",
+        rf"(?<![^\W_{_UNSPACED}])(?P<value>[^\W_{_UNSPACED}](?:[^\W{_UNSPACED}]|[.+%'-]){{0,127}}+@"
+        rf"(?:(?:[^\W{_UNSPACED}]|-){{1,63}}+\.){{1,8}}[^\W\d_{_UNSPACED}]{{2,24}})",
+    ),
+    Email(
+        "email",
+        r"[^\x00-\x7F]@|@[\w.-]*[^\x00-\x7F]",
         r"(?<![^\W_])(?P<value>[^\W_][\w.+%'-]{0,127}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})",
     ),
     BankAccount(
@@ -312,26 +389,42 @@ PATTERN_KINDS = (
         rf"(?= (?:{_STREETS})\b)",
     ),
 )
-GIVEN_NAME, SURNAME = Word("given_name"), Surname("surname")
-KINDS = {kind.name: kind for kind in (*PATTERN_KINDS, GIVEN_NAME, SURNAME)}
+SURNAME = Surname("surname")
+NAME_WORD = re.compile(r"\b[^\W\d_]{2,64}\b")
 
 Mention = tuple[int, int, Kind, str]
 
 
+class NamePart(NamedTuple):
+    """A word of what looks like a person's name.
+
+    Where only the context suggests a person, ``witness`` is the name's first word. The corpus must
+    then show that this word is not an ordinary one.
+    """
+
+    value: str
+    comes_first: bool
+    witness: str | None
+
+
 class Detector:
-    """Finds the mentions of all kinds. People are known by a title or a listed given name."""
-
-    def __init__(self, given_names: Sequence[Sequence[str]]):
-        self._given = frozenset(chain.from_iterable(given_names))
-        names = "|".join(re.escape(name.title()) for name in sorted(self._given)) or _TITLES
-        word = rf"\b(?!(?:{_TITLES})\b)[^\W\d_]{{2,64}}\b"
-        self._word = re.compile(word)
-        opening = rf"(?:(?:{_TITLES})\.?|({names}))[ \xA0]{_LINKS}"
-        self._person = re.compile(rf"\b(?={opening}({word})(?:[ \xA0-]{_LINKS}({word}))?)")
-        self.triggers = [*(kind.trigger for kind in PATTERN_KINDS), opening + r"\p{Lu}"]
-
-    def mentions(self, text: str, triggered: Sequence[bool]) -> list[Mention]:
-        """Start, end, kind and canonical value of each mention, given which triggers match."""
+    """Finds the kinds with a pattern, and people by a title, a listed name or their context."""
+
+    def __init__(self, given_names: Iterable[str]):
+        names = "|".join(re.escape(name.title()) for name in sorted(given_names)) or _TITLES
+        not_names = f"{_TITLES}|{_FUNCTION_WORDS}|{_BEFORE_PERSON}"
+        word = rf"\b(?![a-z]|(?:{not_names})\b)[^\W\d_]{{2,64}}\b"
+        opening, gap = rf"(?:(?:{_TITLES})\.?|({names}))[ \xA0]{_LINKS}", rf"[ \xA0-]{_LINKS}"
+        self._introduced = re.compile(rf"\b(?={opening}({word})(?:{gap}({word}))?)")
+        full = rf"({word}){gap}({word})(?:{gap}({word}))?"
+        before, after = rf"\b(?:{_BEFORE_PERSON})\s", rf",? (?:{_AFTER_PERSON})\b"
+        self._in_context = re.compile(rf"\b(?={before}{full}|{full}{after})")
+        capitals = rf"\p{{Lu}}\p{{L}}+{gap}\p{{Lu}}\p{{L}}+"
+        people = rf"{opening}\p{{Lu}}|{before}{capitals}|{capitals},? (?:{_AFTER_PERSON})"
+        self.triggers = [*(kind.trigger for kind in PATTERN_KINDS), people]
+
+    def mentions(self, text: str, triggered: Sequence[bool]) -> tuple[list[Mention], str]:
+        """Start, end, kind and canonical value of each match, and the text with these blanked."""
         found: list[Mention] = []
         for kind in (kind for kind, is_possible in zip(PATTERN_KINDS, triggered) if is_possible):
             unclaimed, done = [], 0
@@ -340,19 +433,19 @@ class Detector:
                 unclaimed += [text[done:opening], "\n" * (end - opening)]
                 done = end
             text = "".join([*unclaimed, text[done:]])
-        if triggered[-1]:
-            found += self._names(text)
-        return sorted(found, key=lambda mention: mention[0])
-
-    def _names(self, text: str) -> list[Mention]:
-        """Once a person is named in full or by title, each part counts wherever it stands."""
-        named = (match.groups() for match in self._person.finditer(text) if match[2][0].isupper())
-        parts = {SURNAME.canonical(part) for part in chain(*named) if part and part[0].isupper()}
-        return [
-            (*match.span(), GIVEN_NAME if value in self._given else SURNAME, value)
-            for match in self._word.finditer(text)
-            if match[0][0].isupper() and (value := SURNAME.canonical(match[0])) in parts
-        ]
+        return found, text
+
+    def people(self, text: str) -> Iterator[NamePart]:
+        """The words of every name."""
+        for pattern in (self._introduced, self._in_context):
+            for match in pattern.finditer(text):
+                words = takewhile(lambda word: word[0].isupper(), filter(None, match.groups()))
+                parts = [SURNAME.canonical(word) for word in words]
+                is_sure = pattern is self._introduced
+                if len(parts) > 1 or (is_sure and not match[1]):
+                    for place, part in enumerate(parts):
+                        comes_first = place == 0 and len(parts) > 1
+                        yield NamePart(part, comes_first, None if is_sure else parts[0])
 
 
 def _alternatives(character: str) -> str:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hmac
 import logging
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
@@ -18,86 +19,137 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
+from chalkline.functions.values import named
 from chalkline.llm.blocks import Block, block_udf, records
-from chalkline.llm.columns import look_up, with_fields
-from chalkline.llm.entities import GIVEN_NAME, GIVEN_NAMES, KINDS, Detector, Dice, Kind, Mention
+from chalkline.llm.columns import look_up, whole_text, with_fields
+from chalkline.llm.entities import (
+    GIVEN_NAMES,
+    NAME_WORD,
+    PATTERN_KINDS,
+    SURNAME,
+    Detector,
+    Dice,
+    GivenName,
+    Kind,
+)
+from chalkline.llm.tiles import PACKED_BYTES, map_blocks
+from chalkline.operators.skew import join_summary
 from chalkline.runtime import checkpoint, checkpoint_measured
+from chalkline.sources.tables import literal_table
 
 # After this many collisions in a row, an entity's format is widened by one character.
 _ATTEMPTS_PER_WIDTH = 8
 _MAX_ATTEMPTS = 96
+# A name counts throughout the corpus if one in this many texts with the word name a person by it.
+_NAMED_ONE_IN = 10
 
-_ENTITIES = pa.list_(pa.struct({"entity": pa.binary(), "kind": pa.string(), "shape": pa.string()}))
+_ENTITIES = pa.list_(
+    pa.struct(
+        {"entity": pa.binary(), "kind": pa.string(), "shape": pa.string(), "witness": pa.binary()}
+    )
+)
+_WORDS = pa.schema({"entity": pa.binary(), "text_hash": pa.int64(), "lower_case": pa.int64()})
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+_IS_NAME = "kind IN ('given_name', 'surname')"
 
 _log = logging.getLogger(__name__)
 
 
 class Surrogates:
-    """The keyed choice of stand-ins. ``given_names`` are groups of one script and gender.
-
-    Each group is put in a keyed circle, and a given name is replaced by the next one. That is one
-    to one and never the name itself, so given names need no collision check.
-    """
+    """The keyed choice of stand-ins. ``given_names`` are groups of one script and gender."""
 
     def __init__(self, key: bytes, given_names: Sequence[Sequence[str]] = GIVEN_NAMES):
         if not key or any(len(set(group)) < 2 for group in given_names):
             raise ValueError("Surrogates need a key, and at least two given names in every group")
-        self._key, self._detector = key, Detector(given_names)
-        self._next_name: dict[str, str] = {}
-        for group in given_names:
-            circle = sorted(set(group), key=lambda name: self._digest(GIVEN_NAME, name))
-            self._next_name.update(zip(circle, circle[1:] + circle[:1]))
+        self._key, self._given = key, GivenName(given_names)
+        self._detector = Detector(self._given.listed)
+        self._kinds = {kind.name: kind for kind in (*PATTERN_KINDS, self._given, SURNAME)}
+
+    def listed_names(self) -> list[bytes]:
+        """The digests of the listed given names."""
+        return [self._digest(self._given, name) for name in self._given.listed]
 
     def entities(self, block: Block) -> pa.Array:
-        """Per text, the digest, kind and shape of each entity that needs a collision check."""
+        """Per text, the digest, kind and shape of each entity, and the digest of any witness."""
         found: list[list[tuple]] = [[] for _ in block]
-        for row, _, mentions in self._mentions(block):
-            values = {(kind, value) for _, _, kind, value in mentions if kind is not GIVEN_NAME}
-            found[row] = [(self._digest(k, value), k.name, k.shape(value)) for k, value in values]
+        triggered = self._triggered(block)
+        for row in np.flatnonzero(triggered.any(axis=1)).tolist():
+            text = block[row].decode(errors="replace")
+            mentions, rest = self._detector.mentions(text, triggered[row])
+            values = {(kind, value, None) for _, _, kind, value in mentions}
+            people = set(self._detector.people(rest)) if triggered[row, -1] else ()
+            for value, comes_first, witness in people:
+                may_be_given = comes_first or value in self._given.listed
+                is_given = may_be_given and self._given.group_of(value) is not None
+                witness = witness and self._digest(SURNAME, witness)
+                values.add((self._given if is_given else SURNAME, value, witness))
+            found[row] = [(self._digest(k, v), k.name, k.shape(v), w) for k, v, w in values]
         return pa.array(found, _ENTITIES)
 
+    def words(self, block: pa.Table) -> Iterator[pa.RecordBatch]:
+        """Digests of each text's capitalised words, and of the others with their counts."""
+        capitalised, ordinary = [], Counter()
+        texts = block["text"].cast(pa.large_binary()).to_pylist()
+        for text, text_hash in zip(texts, block["text_hash"].to_pylist()):
+            words = set(NAME_WORD.findall(text.decode(errors="replace")))
+            ordinary.update(filter(str.islower, words))
+            values = {SURNAME.canonical(word) for word in words if word[0].isupper()}
+            capitalised += [(value, text_hash, 0) for value in values]
+        if rows := capitalised + [(word, None, count) for word, count in ordinary.items()]:
+            values, *others = zip(*rows)
+            digests = {value: self._digest(SURNAME, value) for value in set(values)}
+            yield pa.record_batch([list(map(digests.get, values)), *others], schema=_WORDS)
+
     def proposal(self, entity: bytes, kind: str, shape: str, attempt: int) -> bytes:
         """The digest that the entity's surrogate would have at this attempt."""
-        return self._digest(KINDS[kind], self._draw(entity, KINDS[kind], shape, attempt))
+        drawn = self._draw(entity, self._kinds[kind], shape, attempt)
+        return self._digest(self._kinds[kind], drawn)
+
+    def rewrite(self, block: Block, rulings: pa.Array) -> pa.Array:
+        """Per text, its new wording, or null if it has no mention, and where the surrogates lie.
 
-    def rewrite(self, block: Block, retries: pa.Array) -> pa.Array:
-        """Per text, its new wording, or null if it has no mention, and where the surrogates lie."""
+        A text's ``rulings`` list its names and its other entities that had to draw again.
+        """
         texts: list[str | None] = [None] * len(block)
         spans: list[list[tuple]] = [[] for _ in block]
-        for row, text, mentions in self._mentions(block):
-            attempts = {retry["entity"]: retry["attempt"] for retry in retries[row].as_py() or ()}
+        triggered = self._triggered(block)
+        for row in np.flatnonzero(triggered.any(axis=1) | np.array(rulings.is_valid())).tolist():
+            text = block[row].decode(errors="replace")
+            own = {ruling["entity"]: ruling for ruling in rulings[row].as_py() or ()}
+            mentions, rest = self._detector.mentions(text, triggered[row])
+            words = NAME_WORD.finditer(rest) if own else ()
+            for word in (word for word in words if word[0][0].isupper()):
+                value = SURNAME.canonical(word[0])
+                if ruling := own.get(self._digest(SURNAME, value)):
+                    mentions.append((*word.span(), self._kinds[ruling["kind"]], value))
+
             pieces, done, shift = [], 0, 0
-            for start, end, kind, value in mentions:
-                written = kind.render(text[start:end], self._surrogate(kind, value, attempts))
+            for start, end, kind, value in sorted(mentions, key=lambda mention: mention[0]):
+                entity = self._digest(kind, value)
+                attempt = own[entity]["attempt"] if entity in own else 0
+                surrogate = self._draw(entity, kind, kind.shape(value), attempt)
+                written = kind.render(text[start:end], surrogate)
                 pieces += [text[done:start], written]
                 spans[row].append((kind.name, start + shift, start + shift + len(written)))
                 done, shift = end, shift + len(written) - (end - start)
-            texts[row] = "".join([*pieces, text[done:]])
+            texts[row] = "".join([*pieces, text[done:]]) if mentions else None
         return records(text=pa.array(texts, pa.string()), surrogates=pa.array(spans, _SPANS))
 
-    def _mentions(self, block: Block) -> Iterator[tuple[int, str, list[Mention]]]:
+    def _triggered(self, block: Block) -> np.ndarray:
         texts = pa.array(block, pa.large_binary()).view(pa.large_string())
         matches = (pc.match_substring_regex(texts, trigger) for trigger in self._detector.triggers)
-        triggered = np.array([match.to_numpy(zero_copy_only=False) for match in matches]).T
-        for row in np.flatnonzero(triggered.any(axis=1)).tolist():
-            text = block[row].decode(errors="replace")
-            if mentions := self._detector.mentions(text, triggered[row]):
-                yield row, text, mentions
-
-    def _surrogate(self, kind: Kind, value: str, attempts: dict[bytes, int]) -> str:
-        if kind is GIVEN_NAME:
-            return self._next_name[value]
-        entity = self._digest(kind, value)
-        return self._draw(entity, kind, kind.shape(value), attempts.get(entity, 0))
+        return np.array([match.to_numpy(zero_copy_only=False) for match in matches]).T
 
     def _draw(self, entity: bytes, kind: Kind, shape: str, attempt: int) -> str:
         dice = Dice(hmac.digest(self._key, entity + bytes([attempt]), "sha256"))
         return kind.draw(shape, dice, attempt // _ATTEMPTS_PER_WIDTH)
 
     def _digest(self, kind: Kind, value: str) -> bytes:
-        return hmac.digest(self._key, f"{kind.name}:{value}".encode(), "sha256")[:16]
+        """Given names and surnames are hashed alike, and so are checked against each other."""
+        scope = SURNAME if kind is self._given else kind
+        return hmac.digest(self._key, f"{scope.name}:{value}".encode(), "sha256")[:16]
 
 
 def replace_personal_data(docs: DataFrame, surrogates: Surrogates) -> DataFrame:
@@ -105,30 +157,74 @@ def replace_personal_data(docs: DataFrame, surrogates: Surrogates) -> DataFrame:
 
     Names, IBANs, card, social security and phone numbers, and e-mail, IP, hardware and street
     addresses are replaced. Texts without any, null and empty ones included, stay as they are. Equal
-    texts are rewritten alike, whatever their ids. The result depends on the key and the corpus's
-    entities, not on the order of the rows. Where a format has too few free values, surrogates get
-    longer.
+    texts are rewritten alike, whatever their ids. The result depends on the key and the corpus, not
+    on the order of the rows. Where a format has too few free values, surrogates get longer.
     """
-    layout = "array<struct<entity: binary, kind: string, shape: string>>"
-    text_hash = F.xxhash64("text")
-    found = block_udf(surrogates.entities, layout)("text")
-    mentions = checkpoint(docs.select(text_hash.alias("text_hash"), F.inline(found)).distinct())
-    redrawn = _settle_collisions(mentions.drop("text_hash").distinct(), surrogates)
-    retries = (
-        mentions.join(redrawn.hint("merge"), "entity")
+    text_hash = F.xxhash64(whole_text())
+    texts = docs.select(text_hash.alias("text_hash"), whole_text().alias("text"))
+    found = block_udf(surrogates.entities, from_arrow_type(_ENTITIES).simpleString())("text")
+    mentions, names = checkpoint_measured(
+        texts.select("text_hash", F.inline(found)).distinct(), f"count_if({_IS_NAME})"
+    )
+    real = mentions.select("entity")
+    if names:
+        people, in_use = _learn_names(texts, mentions.where(_IS_NAME), surrogates)
+        mentions = mentions.where(f"NOT {_IS_NAME}").drop("witness").unionByName(people)
+        real = real.union(in_use)
+
+    entities = mentions.select("entity", "kind", "shape").distinct()
+    redrawn = _settle_collisions(entities, real, surrogates)
+    rulings = (
+        mentions.join(redrawn.hint("merge"), "entity", "left")
+        .where(f"attempt > 0 OR {_IS_NAME}")
         .groupBy("text_hash")
-        .agg(F.collect_list(F.struct("entity", "attempt")).alias("retries"))
+        .agg(*named(rulings="collect_list(struct(entity, kind, nvl(attempt, 0) AS attempt))"))
     )
-    docs, holder = look_up(docs, retries, "sum(size(retries))", text_hash=text_hash)
+    docs, holder = look_up(docs, rulings, "sum(size(rulings))", text_hash=text_hash)
     rewrite = block_udf(
         surrogates.rewrite,
         "text string, surrogates array<struct<kind: string, start: bigint, end: bigint>>",
     )
-    result = rewrite("text", f"{holder}.retries")
+    result = rewrite("text", f"{holder}.rulings")
     return with_fields(docs, result.withField("text", F.coalesce(result.text, "text"))).drop(holder)
 
 
-def _settle_collisions(entities: DataFrame, surrogates: Surrogates) -> DataFrame:
+def _learn_names(
+    texts: DataFrame, suspects: DataFrame, surrogates: Surrogates
+) -> tuple[DataFrame, DataFrame]:
+    """The names that each text holds, and all listed or suspected ones that the corpus uses.
+
+    A word is a proper one if more texts have it with a capital than in lower case. A name that only
+    its context suggests must begin with such a word. A name counts in the text that introduces it,
+    and if it is a proper word that is introduced often enough, in every other text too. It is a
+    given name if it comes first more often than not.
+    """
+    size = F.octet_length("text") + 32
+    words = map_blocks(texts, size, PACKED_BYTES, surrogates.words, from_arrow_schema(_WORDS))
+    digests = [{"entity": digest} for digest in surrogates.listed_names()]
+    listed = literal_table(texts.sparkSession, digests, {"entity": "binary"})
+    sought = suspects.select("entity").union(listed).distinct()
+    words, own = look_up(words, sought, entity=F.col("entity"))
+    uses = checkpoint(words.where(F.col(own).isNotNull()).drop(own))
+    capitalised = checkpoint(uses.select("text_hash", "entity").dropna().distinct())
+    usage = uses.groupBy("entity").agg(*named(is_proper="count(text_hash) > sum(lower_case)"))
+    proper = checkpoint(usage.where("is_proper").select("entity")).hint("merge")
+
+    confirmed = suspects.join(proper.toDF("witness"), "witness", "left_semi")
+    introduced = checkpoint(suspects.where("witness IS NULL").unionByName(confirmed))
+    roles = introduced.groupBy("entity", "kind", "shape").agg(*named(n="count(DISTINCT text_hash)"))
+    names = checkpoint(
+        roles.groupBy("entity").agg(*named(role="max(struct(n, kind, shape))", naming="sum(n)"))
+    ).hint("merge")
+    spread = capitalised.groupBy("entity").count().join(names, "entity").join(proper, "entity")
+    known = spread.where(f"naming * {_NAMED_ONE_IN} >= count").select("entity")
+    elsewhere = join_summary(capitalised, known.hint("merge"), ["entity"])
+    held = introduced.select("text_hash", "entity").unionByName(elsewhere).distinct()
+    people = held.join(names, "entity").select("text_hash", "entity", "role.kind", "role.shape")
+    return checkpoint(people), capitalised.select("entity")
+
+
+def _settle_collisions(entities: DataFrame, real: DataFrame, surrogates: Surrogates) -> DataFrame:
     """``entity`` and ``attempt`` for those whose first surrogate is a real value or another's.
 
     Of entities that propose the same free value, the smallest digest gets it.
@@ -140,7 +236,7 @@ def _settle_collisions(entities: DataFrame, surrogates: Surrogates) -> DataFrame
 
     proposal = F.arrow_udf(propose, "binary")("entity", "kind", "shape", "attempt")
     pending = checkpoint(entities)
-    taken, settled = [pending.selectExpr("entity AS proposal")], []
+    taken, settled = [checkpoint(real.toDF("proposal").distinct())], []
     for attempt in range(_MAX_ATTEMPTS):
         proposed = pending.withColumn("attempt", F.lit(attempt)).withColumn("proposal", proposal)
         claims = proposed.unionByName(reduce(DataFrame.union, taken), allowMissingColumns=True)

@@ -138,9 +138,12 @@ def test_document_languages(run):
 
 def test_pseudonymised_documents(run):
     docs, found = run(jobs.pseudonymised_documents)
-    personal = re.compile(r"\w[\w.]*@[\w.]+\w|555-\d{4}|\b\d{16}\b|\d+\.\d+\.\d+\.\d+")
+    personal = re.compile(r"\w[\w.]*@[\w.]+\w|555-\d{4}|\d+\.\d+\.\d+\.\d+")
     for old, new in zip(docs.text, found.text):
-        values = personal.findall(old)
+        numbers = set(re.findall(r"\b\d{16}\b", old))
+        cards = {number for number in numbers if re.match("2[2-7]|35|4|5[0-8]|6", number)}
+        values = [*personal.findall(old), *cards]
+        assert all(number in new for number in numbers - cards)
         assert (old != new) == bool(values) and not any(value in new for value in values)
     assert found.n_replaced.sum() > 20
 

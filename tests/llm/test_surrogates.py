@@ -162,3 +162,52 @@ def test_neighbouring_entities_at_the_end_of_a_long_text_are_told_apart(spark):
     tail = " +44 20 7946 0123 198.51.100.7 4111111111111111 x@example.org"
     (found,) = replacements(spark, [LONG_TEXT + tail])
     assert [kind for kind, _ in found] == ["phone", "ipv4", "card", "email"]
+
+
+def rewritten(spark, *given):
+    return [row["text"] for row in in_order(replace_personal_data(texts(spark, given), KEYED))]
+
+
+def test_values_are_found_beside_letters_of_scripts_without_spaces(spark):
+    given = "电话555-123-4567，IP是10.1.2.3，卡号4111111111111111，写信到jo@example.org吧，或 用户@例子.中国"
+    (found,), (text,) = replacements(spark, [given]), rewritten(spark, given)
+    assert [kind for kind, _ in found] == ["phone", "ipv4", "card", "email", "email"]
+    assert layout(text[:-8]) == layout(given[:-8])
+
+
+def test_a_bare_number_is_a_card_only_by_its_issuer_its_check_digit_or_its_context(spark):
+    given = ["created_at 1700000000000, ISBN 9780306406157, id 1700000000000001"]
+    given += ["4111111111111112", "5900000000000018", "card no. 9780306406157"]
+    assert [len(found) for found in replacements(spark, given)] == [0, 1, 1, 1]
+
+
+def test_no_surrogate_is_a_name_in_use_and_no_two_people_become_one(spark, spread_out):
+    given = [f"{name.title()} Jones met Isabel. {name.title()} left." for name in LATIN_WOMEN[:10]]
+    given.append(", ".join(name.title() for name in LATIN_WOMEN[14:]))
+    *found, untouched = rewritten(spark, *given)
+    pattern = re.compile(r"(\w+) (\w+) met Isabel\. \1 left\.")
+    firsts, lasts = zip(*(pattern.fullmatch(text).groups() for text in found))
+    assert len(set(firsts)) == 10 and len(set(lasts)) == 1 and untouched == given[-1]
+    assert {*firsts, *lasts}.isdisjoint(re.findall(r"\w+", " ".join(given)))
+
+
+def test_names_are_learned_from_their_context_and_from_the_whole_corpus(spark):
+    clean = [
+        "Brown bread and brown rice are new.",
+        "The brown hen is new.",
+        "A new brown coat.",
+        "New Quillton said that its pier is open.",
+    ]
+    named, later, unlisted, thanks, *others = rewritten(
+        spark,
+        "John Smith wrote.",
+        "Later Smith agreed.",
+        "Kevin Brown met Jessica Taylor.",
+        "Thanks Peter The report is late. The end.",
+        *clean,
+    )
+    assert later == f"Later {named.split()[1]} agreed." and "Smith" not in named
+    assert set(unlisted.split()) & {"Kevin", "Brown", "met", "Jessica", "Taylor."} == {"met"}
+    assert unlisted.split()[0].lower() in LATIN_MEN + ACCENTED_MEN
+    assert unlisted.split()[3].lower() in LATIN_WOMEN + GIVEN_NAMES[-2]
+    assert thanks.endswith(" The report is late. The end.") and others == clean
