@@ -1,31 +1,41 @@
 """Finding and removing the passages that a corpus shares with a benchmark.
 
 Tasks cut the corpus into shards of a few megabytes, build an FM-index over each shard's words, and
-search it for the benchmark's phrases. Matching is exact, and the corpus is not shuffled.
+search it for the benchmark's phrases. Matching is exact. However large the benchmark, the corpus is
+read once, each index is built once, and no text is shuffled or stored.
+
+Every window holds one of the half-length phrases that lie end to end along its item. Those anchors
+are searched first, and then only the windows around the ones that occur.
 """
 
 from __future__ import annotations
 
 import codecs
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.llm.blocks import Block, block_udf, expand, lists, offsets, records, runs
+from chalkline.llm.blocks import Block, block_udf, expand, lists, offsets, one_list, records, runs
 from chalkline.llm.columns import let, places, unused_name, with_fields
 from chalkline.llm.fm_index import SEPARATOR, FmIndex
-from chalkline.operators.ordered import OrderedGroups
-from chalkline.operators.skew import range_slices
-from chalkline.runtime import checkpoint, checkpoint_measured
+from chalkline.llm.tiles import map_blocks
+from chalkline.runtime import checkpoint_measured, output_folder
+from chalkline.sources.folders import VersionedFolder
 
 _SPANS = "array<struct<start: bigint, end: bigint, first_word: bigint, end_word: bigint>>"
 _FINDINGS = f"struct<n_words: bigint, n_hit: bigint, item_ids: array<string>, spans: {_SPANS}>"
+_ITEMS = (
+    "item_ids array<string>, vocabulary array<binary>, numbers array<int>, bounds array<bigint>"
+)
+_KEPT_BLOCKS = 16
 # Bytes of words in lower case, and 0 for ASCII bytes that are neither letters nor digits.
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 0 for b in range(256)).lower()
 
@@ -35,8 +45,10 @@ class OverlapRule:
     """What counts as contamination, and how much is searched at once.
 
     A window is ``window_words`` consecutive words of an item, or all words of a shorter item. A
-    document is contaminated if windows cover at least one in ``one_in`` of its words. A benchmark
-    above ``benchmark_bytes`` is sent to the tasks in blocks of that size, in one pass each.
+    document is contaminated if windows cover at least one in ``one_in`` of its words. A text above
+    ``shard_bytes`` is a shard by itself, whose index takes up to some 150 bytes per word to build.
+    A benchmark above ``benchmark_bytes`` is not sent to the tasks. They read it, in blocks of that
+    size, from the shared folder, which PyArrow must then be able to reach.
     """
 
     window_words: int = 13
@@ -110,17 +122,55 @@ class _Words:
         return np.diff(bounds - np.searchsorted(trailing, bounds), axis=0)[0]
 
 
-class _Windows:
-    """The windows of a block of benchmark items, as ranges of its words."""
-
-    def __init__(self, items: pa.Table, window_words: int):
-        words = _Words(items["text"].cast(pa.large_binary()).to_pylist())
-        firsts, lengths = words.first_words[:-1], np.diff(words.first_words)
-        widths = np.minimum(lengths, window_words)
-        self.starts, self.items = expand(firsts, firsts + lengths - widths + (lengths > 0))
-        self.widths = widths[self.items]
-        self.vocabulary, self.numbers = words.vocabulary, words.numbers
-        self.item_ids = pa.array(items["item_id"].to_pylist(), pa.string())
+class _Items:
+    """A block of benchmark items, as numbered words, with the anchors of their windows."""
+
+    def __init__(self, block: pa.StructScalar, window_words: int):
+        self.item_ids, self._vocabulary = block["item_ids"].values, block["vocabulary"].values
+        self._numbers, bounds = (block[name].values.to_numpy() for name in ("numbers", "bounds"))
+        self._firsts, lengths = bounds[:-1], np.diff(bounds)
+        self._widths, self._stride = np.minimum(lengths, window_words), (window_words + 1) // 2
+        self._lasts = bounds[1:] - self._widths
+        anchors = -((self._firsts - self._lasts) // self._stride) + (lengths > 0)
+        steps, self._owners = expand(np.zeros_like(anchors), anchors)
+        self._starts = self._firsts[self._owners] + steps * self._stride
+        self._ends = self._starts + np.minimum(self._widths, self._stride)[self._owners]
+
+    def occurrences(self, index: FmIndex, vocabulary: pa.Array) -> np.ndarray:
+        """For each window that occurs: its range of the index's rows, its width and its item."""
+        known = pc.index_in(self._vocabulary, vocabulary).fill_null(SEPARATOR - 1)
+        symbols = (known.to_numpy() + 1)[self._numbers]
+        lacking = offsets(symbols == SEPARATOR)
+        possible = np.flatnonzero(lacking[self._starts] == lacking[self._ends])
+        low, high = index.search(symbols, self._starts[possible], self._ends[possible])
+        found, items = self._starts[possible[low < high]], self._owners[possible[low < high]]
+
+        earliest = np.maximum(found - self._stride + 1, self._firsts[items])
+        starts, anchor = expand(earliest, np.minimum(found, self._lasts[items]) + 1)
+        widths = self._widths[items[anchor]]
+        low, high = index.search(symbols, starts, starts + widths)
+        return np.array([low, high, widths, items[anchor]])[:, low < high]
+
+
+class _StoredItems:
+    """A large benchmark's blocks in the shared folder. A task keeps the first few in memory."""
+
+    def __init__(self, address: str, window_words: int):
+        self._address, self._window_words = address, window_words
+        self._kept: dict[str, list[_Items]] = {}
+
+    def __iter__(self) -> Iterator[_Items]:
+        files, folder = FileSystem.from_uri(self._address)
+        for file in files.get_file_info(FileSelector(folder)):
+            if file.extension != "parquet":
+                continue
+            if (blocks := self._kept.get(file.path)) is None:
+                with pq.ParquetFile(file.path, filesystem=files) as stored:
+                    rows = _rows_of(stored.read(use_threads=False))
+                blocks = [_Items(row, self._window_words) for row in rows]
+            if len(self._kept) < _KEPT_BLOCKS:
+                self._kept[file.path] = blocks
+            yield from blocks
 
 
 def _is_contaminated(findings: Column, rule: OverlapRule) -> Column:
@@ -129,59 +179,64 @@ def _is_contaminated(findings: Column, rule: OverlapRule) -> Column:
 
 def _search(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> tuple[DataFrame, str]:
     """The rows with a struct of their findings, and its name."""
-    holder = unused_name(docs)
-    docs = docs.withColumn(holder, F.expr(f"CAST((0, 0, array(), array()) AS {_FINDINGS})"))
-    for number, items in enumerate(_benchmark_blocks(benchmark, rule.benchmark_bytes)):
-        search = partial(_search_shard, _Windows(items, rule.window_words))
-        udf = block_udf(search, _FINDINGS, max_bytes=rule.shard_bytes)
-        found = let(
-            udf("text", f"{holder}.spans"),
-            lambda new: new.withField(
-                "item_ids",
-                F.sort_array(F.array_compact(F.array_union(new["item_ids"], f"{holder}.item_ids"))),
-            ),
-        )
-        docs = (checkpoint(docs) if number else docs).withColumn(holder, found)
-    return docs, holder
-
-
-def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, in one or more blocks that pass the bound by less than one item."""
-    size = "octet_length(concat_ws(' ', item_id, text))"
+
+    def listed(found: Column) -> Column:
+        item_ids = F.array_compact(F.array_distinct(found["item_ids"]))
+        return found.withField("item_ids", F.sort_array(item_ids))
+
+    holder, search = unused_name(docs), partial(_search_shard, _benchmark_blocks(benchmark, rule))
+    found = block_udf(search, _FINDINGS, max_bytes=rule.shard_bytes)("text")
+    return docs.withColumn(holder, let(found, listed)), holder
+
+
+def _benchmark_blocks(benchmark: DataFrame, rule: OverlapRule) -> Iterable[_Items]:
+    """The distinct items, split into words by tasks."""
+
+    def numbered(items: pa.Table) -> Iterator[pa.RecordBatch]:
+        words = _Words(items["text"].cast(pa.large_binary()).to_pylist())
+        arrays = {
+            "item_ids": items["item_id"].combine_chunks(),
+            "vocabulary": words.vocabulary.cast(pa.binary()),
+            "numbers": words.numbers,
+            "bounds": words.first_words,
+        }
+        yield pa.record_batch({name: one_list(values) for name, values in arrays.items()})
+
+    spark, size = benchmark.sparkSession, "octet_length(concat_ws(' ', item_id, text))"
     items = benchmark.selectExpr("string(item_id) AS item_id", "text").where("text != ''")
-    items, total = checkpoint_measured(items.distinct(), f"sum({size})")
-    if (total or 0) <= block_bytes:
-        yield items.toArrow()
-        return
-    order = ["item_id", "text"]
-    running = OrderedGroups(range_slices(items, order), [], order).with_totals_before(before=size)
-    numbered = checkpoint(running.rows.selectExpr(*order, f"before DIV {block_bytes} AS block"))
-    for row in numbered.select("block").distinct().collect():
-        yield numbered.where(F.col("block") == row.block).toArrow()
-
-
-def _search_shard(windows: _Windows, shard: Block, earlier_spans: pa.ListArray) -> pa.Array:
-    """Index one shard, and merge what the windows cover with the spans of earlier passes."""
+    items, total = checkpoint_measured(items.distinct(), f"nvl(sum({size}), 0)")
+    dealt = items.repartition(total // rule.benchmark_bytes + 1)
+    blocks = map_blocks(dealt, F.expr(size), rule.benchmark_bytes, numbered, _ITEMS)
+    if total <= rule.benchmark_bytes:
+        return [_Items(row, rule.window_words) for row in _rows_of(blocks.toArrow())]
+    folder = output_folder(spark, None)
+    blocks.write.option("maxRecordsPerFile", 1).parquet(folder)
+    return _StoredItems(VersionedFolder(spark, folder).create(), rule.window_words)
+
+
+def _rows_of(table: pa.Table) -> Iterator[pa.StructScalar]:
+    return (row for batch in table.to_batches() for row in batch.to_struct_array())
+
+
+def _search_shard(benchmark: Iterable[_Items], shard: Block) -> pa.Array:
+    """Index one shard, search it for every block of items, and merge what their windows cover."""
     words = _Words(shard)
     index = FmIndex(np.insert(words.numbers + 1, words.first_words[1:], SEPARATOR))
     text_starts = words.first_words + np.arange(len(shard) + 1)
 
-    known = pc.index_in(windows.vocabulary, words.vocabulary).fill_null(SEPARATOR - 1)
-    phrases = (known.to_numpy() + 1)[windows.numbers]
-    low, high = index.search(phrases, windows.starts, windows.starts + windows.widths)
-    occurs = low < high
+    windows, item_ids = [np.zeros((4, 0), np.int64)], pa.array([], pa.string())
+    for block in benchmark:
+        found = block.occurrences(index, words.vocabulary)
+        items, numbers = np.unique(found[3], return_inverse=True)
+        windows.append(np.vstack([found[:3], len(item_ids) + numbers]))
+        item_ids = pa.concat_arrays([item_ids, block.item_ids.take(items)])
+    *phrases, items_of_windows = np.hstack(windows)
     # Equal windows have equal rows, and are located once however many items share them.
-    (low, high, widths), phrase_of_window = np.unique(
-        np.array([low, high, windows.widths])[:, occurs], axis=1, return_inverse=True
-    )
+    (low, high, widths), phrase_of_window = np.unique(phrases, axis=1, return_inverse=True)
     rows, phrase_of_row = expand(low, high)
     positions = index.locate(rows)
 
-    earlier = earlier_spans.flatten()
-    shift = np.repeat(text_starts[:-1], earlier_spans.value_lengths().to_numpy())
-    opened = np.r_[positions, shift + earlier.field("first_word").to_numpy()]
-    closed = np.r_[positions + widths[phrase_of_row], shift + earlier.field("end_word").to_numpy()]
-    firsts, ends = _merge(opened, closed)
+    firsts, ends = _merge(positions, positions + widths[phrase_of_row])
     texts = np.searchsorted(text_starts, firsts, side="right") - 1
     spans = records(
         start=words.code_points(words.starts[firsts - texts], texts),
@@ -191,11 +246,11 @@ def _search_shard(windows: _Windows, shard: Block, earlier_spans: pa.ListArray)
     )
 
     holders = np.searchsorted(text_starts, positions, side="right") - 1
-    owners, items = _compose((phrase_of_row, holders), (phrase_of_window, windows.items[occurs]))
+    owners, items = _compose((phrase_of_row, holders), (phrase_of_window, items_of_windows))
     return records(
         n_words=np.diff(words.first_words),
         n_hit=np.bincount(texts, ends - firsts, len(shard)).astype(np.int64),
-        item_ids=lists(windows.item_ids.take(items), owners, len(shard)),
+        item_ids=lists(item_ids.take(items), owners, len(shard)),
         spans=lists(spans, texts, len(shard)),
     )
 

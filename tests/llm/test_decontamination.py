@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from chalkline.llm import decontamination
 from chalkline.llm.decontamination import OverlapRule, drop_contaminated, find_overlap, remove_spans
 from chalkline.llm.fm_index import SEPARATOR, FmIndex
 from tests.llm import plain
@@ -14,6 +15,7 @@ from tests.llm.corpus import (
     ODD_ROWS,
     documents,
     in_order,
+    peak_bytes,
     prose,
     table,
     texts,
@@ -83,3 +85,21 @@ def test_removing_the_spans_leaves_the_rest_of_the_text(spark):
 def test_an_empty_benchmark_hits_nothing_but_words_are_still_counted(spark):
     found = find_overlap(texts(spark, ["one two"]), table(spark, BENCHMARK, []))
     assert rows(found, "n_words", "n_hit", "item_ids", "contaminated") == [(2, 0, [], False)]
+
+
+def test_a_benchmark_of_many_blocks_costs_one_scan_and_no_stored_text(spark, tmp_path, capsys):
+    items = [(n, prose(n, 30, "south")) for n in range(60)]
+    given = [f"{prose(n, 20)} {items[n % 60][1][n:]}" for n in range(150)]
+    texts(spark, given).write.parquet(f"{tmp_path}/docs")
+    docs, rule = spark.read.parquet(f"{tmp_path}/docs"), OverlapRule(13, 20, 3_000, 500)
+    found = find_overlap(docs, table(spark, BENCHMARK, items), rule)
+    wanted = [(len(hit), ids) for _, hit, ids in plain.overlaps(given, items)]
+    assert [(row["n_hit"], row["item_ids"]) for row in in_order(found)] == wanted
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1 and "RDD" not in plan
+
+
+def test_a_text_above_the_shard_size_needs_no_more_memory_than_stated():
+    text = LONG_TEXT.encode() * 4
+    assert peak_bytes(lambda: decontamination._search_shard([], [text])) < 150 * len(text.split())
