@@ -4,18 +4,23 @@ A passage with n distinct bigrams and a template with m have a coefficient of 2s
 is the number they share. To reach a threshold t, both s / m and n / m must be at least t / (2 - t),
 and so must m / n. These bounds rule out most templates for a whole document before it is cut into
 passages, and most of the rest for each passage. Documents are neither shuffled nor joined.
+
+A notice inside a longer sentence is found by comparing windows of the template's own size: with
+whole templates anywhere in the sentence, and with licences' names behind a phrase that grants one.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.llm.columns import let, places, whole_text, with_fields
-from chalkline.llm.licence_templates import EXTENSIONS, FAMILIES, TEMPLATES, Template
+from chalkline.llm.licence_templates import EXTENSIONS, FAMILIES, NAMES, TEMPLATES, Template
 
 # The templates become part of the plan, so their total length is bounded.
 MAX_TEMPLATE_CHARACTERS = 4_000_000
@@ -28,33 +33,68 @@ _SLACK = 1e-9
 # A reservation of rights belongs to a grant that begins within this many characters behind it.
 _NOTICE_GAP = 100
 
+_VERBS = "available|distributed|licen[cs]ed|offered|provided|published|released|shared|sourced|used"
+# What stands before the name of a licence that is granted, and between the names of several.
+_GRANT = (
+    rf"\b(?:{_VERBS}|are|comes|falls|is)(?: \w+){{0,3}}?\W+under\b(?: the terms and conditions)?"
+    r"|\b(?:covered|governed) by\b|\bsubject to\b|\blicensed (?:as|with)\b"
+    r"""|\blicense(?:-identifier)?["']?\s*[:=]|(?m:^\W{0,9}license\s*\n)"""
+    r"|\b(?:are|is) (?=\S+(?: [\d.]+)?[ -]licensed\b)"
+)
+_ALTERNATIVE = r"\b(?:and|or)\b|\bunder\b|/"
+_DENIAL = rf"(?i)(?:\b(?:never|no longer|not)|n['’]t)(?: be| been)? (?:{_VERBS}) under\b[^,;.]*"
+# Spellings within the names of licences and their short forms, and the words that add nothing.
+_SHORT_FORMS = {
+    r"\b(?:a|an|both|either|gnu|license|of|software|terms|the|v|version)\b|v(?=\d)|\.0\b": " ",
+    r"creative\W+commons(?:\W+cc)?": "cc",
+    "attribution": "by",
+    r"non\W?commercial": "nc",
+    r"no\W?deriv\w*": "nd",
+    r"share\W?alike": "sa",
+}
+
 
 def word_bigrams(text: Column) -> Column:
     """Hashes of the pairs of adjacent words, with case, punctuation and spelling evened out."""
-    evened = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
     return let(
-        F.regexp_extract_all(evened, F.lit(r"\p{L}+|\p{N}+"), 0),
+        F.regexp_extract_all(_evened(text), F.lit(r"\p{L}+|\p{N}+"), 0),
         lambda words: F.transform(
             places(F.size(words) - 1), lambda at: F.xxhash64(words[at], words[at + 1])
         ),
     )
 
 
+def name_bigrams(text: Column) -> Column:
+    """The bigrams of a licence's name in its shortest form, led by one for the name's start."""
+    short = _evened(text)
+    for pattern, form in _SHORT_FORMS.items():
+        short = F.regexp_replace(short, pattern, form)
+    return word_bigrams(F.concat(F.lit("under "), short))
+
+
 def find_licences(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8
+    docs: DataFrame,
+    templates: Sequence[Template] = TEMPLATES,
+    threshold: float = 0.8,
+    names: Sequence[Template] = NAMES,
 ) -> DataFrame:
     """Add ``licences``, and of the first of them the ``licence``, ``family`` and ``dice``.
 
     The whole text and each paragraph, line and sentence is a passage, and declares the licence of
-    its nearest template if their coefficient reaches the threshold. ``licences`` has the best
-    passage for each licence, with its offsets. The most restrictive family comes first, then the
-    higher coefficient, the longer template and the smaller identifier; a tie between templates goes
-    the same way. Matches that are only part of another's notice come last, like the "All rights
-    reserved" above a grant. Null, empty and unlicensed texts get an empty list and nulls.
+    its nearest template if their coefficient reaches the threshold. A sentence also declares any
+    template that it holds word for word, and the nearest of the ``names`` behind a phrase like "is
+    available under". A denial, such as "not licensed under", declares nothing.
+
+    ``licences`` has the best passage for each licence, with its offsets. The most restrictive
+    family comes first, then the higher coefficient, the longer template and the smaller identifier;
+    a tie between templates goes the same way. Matches that are only part of another's notice come
+    last, like the "All rights reserved" above a grant. Null, empty and unlicensed texts get an
+    empty list and nulls.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
-    catalogue, vocabulary = _catalogue(docs.sparkSession, templates)
+    catalogue, vocabulary = _catalogue(docs.sparkSession, templates, word_bigrams)
+    register, _ = _catalogue(docs.sparkSession, names, name_bigrams)
     ratio = threshold / (2 - threshold) - _SLACK
 
     def possible(known: Column) -> Column:
@@ -65,11 +105,17 @@ def find_licences(
         )
 
     def matches(candidates: Column) -> Column:
-        cuts = (F.split(whole_text(), pattern) for pattern in _BREAKS)
+        cuts = [F.split(whole_text(), pattern) for pattern in _BREAKS]
         passages = F.array_distinct(F.concat(F.array(whole_text()), *cuts))
         nearest = F.transform(passages, lambda passage: _nearest(passage, candidates, ratio))
-        found = F.sort_array(F.filter(nearest, lambda match: match["dice"] >= threshold))
-        return F.when(F.size(candidates) > 0, let(found, _first_per_licence)).otherwise(F.array())
+        quoted = F.flatten(F.transform(cuts[-1], lambda sentence: _quoted(sentence, candidates)))
+        granted = F.flatten(F.transform(cuts[-1], lambda sentence: _granted(sentence, register)))
+        compared = F.concat(
+            F.when(F.size(candidates) > 0, F.concat(nearest, quoted)).otherwise(F.array()),
+            F.when(let(_evened(whole_text()), _has_grant), granted).otherwise(F.array()),
+        )
+        found = F.sort_array(F.filter(compared, lambda match: match["dice"] >= threshold))
+        return let(found, _first_per_licence)
 
     def summary(licences: Column) -> Column:
         first = (F.get(licences, 0)[name].alias(name) for name in ("licence", "family", "dice"))
@@ -80,19 +126,20 @@ def find_licences(
     return with_fields(docs, let(let(declared, _parts_last), summary))
 
 
-def _catalogue(spark: SparkSession, templates: Sequence[Template]) -> tuple[Column, Column]:
+def _catalogue(
+    spark: SparkSession, templates: Sequence[Template], bigrams_of: Callable[[Column], Column]
+) -> tuple[Column, Column]:
     """The templates with their bigrams, and all of these bigrams, as constants."""
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"The templates exceed {MAX_TEMPLATE_CHARACTERS} characters")
     texts = _constant([template.text for template in templates], "array<string>")
-    distinct = F.transform(texts, lambda text: F.array_distinct(word_bigrams(text)))
-    hashed = spark.range(1).select(distinct).first()[0]
+    hashed = spark.range(1).select(F.transform(texts, bigrams_of)).first()[0]
     entries = [
         {
             "licence": licence,
             "family": family,
             "freedom": -FAMILIES.index(family),
-            "size": len(bigrams),
+            "size": len(set(bigrams)),
             "bigrams": bigrams,
         }
         for (licence, family, _), bigrams in zip(templates, hashed)
@@ -110,25 +157,77 @@ def _constant(value: list, layout: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), layout)
 
 
+def _evened(text: Column) -> Column:
+    return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+
+
+def _affirmed(passage: Column) -> Column:
+    may_deny = F.lower(passage).contains("under")
+    return F.when(may_deny, F.regexp_replace(passage, _DENIAL, "")).otherwise(passage)
+
+
+def _has_grant(evened: Column) -> Column:
+    """Most texts lack all the words that the pattern needs, and those are quicker to look for."""
+    needed = (evened.contains(word) for word in ("under", "licens", "ed by", "subject to"))
+    return reduce(operator.or_, needed) & evened.rlike(_GRANT)
+
+
 def _nearest(passage: Column, candidates: Column, ratio: float) -> Column:
     """The passage's match with its nearest template of a fitting size, or null without one."""
 
     def among_fitting(bigrams: Column) -> Column:
         size = F.size(bigrams)
+        fitting = F.filter(candidates, lambda t: size.between(ratio * t["size"], t["size"] / ratio))
+        return F.array_min(F.transform(fitting, lambda template: _compared(bigrams, template)))
 
-        def compared(template: Column) -> Column:
-            shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
-            return F.struct(
-                (-2 * shared / (size + template["size"])).alias("distance"),
-                template["freedom"].alias("freedom"),
-                (-template["size"]).alias("brevity"),
-                template["licence"].alias("licence"),
-                template["family"].alias("family"),
-            )
+    return _match(passage, let(F.array_distinct(word_bigrams(_affirmed(passage))), among_fitting))
+
+
+def _quoted(sentence: Column, candidates: Column) -> Column:
+    """The sentence's matches with the templates that one of its windows equals."""
+
+    def spelt_out(bigrams: Column) -> Column:
+        return F.concat(F.lit(" "), F.array_join(bigrams.cast("array<string>"), " "), F.lit(" "))
+
+    def held(bigrams: Column) -> Column:
+        return F.filter(
+            candidates,
+            lambda t: F.forall(t["bigrams"], lambda bigram: F.array_contains(bigrams, bigram))
+            & spelt_out(bigrams).contains(spelt_out(t["bigrams"])),
+        )
+
+    return F.transform(
+        let(word_bigrams(_affirmed(sentence)), held),
+        lambda t: _match(sentence, _compared(F.array_distinct(t["bigrams"]), t)),
+    )
+
+
+def _granted(sentence: Column, register: Column) -> Column:
+    """The sentence's match with the nearest name behind each grant, and each alternative to it."""
+
+    def nearest(bigrams: Column) -> Column:
+        alike = F.filter(register, lambda name: name["bigrams"][0] == F.get(bigrams, 0))
+        windows = F.transform(alike, lambda t: _compared(F.slice(bigrams, 1, t["size"]), t))
+        return F.array_min(windows)
+
+    clauses = F.filter(F.split(_evened(_affirmed(sentence)), _GRANT), lambda _, place: place > 0)
+    options = F.flatten(F.transform(clauses, lambda clause: F.split(clause, _ALTERNATIVE)))
+    return F.transform(options, lambda option: _match(sentence, let(name_bigrams(option), nearest)))
+
+
+def _compared(bigrams: Column, template: Column) -> Column:
+    """A template's distance from some bigrams, in a struct that sorts the nearest one first."""
+    shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
+    return F.struct(
+        (-2 * shared / (F.size(bigrams) + template["size"])).alias("distance"),
+        template["freedom"].alias("freedom"),
+        (-template["size"]).alias("brevity"),
+        template["licence"].alias("licence"),
+        template["family"].alias("family"),
+    )
 
-        fitting = F.filter(candidates, lambda t: size.between(ratio * t["size"], t["size"] / ratio))
-        return F.array_min(F.transform(fitting, compared))
 
+def _match(passage: Column, comparison: Column) -> Column:
     def ranked(best: Column) -> Column:
         order = ("freedom", "distance", "brevity", "licence", "family")
         return F.struct(
@@ -138,7 +237,7 @@ def _nearest(passage: Column, candidates: Column, ratio: float) -> Column:
             (-best["distance"]).alias("dice"),
         )
 
-    return let(let(F.array_distinct(word_bigrams(passage)), among_fitting), ranked)
+    return let(comparison, ranked)
 
 
 def _first_per_licence(ranked: Column) -> Column:

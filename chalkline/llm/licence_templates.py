@@ -145,3 +145,16 @@ TEMPLATES = (
         for wording in (*product(_OPENINGS, names), ("SPDX-License-Identifier:", licence))
     ),
 )
+
+# Further names that licences go by in everyday notices.
+_NICKNAMES = {
+    "CC0-1.0": ("CC0", "Creative Commons Zero"),
+    "BSD-2-Clause": ("2-Clause BSD", "Simplified BSD"),
+    "BSD-3-Clause": ("3-Clause BSD", "Modified BSD", "New BSD", "Revised BSD"),
+}
+# What may stand behind a phrase that grants a licence, such as "is available under".
+NAMES = tuple(
+    Template(licence, family, name)
+    for licence, (family, *names) in _NAMES.items()
+    for name in (licence, *names, *_NICKNAMES.get(licence, ()))
+)
