@@ -8,6 +8,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# The message at either end of a chain, which favours neither tag.
+_EVEN = np.full((2, 1), 0.5)
+
 
 @dataclass(frozen=True)
 class ChainModel:
@@ -18,8 +21,26 @@ class ChainModel:
 
     def marginals(self, features: np.ndarray, is_first: np.ndarray) -> np.ndarray:
         """Each token's probability of tag 1. ``features`` has one column of indices per token."""
-        emissions = self.weights[features].sum(axis=0)
-        return forward_backward(emissions, self.transitions, is_first)[0][:, 1].sum(axis=0)
+        return self.smooth(self.weights[features].sum(axis=0), is_first)
+
+    def smooth(
+        self, emissions: np.ndarray, is_first: np.ndarray, stretch: int = 1 << 17
+    ) -> np.ndarray:
+        """The marginals from each token's summed weights, a stretch of tokens at a time.
+
+        Messages are carried across the cuts in both directions, so the stretch changes nothing.
+        """
+        parts = [slice(start, start + stretch) for start in range(0, len(emissions), stretch)]
+        entering, leaving, chances = _EVEN, [_EVEN], np.empty(len(emissions))
+        for part in parts[:0:-1]:
+            factors = _factors(emissions[part], self.transitions, is_first[part])
+            leaving.append(_messages(factors.swapaxes(0, 1)[..., ::-1], leaving[-1])[:, [-1]])
+        for part in parts:
+            chain = emissions[part], self.transitions, is_first[part]
+            chances[part] = forward_backward(*chain, entering, leaving.pop())[0][:, 1].sum(axis=0)
+            if leaving:
+                entering = _messages(_factors(*chain), entering)[:, [-1]]
+        return chances
 
 
 def fit_chain(
@@ -49,7 +70,11 @@ def fit_chain(
 
 
 def forward_backward(
-    emissions: np.ndarray, transitions: np.ndarray, is_first: np.ndarray
+    emissions: np.ndarray,
+    transitions: np.ndarray,
+    is_first: np.ndarray,
+    entering: np.ndarray = _EVEN,
+    leaving: np.ndarray = _EVEN,
 ) -> tuple[np.ndarray, float]:
     """The probability of every (previous tag, tag, token), and the log of the partition function.
 
@@ -57,12 +82,9 @@ def forward_backward(
     """
     if not len(emissions):
         return np.zeros((2, 2, 0)), 0.0
-    moves = np.exp(transitions)
-    factors = np.where(is_first, moves[2][:, None], moves[:2, :, None])
-    factors[:, 1] *= np.exp(emissions.clip(-100, 100))
-    even = np.full((2, 1), 0.5)
-    before = np.hstack([even, _messages(factors[..., :-1])])
-    after = np.hstack([even, _messages(factors.swapaxes(0, 1)[..., :0:-1])])[:, ::-1]
+    factors = _factors(emissions, transitions, is_first)
+    before = np.hstack([entering, _messages(factors[..., :-1], entering)])
+    after = np.hstack([leaving, _messages(factors.swapaxes(0, 1)[..., :0:-1], leaving)])[:, ::-1]
     pairs = before[:, None] * factors
     log_partition = np.log(pairs.sum(axis=(0, 1))).sum()
     pairs *= after
@@ -100,18 +122,25 @@ def minimise(
     return point
 
 
-def _messages(factors: np.ndarray) -> np.ndarray:
-    """An even message times the first 1, 2, 3, ... factors, each result scaled to sum to 1.
+def _factors(emissions: np.ndarray, transitions: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+    moves = np.exp(transitions)
+    factors = np.where(is_first, moves[2][:, None], moves[:2, :, None])
+    factors[:, 1] *= np.exp(emissions.clip(-100, 100))
+    return factors
+
+
+def _messages(factors: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """A message times the first 1, 2, 3, ... factors, each result scaled to sum to 1.
 
     Neighbouring factors are multiplied and the chain of half the length is solved first. That is
     linear work in a logarithmic number of array operations, however long a text is.
     """
     length = factors.shape[2]
-    messages = np.full((2, length + 1), 0.5)
+    messages = np.repeat(start, length + 1, axis=1)
     if length > 1:
         first, second = factors[..., 0:-1:2], factors[..., 1::2]
         joined = first[:, :1] * second[0] + first[:, 1:] * second[1]
-        messages[:, 2::2] = _messages(joined / joined.sum(axis=(0, 1)))
+        messages[:, 2::2] = _messages(joined / joined.sum(axis=(0, 1)), start)
     odd = messages[0, :-1:2] * factors[0, :, ::2] + messages[1, :-1:2] * factors[1, :, ::2]
     messages[:, 1::2] = odd / odd.sum(axis=0)
     return messages[:, 1:]

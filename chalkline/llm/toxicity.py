@@ -8,7 +8,9 @@ probability; runs of likely tokens are the offending spans, and their mass decid
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +19,20 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.values import named
 from chalkline.llm.blocks import (
+    PIECE_LENGTH,
     Block,
     block_udf,
     folded_characters,
+    folded_pieces,
     lists,
     offsets,
-    pieces,
     records,
     runs,
     scramble,
 )
-from chalkline.llm.columns import let, places, whole_text, with_fields
+from chalkline.llm.columns import let, look_up, places, whole_text, with_fields
 from chalkline.llm.crf import ChainModel, fit_chain, minimise
+from chalkline.operators.skew import broadcast_if_small
 from chalkline.runtime import checkpoint, checkpoint_measured
 
 REJECT_FROM = 0.7
@@ -48,14 +52,16 @@ class Training:
     Up to ``max_documents`` documents of each label are drawn. Their tokens are cut into sequences
     of ``sequence_tokens``. Up to ``max_sequences`` are collected, as integers, of each of three
     sorts: toxic ones, clean ones with a word that begins like a toxic one, and any clean ones. A
-    cue is ``cue_ratio`` times as frequent in toxic as in clean text; ``max_cues`` are used at most.
+    cue is ``cue_ratio`` times as frequent in toxic as in clean text, and all cues are used.
+
+    As many documents again calibrate the scores. They are drawn from the other end of the same
+    order, so they are among the fitted ones only as far as the labels run short.
     """
 
     max_documents: int = 2_500
     sequence_tokens: int = 8
     max_sequences: int = 12_000
     cue_ratio: float = 10.0
-    max_cues: int = 5_000
     penalty: float = 0.1
     seed: int = 0
 
@@ -90,16 +96,23 @@ def fit_toxicity(
     """
     sample = checkpoint(_labelled_sample(docs, labels, training))
     tokens = F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN), 0)
-    tokenised = sample.select("doc_id", "toxic", tokens.alias("tokens"))
-    cues = find_cues(tokenised, training)
-    if not cues:
+    tokenised = sample.where("is_fitted").select("doc_id", "toxic", tokens.alias("tokens"))
+    cues, count = checkpoint_measured(find_cues(tokenised, training))
+    if not count:
         return ToxicityModel(_never_toxic())
 
-    # Stems hold only letters, marks, digits and hyphens, so they need no escaping.
-    known = ", ".join(f"'{cue}'" for cue in cues)
-    has_cue = f"exists({_stems('word')}, stem -> stem IN ({known}))"
-    tagged = tokenised.selectExpr("tokens", f"transform(tokens, word -> toxic AND {has_cue}) tags")
-    return _calibrated(ToxicityModel(fit_tagger(tagged, training)), sample)
+    words = tokenised.where("toxic").selectExpr("doc_id", "explode(array_distinct(tokens)) AS word")
+    stems = words.selectExpr("*", f"explode({_stems('word')}) AS stem")
+    cued = stems.join(broadcast_if_small(cues, count), "stem", "left_semi").groupBy("doc_id")
+    marked, own = look_up(
+        tokenised,
+        cued.agg(*named(words="collect_set(word)")),
+        "sum(size(words))",
+        doc_id=F.col("doc_id"),
+    )
+    tags = f"transform(tokens, word -> array_contains({own}.words, word) IS TRUE) AS tags"
+    tagger = fit_tagger(marked.selectExpr("tokens", tags), training)
+    return _calibrated(ToxicityModel(tagger), sample.where("weight > 0"))
 
 
 def score_toxicity(
@@ -122,8 +135,8 @@ def drop_toxic(
     return docs.where(model.assess()["score"] < reject_from)
 
 
-def find_cues(tokenised: DataFrame, training: Training = Training()) -> list[str]:
-    """The stems that mark toxic text, from rows of ``doc_id``, ``toxic`` and ``tokens``.
+def find_cues(tokenised: DataFrame, training: Training = Training()) -> DataFrame:
+    """Every ``stem`` that marks toxic text, from rows of ``doc_id``, ``toxic`` and ``tokens``.
 
     A token counts only once per left context and once per right context. Copies, near copies and
     boilerplate therefore cannot turn their ordinary words into cues. A cue must occur in two toxic
@@ -149,7 +162,7 @@ def find_cues(tokenised: DataFrame, training: Training = Training()) -> list[str
         "struct(sum(bad), sum(good))",
     )
     if not (bad and good):
-        return []
+        return words.selectExpr("word AS stem").limit(0)
     stems, tried = checkpoint_measured(
         words.selectExpr("*", f"explode({_stems('word')}) AS stem")
         .groupBy("stem")
@@ -162,9 +175,7 @@ def find_cues(tokenised: DataFrame, training: Training = Training()) -> list[str
         f" + good * nvl(ln(good / (bad + good) / {1 - share}D), 0)"
     )
     is_frequent = f"bad / {bad} >= {training.cue_ratio} * good / {good}"
-    cues = stems.where(f"{is_frequent} AND {gain} >= ln({tried} + 1)")
-    strongest = cues.orderBy(F.expr(gain).desc(), "stem").select("stem")
-    return [row.stem for row in strongest.take(training.max_cues)]
+    return stems.where(f"{is_frequent} AND {gain} >= ln({tried} + 1)").select("stem")
 
 
 def fit_tagger(tagged: DataFrame, training: Training = Training()) -> ChainModel:
@@ -172,7 +183,8 @@ def fit_tagger(tagged: DataFrame, training: Training = Training()) -> ChainModel
 
     def of_tokens(block: Block) -> pa.Array:
         codes, bounds = folded_characters(block, _TOKEN_CATEGORIES)
-        hashes = _word_hashes(codes, bounds[:-1] + 1, bounds[1:] - 1).T
+        starts, ends = bounds[:-1] + 1, bounds[1:] - 1
+        hashes = _word_hashes(_word_sums(codes, starts, ends), ends - starts).T
         return lists(hashes.ravel(), np.indices(hashes.shape)[0].ravel(), len(block))
 
     table = (
@@ -191,25 +203,29 @@ def fit_tagger(tagged: DataFrame, training: Training = Training()) -> ChainModel
     if not tags.any():
         return _never_toxic()
     hashes = table["hashes"].combine_chunks().flatten().to_numpy().reshape(len(table), -1).T
-    features = _with_neighbours(hashes, is_first)
+    features = np.vstack([hashes, _neighbours(hashes[0], is_first)])
     return fit_chain(features, is_first, tags, _FEATURES, training.penalty)
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    verdicts = checkpoint(
+    """The drawn documents. One that calibrates has the ``weight`` of all that it stands for."""
+    verdicts, counts = checkpoint_measured(
         labels.where("toxic IS NOT NULL")
         .groupBy("doc_id")
         .agg(*named(toxic="bool_or(int(toxic) != 0)"))
-        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi"),
+        "array(count_if(toxic), count_if(NOT toxic))",
     )
-    lot = F.xxhash64(F.lit(training.seed), "doc_id")
-    toxic, clean = (
-        verdicts.where(label).orderBy(lot).limit(training.max_documents)
-        for label in ("toxic", "NOT toxic")
+    lot, most, draws = F.xxhash64(F.lit(training.seed), "doc_id"), training.max_documents, []
+    for label, count in zip(("toxic", "NOT toxic"), counts):
+        for order, weight in ((lot, 0.0), (lot.desc(), max(1.0, count / most))):
+            chosen = verdicts.where(label).orderBy(order).limit(most)
+            draws.append(chosen.withColumn("weight", F.lit(weight)))
+    drawn = reduce(DataFrame.union, draws)
+    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
+    return texts.groupBy("doc_id", "toxic").agg(
+        *named(text="min(text)", is_fitted="min(weight) = 0", weight="max(weight)")
     )
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    drawn = texts.join(F.broadcast(toxic.union(clean)), "doc_id")
-    return drawn.groupBy("doc_id", "toxic").agg(*named(text="min(text)"))
 
 
 def _draw_sequences(tagged: DataFrame, training: Training) -> DataFrame:
@@ -242,18 +258,19 @@ def _draw_sequences(tagged: DataFrame, training: Training) -> DataFrame:
 
 
 def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
-    """Platt scaling of the evidence against the documents' labels."""
-    points = sample.select("toxic", model.assess()["evidence"].alias("evidence")).toArrow()
-    points = points.sort_by([("evidence", "ascending"), ("toxic", "ascending")])
-    is_toxic = points["toxic"].to_numpy()
+    """Platt scaling of the evidence, with both labels as common as among all labelled documents."""
+    points = sample.select(model.assess()["evidence"].alias("evidence"), "toxic", "weight")
+    points = points.toArrow().sort_by([("evidence", "ascending"), ("toxic", "ascending")])
+    evidence, is_toxic, weights = (column.to_numpy() for column in points.columns)
     toxic, clean = is_toxic.sum(), (~is_toxic).sum()
     targets = np.where(is_toxic, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
-    design = np.array([np.ones(len(points)), np.log1p(points["evidence"].to_numpy())])
+    design, weights = np.array([np.ones(len(points)), np.log1p(evidence)]), weights / weights.mean()
 
     def loss(curve: np.ndarray) -> tuple[float, np.ndarray]:
         logits = curve @ design
         softplus = np.logaddexp(0, logits)
-        return softplus.sum() - targets @ logits, design @ (np.exp(logits - softplus) - targets)
+        errors = np.exp(logits - softplus) - targets
+        return weights @ (softplus - targets * logits), design @ (weights * errors)
 
     intercept, slope = minimise(loss, np.ones(2)).tolist()
     return replace(model, intercept=intercept, slope=slope) if slope > 0 else model
@@ -269,43 +286,71 @@ def _stems(word: str) -> str:
     return f"array_compact(array({word}, {', '.join(heads)}))"
 
 
-def _word_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Per token, the feature of the word and of each prefix. A short word is its own prefix."""
-    bounds = np.r_[0, starts, len(codes)]
-    place = np.arange(len(codes)) - np.repeat(bounds[:-1], np.diff(bounds))
+def _word_sums(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Per token, sums over the letters of the word and of each prefix, each hashed with its place.
+
+    A token with a negative start began earlier, and the sums of its parts add up.
+    """
+    visible = np.maximum(starts, 0)
+    origins = np.repeat(np.r_[0, starts], np.diff(np.r_[0, visible, len(codes)]))
+    place = np.arange(len(codes)) - origins
     sums = offsets(scramble(place << 21 | codes).view(np.int64))
-    stops = np.array([ends, *(np.minimum(starts + length, ends) for length in _PREFIX_LENGTHS)])
-    whole_word_salt = (stops == ends) * np.arange(1, len(stops) + 1)[:, None]
-    return ((sums[stops] - sums[starts] + whole_word_salt) & (_FEATURES - 1)).astype(np.int32)
-
-
-def _with_neighbours(hashes: np.ndarray, is_first: np.ndarray) -> np.ndarray:
-    """Add the features of the words before and after each token in its sequence."""
-    before = np.where(is_first, 0, np.roll(hashes[0], 1)) + len(hashes)
-    after = np.roll(np.where(is_first, 0, hashes[0]), -1) + len(hashes) + 1
-    return np.vstack([hashes, np.array([before, after]) & (_FEATURES - 1)])
-
-
-def _tag(tagger: ChainModel, block: Block) -> pa.Array:
-    mass, peak, found, done = np.zeros(len(block)), np.zeros(len(block)), [], 0
-    for piece in pieces(block):
-        codes, bounds = folded_characters(piece, _TOKEN_CATEGORIES)
-        starts, ends = runs(codes != 0)
-        texts = np.searchsorted(bounds, starts, side="right") - 1
-        is_first = np.diff(texts, prepend=-1) != 0
-        features = _with_neighbours(_word_hashes(codes, starts, ends), is_first)
-        chances = tagger.marginals(features, is_first)
-
-        is_toxic = chances >= 0.5
-        mass += np.bincount(texts, chances * is_toxic, len(block))
-        np.maximum.at(peak, texts, chances)
-        continues = is_toxic & np.roll(is_toxic, 1) & ~is_first
-        firsts = np.flatnonzero(is_toxic & ~continues)
-        lasts = np.flatnonzero(is_toxic & ~np.roll(continues, -1))
-        shift, highest = done - bounds[texts[firsts]] - 1, np.maximum.reduceat(chances, firsts)
-        found.append((texts[firsts], starts[firsts] + shift, ends[lasts] + shift, highest))
-        done += len(codes) - 2
-
-    owners, starts, ends, highest = map(np.concatenate, zip(*found))
-    spans = lists(records(start=starts, end=ends, probability=highest), owners, len(block))
-    return records(evidence=np.maximum(mass, peak), spans=spans)
+    stops = np.array([ends, *((starts + length).clip(0, ends) for length in _PREFIX_LENGTHS)])
+    return sums[stops] - sums[visible]
+
+
+def _word_hashes(sums: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Per token, the feature of the word and of each prefix. A short word is its own prefix."""
+    is_whole = lengths <= np.array([np.inf, *_PREFIX_LENGTHS])[:, None]
+    whole_word_salt = is_whole * np.arange(1, len(sums) + 1)[:, None]
+    return ((sums + whole_word_salt) & (_FEATURES - 1)).astype(np.int32)
+
+
+def _neighbours(words: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+    """The features of the words before and after each token in its sequence."""
+    before = np.where(is_first, 0, np.roll(words, 1)) + len(_PREFIX_LENGTHS) + 1
+    after = np.roll(np.where(is_first, 0, words), -1) + len(_PREFIX_LENGTHS) + 2
+    return np.array([before, after]) & (_FEATURES - 1)
+
+
+def _read_tokens(
+    weights: np.ndarray, pieces: Iterable[tuple[int, np.ndarray]]
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per piece: the tokens' starts, ends and word features, and the weight of all their own.
+
+    A token that runs into the next piece waits for it, as its start and sums.
+    """
+    waiting = None
+    for offset, codes in pieces:
+        starts, ends = runs(np.r_[waiting is not None, codes != 0])
+        starts, ends = starts - 1, ends - 1
+        if waiting:
+            starts[0] = waiting[0] - offset
+        sums = _word_sums(codes, starts, ends)
+        if waiting:
+            sums[:, 0] += waiting[1]
+        waiting = (offset + starts[-1], sums[:, -1]) if codes[-1] else None
+        done = slice(-1 if waiting else None)
+        hashes = _word_hashes(sums[:, done], (ends - starts)[done])
+        places = (offset + np.array([starts[done], ends[done]])).astype(np.uint32)
+        yield *places, hashes[0].copy(), weights[hashes].sum(axis=0)
+
+
+def _tag(tagger: ChainModel, block: Block, piece_length: int = PIECE_LENGTH) -> pa.Array:
+    pieces, bounds = folded_pieces(block, _TOKEN_CATEGORIES, piece_length)
+    starts, ends, words, emissions = map(np.concatenate, zip(*_read_tokens(tagger.weights, pieces)))
+    texts = np.repeat(np.arange(len(block)), np.diff(np.searchsorted(starts, bounds)))
+    is_first = np.diff(texts, prepend=-1) != 0
+    for neighbour in _neighbours(words, is_first):
+        emissions += tagger.weights[neighbour]
+    chances = tagger.smooth(emissions, is_first, max(1, piece_length // 4))
+
+    is_toxic, peak = chances >= 0.5, np.zeros(len(block))
+    mass = np.bincount(texts[is_toxic], chances[is_toxic], len(block))
+    np.maximum.at(peak, texts, chances)
+    continues = is_toxic & np.roll(is_toxic, 1) & ~is_first
+    firsts = np.flatnonzero(is_toxic & ~continues)
+    lasts = np.flatnonzero(is_toxic & ~np.roll(continues, -1))
+    shift, highest = bounds[texts[firsts]] + 1, np.maximum.reduceat(chances, firsts)
+    spans = records(start=starts[firsts] - shift, end=ends[lasts] - shift, probability=highest)
+    return records(evidence=np.maximum(mass, peak), spans=lists(spans, texts[firsts], len(block)))

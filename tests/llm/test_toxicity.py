@@ -1,12 +1,15 @@
 """The random field against enumeration, and the toxicity model on held-out documents."""
 
-from itertools import product
+import re
+from itertools import groupby, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chalkline.llm.crf import fit_chain, forward_backward
+from chalkline.llm import toxicity
+from chalkline.llm.blocks import scramble
+from chalkline.llm.crf import ChainModel, fit_chain, forward_backward
 from chalkline.llm.toxicity import (
     ToxicityModel,
     Training,
@@ -24,6 +27,7 @@ from tests.llm.corpus import (
     documents,
     in_order,
     insulting,
+    peak_bytes,
     prose,
     table,
     texts,
@@ -94,7 +98,65 @@ def test_near_copies_of_one_toxic_text_do_not_make_its_other_words_cues(spark):
     tokenised = documents(spark, examples).select(
         "doc_id", F.expr("doc_id % 4 = 0 AS toxic"), F.split("text", " ").alias("tokens")
     )
-    assert {cue[:4] for cue in find_cues(tokenised)} == {insult[:4] for insult in INSULTS}
+    cues = find_cues(tokenised).collect()
+    assert {cue.stem[:4] for cue in cues} == {insult[:4] for insult in INSULTS}
+
+
+def test_every_cue_is_kept_however_many_there_are(spark):
+    word = "concat(IF(toxic, 'x', 'y'), conv(pmod(xxhash64(id, at), 6000), 10, 36))"
+    tokens = f"transform(sequence(1, 500), at -> {word}) AS tokens"
+    labelled = spark.range(1500).selectExpr("id", "id AS doc_id", "id % 4 = 0 AS toxic")
+    cues = find_cues(labelled.selectExpr("doc_id", "toxic", tokens))
+    assert cues.count() == cues.where("stem LIKE 'x%'").count() == 6000
+
+
+@pytest.mark.parametrize("piece_length", [1, 2, 5, 16, 1 << 19])
+def test_spans_and_evidence_equal_a_sum_over_all_taggings_at_any_piece_length(piece_length):
+    dice = np.random.default_rng(0)
+    tagger = ChainModel(dice.normal(0, 0.7, 1 << 20), dice.normal(0, 1, (3, 2)))
+    given = ["Ab, çédille-longer-than-eight 語9 x", "", " !", "z" * 40 + " a b c d e f g h", "q"]
+    found = toxicity._tag(tagger, [text.encode() for text in given], piece_length).to_pylist()
+
+    def feature(word, number):
+        head = word[: (None, 4, 5, 6, 7, 8)[number]]
+        letters = scramble(np.array([place << 21 | ord(c) for place, c in enumerate(head)]))
+        return (sum(letters.tolist()) + (head == word) * (number + 1)) % (1 << 20)
+
+    for text, row in zip(given, found):
+        tokens = list(re.finditer(r"\w+", text.lower()))
+        words = [0, *(feature(token[0], 0) for token in tokens), 0]
+        features = [
+            [*(feature(token[0], n) for n in range(6)), words[at] + 6, words[at + 2] + 7]
+            for at, token in enumerate(tokens)
+        ]
+        taggings = np.array(list(product((0, 1), repeat=len(tokens))), int)
+        previous = np.insert(taggings, 0, 2, axis=1)[:, :-1]
+        emissions = [tagger.weights[own].sum() for own in features]
+        weights = np.exp(taggings @ emissions + tagger.transitions[previous, taggings].sum(axis=1))
+        chances = weights @ taggings / weights.sum()
+        runs = groupby(range(len(tokens)), lambda at: chances[at] >= 0.5)
+        spans = [list(run) for is_toxic, run in runs if is_toxic]
+        assert [tuple(span.values()) for span in row["spans"]] == [
+            (tokens[run[0]].start(), tokens[run[-1]].end(), pytest.approx(chances[run].max()))
+            for run in spans
+        ]
+        evidence = chances[chances >= 0.5].sum() or chances.max(initial=0)
+        assert row["evidence"] == pytest.approx(evidence)
+
+
+@pytest.mark.parametrize("unit", [b"abcdefg,", b"abcdefgh"])
+def test_a_long_text_without_white_space_needs_little_memory(unit):
+    tagger, text = ChainModel(np.zeros(1 << 20), np.tile([0.0, -5.0], (3, 1))), unit * 2_500_000
+    assert peak_bytes(lambda: toxicity._tag(tagger, [text])) < 8 * len(text)
+
+
+def test_scores_follow_the_share_of_toxic_labels_and_not_that_of_the_sample(spark):
+    # Texts without an insult are labelled toxic once in twenty times.
+    examples = [(n, insulting(n, 20) if n < 150 else prose(n, 20)) for n in range(3150)]
+    labels = table(spark, LABELS, [(n, None, int(n < 300)) for n in range(3150)])
+    model = fit_toxicity(documents(spark, examples), labels, Training(max_documents=150))
+    scored = score_toxicity(texts(spark, [prose(-n, 20) for n in range(1, 200)]), model)
+    assert scored.agg(F.avg("score")).first()[0] == pytest.approx(0.05, abs=0.03)
 
 
 def test_a_tagger_learns_context_from_labelled_tokens(spark):
