@@ -3,6 +3,8 @@
 A stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return rows of their input unchanged, extra columns included, and an empty
 table stays empty. A null text counts as empty, and a null id or source as a value like any other.
+Every stage reads texts whole, however long they are, and takes a repeated row for one more
+document.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.llm import jobs
 from chalkline.llm.decontamination import drop_contaminated
 from chalkline.llm.mixing import cyclic_weights, mix_sources
-from chalkline.llm.sharding import arrange_shards
+from chalkline.llm.sharding import arrange_shards, write_shard_folders
 from chalkline.llm.simhash import drop_near_duplicates
 from chalkline.llm.toxicity import drop_toxic
 from chalkline.runtime import output_folder
@@ -27,28 +29,48 @@ _log = logging.getLogger(__name__)
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents rejected by the tagger that the folder's labelled documents train."""
+    """Drop the documents rejected by the tagger that the folder's labelled documents train.
+
+    Empty texts stay, a long one goes only for spans in it, and repeated rows stay or go together.
+    """
     return drop_toxic(docs, jobs.toxicity_model(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of every group of near duplicates. Empty texts are one such group."""
+    """Keep the smallest id of every group of near duplicates.
+
+    Empty texts are one such group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which passages of the benchmark make up a twentieth of the words."""
+    """Drop the documents in which passages of the benchmark make up a twentieth of the words.
+
+    Empty texts stay, as does a long one with a short such passage. Repeated rows stay or go
+    together.
+    """
     return drop_contaminated(docs, jobs.read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, so that the sources' words follow their weights."""
+    """Take each document up to three times, so that the sources' words follow their weights.
+
+    Empty texts go along with their source's whole passes. A long one is taken whole or not at all,
+    and repeated rows each count.
+    """
     return mix_sources(docs, cyclic_weights(docs, jobs.SOURCE_WEIGHTS))
 
 
-def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``shard`` and ``virtual_slot``, in place of any such columns, and sort by them."""
-    return arrange_shards(docs, jobs.slot_map(docs))
+def shard(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add ``shard`` and ``virtual_slot``, in place of any such columns, and put the rows in order.
+
+    Every row stays, and repeats lie apart within their shard. The slot map is kept in the output
+    folder, where a later run edits it instead of starting afresh.
+    """
+    return arrange_shards(docs, jobs.slot_map(docs, output_dir))
 
 
 STAGES = [
@@ -67,7 +89,7 @@ def run(
 
     Results are labelled with ``run_id`` and a digest of the input files. Run again on the same
     output folder, the pipeline starts at the first stage that did not finish. Changed inputs or a
-    new ``run_id`` rebuild everything.
+    new ``run_id`` rebuild everything but the slot map. The last result has a folder per shard.
     """
     root = output_folder(spark, output_dir)
     inputs = (files_checksum(spark, f"{sf_dir}/{table}.parquet") for table in _INPUT_TABLES)
@@ -79,6 +101,9 @@ def run(
         if not is_finished:
             _log.info("%s: %s", label, name)
             with folder.publish(label) as staging:
-                stage(spark, docs, sf_dir).write.parquet(staging)
+                if stage is shard:
+                    write_shard_folders(shard(spark, docs, sf_dir, root), staging)
+                else:
+                    stage(spark, docs, sf_dir).write.parquet(staging)
         docs = spark.read.parquet(folder.current())
     return docs
