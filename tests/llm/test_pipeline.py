@@ -16,7 +16,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     write_tables,
 )
-from tests.support import rows
+from tests.support import publications, rows
 
 ITEM = prose("benchmark item", 40, "south")
 ORIGINAL = prose("original", 3000)
@@ -78,12 +78,50 @@ def test_a_stopped_run_resumes_and_new_inputs_start_over(spark, tmp_path, monkey
     assert run("again").count() == 2 and started == ["a", "b"] * 3
 
 
+def test_a_later_run_edits_the_slot_map_and_writes_a_folder_per_shard(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    data, output = write_tables(spark, tmp_path / "in"), tmp_path / "out"
+    homes = []
+    for landed in ([], CLEAN.items(), [(999, prose("long", 1500))]):
+        documents(spark, landed).write.mode("append").parquet(f"{data}/documents.parquet")
+        homes.append(set(rows(corpus_pipeline.run(spark, data, str(output)), "doc_id", "shard")))
+    assert [len(found) for found in homes] == [0, len(CLEAN), len(CLEAN) + 1]
+    assert len(homes[1] & homes[2]) > 0.8 * len(CLEAN)
+    assert publications(output) == {"slot_map": 3, "sharding": 3}
+    assert len(list(output.glob("sharding/v000003-*/shard=*"))) == 16
+
+
+@pytest.fixture(scope="module")
+def labelled(spark, tmp_path_factory):
+    """Enough clean text to learn from that no ordinary word of the long row is a cue by chance."""
+    examples = {n: prose(n, 400) for n in range(200)} | TOXIC
+    return write_tables(
+        spark,
+        tmp_path_factory.mktemp("labelled"),
+        documents=examples.items(),
+        labels=[(n, 1, int(n in TOXIC)) for n in examples],
+        benchmark=[(1, ITEM)],
+    )
+
+
+def kept_of_odd_rows(name):
+    """What a stage leaves of the odd rows, worked out by hand."""
+    if name == "simhash_near_dedup":
+        # The four texts without a word are one group, and so are the three repeated rows.
+        return [row for row in dict.fromkeys(ODD_ROWS) if row[0] == 900 or plain.words(row[1])]
+    if name == "source_mixing":
+        # The source b misses its target least with its long text alone; all others are full.
+        passes = {"a": 3, "ü": 3, "": 3}
+        return [row for row in ODD_ROWS for _ in range(passes.get(row[3], row[0] == 907))]
+    return ODD_ROWS
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
-def test_a_stage_passes_odd_rows_and_clashing_columns_on_unchanged(spark, corpus, name, stage):
+def test_a_stage_keeps_just_the_right_odd_rows_with_their_columns(spark, labelled, name, stage):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
-    result, nothing = stage(spark, docs, corpus), stage(spark, docs.limit(0), corpus)
+    wanted = with_clashing_columns(documents(spark, kept_of_odd_rows(name)))
+    result, nothing = stage(spark, docs, labelled), stage(spark, docs.limit(0), labelled)
     assert nothing.dtypes == result.dtypes and nothing.isEmpty()
     if name == "sharding":
-        docs, result = docs.drop("shard"), result.drop("shard", "virtual_slot")
-    assert result.dtypes == docs.dtypes
-    assert set() < set(rows(result)) <= set(rows(docs))
+        wanted, result = wanted.drop("shard"), result.drop("shard", "virtual_slot")
+    assert result.dtypes == wanted.dtypes and rows(result) == rows(wanted)
