@@ -7,18 +7,20 @@ for :func:`~chalkline.operators.timelines.along_teams`, which guards against an
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from chalkline.functions.values import named
 from chalkline.operators.ordered import OrderedGroups, fold_in_order, linear_recurrence
 from chalkline.operators.sides import stack_sides
 from chalkline.operators.skew import SLICE
 from chalkline.operators.timelines import along_teams, over_recent_games
 from chalkline.runtime import checkpoint
-from chalkline.schemas import GAME_ORDER, TEAM_KEY
+from chalkline.schemas import EWMA_FORM, GAME_ORDER, MEASURES, ROLLING_FORM, TEAM_KEY, ddl
 
 FORM_GAMES = 3
 EWMA_SPANS = (3, 7)
@@ -27,6 +29,16 @@ DEFAULT_REST_DAYS = 7
 # The name that each measure has in the form columns, and the column it is taken from.
 FORM_MEASURES = {"epa": "epa_per_play", "success": "success_rate", "turnovers": "turnovers"}
 
+# A team's form before a game, and what else it takes to go on from there: the measures of the last
+# few games, and how many games back each measure last had a value.
+RESUMABLE_FORM = {
+    **dict.fromkeys(ROLLING_FORM + EWMA_FORM, "double"),
+    "last_game_date": "date",
+    "days_rest": "int",
+    "earlier": f"array<struct<{ddl({name: MEASURES[name] for name in FORM_MEASURES.values()})}>>",
+    **{f"age_{name}": "bigint" for name in FORM_MEASURES},
+}
+
 
 def team_games(box_scores: DataFrame) -> DataFrame:
     """Two rows per game, with each side's team and the measures behind its form."""
@@ -86,18 +98,48 @@ def pregame_form(
     return lagged_ewma(rest_days(lagged_rolling_mean(sides, measures, games)), measures)
 
 
-def next_game_form(sides: DataFrame) -> DataFrame:
-    """One row per team with the form it takes into its next game, the latest one included."""
-    upcoming = (
-        sides.select(*TEAM_KEY)
-        .distinct()
-        .selectExpr("*", "DATE'9999-12-31' + 1 AS game_date", "true AS is_upcoming")
+def resume_form(sides: DataFrame, standing: DataFrame) -> DataFrame:
+    """Add ``RESUMABLE_FORM`` to games that follow each team's ``standing`` row, if it has one.
+
+    That row is an earlier result of this function. The games before it are replaced by stand-ins
+    that hold just what still matters: the last few measures, and each weighted mean as one value in
+    the place of the last game that fed it.
+    """
+    inputs = {(name, span): f"_{name}_{span}" for name in FORM_MEASURES for span in EWMA_SPANS}
+    measures, ages = list(FORM_MEASURES.values()), [f"age_{name}" for name in FORM_MEASURES]
+    reach = f"int(greatest({FORM_GAMES}, {', '.join(ages)}))"
+    stand_ins = standing.selectExpr("*", f"explode(sequence(1, {reach})) AS back").selectExpr(
+        *TEAM_KEY,
+        "game_date - back AS game_date",
+        *(f"get(earlier, size(earlier) - back).{name} AS {name}" for name in measures),
+        *(f"IF(back = age_{n}, ewma_{n}_{s}, NULL) AS {name}" for (n, s), name in inputs.items()),
     )
-    extended = sides.unionByName(upcoming, allowMissingColumns=True)
-    counted = along_teams(
-        extended, pregame_form, lambda rows: rows.selectExpr("*", "game_no - 1 AS games")
+    played = sides.selectExpr("*", "true AS _is_wanted").unionByName(
+        standing.select(*TEAM_KEY, *GAME_ORDER, *measures), allowMissingColumns=True
     )
-    return counted.where("is_upcoming")
+    fed = played.select("*", *named(**{name: FORM_MEASURES[n] for (n, _), name in inputs.items()}))
+
+    def with_memory(rows: DataFrame) -> DataFrame:
+        valued = (f"nvl2({inputs[name, EWMA_SPANS[0]]}, game_no, NULL)" for name in FORM_MEASURES)
+        teams = OrderedGroups(rows, TEAM_KEY, GAME_ORDER)
+        rows = teams.with_latest_before(**dict(zip(ages, valued))).rows
+        rows = rows.withColumns({age: rows["game_no"] - rows[age] for age in ages})
+        earlier = f"collect_list(struct({', '.join(measures)}))"
+        return over_recent_games(rows, FORM_GAMES, 1, earlier=earlier)
+
+    smoothers = (
+        partial(lagged_ewma, measures={n: inputs[n, span] for n in FORM_MEASURES}, spans=[span])
+        for span in EWMA_SPANS
+    )
+    timeline = fed.unionByName(stand_ins, allowMissingColumns=True)
+    formed = along_teams(timeline, with_memory, lagged_rolling_mean, rest_days, *smoothers)
+    return formed.where("_is_wanted").select(*sides.columns, *RESUMABLE_FORM)
+
+
+def next_game_form(standing: DataFrame, *keep: str) -> DataFrame:
+    """Each team's form for its next game, from its last row of :func:`resume_form`."""
+    upcoming = standing.selectExpr(*TEAM_KEY, *keep, "game_date + 1 AS game_date")
+    return resume_form(upcoming, standing)
 
 
 def _ewma_across_slices(

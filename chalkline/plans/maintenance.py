@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.values import utc_date
 from chalkline.operators import features, games, revisions
 from chalkline.plans.dataset import Dataset
-from chalkline.runtime import output_folder
+from chalkline.runtime import checkpoint, output_folder
 from chalkline.schemas import BOX_SCORES, FEATURE_INPUTS, FEATURES, GAME_FEATURES, PLAY_KEY
 from chalkline.sources.keyed_table import KeyedTable
 
@@ -119,7 +119,8 @@ def _apply_batch(plays: DataFrame, batch: int, content: str, folder: str) -> Non
         totals = games.merge_game_totals(
             shares.read_matching(changed), first_batch="min(batch)", last_batch="max(batch)"
         )
-        fresh = features.features_from_box_scores(games.finish_box_scores(totals, *_BATCH_SPAN))
+        box_scores = games.finish_box_scores(totals, *_BATCH_SPAN)
+        fresh = checkpoint(features.features_from_box_scores(box_scores))
         table.write(revisions.differing_rows(table.read_matching(changed), fresh, table.key), label)
 
 

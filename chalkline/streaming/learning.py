@@ -11,14 +11,18 @@ from chalkline import schemas
 from chalkline.functions.values import named, utc_date
 from chalkline.models.network import Network, dense_forward, model_table, pick_network
 from chalkline.models.online import score_then_learn
-from chalkline.operators import features, games
+from chalkline.operators import features, form, games
+from chalkline.operators.sides import pair_sides, stack_sides
 from chalkline.runtime import checkpoint, checkpoint_measured
-from chalkline.sources.keyed_table import AppendedTable, KeyedTable
+from chalkline.sources.dated_table import DatedTable
+from chalkline.sources.keyed_table import AppendedTable
 from chalkline.streaming.job import StreamJob, land
+from chalkline.streaming.ledger import FORM, GAME_FACTS, RATINGS, Ledger
 
 SCORE_LOG = {
     "game_id": "string",
     "league_id": "bigint",
+    "season": "int",
     "game_date": "date",
     "home_win": "int",
     "starting_model_prob": "double",
@@ -45,10 +49,17 @@ def model_updates(plays: DataFrame, start: Network, feed_ended: bool, folder: st
     is not scored or learned again. The network after each batch is stored under the batch's label.
     """
     spark = plays.sparkSession
-    box_scores = KeyedTable(spark, f"{folder}/box_scores", _BOX_SCORES, _GAME, _LEAGUE)
+    totals = games.finish_box_scores(games.game_totals(plays, **_PROGRESS), *_PROGRESS)
+    arrivals = AppendedTable(spark, f"{folder}/arrivals", _BOX_SCORES)
+    ledger = Ledger(_sides(totals), folder, _LEAGUE, RATINGS, FORM)
     waiting = AppendedTable(spark, f"{folder}/waiting", _BOX_SCORES)
     models = AppendedTable(spark, f"{folder}/models", schemas.SAVED_MODELS | {"today": "date"})
-    log = KeyedTable(spark, f"{folder}/scores", SCORE_LOG, _GAME, _LEAGUE)
+    log = DatedTable(spark, f"{folder}/scores", SCORE_LOG, _GAME, _LEAGUE, "season")
+
+    def take_in(batch: DataFrame, label: str) -> None:
+        changed = land(arrivals, batch, label)
+        ledger.record(_sides(changed), label)
+        learn(changed, label)
 
     def learn(changed: DataFrame, label: str, release_all: bool = False) -> None:
         # The log is written last, so its newest label names the last batch that was completed.
@@ -72,33 +83,28 @@ def model_updates(plays: DataFrame, start: Network, feed_ended: bool, folder: st
         released = checkpoint(
             due.where(is_over & F.col("home_margin").isNotNull()).join(logged, _GAME, "left_anti")
         )
-        history = box_scores.read_matching(released).select(*schemas.BOX_SCORES)
-        finished = checkpoint(
-            features.feature_matrix(features.features_from_box_scores(history))
-            .join(released, _GAME, "left_semi")
-            .select(*_GAME, "game_date", "home_win", *schemas.FEATURES)
-        )
+        sides = ledger.entries.read_matching(released).join(released, _GAME, "left_semi")
+        paired = features.with_differences(pair_sides(sides, GAME_FACTS, schemas.PREGAME))
+        inputs = features.feature_matrix(paired)
+        finished = checkpoint(inputs.select(*GAME_FACTS, *schemas.FEATURES))
         before_learning, learned = score_then_learn(finished, network)
         scores = named(starting_model_prob=dense_forward(start), home_win_prob=before_learning)
-        corrected = due.join(logged.drop("game_date", "home_win"), _GAME).select(*SCORE_LOG)
-        entries = finished.select("*", *scores).select(*SCORE_LOG).union(corrected)
+        corrected = due.join(logged.drop("season", "game_date", "home_win"), _GAME)
+        entries = finished.select("*", *scores).select(*SCORE_LOG)
 
         saved = model_table(spark, learned, label)
         models.write(saved.withColumn("today", F.lit(today.isoformat())), label)
         waiting.write(due.where(~is_over), label)
-        log.write(entries, label)
+        log.write(entries.union(corrected.select(*SCORE_LOG)), label)
 
     def result() -> DataFrame:
         completed = log.labels()
         if feed_ended and completed and not (rest := waiting.written_by(completed[-1])).isEmpty():
             learn(rest, f"{completed[-1]}-end", release_all=True)
-        return log.read()
+        return log.read().drop("season")
 
-    totals = games.finish_box_scores(games.game_totals(plays, **_PROGRESS), *_PROGRESS)
-    return StreamJob(
-        totals,
-        folder,
-        lambda batch, label: learn(land(box_scores, batch, label), label),
-        result,
-        "update",
-    )
+    return StreamJob(totals, folder, take_in, result, "update")
+
+
+def _sides(box_scores: DataFrame) -> DataFrame:
+    return stack_sides(box_scores, GAME_FACTS, ["team", *form.FORM_MEASURES.values()])

@@ -10,9 +10,12 @@ from chalkline.operators.market import QUOTE_SERIES
 from chalkline.operators.revisions import differing_rows
 from chalkline.runtime import checkpoint
 from chalkline.sources import odds_feed
-from chalkline.sources.keyed_table import AppendedTable, KeyedTable
+from chalkline.sources.dated_table import DatedTable
+from chalkline.sources.keyed_table import AppendedTable
 from chalkline.streaming.job import StreamJob, land, upsert_job
 
+# Stretches of 91 days, counted from the Unix epoch.
+_QUARTER = "unix_seconds(fetched_at) DIV (91 * 86400)"
 _QUOTE = {
     "snapshot_id": "bigint",
     "bookmaker": "string",
@@ -85,22 +88,29 @@ def odds_activity(snapshots: DataFrame, folder: str) -> StreamJob:
 
 
 def price_moves(snapshots: DataFrame, folder: str) -> StreamJob:
-    """Keep the table of price alerts; a late quote can add alerts and withdraw others."""
-    spark = snapshots.sparkSession
-    log = AppendedTable(spark, f"{folder}/quotes", QUOTE_LOG, bucket_by=QUOTE_SERIES)
+    """Keep the table of price alerts; a late quote can add alerts and withdraw others.
+
+    Quotes and alerts are stored by quarter. Spark's state remembers the quarters in which each
+    event was quoted, so a batch reads only those of its own events.
+    """
     key = [*QUOTE_SERIES, "snapshot_id"]
-    alerts = KeyedTable(spark, f"{folder}/alerts", PRICE_ALERTS, key, bucket_by=QUOTE_SERIES)
+    log, alerts = (
+        DatedTable(snapshots.sparkSession, f"{folder}/{name}", schema, key, QUOTE_SERIES, _QUARTER)
+        for name, schema in (("quotes", QUOTE_LOG), ("alerts", PRICE_ALERTS))
+    )
 
     def update_series(batch: DataFrame, label: str) -> None:
-        log.write(batch, label)
-        quotes, standing = (table.read_matching(log.written_by(label)) for table in (log, alerts))
-        alerts.write(
-            differing_rows(standing, market.price_moves(quotes.distinct()), alerts.key), label
-        )
-
-    return StreamJob(
-        market.offered_quotes(snapshots).select(*QUOTE_LOG), folder, update_series, alerts.read
-    )
+        arrived = checkpoint(batch)
+        log.write(arrived.where("quarters IS NULL").distinct(), label)
+        quarters = [row[0] for row in arrived.selectExpr("explode(quarters)").distinct().collect()]
+        fresh = log.written_by(label)
+        series, standing = (table.read_matching(fresh, quarters) for table in (log, alerts))
+        alerts.write(differing_rows(standing, market.price_moves(series), key), label)
+
+    quotes = market.offered_quotes(snapshots).select(*QUOTE_LOG)
+    quoted = quotes.groupBy("event_id").agg(*named(quarters=f"collect_set({_QUARTER})"))
+    both = quotes.unionByName(quoted, allowMissingColumns=True)
+    return StreamJob(both, folder, update_series, alerts.read, "update")
 
 
 def live_edges(

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline import schemas
-from chalkline.functions.values import named
-from chalkline.operators import elo, form, games
-from chalkline.operators.skew import join_summary
+from chalkline.operators import form, games
+from chalkline.operators.sides import stack_sides
 from chalkline.runtime import checkpoint
 from chalkline.schemas import PLAY_KEY, TEAM_KEY
 from chalkline.sources.keyed_table import AppendedTable, KeyedTable
 from chalkline.streaming.job import StreamJob, land, upsert_job
+from chalkline.streaming.ledger import FORM, GAME_FACTS, RATINGS, Ledger
 
 _TEAM = {"league_id": "bigint", "team": "string", "games": "bigint"}
 TEAM_FORM = (
@@ -21,9 +21,6 @@ TEAM_FORM = (
     | dict.fromkeys([*schemas.ROLLING_FORM, "ewma_epa_3", "ewma_epa_7"], "double")
 )
 TEAM_RATINGS = _TEAM | {"last_game_id": "string", "rating": "double"}
-RATED_GAMES = schemas.GAME_RESULTS | dict.fromkeys(
-    ["home_elo_pre", "away_elo_pre", "home_gain"], "double"
-)
 
 
 def play_ingest(plays: DataFrame, folder: str) -> StreamJob:
@@ -51,16 +48,15 @@ def team_game_stats(plays: DataFrame, folder: str) -> StreamJob:
 
 
 def team_form(plays: DataFrame, folder: str) -> StreamJob:
-    """Keep each team's form for its next game current, redoing teams with a changed game only."""
-    spark = plays.sparkSession
-    sides = form.team_games(games.box_scores(plays))
-    key = [*TEAM_KEY, "game_id"]
-    played = KeyedTable(spark, f"{folder}/team_games", dict(sides.dtypes), key, TEAM_KEY)
-    forms = KeyedTable(spark, f"{folder}/form", TEAM_FORM, TEAM_KEY)
+    """Keep each team's form for its next game current, redoing it from a changed game on."""
+    sides = stack_sides(games.box_scores(plays), GAME_FACTS, ["team", *form.FORM_MEASURES.values()])
+    arrivals = AppendedTable(plays.sparkSession, f"{folder}/arrivals", dict(sides.dtypes))
+    forms = KeyedTable(plays.sparkSession, f"{folder}/form", TEAM_FORM, TEAM_KEY)
+    ledger = Ledger(sides, folder, TEAM_KEY, FORM)
 
     def update_teams(batch: DataFrame, label: str) -> None:
-        history = played.read_matching(land(played, batch, label))
-        forms.write(form.next_game_form(history), label)
+        ledger.record(land(arrivals, batch, label), label)
+        forms.write(form.next_game_form(checkpoint(ledger.latest(label)), "games"), label)
 
     return StreamJob(sides, folder, update_teams, forms.read, "update")
 
@@ -71,32 +67,13 @@ def elo_ratings(plays: DataFrame, folder: str) -> StreamJob:
     A league is replayed only from its earliest changed game on, starting from the stored ratings
     before that date. Games that arrive in order therefore cause no replay of older ones.
     """
-    spark = plays.sparkSession
-    results = AppendedTable(spark, f"{folder}/results", schemas.GAME_RESULTS)
-    key = ["game_id", "league_id"]
-    rated = KeyedTable(spark, f"{folder}/rated_games", RATED_GAMES, key, ["league_id"])
-    ratings = KeyedTable(spark, f"{folder}/ratings", TEAM_RATINGS, TEAM_KEY)
-
-    def replay(changed: DataFrame) -> DataFrame:
-        stored = checkpoint(rated.read_matching(changed))
-        # Further rows can move a game to another date, so its earlier date counts as changed too.
-        moved, others = (
-            stored.join(changed, key, how).select(*changed.columns)
-            for how in ("left_semi", "left_anti")
-        )
-        since = changed.union(moved).groupBy("league_id").agg(*named(since="min(game_date)"))
-        standing = join_summary(stored, since, ["league_id"]).where("game_date < since")
-        played = join_summary(changed.union(others), since, ["league_id"])
-        return elo.elo_ratings(played.where("game_date >= since"), start=elo.team_ratings(standing))
+    sides = stack_sides(games.game_results(plays), GAME_FACTS, ["team"])
+    arrivals = AppendedTable(plays.sparkSession, f"{folder}/arrivals", dict(sides.dtypes))
+    ratings = KeyedTable(plays.sparkSession, f"{folder}/ratings", TEAM_RATINGS, TEAM_KEY)
+    ledger = Ledger(sides, folder, ["league_id"], RATINGS)
 
     def update_leagues(batch: DataFrame, label: str) -> None:
-        changed = land(results, batch, label)
-        if not rated.has(label):
-            rated.write(replay(changed), label)
-        touched = rated.written_by(label).selectExpr(
-            "league_id", "explode(array(home_team, away_team)) AS team"
-        )
-        current = elo.team_ratings(rated.read_matching(changed))
-        ratings.write(current.join(touched.distinct(), list(TEAM_KEY), "left_semi"), label)
-
-    return StreamJob(games.game_results(plays), folder, update_leagues, ratings.read, "update")
+        ledger.record(land(arrivals, batch, label), label)
+        ratings.write(ledger.latest(label).withColumnRenamed("game_id", "last_game_id"), label)
+
+    return StreamJob(sides, folder, update_leagues, ratings.read, "update")

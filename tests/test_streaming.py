@@ -110,6 +110,38 @@ def test_a_game_is_learned_when_its_clock_runs_out_or_the_feed_has_moved_on(spar
         assert [game for (game,) in rows(log.catch_up(), "game_id")] == learned
 
 
+@pytest.fixture
+def read_by_second_batch(spark, sample_dir, tmp_path, monkeypatch, configure):
+    """Feeds a job two selections of a table.
+
+    Returns the files stored by the first batch, those that the second one opens, and the result.
+    """
+    configure("spark.sql.shuffle.partitions", 2)
+    shutil.copyfile(f"{sample_dir}/saved_models.parquet", tmp_path / "saved_models.parquet")
+    opened, read = set(), DataFrameReader.parquet
+
+    def recording(reader, *paths, **options):
+        found = read(reader, *paths, **options)
+        if threading.current_thread() is not threading.main_thread():
+            opened.update(urlparse(path).path for path in found.inputFiles())
+        return found
+
+    def feed(job, name, first, second):
+        def run(number, condition):
+            selected = sql_result(f"SELECT * FROM {name} WHERE {condition}", sample_dir)
+            pq.write_table(selected, tmp_path / f"{name}.parquet/{number}.parquet")
+            return job(spark, str(tmp_path), f"{tmp_path}/out")
+
+        (tmp_path / f"{name}.parquet").mkdir()
+        run(0, first)
+        stored = {str(path) for path in tmp_path.glob("out/streams/*/*/v*/**/*.parquet")}
+        monkeypatch.setattr(DataFrameReader, "parquet", recording)
+        result = run(1, second)
+        return stored, opened & stored, result
+
+    return feed
+
+
 @pytest.mark.parametrize(
     ("job", "name", "one_row"),
     [
@@ -120,33 +152,36 @@ def test_a_game_is_learned_when_its_clock_runs_out_or_the_feed_has_moved_on(spar
     ],
 )
 def test_a_batch_of_one_row_reads_only_its_own_buckets_of_the_history(
-    spark, sample_dir, tmp_path, monkeypatch, configure, job, name, one_row
+    read_by_second_batch, job, name, one_row
 ):
-    configure("spark.sql.shuffle.partitions", 2)
-    shutil.copyfile(f"{sample_dir}/saved_models.parquet", tmp_path / "saved_models.parquet")
-    landing = tmp_path / f"{name}.parquet"
-    landing.mkdir()
     recent = "game_date > '2025-11-20'" if name == "plays" else "true"
-    history = f"SELECT * FROM {name} WHERE {recent}"
-    pq.write_table(sql_result(history, sample_dir), landing / "0.parquet")
-    job(spark, str(tmp_path), f"{tmp_path}/out")
-    stored = {str(path) for path in tmp_path.glob("out/streams/*/*/v*/**/*.parquet")}
+    stored, opened, _ = read_by_second_batch(job, name, recent, f"{recent} AND {one_row} LIMIT 1")
+    history_read = [path for path in opened if not re.search("/(models|waiting)/", path)]
+    assert 1 <= len({re.search(r"[=_](\d+-of-16)/", path)[1] for path in history_read}) <= 2
+    assert all("/bucket=" in path for path in history_read) and len(stored) > 10
 
-    opened, read = set(), DataFrameReader.parquet
 
-    def recording(reader, *paths, **options):
-        found = read(reader, *paths, **options)
-        if threading.current_thread() is not threading.main_thread():
-            opened.update(urlparse(path).path for path in found.inputFiles())
-        return found
-
-    monkeypatch.setattr(DataFrameReader, "parquet", recording)
-    late_row = sql_result(f"{history} AND {one_row} LIMIT 1", sample_dir)
-    pq.write_table(late_row, landing / "1.parquet")
-    job(spark, str(tmp_path), f"{tmp_path}/out")
-    history_read = [path for path in opened & stored if not re.search("/(models|waiting)/", path)]
-    assert 1 <= len({path.split("/")[-2] for path in history_read}) <= 2
-    assert all("/bucket=" in path for path in history_read) and len(stored) > 10
+@pytest.mark.parametrize(
+    ("job", "name", "time"),
+    [
+        (streams.stream_team_form, "plays", "game_date"),
+        (streams.stream_elo_ratings, "plays", "game_date"),
+        (streams.stream_model_updates, "plays", "game_date"),
+        (streams.stream_price_moves, "odds_events", "fetched_at"),
+    ],
+)
+def test_a_new_season_for_every_league_reads_no_earlier_one(
+    read_by_second_batch, tmp_path, job, name, time
+):
+    periods = ("'2024-11-25' AND '2025-02-01'", "'2025-09-15' AND '2025-10-15'")
+    _, opened, result = read_by_second_batch(job, name, *(f"{time} BETWEEN {p}" for p in periods))
+    assert all(re.search("/(models|waiting|closing)/", path) for path in opened)
+    if job is streams.stream_model_updates:
+        wanted = dict(rows(result, "game_id", "starting_model_prob"))
+        scores = expected("score_past_games", str(tmp_path)).to_pandas().set_index("game_id")
+        assert wanted == pytest.approx(scores.home_win_prob[list(wanted)].to_dict()) and wanted
+    else:
+        assert_same_rows(result, expected(job.__name__, str(tmp_path)))
 
 
 def test_the_learning_network_beats_the_one_it_started_from(spark, sample_dir):
