@@ -5,7 +5,8 @@ search it for the benchmark's phrases. Matching is exact. However large the benc
 read once, each index is built once, and no text is shuffled or stored.
 
 Every window holds one of the half-length phrases that lie end to end along its item. Those anchors
-are searched first, and then only the windows around the ones that occur.
+are searched first, unless they have a pair of words that the shard surely lacks, and then only the
+windows around the ones that occur.
 """
 
 from __future__ import annotations
@@ -23,7 +24,17 @@ from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.llm.blocks import Block, block_udf, expand, lists, offsets, one_list, records, runs
+from chalkline.llm.blocks import (
+    Block,
+    block_udf,
+    expand,
+    lists,
+    offsets,
+    one_list,
+    records,
+    runs,
+    scramble,
+)
 from chalkline.llm.columns import let, places, unused_name, with_fields
 from chalkline.llm.fm_index import SEPARATOR, FmIndex
 from chalkline.llm.tiles import map_blocks
@@ -36,6 +47,7 @@ _ITEMS = (
     "item_ids array<string>, vocabulary array<binary>, numbers array<int>, bounds array<bigint>"
 )
 _KEPT_BLOCKS = 16
+_PAIR_SLOTS = 1 << 22
 # Bytes of words in lower case, and 0 for ASCII bytes that are neither letters nor digits.
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 0 for b in range(256)).lower()
 
@@ -136,12 +148,15 @@ class _Items:
         self._starts = self._firsts[self._owners] + steps * self._stride
         self._ends = self._starts + np.minimum(self._widths, self._stride)[self._owners]
 
-    def occurrences(self, index: FmIndex, vocabulary: pa.Array) -> np.ndarray:
+    def occurrences(self, index: FmIndex, vocabulary: pa.Array, pairs: np.ndarray) -> np.ndarray:
         """For each window that occurs: its range of the index's rows, its width and its item."""
         known = pc.index_in(self._vocabulary, vocabulary).fill_null(SEPARATOR - 1)
         symbols = (known.to_numpy() + 1)[self._numbers]
-        lacking = offsets(symbols == SEPARATOR)
-        possible = np.flatnonzero(lacking[self._starts] == lacking[self._ends])
+        possible = np.arange(len(self._starts))
+        for step in range(1, self._stride):
+            at = self._starts[possible] + step
+            slots = _pair_slots(*symbols.take([at - 1, at], mode="clip"))
+            possible = possible[pairs[slots] | (at >= self._ends[possible])]
         low, high = index.search(symbols, self._starts[possible], self._ends[possible])
         found, items = self._starts[possible[low < high]], self._owners[possible[low < high]]
 
@@ -221,12 +236,14 @@ def _rows_of(table: pa.Table) -> Iterator[pa.StructScalar]:
 def _search_shard(benchmark: Iterable[_Items], shard: Block) -> pa.Array:
     """Index one shard, search it for every block of items, and merge what their windows cover."""
     words = _Words(shard)
-    index = FmIndex(np.insert(words.numbers + 1, words.first_words[1:], SEPARATOR))
+    symbols = np.insert(words.numbers + 1, words.first_words[1:], SEPARATOR)
+    index, pairs = FmIndex(symbols), np.zeros(_PAIR_SLOTS, bool)
+    pairs[_pair_slots(symbols[:-1], symbols[1:])] = True
     text_starts = words.first_words + np.arange(len(shard) + 1)
 
     windows, item_ids = [np.zeros((4, 0), np.int64)], pa.array([], pa.string())
     for block in benchmark:
-        found = block.occurrences(index, words.vocabulary)
+        found = block.occurrences(index, words.vocabulary, pairs)
         items, numbers = np.unique(found[3], return_inverse=True)
         windows.append(np.vstack([found[:3], len(item_ids) + numbers]))
         item_ids = pa.concat_arrays([item_ids, block.item_ids.take(items)])
@@ -255,6 +272,10 @@ def _search_shard(benchmark: Iterable[_Items], shard: Block) -> pa.Array:
     )
 
 
+def _pair_slots(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return scramble(first.astype(np.int64) << 32 | second) % _PAIR_SLOTS
+
+
 def _merge(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of ranges, with those that overlap or touch made one."""
     starts, ends = np.sort(starts), np.sort(ends)
