@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.models.network import load_network
 from chalkline.operators import fixtures
 from chalkline.operators.games import reconcile_games
-from chalkline.operators.skew import spread
 from chalkline.plans.dataset import Dataset
 from chalkline.plans.modelling import train_win_model
 from chalkline.plans.stages import Stage, run_stages
 from chalkline.plans.upcoming import predict_from_store, publish_report
 from chalkline.runtime import checkpoint, output_folder
 from chalkline.schemas import FEATURES, FIXTURES, PREDICTIONS, both_sides
-from chalkline.sources import odds_feed, play_files, site, stores
+from chalkline.sources import landing, odds_feed, play_files, site, stores
 from chalkline.sources.folders import run_label
 from chalkline.sources.tables import files_checksum
 
@@ -41,23 +40,19 @@ def publish_from_raw_files(
     Bad files, records and answers do not stop the run. They go to ``play_quarantine`` and
     ``feed_quarantine`` with a reason. A stage that is left without any play or event does stop it,
     and the pages of the last run then stay. Run again, it starts at the first stage that did not
-    finish or whose files have landed, changed or gone since, so new odds need no new training.
+    finish or whose files have landed, changed or gone since. So new odds need no new training, and
+    only new and changed play files are parsed.
     """
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
 
     def ingest_plays(label: str) -> None:
         if plays_csv:
-            validated = play_files.validate_paths(spark, plays_csv)
+            landing.land_paths(spark, plays_csv, folder, label, run_id)
         else:
-            validated = play_files.validate_records(spread(data.table("play_files"), "file_id"))
-        validated = checkpoint(validated)
-        faults = play_files.quarantined_records(validated)
-        stores.write_table(faults, f"{folder}/play_quarantine", label=label)
-        plays = play_files.require_plays(play_files.accepted_plays(validated))
-        stores.write_table(plays, f"{folder}/landed_plays", label=label)
+            landing.land_texts(data.table("play_files"), folder, label, run_id)
 
     def build(label: str) -> None:
-        plays = stores.read_stored(spark, f"{folder}/landed_plays", play_files.LANDED_PLAYS)
+        plays = stores.read_stored(spark, f"{folder}/{landing.PLAYS}", play_files.LANDED_PLAYS)
         train_win_model(reconcile_games(plays), folder, label)
 
     def ingest_odds(label: str) -> None:
@@ -87,7 +82,7 @@ def publish_from_raw_files(
     feed = state_of("odds_responses", odds_json), state_of("teams", teams_csv)
     outlook = run_label(run_id, history, feed)
     stages = (
-        Stage(ingest_plays, history, ["play_quarantine", "landed_plays"]),
+        Stage(ingest_plays, history, landing.OUTPUTS),
         Stage(build, history, ["features", "learning_curve", "model", "metrics"]),
         Stage(ingest_odds, outlook, ["feed_quarantine", "fixtures"]),
         Stage(predict, outlook, ["predictions"]),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.values import computed_once
 from chalkline.schemas import Schema, ddl
-from chalkline.sources.csv_records import CsvRecords
+from chalkline.sources.csv_records import CsvRecords, read_lines
 from chalkline.sources.tables import list_files, require_columns
 
 _DIALECT = {
@@ -68,7 +68,7 @@ def read_csv(
     options |= {"mode": "PERMISSIVE" if lenient else "FAILFAST", "nullValue": missing or _NO_MARKER}
     # Spark's own header check refuses the unnamed column in which R and pandas number the rows.
     if (is_large and line_breaks) or "_c0" in header:
-        records = CsvRecords.locate(spark, path).all(unify_line_ends=True)
+        records = CsvRecords.locate(read_lines(spark, path)).all(unify_line_ends=True)
         rows = _parse_records(records, layout, options)
     else:
         rows = spark.read.csv(path, _quoted_ddl(layout), **options)

@@ -37,27 +37,26 @@ _NOTES = "file string, start bigint, ends_quoted array<boolean>, records array<b
 _EARLIER = over(["file"], ["start"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
 
 
+def read_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+    """The lines, ending in LF or CRLF, of the files under a path.
+
+    Folders named ``<column>=<value>`` give further columns, unless the search is ``recursive``.
+    """
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=recursive)
+
+
 @dataclass(frozen=True)
 class CsvRecords:
-    """The files under a path, with the state at the start of each of their byte ranges."""
+    """The lines of some files, with the state at the start of each of their byte ranges."""
 
     lines: DataFrame
     ranges: DataFrame
     max_bytes: int
 
     @classmethod
-    def locate(
-        cls,
-        spark: SparkSession,
-        path: str,
-        max_bytes: int = MAX_RECORD_BYTES,
-        recursive: bool = False,
-    ) -> CsvRecords:
-        """Run the first pass. Lines end in LF or CRLF.
-
-        Folders named ``<column>=<value>`` give columns, unless the search is ``recursive``.
-        """
-        scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=recursive).selectExpr(
+    def locate(cls, scan: DataFrame, max_bytes: int = MAX_RECORD_BYTES) -> CsvRecords:
+        """Run the first pass over the files of :func:`read_lines`."""
+        scan = scan.selectExpr(
             "* EXCEPT (value)",
             "_metadata.file_path AS file",
             "_metadata.file_block_start AS start",

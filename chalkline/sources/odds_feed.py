@@ -9,7 +9,7 @@ from chalkline.functions.values import computed_once, named, parse_instant
 from chalkline.runtime import checkpoint_measured
 from chalkline.schemas import BOOKMAKERS, ddl
 from chalkline.sources.stores import write_table
-from chalkline.sources.tables import SOLE_LEAGUE, file_names, folder_league
+from chalkline.sources.tables import SOLE_LEAGUE, all_files, folder_league
 
 FEED_EVENT = {
     "id": "string",
@@ -112,7 +112,7 @@ def read_responses(spark: SparkSession, path: str, league_id: int = SOLE_LEAGUE)
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file", "modificationTime", "content"
     )
-    empty = file_names(spark, path).join(files, "file", "left_anti")
+    empty = all_files(spark, path).where("length IS NULL").select("file")
     body = "IF(startswith(content, X'EFBBBF'), substr(content, 4), content)"
     return files.unionByName(empty, allowMissingColumns=True).select(
         *named(

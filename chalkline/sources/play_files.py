@@ -13,8 +13,8 @@ from chalkline.functions.values import DATE_PATTERN, DECIMAL_PATTERN, INTEGER_PA
 from chalkline.operators.skew import broadcast_if_small
 from chalkline.runtime import checkpoint_measured
 from chalkline.schemas import PLAY_FIELDS
-from chalkline.sources.csv_records import MAX_RECORD_BYTES, CsvRecords
-from chalkline.sources.tables import SOLE_LEAGUE, file_names, folder_league
+from chalkline.sources.csv_records import MAX_RECORD_BYTES, CsvRecords, read_lines
+from chalkline.sources.tables import SOLE_LEAGUE, all_files, folder_league
 
 FILE_FIELDS = {
     name: kind
@@ -64,15 +64,23 @@ def validate_records(files: DataFrame) -> DataFrame:
 
 
 def validate_paths(
-    spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession,
+    path: str,
+    only: DataFrame | None = None,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
     """:func:`validate_records` for the files under a path, of which a large one takes many tasks.
 
     A file's path is its ``file_id``. The league comes from a ``league_id`` column, or else from a
     folder named ``league_id=<n>``; without either, the files are taken to cover a single league.
+    ``only`` may choose some rows of ``all_files``; a file older than all of them is not opened.
     """
-    records = CsvRecords.locate(spark, path, max_record_bytes, recursive=True)
-    headers = file_names(spark, path).join(records.headers(), "file", "left")
+    chosen = all_files(spark, path) if only is None else only
+    files, oldest = checkpoint_measured(chosen, "min(unix_micros(modificationTime))")
+    is_recent = f"_metadata.file_modification_time >= timestamp_micros({oldest})"
+    scan = read_lines(spark, path, recursive=True).where("false" if oldest is None else is_recent)
+    records = CsvRecords.locate(scan, max_record_bytes)
+    headers = files.select("file").join(records.headers(), "file", "left")
     league = F.coalesce(folder_league("file"), F.lit(SOLE_LEAGUE))
     headers = headers.select(*named(file_id="file", league_id=league, line="record"))
     layouts, count = checkpoint_measured(

@@ -59,13 +59,18 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.load(path, "binaryFile", recursiveFileLookup=True).drop("content")
 
 
-def file_names(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``file`` under the path, named as scans name it. Scans themselves skip empty files."""
-    listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True)._jdf.inputFiles()
-    names = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(listed)
+def all_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``file`` under the path, named as scans name it, with its length and time of writing.
+
+    Scans skip empty files, so those come from Spark's own listing, with nulls for both values.
+    """
+    scan = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    as_sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
     encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    table = DataFrame(spark._jsparkSession.createDataset(names, encoder).toDF(), spark)
-    return table.selectExpr("regexp_replace(value, '^([^:/]+):///', '$1:/') AS file")
+    listed = spark._jsparkSession.createDataset(as_sequence(scan._jdf.inputFiles()), encoder).toDF()
+    name = F.regexp_replace("value", r"^(\w+):///", "$1:/").alias("file")
+    details = scan.selectExpr("_metadata.file_path AS file", "length", "modificationTime")
+    return DataFrame(listed, spark).select(name).join(details, "file", "left")
 
 
 def folder_league(file: str) -> Column:

@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from chalkline.plans.sql import statement
-from chalkline.schemas import INPUT_TABLES
 
 
 def data_folder(scale: str) -> str:
@@ -26,11 +25,10 @@ def data_folder(scale: str) -> str:
 def sql_result(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the folder's tables."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+                connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -15,7 +15,7 @@ from pyspark.errors import SparkRuntimeException
 
 from chalkline.operators import skew
 from chalkline.sources import stores
-from chalkline.sources.csv_records import CsvRecords, ends_quoted
+from chalkline.sources.csv_records import CsvRecords, ends_quoted, read_lines
 from tests.builders import play, table
 from tests.support import rows
 
@@ -70,7 +70,7 @@ def test_records_do_not_depend_on_where_ranges_and_batches_end(
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
 
-    located = CsvRecords.locate(spark, str(tmp_path))
+    located = CsvRecords.locate(read_lines(spark, str(tmp_path)))
     configure(SPLIT_SETTING, 97)
     wanted = sorted((name, *r) for name, text in files.items() for r in enumerate(records_of(text)))
     shown = ("substring_index(file, '/', -1)", "record_no", "record")
@@ -82,7 +82,8 @@ def test_an_overlong_record_keeps_its_number_but_is_never_held(spark, tmp_path,
     endless = '"' + "line\n" * 200
     (tmp_path / "a.csv").write_text(f'head\n{endless}"\nfine\n"{"x" * 150}\n"\nfine\n{endless}')
     configure(SPLIT_SETTING, 300)
-    found = rows(CsvRecords.locate(spark, str(tmp_path), max_bytes=100).all().drop("file"))
+    located = CsvRecords.locate(read_lines(spark, str(tmp_path)), max_bytes=100)
+    found = rows(located.all(), "record_no", "record")
     assert found == list(enumerate(["head", None, "fine", None, "fine", None]))
 
 

@@ -14,13 +14,14 @@ from chalkline.operators.games import game_results, reconcile_games
 from chalkline.plans.ingestion import read_play_files
 from chalkline.plans.raw_files import publish_from_raw_files
 from chalkline.schemas import FEATURES, both_sides
-from chalkline.sources import odds_feed, play_files, stores
+from chalkline.sources import landing, odds_feed, play_files, stores
 from chalkline.sources.folders import VersionedFolder
 from tests.builders import bookmaker, play, table
 from tests.odd_tables import write_input
 from tests.support import assert_same_rows, expected, publications, rows, sql_result
+from tests.test_play_files import HEADER, record
 
-BUILT = ["play_quarantine", "landed_plays", "features", "learning_curve", "model", "metrics"]
+BUILT = [*landing.OUTPUTS, "features", "learning_curve", "model", "metrics"]
 SERVED = ["feed_quarantine", "fixtures", "predictions", "site"]
 
 
@@ -118,6 +119,34 @@ def test_reruns_take_in_new_files_and_failures_keep_the_pages(spark, odd_dir, tm
     assert home_teams(page) == ["Strangers", "As"]
 
 
+@pytest.mark.parametrize("from_table", [False, True])
+def test_only_new_and_changed_files_are_parsed_again(spark, tmp_path, monkeypatch, from_table):
+    parsed, accept = [], play_files.accepted_plays
+
+    def recording(validated):
+        parsed.append([game for (game,) in rows(accept(validated), "game_id")])
+        return accept(validated)
+
+    def land(label, **games):
+        texts = {n: game and f"{HEADER}\n{record(game_id=game)}\ncut" for n, game in games.items()}
+        for name, text in texts.items():
+            if not (path := tmp_path / "in" / name).exists() or path.read_text() != text:
+                path.write_text(text)
+        if from_table:
+            files = [{"file_id": ord(n), "league_id": 1, "csv_text": t} for n, t in texts.items()]
+            landing.land_texts(table(spark, "play_files", files), str(tmp_path), label)
+        else:
+            landing.land_paths(spark, f"{tmp_path}/in", str(tmp_path), label)
+        return [game for (game,) in rows(stored(spark, tmp_path / landing.PLAYS), "game_id")]
+
+    (tmp_path / "in").mkdir()
+    monkeypatch.setattr(play_files, "accepted_plays", recording)
+    assert land("first", a="kept", b="draft", c="withdrawn") == ["draft", "kept", "withdrawn"]
+    assert land("second", a="kept", b="final", c="", d="new") == ["final", "kept", "new"]
+    assert parsed[1] == ["final", "new"]
+    assert stored(spark, tmp_path / landing.QUARANTINE).where("record = 'cut'").count() == 3
+
+
 def test_rows_that_disagree_about_their_game_follow_its_lowest_clock(spark, tmp_path):
     plays = [
         play(game_seconds_remaining=900, season=2023, home_team="Z"),
