@@ -48,8 +48,8 @@ def plan_mix(
 
     The null source is a source like any other, and one without a positive weight gets nothing.
     Empty documents go along with their source's whole passes. Repeated rows each count, and may get
-    different numbers of copies. Where no choice of whole documents meets a target, the nearest sum
-    that was found is taken. The result depends on the seed, but not on the order of the rows.
+    different numbers of copies. Where no choice of whole documents meets a target, the nearest
+    possible sum is taken. The result depends on the seed, but not on the order of the rows.
     """
     planned = _plan(docs, weights, budget_share, max_repeats, seed, size)
     holder = unused_name(docs)

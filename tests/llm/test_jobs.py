@@ -3,9 +3,7 @@
 import hashlib
 import re
 import zlib
-from pathlib import Path
 
-import duckdb
 import pandas as pd
 import pytest
 
@@ -17,13 +15,12 @@ from tests.llm.corpus import (
     EMBEDDINGS,
     LABELS,
     ODD_ROWS,
-    TABLES,
     documents,
     table,
     with_clashing_columns,
     write_tables,
 )
-from tests.support import assert_same_rows, exact_auc, rows
+from tests.support import assert_same_rows, exact_auc, rows, sql_result
 
 NATIVE_JOBS = [jobs.secret_findings, jobs.licence_findings, jobs.quality_verdicts]
 DEFINITIONS = {
@@ -80,12 +77,7 @@ def remainders(docs, divisor):
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_corpus", "empty_corpus"])
 def test_a_ranking_equals_its_sql_definition(spark, request, job, tables):
     folder = request.getfixturevalue(tables)
-    with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(folder) / f"{name}.parquet"
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
-        wanted = connection.sql(DEFINITIONS[job]).to_arrow_table()
+    wanted = sql_result(DEFINITIONS[job], folder)
     assert_same_rows(job(spark, folder), wanted)
     assert (len(wanted) == 0) == (tables == "empty_corpus")
 

@@ -2,7 +2,8 @@
 
 import random
 from fractions import Fraction
-from math import comb
+from itertools import pairwise
+from math import comb, inf
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +79,39 @@ def test_every_stratum_keeps_its_guarantee_on_unseen_documents(spark, spread_out
     assert rejected["rare", 0] == rejected["rare", 1] == 0
 
 
+def test_cutoffs_and_verdicts_equal_trying_every_threshold(spark):
+    labelled = population(spark, 0, 3_000)
+    thresholds = calibrate_rules(labelled.drop("quality"), labelled.select("doc_id", "quality"))
+    docs = labelled.selectExpr("*", "pmod(xxhash64(doc_id), 1000) < 250 AS is_tuning").collect()
+
+    def net_catch(rejected):
+        return sum(-2 if doc.quality else 1 for doc in rejected)
+
+    tuning = [doc for doc in docs if doc.is_tuning]
+    levels = sorted({doc.n_symbols for doc in tuning})
+    _, cutoff = max(
+        (net_catch(doc for doc in tuning if doc.n_symbols > low), (low + high - 1) / 2000)
+        for low, high in pairwise(levels)
+    )
+    assert thresholds.cutoffs == {"symbols": cutoff}
+
+    def fails(doc, step):
+        return doc.n_symbols / 1000 > cutoff * 1.05**step
+
+    steps = {}
+    for lang in ("rare", "code", None):
+        holdout, safe = [doc for doc in docs if doc.lang == lang and not doc.is_tuning], []
+        good = sum(doc.quality for doc in holdout)
+        for step in range(-61, 60):
+            rejected = [doc for doc in holdout if fails(doc, step)]
+            lost = sum(doc.quality for doc in rejected)
+            if 20 * lost < good and exact_cdf(lost, good) <= 0.05 / 3:
+                safe.append((net_catch(rejected), -lost, -abs(step), step))
+        steps[lang] = max(safe)[-1] if safe else inf
+    wanted = [(doc.doc_id, not fails(doc, steps[doc.lang])) for doc in docs]
+    assert rows(apply_rules(labelled, thresholds), "doc_id", "kept") == wanted
+
+
 def test_junk_is_rejected_with_a_reason_and_odd_labels_do_no_harm(spark):
     def text(n):
         junk = {0: prose(n).upper(), 1: prose(n).replace(" ", " ## ")}

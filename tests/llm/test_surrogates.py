@@ -1,13 +1,14 @@
 """Surrogates for personal data. All people, addresses and numbers here are made up."""
 
 import ipaddress
+import random
 import re
 
 import pytest
 
 from chalkline.llm.entities import GIVEN_NAMES
 from chalkline.llm.surrogates import Surrogates, replace_personal_data
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, in_order, texts
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, in_order, prose, texts
 from tests.support import rows
 
 KEYED = Surrogates(b"made-up key for the tests")
@@ -211,3 +212,17 @@ def test_names_are_learned_from_their_context_and_from_the_whole_corpus(spark):
     assert unlisted.split()[0].lower() in LATIN_MEN + ACCENTED_MEN
     assert unlisted.split()[3].lower() in LATIN_WOMEN + GIVEN_NAMES[-2]
     assert thanks.endswith(" The report is late. The end.") and others == clean
+
+
+def test_an_unlisted_name_is_replaced_everywhere_once_any_text_introduces_it(spark):
+    frames = ["{} said no.", "Dear {}, hello.", "We met {} there.", "Ask Dr. {} today."]
+    frames += ["The prize went to {}.", "A photo of {} at home.", "Contact: {}", "{} scored twice."]
+    dice = random.Random(0)
+    people = [" ".join(f"{word}ko".title() for word in prose(n, 2).split()) for n in range(60)]
+    given = [(person, frame) for person in people for frame in dice.sample(frames, 3)]
+    introduced = {person for person, frame in given if frame in frames[:4]}
+    found = rewritten(spark, *(frame.format(person) for person, frame in given))
+    for (person, frame), text in zip(given, found):
+        assert re.fullmatch(re.escape(frame).replace(r"\{\}", r"\w+ \w+"), text)
+        assert person not in introduced or set(person.split()).isdisjoint(re.findall(r"\w+", text))
+    assert len(introduced) >= 50
