@@ -20,6 +20,7 @@ from chalkline.operators.skew import join_summary
 from chalkline.runtime import checkpoint
 from chalkline.schemas import GAME_ORDER, TEAM_KEY, Schema
 from chalkline.sources.dated_table import DatedTable
+from chalkline.sources.folders import VersionedFolder
 from chalkline.sources.keyed_table import KeyedTable
 
 GAME_FACTS = ("league_id", "season", *GAME_ORDER, "home_win")
@@ -55,10 +56,13 @@ class Ledger:
 
     def __init__(self, sides: DataFrame, folder: str, scope: Sequence[str], *steps: Step):
         spark, schema = sides.sparkSession, dict(sides.dtypes)
+        stored = VersionedFolder(spark, f"{folder}/ledger")
+        if stored.matching(f"{folder}/progress/commits/[0-9]*") and not stored.newest():
+            raise FileNotFoundError(f"{folder} has past batches but no ledger; use a new folder")
         for step in steps:
             schema |= step.columns
         self._scope, self._steps = list(scope), steps
-        self.entries = DatedTable(spark, f"{folder}/ledger", schema, _ENTRY, scope, "season")
+        self.entries = DatedTable(spark, stored.path, schema, _ENTRY, scope, "season")
         counted = schema | {"games": "bigint"}
         self._closing = KeyedTable(spark, f"{folder}/closing", counted, _SEASON, scope)
 

@@ -11,9 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader
 
+from chalkline.operators import form
+from chalkline.operators.serving import last_n_games
+from chalkline.operators.timelines import along_teams
 from chalkline.plans import streams
 from chalkline.plans.sql import statement_names
+from chalkline.runtime import checkpoint
 from chalkline.schemas import INPUT_TABLES
+from chalkline.sources.tables import literal_table
 from chalkline.streaming import learning, odds
 from chalkline.streaming.job import stream_table
 from tests.builders import NOON, OPENING_DAY, play, random_network, table
@@ -184,6 +189,34 @@ def test_a_new_season_for_every_league_reads_no_earlier_one(
         assert_same_rows(result, expected(job.__name__, str(tmp_path)))
 
 
+def test_a_stream_does_not_resume_without_its_ledger(spark, odd_dir, tmp_path):
+    commits = tmp_path / "streams/elo_ratings/progress/commits"
+    commits.mkdir(parents=True)
+    (commits / "0").touch()
+    with pytest.raises(FileNotFoundError, match="no ledger"):
+        streams.stream_elo_ratings(spark, odd_dir, str(tmp_path))
+
+
+@pytest.mark.parametrize("limit", [1_000, 9])
+def test_form_resumed_in_parts_equals_form_over_the_whole_history(spark, limit_groups, limit):
+    limit_groups(limit)
+    sides = spark.range(120).selectExpr(
+        "1L AS league_id",
+        "string(id % 3) AS team",
+        "string(id) AS game_id",
+        "date_from_unix_date(int(id DIV 6)) AS game_date",
+        "IF(id BETWEEN 20 + id % 3 * 9 AND 70, NULL, sin(id)) AS epa_per_play",
+        "IF(id % 3 = 0 AND id < 100 OR id % 5 = 0, NULL, cos(id)) AS success_rate",
+        "IF(id % 4 = 0, NULL, id % 7) AS turnovers",
+    )
+    whole = along_teams(sides, form.pregame_form)
+    done = literal_table(spark, [], dict(sides.dtypes) | form.RESUMABLE_FORM)
+    for days in ("= 0", "BETWEEN 1 AND 9", ">= 10"):
+        part = sides.where(f"unix_date(game_date) {days}")
+        done = checkpoint(done.unionByName(form.resume_form(part, last_n_games(done, 1))))
+    assert_same_rows(done.select(*whole.columns), whole)
+
+
 def test_the_learning_network_beats_the_one_it_started_from(spark, sample_dir):
     log = streams.stream_model_updates(spark, sample_dir).toPandas().set_index("game_id")
     stored = expected("score_past_games", sample_dir).to_pandas().set_index("game_id")
