@@ -419,7 +419,8 @@ class Detector:
         full = rf"({word}){gap}({word})(?:{gap}({word}))?"
         before, after = rf"\b(?:{_BEFORE_PERSON})\s", rf",? (?:{_AFTER_PERSON})\b"
         self._in_context = re.compile(rf"\b(?={before}{full}|{full}{after})")
-        capitals = rf"\p{{Lu}}\p{{L}}+{gap}\p{{Lu}}\p{{L}}+"
+        self._called = re.compile(rf"\b(?={before}({names})\b|({names}){after})")
+        capitals = rf"(?:{names}|\p{{Lu}}\p{{L}}+{gap}\p{{Lu}}\p{{L}}+)"
         people = rf"{opening}\p{{Lu}}|{before}{capitals}|{capitals},? (?:{_AFTER_PERSON})"
         self.triggers = [*(kind.trigger for kind in PATTERN_KINDS), people]
 
@@ -436,7 +437,10 @@ class Detector:
         return found, text
 
     def people(self, text: str) -> Iterator[NamePart]:
-        """The words of every name."""
+        """The words of every name. A listed one counts on its own too, in a person's context."""
+        for match in self._called.finditer(text):
+            value = SURNAME.canonical(match[1] or match[2])
+            yield NamePart(value, True, value)
         for pattern in (self._introduced, self._in_context):
             for match in pattern.finditer(text):
                 words = takewhile(lambda word: word[0].isupper(), filter(None, match.groups()))

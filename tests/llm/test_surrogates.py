@@ -185,11 +185,12 @@ def test_a_bare_number_is_a_card_only_by_its_issuer_its_check_digit_or_its_conte
 def test_no_surrogate_is_a_name_in_use_and_no_two_people_become_one(spark, spread_out):
     given = [f"{name.title()} Jones met Isabel. {name.title()} left." for name in LATIN_WOMEN[:10]]
     given.append(", ".join(name.title() for name in LATIN_WOMEN[14:]))
-    *found, untouched = rewritten(spark, *given)
-    pattern = re.compile(r"(\w+) (\w+) met Isabel\. \1 left\.")
-    firsts, lasts = zip(*(pattern.fullmatch(text).groups() for text in found))
-    assert len(set(firsts)) == 10 and len(set(lasts)) == 1 and untouched == given[-1]
-    assert {*firsts, *lasts}.isdisjoint(re.findall(r"\w+", " ".join(given)))
+    *found, roll_call = rewritten(spark, *given)
+    pattern = re.compile(r"(\w+) (\w+) met (\w+)\. \1 left\.")
+    firsts, lasts, met = map(set, zip(*(pattern.fullmatch(text).groups() for text in found)))
+    assert [len(names) for names in (firsts, lasts, met, firsts | lasts | met)] == [10, 1, 1, 12]
+    assert roll_call == given[-1].replace("Isabel", *met)
+    assert (firsts | lasts | met).isdisjoint(re.findall(r"\w+", " ".join(given)))
 
 
 def test_names_are_learned_from_their_context_and_from_the_whole_corpus(spark):
@@ -211,7 +212,8 @@ def test_names_are_learned_from_their_context_and_from_the_whole_corpus(spark):
     assert set(unlisted.split()) & {"Kevin", "Brown", "met", "Jessica", "Taylor."} == {"met"}
     assert unlisted.split()[0].lower() in LATIN_MEN + ACCENTED_MEN
     assert unlisted.split()[3].lower() in LATIN_WOMEN + GIVEN_NAMES[-2]
-    assert thanks.endswith(" The report is late. The end.") and others == clean
+    assert re.fullmatch(r"Thanks (?!Peter)\w+ The report is late\. The end\.", thanks)
+    assert others == clean
 
 
 def test_an_unlisted_name_is_replaced_everywhere_once_any_text_introduces_it(spark):
