@@ -25,6 +25,7 @@ from chalkline.llm.simhash import near_duplicate_groups
 from chalkline.llm.surrogates import Surrogates, replace_personal_data
 from chalkline.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from chalkline.llm.vector_search import quantise, top_k
+from chalkline.operators.skew import spread
 from chalkline.runtime import checkpoint, output_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -197,7 +198,8 @@ def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product."""
     vectors = quantise(read_corpus_table(spark, data_dir, "embeddings"))
-    return top_k(vectors.where(f"vec_id % {QUERY_STRIDE} = 0"), vectors, NEIGHBOURS)
+    queries = vectors.where(f"vec_id % {QUERY_STRIDE} = 0")
+    return top_k(queries, spread(vectors, "vec_id"), NEIGHBOURS)
 
 
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
