@@ -94,7 +94,9 @@ def _parse_records(records: DataFrame, layout: Schema, options: Mapping[str, obj
     names = F.from_csv("record", _quoted_ddl(dict.fromkeys(fields, "string")), dialect)
     # Spark invents names for unnamed and repeated columns, so those are not compared.
     comparable = [name for place, name in enumerate(fields) if not name.endswith(str(place))]
-    agrees = F.array(*(names[name] for name in comparable)) == F.lit(comparable)
+    agrees = F.exists(
+        F.array(names), lambda own: F.array(*map(own.getField, comparable)) == F.lit(comparable)
+    )
 
     def failing(problem: str) -> Column:
         return F.raise_error(F.concat("file", F.lit(problem)))
