@@ -79,14 +79,13 @@ def compare_rows(
     That is ``added``, ``removed``, ``changed`` or ``same``; doubles may differ by the tolerance.
     """
     values = {name: kind for name, kind in after.dtypes if name not in key}
-    old, new = (
-        rows.selectExpr(*key, f"struct({', '.join(values)}) AS {alias}")
-        for rows, alias in ((before, "_old"), (after, "_new"))
-    )
+    # Plain columns: beside an empty table, a struct would be copied into every comparison.
+    old = before.selectExpr(*key, "true AS _old", *(f"{name} AS _old_{name}" for name in values))
+    new = after.selectExpr("*", "true AS _new")
     agreements = [
-        f"nvl(abs(_old.{name} - _new.{name}) <= {tolerance}, _old.{name} <=> _new.{name})"
+        f"nvl(abs(_old_{name} - {name}) <= {tolerance}, _old_{name} <=> {name})"
         if kind == "double"
-        else f"_old.{name} <=> _new.{name}"
+        else f"_old_{name} <=> {name}"
         for name, kind in values.items()
     ]
     return old.join(new, list(key), "full").selectExpr(
@@ -95,7 +94,7 @@ def compare_rows(
                  WHEN _new IS NULL THEN 'removed'
                  WHEN {" AND ".join(agreements)} THEN 'same'
                  ELSE 'changed' END AS change_kind""",
-        "_new.*",
+        *values,
     )
 
 
