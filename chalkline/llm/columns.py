@@ -70,9 +70,16 @@ def look_up(
     and measured by the SQL aggregate ``entries``. Within the broadcast limit the rows stay where
     they are; beyond it they are shuffled, and adaptive execution splits hot keys.
     """
-    holder = unused_name(rows)
     saved, size = checkpoint_measured(table, entries)
-    strategy = "broadcast" if (size or 0) <= broadcast_limit(rows.sparkSession) else "shuffle_hash"
-    packed = saved.select(F.struct("*").alias(holder)).hint(strategy)
+    return attach(rows, saved, size or 0, **keys)
+
+
+def attach(
+    rows: DataFrame, table: DataFrame, entries: int, /, **keys: Column
+) -> tuple[DataFrame, str]:
+    """:func:`look_up` for a table that is known to have at most so many entries."""
+    holder = unused_name(rows)
+    strategy = "broadcast" if entries <= broadcast_limit(rows.sparkSession) else "shuffle_hash"
+    packed = table.select(F.struct("*").alias(holder)).hint(strategy)
     matching = [key.eqNullSafe(F.col(holder)[name]) for name, key in keys.items()]
     return rows.join(packed, matching, "left"), holder

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.values import named
 from chalkline.llm.blocks import expand, offsets
 from chalkline.llm.columns import broadcast_limit
+from chalkline.llm.screening import screen
 from chalkline.llm.terms import LETTERS, count_terms, sum_by_key
 from chalkline.llm.tiles import map_blocks
 from chalkline.operators.ordered import over
@@ -70,7 +71,8 @@ def collapse_copies(docs: DataFrame) -> DataFrame:
     """Each distinct ``lang`` and ``text`` once, with ``holders``: its sources and their copies.
 
     Copies are counted by SHA-256 digest, and each task passes on only one of its own. If the texts
-    that have copies are few enough to broadcast their digests, no other text is shuffled at all.
+    that have copies are few enough to broadcast their digests, no other text is shuffled at all;
+    beyond that, a Bloom filter of the digests holds most of the others back.
     """
     rows = _without_nulls(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
     by_source = rows.groupBy(*_TEXT, "source").agg(*named(copies="count(*)"))
@@ -78,17 +80,16 @@ def collapse_copies(docs: DataFrame) -> DataFrame:
     has_copies = "size(holders) > 1 OR holders[0].copies > 1"
     repeated, count = checkpoint_measured(census.where(has_copies))
 
-    def collapsed(members: DataFrame, counted: DataFrame) -> DataFrame:
-        texts = members.drop("source").dropDuplicates(_TEXT)
-        return texts.join(counted.hint("merge"), _TEXT).select("lang", "text", "holders")
-
     if count > broadcast_limit(docs.sparkSession):
-        return collapsed(rows, census)
-    digests = F.broadcast(repeated.select(*_TEXT))
-    single = rows.join(digests, _TEXT, "left_anti").selectExpr(
-        "lang", "text", "array(struct(source, 1L AS copies)) AS holders"
+        single, others = screen(rows, repeated, count, **{name: F.col(name) for name in _TEXT})
+    else:
+        digests = F.broadcast(repeated.select(*_TEXT))
+        single, others = (rows.join(digests, _TEXT, how) for how in ("left_anti", "left_semi"))
+    alone = "array(struct(source, 1L AS copies))"
+    counted = others.dropDuplicates(_TEXT).join(repeated.hint("merge"), _TEXT, "left")
+    return single.selectExpr("lang", "text", f"{alone} AS holders").unionByName(
+        counted.selectExpr("lang", "text", f"nvl(holders, {alone}) AS holders")
     )
-    return single.unionByName(collapsed(rows.join(digests, _TEXT, "left_semi"), repeated))
 
 
 def weighted_counts(collapsed: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.values import named
-from chalkline.llm.columns import let, look_up, whole_text, with_fields
+from chalkline.llm.columns import let, whole_text, with_fields
+from chalkline.llm.screening import look_up_rare
 from chalkline.llm.trigram_queries import TrigramQuery, required_trigrams
 
 # Texts are cut into overlapping pieces of this many trigrams before these are listed.
@@ -107,7 +108,7 @@ def find_secrets(
     queries = {number: required_trigrams(rule.pattern) for number, rule in enumerate(rules)}
     indexed = {number: query for number, query in queries.items() if query}
     candidates = candidate_documents(trigram_index(docs) if index is None else index, indexed)
-    docs, candidate = look_up(docs, candidates, doc_id=F.col("doc_id"))
+    docs, candidate = look_up_rare(docs, candidates, doc_id=F.col("doc_id"))
 
     def verified(number: int, rule: SecretRule) -> Column:
         matches = whole_text().rlike(rule.pattern)

@@ -27,6 +27,7 @@ from chalkline.functions.values import named
 from chalkline.llm.blocks import Block, block_udf, pieces
 from chalkline.llm.columns import look_up
 from chalkline.llm.components import CHUNK_LINKS, LINK_LAYOUT, component_roots, spanning_links
+from chalkline.llm.screening import look_up_rare
 from chalkline.operators.skew import join_summary
 from chalkline.runtime import checkpoint, checkpoint_measured
 
@@ -95,7 +96,8 @@ def drop_near_duplicates(
         .where("NOT is_leader OR count > 1"),
         "bool_or(is_leader)",
     )
-    judged, verdict = look_up(docs, verdicts, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
+    keys = {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}
+    judged, verdict = look_up_rare(docs, verdicts, **keys)
     kept = judged.where(f"{verdict} IS NULL")
     if has_repeats:
         repeated = judged.where(f"{verdict}.is_leader").groupBy(verdict)

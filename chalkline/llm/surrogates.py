@@ -35,6 +35,7 @@ from chalkline.llm.entities import (
     Kind,
 )
 from chalkline.llm.tiles import PACKED_BYTES, map_blocks
+from chalkline.llm.screening import look_up_rare
 from chalkline.operators.skew import join_summary
 from chalkline.runtime import checkpoint, checkpoint_measured
 from chalkline.sources.tables import literal_table
@@ -180,7 +181,7 @@ def replace_personal_data(docs: DataFrame, surrogates: Surrogates) -> DataFrame:
         .groupBy("text_hash")
         .agg(*named(rulings="collect_list(struct(entity, kind, nvl(attempt, 0) AS attempt))"))
     )
-    docs, holder = look_up(docs, rulings, "sum(size(rulings))", text_hash=text_hash)
+    docs, holder = look_up_rare(docs, rulings, "sum(size(rulings))", text_hash=text_hash)
     rewrite = block_udf(
         surrogates.rewrite,
         "text string, surrogates array<struct<kind: string, start: bigint, end: bigint>>",
