@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from chalkline.functions.values import computed_once, named, parse_instant
 from chalkline.runtime import checkpoint_measured
@@ -38,7 +39,11 @@ class MalformedFeedError(ValueError):
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Give each response its ``verdict`` and, if that is ``ok``, its parsed ``events``."""
+    """Give each response its ``verdict`` and, if that is ``ok``, its parsed ``events``.
+
+    The feed's own table vouches for the types of the fields; files say so in ``is_well_typed``.
+    """
+    is_well_typed = "is_well_typed" if "is_well_typed" in responses.columns else "true"
     # Spark's parser takes a lone object for a one-element array and ignores whatever follows the
     # first value. So the body is parsed as the first of two items. The second holds the body's own
     # hash, which no body can supply itself, and is reached only if the body is exactly one value.
@@ -50,10 +55,11 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "response_id",
         "league_id",
         "fetched_at",
-        """CASE WHEN http_status != 200 THEN 'http_error'
+        f"""CASE WHEN http_status != 200 THEN 'http_error'
                 WHEN (size(items) = 2 AND get(get(items, 1), 0).id = seal) IS NOT TRUE
                   OR get(items, 0) IS NULL THEN 'malformed'
                 WHEN size(get(items, 0)) = 0 THEN 'empty'
+                WHEN NOT {is_well_typed} THEN 'wrong type'
                 ELSE 'ok' END AS verdict""",
         "IF(verdict = 'ok', get(items, 0), NULL) AS events",
     )
@@ -107,14 +113,15 @@ def read_responses(spark: SparkSession, path: str, league_id: int = SOLE_LEAGUE)
 
     A file's path is its ``response_id``, and it was fetched when it was last written. Folders named
     ``league_id=<n>`` give the league; without them it is the argument. A byte order mark is
-    dropped, and a file that is empty or not UTF-8 has a null body.
+    dropped, and a file that is empty or not UTF-8 has a null body. ``is_well_typed`` is false if a
+    known field holds another sort of value, such as an object for a name or a word for a price.
     """
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file", "modificationTime", "content"
     )
     empty = all_files(spark, path).where("length IS NULL").select("file")
     body = "IF(startswith(content, X'EFBBBF'), substr(content, 4), content)"
-    return files.unionByName(empty, allowMissingColumns=True).select(
+    responses = files.unionByName(empty, allowMissingColumns=True).select(
         *named(
             response_id="file",
             league_id=F.coalesce(folder_league("file"), F.lit(league_id)),
@@ -123,6 +130,9 @@ def read_responses(spark: SparkSession, path: str, league_id: int = SOLE_LEAGUE)
             json_text=f"try_validate_utf8(string({body}))",
         )
     )
+    answer = ArrayType(StructType.fromDDL(ddl(FEED_EVENT)))
+    parsed = F.array(F.try_parse_json("json_text"))
+    return responses.withColumn("is_well_typed", F.forall(parsed, lambda body: _fits(body, answer)))
 
 
 def read_odds(
@@ -130,9 +140,10 @@ def read_odds(
 ) -> DataFrame:
     """The events that saved answers list, with the file, time and place of each listing.
 
-    An error object, a cut array, anything behind the array, or an event without its id or teams
-    fails the read, and so does a feed without any event. If a ``quarantine`` folder is given,
-    faulty answers and events are published there instead, and only an empty feed is an error.
+    An error object, a cut array, anything behind the array, a field of the wrong type, or an event
+    without its id or teams fails the read, and so does a feed without any event. If a
+    ``quarantine`` folder is given, faulty answers and events are published there instead, and only
+    an empty feed is an error.
     """
     fault = "min(IF(reason != 'empty', concat(response_id, ': ', reason), NULL))"
     listings, first_fault = checkpoint_measured(
@@ -143,3 +154,18 @@ def read_odds(
     elif first_fault:
         raise MalformedFeedError(first_fault)
     return require_events(accepted_listings(listings))
+
+
+def _fits(value: Column, kind: DataType) -> Column:
+    """Whether a JSON value is absent, null or of this type. Spark's parser would bend it to fit."""
+    if isinstance(kind, ArrayType):
+        items = F.try_variant_get(value, "$", "array<variant>")
+        fits = F.forall(items, lambda item: _fits(item, kind.elementType))
+    elif isinstance(kind, StructType):
+        fits = F.try_variant_get(value, "$", "map<string, variant>").isNotNull()
+        for field in kind:
+            fits &= _fits(F.try_variant_get(value, f"$.{field.name}", "variant"), field.dataType)
+    else:
+        sorts = "STRING" if isinstance(kind, StringType) else "BIGINT|DECIMAL|DOUBLE"
+        fits = F.schema_of_variant(value).rlike(f"^({sorts})")
+    return value.isNull() | F.is_variant_null(value) | fits.eqNullSafe(True)

@@ -110,6 +110,7 @@ def test_landed_answers_give_the_first_bookmakers_prices(spark, tmp_path):
         ANSWER[:-20],
         ANSWER.replace(b"Hosts", b"H\xf6sts"),
         ANSWER.replace(b"away_team", b"visitors"),
+        ANSWER.replace(b"2.5", b'"evens"'),
         b"",
     ],
 )
@@ -120,6 +121,31 @@ def test_one_bad_answer_among_good_ones_fails_the_read(spark, tmp_path, body):
         odds_feed.read_odds(spark, str(tmp_path))
 
 
+def test_fields_of_the_wrong_type_set_an_answer_aside_but_nulls_and_extras_do_not(spark, tmp_path):
+    wrong = [
+        {"id": {"a": 1}},
+        {"id": 7},
+        {"home_team": ["Hosts"]},
+        {"away_team": True},
+        {"commence_time": 1766944800},
+        {"bookmakers": "none"},
+        {"bookmakers": {"markets": []}},
+        {"bookmakers": [{"markets": [3]}]},
+        {"bookmakers": [bookmaker("b", ("Hosts", "cheap"))]},
+    ]
+    sound = [
+        {"commence_time": None, "bookmakers": None},
+        {"bookmakers": [None, {"markets": [{"outcomes": [None, {}]}]}]},
+        {"bookmakers": [bookmaker(None, ("Hosts", 2), ("Guests", 1e30), ("Draw", None))]},
+        {"sport": {"id": 1}},
+    ]
+    for number, change in enumerate(wrong + sound):
+        (tmp_path / f"{number:02}.json").write_text(json.dumps([EVENT, EVENT | change]))
+    parsed = odds_feed.parse_responses(odds_feed.read_responses(spark, str(tmp_path)))
+    verdicts = [verdict for _, verdict in rows(parsed, "response_id", "verdict")]
+    assert verdicts == ["wrong type"] * len(wrong) + ["ok"] * len(sound)
+
+
 def test_a_landed_feed_without_any_event_fails(spark, tmp_path):
     (tmp_path / "answer.json").write_text("[]")
     with pytest.raises(odds_feed.EmptyFeedError):
