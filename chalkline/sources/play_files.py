@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.values import DATE_PATTERN, DECIMAL_PATTERN, INTEGER_PATTERN, named
 from chalkline.operators.skew import broadcast_if_small
-from chalkline.runtime import checkpoint_measured
+from chalkline.runtime import checkpoint_measured, shuffle_partitions, split_bytes
 from chalkline.schemas import PLAY_FIELDS
 from chalkline.sources.csv_records import MAX_RECORD_BYTES, CsvRecords, read_lines
+from chalkline.sources.gzip_files import IS_GZIP, damaged_files
 from chalkline.sources.tables import SOLE_LEAGUE, all_files, folder_league
 
 FILE_FIELDS = {
@@ -24,6 +25,9 @@ FILE_FIELDS = {
 LANDED_PLAYS = {"league_id": "bigint"} | FILE_FIELDS
 MANDATORY_FIELDS = ("game_id", "season", "season_type", "game_date", "home_team", "away_team")
 
+# About how many times its own size a gzip file of plays holds.
+_PACKING = 8
+
 _SHAPES = {
     "int": INTEGER_PATTERN,
     "bigint": INTEGER_PATTERN,
@@ -74,22 +78,30 @@ def validate_paths(
     A file's path is its ``file_id``. The league comes from a ``league_id`` column, or else from a
     folder named ``league_id=<n>``; without either, the files are taken to cover a single league.
     ``only`` may choose some rows of ``all_files``; a file older than all of them is not opened.
+
+    Files may be packed with gzip, and one that is cut off or damaged is unusable as a whole. A
+    packed file cannot be split, so the records of a large one are dealt out before they are parsed.
     """
     chosen = all_files(spark, path) if only is None else only
-    files, oldest = checkpoint_measured(chosen, "min(unix_micros(modificationTime))")
-    is_recent = f"_metadata.file_modification_time >= timestamp_micros({oldest})"
-    scan = read_lines(spark, path, recursive=True).where("false" if oldest is None else is_recent)
+    files, (oldest, largest_packed) = checkpoint_measured(
+        chosen, f"array(min(unix_micros(modificationTime)), max(IF({IS_GZIP}, length, 0)))"
+    )
+    scan, damaged = _sound_lines(spark, path, oldest)
     records = CsvRecords.locate(scan, max_record_bytes)
     headers = files.select("file").join(records.headers(), "file", "left")
     league = F.coalesce(folder_league("file"), F.lit(SOLE_LEAGUE))
     headers = headers.select(*named(file_id="file", league_id=league, line="record"))
+    fault = F.when(F.col("file_id").isin(damaged), "damaged gzip").otherwise(F.col("file_fault"))
+    judged = _with_layout(headers, "line").withColumn("file_fault", fault)
     layouts, count = checkpoint_measured(
-        _with_layout(headers, "line").selectExpr(
+        judged.selectExpr(
             "* EXCEPT (header)", "int(array_position(header, 'league_id')) - 1 AS league_place"
         )
     )
     usable = broadcast_if_small(layouts.where("file_fault IS NULL").drop("line"), count)
     lines = records.all().toDF("file_id", "record_no", "line").where("record_no > 0")
+    if (largest_packed or 0) * _PACKING > split_bytes(spark):
+        lines = lines.repartition(shuffle_partitions(spark), "file_id", "record_no")
     unusable = layouts.where("file_fault IS NOT NULL").selectExpr("*", "0L AS record_no")
     listed = _typed("get(fields, league_place)", "bigint")
     return _validate(
@@ -116,6 +128,18 @@ def require_plays(plays: DataFrame) -> DataFrame:
     return plays
 
 
+def _sound_lines(spark: SparkSession, path: str, since: int | None) -> tuple[DataFrame, list[str]]:
+    """The lines of the files written since that microsecond, and the damaged files left out."""
+
+    def is_recent(written: str) -> str:
+        return "false" if since is None else f"{written} >= timestamp_micros({since})"
+
+    damaged = damaged_files(all_files(spark, path).where(is_recent("modificationTime")))
+    scan = read_lines(spark, path, recursive=True)
+    recent = scan.where(is_recent("_metadata.file_modification_time"))
+    return recent.where(~F.col("_metadata.file_path").isin(damaged)), damaged
+
+
 def _with_layout(files: DataFrame, header_line: str) -> DataFrame:
     """Add the ``header``, its ``width``, the ``places`` of the wanted fields and any fault."""
     wanted = f"array({', '.join(map(repr, FILE_FIELDS))})"
@@ -125,6 +149,8 @@ def _with_layout(files: DataFrame, header_line: str) -> DataFrame:
         "array_size(header) AS width",
         f"transform({wanted}, name -> int(array_position(header, name)) - 1) AS places",
         f"""CASE WHEN header IS NULL THEN 'no content'
+                 WHEN array_contains(places, -1) AND NOT is_valid_utf8({header_line})
+                 THEN 'not UTF-8'
                  WHEN array_contains(places, -1)
                  THEN concat('header lacks ', array_join(array_except({wanted}, header), ', '))
             END AS file_fault""",
@@ -144,7 +170,7 @@ def _validate(lines: DataFrame, league: str = "league_id") -> DataFrame:
         "record_no",
         *LANDED_PLAYS,
         f"{_first_fault(texts)} AS reason",
-        "IF(reason IS NULL, NULL, line) AS record",
+        "IF(reason IS NULL, NULL, make_valid_utf8(line)) AS record",
     )
 
 
@@ -162,6 +188,7 @@ def _typed(text: str, kind: str) -> str:
 def _first_fault(texts: dict[str, str]) -> str:
     faults = {
         "line IS NULL": "record too long",
+        "NOT is_valid_utf8(line)": "not UTF-8",
         f"NOT line RLIKE r'{_SOUND_RECORD}'": "unbalanced quotes",
         "size(fields) != width": "wrong number of fields",
     }
