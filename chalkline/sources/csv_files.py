@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.values import computed_once
+from chalkline.runtime import split_bytes
 from chalkline.schemas import Schema, ddl
 from chalkline.sources.csv_records import CsvRecords, read_lines
 from chalkline.sources.tables import list_files, require_columns
@@ -22,6 +23,8 @@ _DIALECT = {
 # With a null marker that no field holds, Spark reads an empty field as null and "" as empty text.
 _NO_MARKER = "\0"
 _PARSED_AS = {"int": "double", "bigint": "string"}
+# Plain text, stray quotes and closed fields, and then a quote that opens one more field.
+_UNCLOSED_FIELD = r'\A(?:[^"]++|(?<=[^,])"|"(?:[^"]++|"")*+")*+"'
 
 
 def write_csv(rows: DataFrame, path: str, missing: str = "") -> None:
@@ -51,8 +54,9 @@ def read_csv(
     If the files have a ``missing`` marker, empty text counts as missing too. An unreadable value
     fails the job, or is null if ``lenient``. Files whose headers disagree always fail.
 
-    A large file is always parsed by many tasks. If its fields hold ``line_breaks``, that takes an
-    extra pass to find where the records start. With None, it is searched for such a field first.
+    A large file is parsed by many tasks, unless it is packed with gzip. If its fields hold
+    ``line_breaks``, that takes an extra pass to find where the records start. With None, it is
+    searched for such a field first.
     """
     is_large = line_breaks is not False and _has_large_file(spark, path)
     if line_breaks is None:
@@ -116,11 +120,8 @@ def _quoted_ddl(schema: Schema) -> str:
 
 
 def _has_large_file(spark: SparkSession, path: str) -> bool:
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return not list_files(spark, path).where(f"length > {split_bytes}").isEmpty()
+    return not list_files(spark, path).where(f"length > {split_bytes(spark)}").isEmpty()
 
 
 def _has_line_breaks(spark: SparkSession, path: str) -> bool:
-    """A line that ends inside a quoted field has an odd number of quotes."""
-    quotes = "length(value) - length(replace(value, '\"'))"
-    return not spark.read.text(path).where(f"({quotes}) % 2 = 1").isEmpty()
+    return not spark.read.text(path).where(F.col("value").rlike(_UNCLOSED_FIELD)).isEmpty()

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
 from chalkline.operators import skew
-from chalkline.sources import stores
+from chalkline.sources import csv_files, stores
 from chalkline.sources.csv_records import CsvRecords, ends_quoted, read_lines
 from tests.builders import play, table
 from tests.support import rows
@@ -128,3 +128,11 @@ def test_large_files_whose_headers_disagree_fail(spark, tmp_path, configure):
     configure(SPLIT_SETTING, "64k")
     with pytest.raises(SparkRuntimeException, match="header that differs"):
         stores.read_plays_csv(spark, str(tmp_path)).collect()
+
+
+def test_stray_quotes_do_not_hide_a_quoted_line_break_in_a_large_file(spark, tmp_path, configure):
+    (tmp_path / "plays.csv").write_text('before,text,after\n6" short,"one\ntwo",9" long\na,b,c\n')
+    configure("spark.sql.files.maxPartitionBytes", 16)
+    schema = dict.fromkeys(["before", "text", "after"], "string")
+    found = csv_files.read_csv(spark, str(tmp_path), schema, schema, line_breaks=None)
+    assert rows(found) == [('6" short', "one\ntwo", '9" long'), ("a", "b", "c")]
