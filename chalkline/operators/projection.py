@@ -8,6 +8,7 @@ games than a task may hold plays the same trials through joins and aggregates.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -68,27 +69,18 @@ def project_standings(
     The first two are exact and the others estimates. In an outcome, a team's place is 1 plus the
     teams with a higher share of wins, and teams that tie for first share that chance equally.
     """
-    if trials < 1:
-        raise ValueError(f"Need at least one trial, not {trials}")
-    lots = games.selectExpr("*", f"xxhash64({seed}L, event_id) AS lot")
-    sides = stack_sides(lots, ["league_id", "lot", "home_win_prob"], ["team"])
-    records = teams.selectExpr(
-        *TEAM_KEY, "wins + ties / 2 AS points", "wins + losses + ties AS played"
-    )
-    # One row for each side of a game, and one with a null side for a team without any.
-    schedule = checkpoint(records.join(sides, list(TEAM_KEY), "left"))
-
-    # A title is counted in whole units, and chances as decimals, so that sums ignore their order.
-    title = 2**62 // trials
+    title, schedule = title_units(trials), checkpoint(team_schedules(teams, games, seed))
+    # Chances are added as decimals, so that their sums ignore their order.
     chance = "CAST(IF(side = 'home', home_win_prob, 1 - home_win_prob) AS decimal(19, 18))"
     outlook = schedule.groupBy(*TEAM_KEY).agg(
         *named(remaining="count(side)", gained=f"double(nvl(sum({chance}), 0))")
     )
+    play = partial(_place_in_task, title=title)
     totals = by_group_size(
         schedule,
         ["league_id"],
-        in_task=partial(_play_in_tasks, trials=trials, title=title),
-        distributed=partial(_play_across_tasks, trials=trials, title=title),
+        in_task=partial(play_in_tasks, trials=trials, play=play, layout=_TOTALS),
+        distributed=partial(_place_across_tasks, trials=trials, title=title),
     )
     estimates = totals.groupBy(*TEAM_KEY).agg(
         *named(mean_place=f"sum(places) / {trials}", first_prob=f"sum(titles) / {title * trials}")
@@ -99,6 +91,28 @@ def project_standings(
     )
 
 
+def team_schedules(teams: DataFrame, games: DataFrame, seed: int) -> DataFrame:
+    """One row for each side of a game, and one with a null ``side`` for a team without any."""
+    lots = games.selectExpr(
+        "*",
+        f"xxhash64({seed}L, event_id) AS lot",
+        "away_team AS home_opponent",
+        "home_team AS away_opponent",
+    )
+    shared = ["league_id", "event_id", "lot", "home_win_prob"]
+    records = teams.selectExpr(
+        *TEAM_KEY, "wins + ties / 2 AS points", "wins + losses + ties AS played"
+    )
+    return records.join(stack_sides(lots, shared, ["team", "opponent"]), list(TEAM_KEY), "left")
+
+
+def title_units(trials: int) -> int:
+    """The whole units in which a title is counted, so that sums of shares ignore their order."""
+    if trials < 1:
+        raise ValueError(f"Need at least one trial, not {trials}")
+    return 2**62 // trials
+
+
 def draws(lots: np.ndarray, trials: np.ndarray) -> np.ndarray:
     """Per trial and lot, the number in [0, 1) that Spark gets from ``xxhash64(lot, trial)``."""
     first, second, third, fourth, fifth = _PRIMES
@@ -116,10 +130,47 @@ def draws(lots: np.ndarray, trials: np.ndarray) -> np.ndarray:
     return (state >> 11) / 2**53
 
 
-def _play_in_tasks(schedule: DataFrame, trials: int, title: int) -> DataFrame:
-    def play(league: pa.Table) -> pa.Table:
+class League:
+    """One league's rows of :func:`team_schedules`, sorted by team, as arrays.
+
+    Every record that any team can reach is ranked once by its share of wins, so that a trial needs
+    no sort. There are ``levels`` different ``ranks``, and 0 is the best.
+    """
+
+    def __init__(self, schedule: pa.Table):
+        team = schedule["team"].combine_chunks().dictionary_encode().indices.to_numpy()
+        self.firsts = np.flatnonzero(np.diff(team, prepend=-1))
+        self.is_home, self.is_away = (schedule["side"].to_numpy() == side for side in SIDES)
+        self.lots, self.chances = (
+            schedule[name].fill_null(0).to_numpy() for name in ("lot", "home_win_prob")
+        )
+        points, played = (schedule[name].to_numpy()[self.firsts] for name in ("points", "played"))
+
+        remaining = np.add.reduceat(self.is_home | self.is_away, self.firsts, dtype=np.int64)
+        owner = np.repeat(np.arange(len(self.firsts)), remaining + 1)
+        self.winless = np.flatnonzero(np.diff(owner, prepend=-1))
+        gained = np.arange(len(owner)) - self.winless[owner]
+        reachable = (points[owner] + gained) / (played + remaining)[owner]
+        distinct, self.ranks = np.unique_inverse(-reachable)
+        self.levels = len(distinct)
+
+    def outcomes(self, trials: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For some trials at a time: which rows are wins, and each team's record in ``ranks``."""
+        step = max(1, _DRAWS_AT_ONCE // len(self.lots))
+        for start in range(0, len(trials), step):
+            home_won = draws(self.lots, trials[start : start + step]) < self.chances
+            won = np.where(home_won, self.is_home, self.is_away)
+            yield won, self.winless + np.add.reduceat(won, self.firsts, axis=1, dtype=np.int64)
+
+
+def play_in_tasks(
+    schedule: DataFrame, trials: int, play: Callable[[pa.Table, np.ndarray], pa.Table], layout: str
+) -> DataFrame:
+    """Call ``play`` on each league's rows, sorted by team, for each share of the trials."""
+
+    def play_share(league: pa.Table) -> pa.Table:
         own = np.arange(league["share_no"][0].as_py(), trials, league["shares"][0].as_py())
-        return _play(league.sort_by("team"), own, title)
+        return play(league.sort_by("team"), own)
 
     shares = f"int(least(ceil(count(*) * {trials} / {_TASK_DRAWS}), {trials}))"
     sizes = schedule.groupBy("league_id").agg(*named(shares=shares))
@@ -129,47 +180,38 @@ def _play_in_tasks(schedule: DataFrame, trials: int, title: int) -> DataFrame:
     # The rows are few for the work that they cause, so the tasks are not coalesced.
     keys = ["league_id", "share_no"]
     spread = dealt.repartition(shuffle_partitions(schedule.sparkSession), *keys)
-    return spread.groupBy(*keys).applyInArrow(play, _TOTALS)
+    return spread.groupBy(*keys).applyInArrow(play_share, layout)
 
 
-def _play(league: pa.Table, trials: np.ndarray, title: int) -> pa.Table:
+def play_across_tasks(schedule: DataFrame, trials: int) -> tuple[DataFrame, DataFrame]:
+    """Per ``trial``, the schedule with ``won``, and each team's record and ``share`` of wins."""
+    spread = schedule.repartition(shuffle_partitions(schedule.sparkSession))
+    home_won = f"shiftrightunsigned(xxhash64(lot, trial), 11) / {2**53} < home_win_prob"
+    played = spread.withColumn("trial", F.explode(F.expr(f"sequence(0L, {trials - 1}L)")))
+    played = played.selectExpr("*", f"(side = 'home') = ({home_won}) AS won")
+    records = played.groupBy(*TEAM_KEY, "points", "played", "trial").agg(
+        *named(final_points="points + count_if(won)", games="played + count(side)")
+    )
+    shares = records.selectExpr("* EXCEPT (points, played)", "final_points / games AS share")
+    return played, checkpoint(shares)
+
+
+def _place_in_task(schedule: pa.Table, trials: np.ndarray, title: int) -> pa.Table:
     """Each team's places and titles, summed over some trials."""
-    team = league["team"].combine_chunks().dictionary_encode().indices.to_numpy()
-    firsts = np.flatnonzero(np.diff(team, prepend=-1))
-    is_home, is_away = (league["side"].to_numpy() == side for side in SIDES)
-    lots, chances = (league[name].fill_null(0).to_numpy() for name in ("lot", "home_win_prob"))
-    points, played = (league[name].to_numpy()[firsts] for name in ("points", "played"))
-
-    # Every share of wins that any team can reach is ranked once, so that a trial needs no sort.
-    remaining = np.add.reduceat(is_home | is_away, firsts, dtype=np.int64)
-    owner = np.repeat(np.arange(len(firsts)), remaining + 1)
-    winless = np.flatnonzero(np.diff(owner, prepend=-1))
-    gained = np.arange(len(owner)) - winless[owner]
-    reachable = (points[owner] + gained) / (played + remaining)[owner]
-    distinct, ranks = np.unique_inverse(-reachable)
-
-    places, titles = np.zeros((2, len(firsts)), np.int64)
-    step = max(1, _DRAWS_AT_ONCE // len(league))
-    for start in range(0, len(trials), step):
-        home_won = draws(lots, trials[start : start + step]) < chances
-        wins = np.add.reduceat(np.where(home_won, is_home, is_away), firsts, axis=1, dtype=np.int64)
-        cell = ranks[winless + wins] + len(distinct) * np.arange(len(wins))[:, None]
-        level = np.bincount(cell.ravel(), minlength=len(wins) * len(distinct))
-        ahead = (level.reshape(len(wins), -1).cumsum(axis=1).ravel() - level)[cell]
+    league = League(schedule)
+    places, titles = np.zeros((2, len(league.firsts)), np.int64)
+    for _, records in league.outcomes(trials):
+        cell = league.ranks[records] + league.levels * np.arange(len(records))[:, None]
+        level = np.bincount(cell.ravel(), minlength=len(records) * league.levels)
+        ahead = (level.reshape(len(records), -1).cumsum(axis=1).ravel() - level)[cell]
         places += (1 + ahead).sum(axis=0)
         titles += np.where(ahead == 0, title // level[cell], 0).sum(axis=0)
-    keys = league.select(TEAM_KEY).take(firsts)
+    keys = schedule.select(TEAM_KEY).take(league.firsts)
     return keys.append_column("places", pa.array(places)).append_column("titles", pa.array(titles))
 
 
-def _play_across_tasks(schedule: DataFrame, trials: int, title: int) -> DataFrame:
-    spread = schedule.repartition(shuffle_partitions(schedule.sparkSession))
-    played = spread.withColumn("trial", F.explode(F.expr(f"sequence(0L, {trials - 1}L)")))
-    home_won = f"shiftrightunsigned(xxhash64(lot, trial), 11) / {2**53} < home_win_prob"
-    share = f"(points + count_if((side = 'home') = ({home_won}))) / (played + count(side))"
-    outcomes = checkpoint(
-        played.groupBy(*TEAM_KEY, "points", "played", "trial").agg(*named(share=share))
-    )
+def _place_across_tasks(schedule: DataFrame, trials: int, title: int) -> DataFrame:
+    _, outcomes = play_across_tasks(schedule, trials)
     keys = ["league_id", "trial", "share"]
     levels = outcomes.groupBy(*keys).agg(*named(level="count(*)"))
     ranked = levels.selectExpr("*", f"sum(level) {over(keys[:2], ['share DESC'])} - level AS ahead")

@@ -17,6 +17,7 @@ from chalkline.operators import (
     predictions,
     projection,
     serving,
+    stakes,
 )
 from chalkline.operators.sides import pair_sides
 from chalkline.plans.dataset import Dataset
@@ -108,13 +109,23 @@ def project_standings(
     spark: SparkSession, data_dir: str, trials: int = projection.TRIALS
 ) -> DataFrame:
     """Each team's expected wins and place, and its chance to lead, after the upcoming games."""
+    return projection.project_standings(*_open_seasons(spark, data_dir), trials).select(
+        *TEAM_KEY, "season", "wins", "remaining", "expected_wins", "mean_place", "first_prob"
+    )
+
+
+def game_stakes(spark: SparkSession, data_dir: str, trials: int = projection.TRIALS) -> DataFrame:
+    """How far each upcoming game's result moves both teams' chance to lead their league."""
+    teams, games = _open_seasons(spark, data_dir)
+    return stakes.game_stakes(teams, checkpoint(games), trials)
+
+
+def _open_seasons(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Each league's latest table, and the games still to come with their probabilities."""
     data = Dataset(spark, data_dir)
     data.box_scores = checkpoint(data.box_scores)
     teams = checkpoint(projection.latest_tables(league.league_standings(data.box_scores)))
-    games = projection.remaining_games(data.predictions, teams)
-    return projection.project_standings(teams, games, trials).select(
-        *TEAM_KEY, "season", "wins", "remaining", "expected_wins", "mean_place", "first_prob"
-    )
+    return teams, projection.remaining_games(data.predictions, teams)
 
 
 def backfill_weekly_predictions(

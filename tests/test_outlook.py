@@ -124,7 +124,8 @@ def test_only_one_listing_of_a_game_between_two_listed_teams_remains(spark):
     assert rows(games, "event_id", "home_win_prob") == [("B", 0.2), ("c", 0.4), ("e", 0.5)]
 
 
-def test_the_job_projects_each_leagues_latest_season(spark, odd_dir):
+def open_seasons(odd_dir):
+    """The latest tables and the remaining games, from their SQL definitions."""
     table = expected("league_standings", odd_dir).to_pandas()
     table = table[table.season == table.groupby("league_id").season.transform("max")]
     teams = list(table[["league_id", "team", "wins", "losses", "ties"]].itertuples(False, None))
@@ -135,4 +136,8 @@ def test_the_job_projects_each_leagues_latest_season(spark, odd_dir):
             row = (league, game["event_id"], home, away, game["home_win_prob"])
             games.setdefault((league, home, away, game["commence_time"]), row)
     assert games
-    assert_near_enumeration(project_standings(spark, odd_dir), teams, list(games.values()))
+    return teams, list(games.values())
+
+
+def test_the_job_projects_each_leagues_latest_season(spark, odd_dir):
+    assert_near_enumeration(project_standings(spark, odd_dir), *open_seasons(odd_dir))
