@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.values import computed_once
-from chalkline.runtime import split_bytes
+from chalkline.runtime import shuffle_partitions, split_bytes
 from chalkline.schemas import Schema, ddl
 from chalkline.sources.csv_records import CsvRecords, read_lines
 from chalkline.sources.tables import list_files, require_columns
@@ -25,10 +25,15 @@ _NO_MARKER = "\0"
 _PARSED_AS = {"int": "double", "bigint": "string"}
 # Plain text, stray quotes and closed fields, and then a quote that opens one more field.
 _UNCLOSED_FIELD = r'\A(?:[^"]++|(?<=[^,])"|"(?:[^"]++|"")*+")*+"'
+# A task that reads a whole file holds all the rest of it after a quote that is never closed.
+_MAX_SPLITS_READ_WHOLE = 4
 
 
-def write_csv(rows: DataFrame, path: str, missing: str = "") -> None:
-    """Write one file per partition, with ``missing`` for null and NaN, and text kept as it is."""
+def write_csv(rows: DataFrame, path: str, missing: str = "", file_rows: int | None = None) -> None:
+    """Write the rows with ``missing`` for null and NaN, and text kept as it is.
+
+    Each partition gives one file, or as many as it takes to keep them to ``file_rows`` rows each.
+    """
     cleaned = rows.selectExpr(
         *(
             f"nanvl(`{name}`, NULL) AS `{name}`" if kind == "double" else f"`{name}`"
@@ -36,7 +41,8 @@ def write_csv(rows: DataFrame, path: str, missing: str = "") -> None:
         )
     )
     timestamps = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-    cleaned.write.csv(path, nullValue=missing, timestampFormat=timestamps, **_DIALECT)
+    writer = cleaned.write.option("maxRecordsPerFile", file_rows) if file_rows else cleaned.write
+    writer.csv(path, nullValue=missing, timestampFormat=timestamps, **_DIALECT)
 
 
 def read_csv(
@@ -56,7 +62,8 @@ def read_csv(
 
     A large file is parsed by many tasks, unless it is packed with gzip. If its fields hold
     ``line_breaks``, that takes an extra pass to find where the records start. With None, it is
-    searched for such a field first.
+    searched for such a field first. Files of moderate size are read whole, in a single pass, if
+    there are enough of them to keep all tasks busy.
     """
     is_large = line_breaks is not False and _has_large_file(spark, path)
     if line_breaks is None:
@@ -120,7 +127,11 @@ def _quoted_ddl(schema: Schema) -> str:
 
 
 def _has_large_file(spark: SparkSession, path: str) -> bool:
-    return not list_files(spark, path).where(f"length > {split_bytes(spark)}").isEmpty()
+    """Whether some file is worth cutting up, which costs several times as much as reading it."""
+    sizes = list_files(spark, path).selectExpr("nvl(max(length), 0)", "nvl(sum(length), 0)")
+    (largest, total), split = sizes.first(), split_bytes(spark)
+    share = total / max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return largest > max(split, min(share, _MAX_SPLITS_READ_WHOLE * split))
 
 
 def _has_line_breaks(spark: SparkSession, path: str) -> bool:

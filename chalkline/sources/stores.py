@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline import schemas
+from chalkline.runtime import split_bytes
 from chalkline.sources.csv_files import read_csv, write_csv
 from chalkline.sources.folders import VersionedFolder
 from chalkline.sources.tables import SOLE_LEAGUE
 
 FileFormat = Literal["parquet", "csv"]
 
+# A generous allowance for one play as CSV, description included.
+_PLAY_BYTES = 512
+
 
 def write_table(
     rows: DataFrame, path: str, file_format: FileFormat = "parquet", label: str = "run"
@@ -48,9 +52,14 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_plays_csv(plays: DataFrame, path: str, label: str = "run") -> None:
-    """Export plays with all their columns, and ``NA`` for missing values."""
+    """Export plays with all their columns, and ``NA`` for missing values.
+
+    As CSV, a partition is many times the size of the Parquet it came from. So it is written in
+    files that one task each can read back whole, without a search for where records start.
+    """
+    file_rows = max(split_bytes(plays.sparkSession) // _PLAY_BYTES, 1)
     with VersionedFolder(plays.sparkSession, path).publish(label) as staging:
-        write_csv(plays, staging, missing="NA")
+        write_csv(plays, staging, missing="NA", file_rows=file_rows)
 
 
 def read_plays_csv(spark: SparkSession, path: str, line_breaks: bool | None = None) -> DataFrame:

@@ -136,3 +136,29 @@ def test_stray_quotes_do_not_hide_a_quoted_line_break_in_a_large_file(spark, tmp
     schema = dict.fromkeys(["before", "text", "after"], "string")
     found = csv_files.read_csv(spark, str(tmp_path), schema, schema, line_breaks=None)
     assert rows(found) == [('6" short', "one\ntwo", '9" long'), ("a", "b", "c")]
+
+
+def test_a_large_export_is_read_back_in_one_pass(spark, tmp_path, configure, capsys):
+    plays = table(spark, "plays", [play(play_id=n, play_text="two\nlines") for n in range(2000)])
+    configure(SPLIT_SETTING, 1 << 16)
+    stores.write_plays_csv(plays, str(tmp_path))
+    assert max(path.stat().st_size for path in tmp_path.glob("*/*.csv")) <= 1 << 16
+    found = stores.read_plays_csv(spark, str(tmp_path))
+    assert rows(found) == rows(plays)
+    found.select("epa").explain()
+    assert "ReadSchema: struct<epa:double>" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(("splits", "is_cut"), [(2, False), (8, True)])
+def test_many_files_are_read_whole_unless_they_are_very_large(
+    spark, tmp_path, configure, capsys, splits, is_cut
+):
+    text, files = "a,b\n" + '1,"two\nlines"\n' * 40, max(spark.sparkContext.defaultParallelism, 8)
+    for number in range(files):
+        (tmp_path / f"{number}.csv").write_text(text)
+    configure(SPLIT_SETTING, len(text) // splits)
+    schema = {"a": "int", "b": "string"}
+    found = csv_files.read_csv(spark, str(tmp_path), schema, schema, line_breaks=None)
+    assert rows(found) == [(1, "two\nlines")] * 40 * files
+    found.explain()
+    assert ("MapInArrow" in capsys.readouterr().out) == is_cut
