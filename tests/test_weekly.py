@@ -10,10 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from chalkline import cli
+from chalkline.operators.games import box_scores
+from chalkline.plans import weekly
 from chalkline.plans.weekly import weekly_run
 from chalkline.schemas import GAME_RESULTS
 from chalkline.sources import odds_feed, stores
-from tests.builders import bookmaker
+from tests.builders import bookmaker, play
 from tests.odd_tables import write_input
 from tests.support import assert_same_rows, expected, publications, rows, sql_result
 
@@ -107,3 +109,23 @@ def test_the_command_line_lists_and_runs_jobs(spark, odd_dir, tmp_path, capsys,
     for mistake in (["no_such_job"], ["game_results", "--seasons", "2024"]):
         with pytest.raises(SystemExit):
             cli.main(["run", *mistake, "--data", odd_dir])
+
+
+def test_the_build_parses_a_large_export_once_and_only_the_columns_it_needs(
+    spark, tmp_path, configure, monkeypatch, capsys
+):
+    plays = [play(play_id=n, play_text="two\nlines") for n in range(2000)]
+    for name, records in {"plays": plays, "odds_responses": [], "teams": []}.items():
+        write_input(tmp_path, name, records)
+    configure("spark.sql.files.maxPartitionBytes", "64k")
+
+    def stop_before_training(exported, folder, label):
+        assert rows(exported, "play_id", "play_text") == [(n, "two\nlines") for n in range(2000)]
+        box_scores(exported).explain()
+        raise InterruptedError
+
+    monkeypatch.setattr(weekly, "train_win_model", stop_before_training)
+    with pytest.raises(InterruptedError):
+        weekly_run(spark, str(tmp_path), f"{tmp_path}/out")
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan csv") == 1 and "MapInArrow" not in plan and "play_text" not in plan
