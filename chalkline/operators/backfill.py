@@ -2,10 +2,10 @@
 
 Runs fall on Wednesdays at noon UTC and are numbered by week. Instead of filtering and rebuilding
 the plays once per run, every state of a play or event is given the span of runs that saw it:
-``from_run`` up to, but without, ``to_run``. Plays are thus read and totalled once, and a game has
-one box score for each time that it changed. Only those narrow rows are repeated for the runs that
-have an event to score, and each league and run is then rated as a competition of its own, side by
-side.
+``from_run`` up to, but without, ``to_run``. Plays are thus shuffled and totalled once, and a game
+has one box score for each time that it changed. Only those narrow rows are repeated for the runs
+that have an event to score, and each league and run is then rated as a competition of its own, side
+by side.
 """
 
 from __future__ import annotations
@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from chalkline.functions.values import named
 from chalkline.operators.features import pregame_sides
 from chalkline.operators.fixtures import flatten_odds, map_team_names
+from chalkline.operators.form import FORM_MEASURES
 from chalkline.operators.games import finish_box_scores, game_totals, merge_game_totals
-from chalkline.operators.ordered import over
+from chalkline.operators.ordered import global_index, over
+from chalkline.operators.play_copies import distinct_plays
 from chalkline.operators.predictions import predict_matchups
 from chalkline.operators.serving import serving_profiles
 from chalkline.operators.sides import stack_sides
 from chalkline.operators.skew import join_summary
-from chalkline.runtime import checkpoint, shuffle_partitions
+from chalkline.runtime import checkpoint
 from chalkline.schemas import (
     FEATURE_INPUTS,
     GAME_ORDER,
@@ -54,6 +56,7 @@ ARCHIVED = {
 }
 
 _SPAN = ("from_run", "to_run")
+_MEASURES = tuple(FORM_MEASURES.values())
 _FIRST_MICROS, _WEEK_MICROS = int(FIRST_RUN.timestamp()) * 10**6, WEEK // timedelta(microseconds=1)
 
 
@@ -83,8 +86,8 @@ def play_spans(plays: DataFrame, revisions: DataFrame) -> DataFrame:
     revised = weekly.selectExpr("*", replaced).where("NOT is_deleted").select(*columns, *_SPAN)
 
     first_revised = dated.groupBy(*PLAY_KEY).agg(*named(to_run="min(from_run)"))
-    published = plays.selectExpr(*columns, f"{next_run('published_at')} AS from_run").distinct()
-    published = published.join(first_revised, list(PLAY_KEY), "left")
+    published = plays.selectExpr(*columns, f"{next_run('published_at')} AS from_run")
+    published = distinct_plays(published, plays.count() + revisions.count(), first_revised)
     return revised.unionByName(published.fillna(ALL_RUNS.stop, "to_run").where("from_run < to_run"))
 
 
@@ -119,6 +122,21 @@ def open_events(snapshots: DataFrame, runs: range = ALL_RUNS) -> DataFrame:
     return spans.where("since < until").selectExpr("event_id", *details, each_run)
 
 
+def games_by_run(spans: DataFrame, events: DataFrame) -> DataFrame:
+    """From :func:`box_score_spans`, a league's games as seen by each run that has an event in it.
+
+    Only what ratings and form are made of is repeated. As ``game_id`` just breaks ties between the
+    games of a date, a number that sorts the same way takes its place.
+    """
+    wanted = events.groupBy("league_id").agg(*named(runs="collect_set(run_no)"))
+    facts = ["league_id", "game_date", "home_win", *both_sides("team", *_MEASURES)]
+    seen_by = "filter(runs, run_no -> run_no >= from_run AND run_no < to_run) AS runs"
+    seen = join_summary(spans, wanted, ["league_id"]).selectExpr("game_id", *facts, seen_by)
+    order = ["league_id", *GAME_ORDER, "runs"]
+    numbered, _ = global_index(seen.where("size(runs) > 0"), order, "place")
+    return numbered.selectExpr("place AS game_id", *facts, "explode(runs) AS run_no")
+
+
 def backfill_predictions(
     plays: DataFrame,
     revisions: DataFrame,
@@ -128,19 +146,14 @@ def backfill_predictions(
     runs: range = ALL_RUNS,
 ) -> DataFrame:
     """Each run's predictions, with ``run_no`` and the games behind each side."""
-    spark = plays.sparkSession
     events = checkpoint(map_team_names(open_events(snapshots, runs), teams))
-    wanted = events.groupBy("league_id").agg(*named(runs="collect_set(run_no)"))
-    spans = join_summary(box_score_spans(play_spans(plays, revisions)), wanted, ["league_id"])
-    seen_by = "explode(filter(runs, run_no -> run_no >= from_run AND run_no < to_run)) AS run_no"
-    games = checkpoint(spans.repartition(shuffle_partitions(spark))).selectExpr(
-        "* EXCEPT (runs, from_run, to_run)", seen_by
-    )
+    games = games_by_run(box_score_spans(play_spans(plays, revisions)), events)
 
     events, games = (
         rows.withColumn("league_id", F.struct("league_id", "run_no")) for rows in (events, games)
     )
-    profiles = checkpoint(serving_profiles(pregame_sides(games, ["league_id", *GAME_ORDER])))
+    history = pregame_sides(games, ["league_id", *GAME_ORDER], measures=_MEASURES)
+    profiles = checkpoint(serving_profiles(history))
     played = checkpoint(stack_sides(games, ["league_id"], ["team"]).groupBy(*TEAM_KEY).count())
     for side in SIDES:
         counts = played.toDF("league_id", f"{side}_team_abbr", f"{side}_games")

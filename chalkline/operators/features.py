@@ -12,9 +12,10 @@ from chalkline.operators import form
 from chalkline.operators.elo import STANDARD_ELO, Elo
 from chalkline.operators.games import box_scores
 from chalkline.operators.sides import pair_sides, stack_sides
-from chalkline.operators.skew import by_group_size, join_summary
+from chalkline.operators.skew import by_group_size, join_summary, with_room
 from chalkline.operators.timelines import along_teams
-from chalkline.schemas import FEATURES, GAME_RESULTS, MEASURES, PREGAME, both_sides
+from chalkline.runtime import checkpoint_measured
+from chalkline.schemas import FEATURES, GAME_RESULTS, MEASURES, PREGAME, TEAM_KEY, both_sides
 
 
 def rolling_diffs(games: DataFrame) -> DataFrame:
@@ -60,19 +61,29 @@ def pregame_sides(
     keep: Iterable[str] = GAME_RESULTS,
     rules: Elo = STANDARD_ELO,
     form_games: int = form.FORM_GAMES,
+    measures: Sequence[str] = tuple(MEASURES),
 ) -> DataFrame:
-    """Two rows per box score, with all that is known about that side's team before the game."""
+    """Two rows per box score, with all that is known about that side's team before the game.
+
+    Each row keeps its side's ``measures``, among which must be those that form is made of.
+    """
     with_form = partial(form.pregame_form, games=form_games)
+    games, total = checkpoint_measured(games)
 
     def sides(rated: DataFrame) -> DataFrame:
-        return stack_sides(rated, keep, own=["team", *MEASURES, "elo_pre"])
+        return stack_sides(rated, keep, own=["team", *measures, "elo_pre"])
+
+    def in_task(leagues: DataFrame) -> DataFrame:
+        rated = rules.replay(with_room(leagues, rules.keys, total))
+        return with_form(with_room(sides(rated), TEAM_KEY, 2 * total))
 
     # Where a league fits a task, so does each of its teams, and they need no check of their own.
     return by_group_size(
         games,
         rules.keys,
-        in_task=lambda leagues: with_form(sides(rules.replay(leagues))),
+        in_task,
         distributed=lambda leagues: along_teams(sides(rules.relax(leagues)), with_form),
+        total=total,
     )
 
 

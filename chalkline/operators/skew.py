@@ -6,11 +6,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DatetimeType, NumericType
 
 from chalkline.runtime import checkpoint, checkpoint_measured, group_limit, shuffle_partitions
 
 SLICE = "_slice"
 MAX_BROADCAST_ROWS = 200_000
+TASK_BYTES = 128 << 20
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -32,16 +34,40 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def tasks_to_hold(rows: DataFrame, row_count: int) -> int:
+    """How many tasks it takes for each to hold about ``TASK_BYTES`` of these rows in memory."""
+    fixed = (isinstance(field.dataType, NumericType | DatetimeType) for field in rows.schema)
+    row_bytes = 16 + sum(8 if is_fixed else 32 for is_fixed in fixed)
+    return 1 + row_count * row_bytes // TASK_BYTES
+
+
+def with_room(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Before a window by these keys, widen its shuffle if the session's would make the sort spill.
+
+    Adaptive execution merges small partitions, but never splits those of a window.
+    """
+    tasks = tasks_to_hold(rows, row_count)
+    return rows.repartition(tasks, *keys) if tasks > shuffle_partitions(rows.sparkSession) else rows
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark narrow, counted rows for broadcast; beyond the bound the join shuffles them."""
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
 def by_group_size(
-    rows: DataFrame, keys: Sequence[str], in_task: Transform, distributed: Transform
+    rows: DataFrame,
+    keys: Sequence[str],
+    in_task: Transform,
+    distributed: Transform,
+    total: int | None = None,
 ) -> DataFrame:
-    """Solve each group inside a task if it is small enough, and across the cluster otherwise."""
-    rows, total = checkpoint_measured(rows)
+    """Solve each group inside a task if it is small enough, and across the cluster otherwise.
+
+    ``total`` is the number of rows, if the caller has already checkpointed and counted them.
+    """
+    if total is None:
+        rows, total = checkpoint_measured(rows)
     if total <= group_limit(rows.sparkSession):
         return in_task(rows)
     large, count = checkpoint_measured(oversized_groups(rows, keys))

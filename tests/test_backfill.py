@@ -1,6 +1,7 @@
 """The backfill against rebuilding each week from tables cut off at that week's run."""
 
 import random
+import re
 from datetime import UTC, date, datetime, timedelta
 
 import numpy as np
@@ -10,7 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from chalkline.models.network import probabilities
-from chalkline.operators import backfill
+from chalkline.operators import backfill, skew
+from chalkline.operators.features import pregame_sides
+from chalkline.operators.games import box_scores
 from chalkline.plans.dataset import Dataset
 from chalkline.plans.upcoming import backfill_weekly_predictions
 from chalkline.schemas import SIDES
@@ -118,3 +121,29 @@ def test_a_run_that_is_redone_without_rows_is_emptied(spark, tmp_path):
     assert rows(archive.read()) == [("A",), ("c",)]
     archive.replace(frame(spark, layout, []), backfill.ALL_RUNS)
     assert rows(archive.read()) == []
+
+
+def test_plays_are_shuffled_once_and_a_game_stays_together(spark, configure, capsys, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_BYTES", 1 << 13)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    plays = table(spark, "plays", [play(play_id=n // 2) for n in range(200)]).repartition(2)
+    deletion = play(play_id=3, revision_id=1, revised_at=WEDNESDAY, is_deleted=True)
+    spans = backfill.play_spans(plays, table(spark, "play_revisions", [deletion]))
+    per_task = spans.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert rows(per_task, "count") == [(100,)]
+    spans.explain()
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"Exchange hashpartitioning\(game_id#\d+, _block", plan)) == 2
+
+
+def test_a_long_history_is_rated_by_more_tasks_than_the_session_has(spark, monkeypatch):
+    plays = [
+        play(game_id=f"g{n}", league_id=n % 20, home_score=n % 30, epa=n / 7) for n in range(100)
+    ]
+    games = box_scores(table(spark, "plays", plays))
+    wanted = pregame_sides(games).toArrow()
+    monkeypatch.setattr(skew, "TASK_BYTES", 2500)
+    history = pregame_sides(games)
+    assert history.rdd.getNumPartitions() > 8
+    assert_same_rows(history, wanted)
