@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chalkline import schemas
 from chalkline.operators import form, games
+from chalkline.operators.play_copies import distinct_plays
 from chalkline.operators.sides import stack_sides
 from chalkline.runtime import checkpoint
 from chalkline.schemas import PLAY_KEY, TEAM_KEY
@@ -27,17 +28,22 @@ def play_ingest(plays: DataFrame, folder: str) -> StreamJob:
     """Land each play once, however far apart its copies arrive.
 
     The landed table is its own memory, so no state grows with the plays. Copies share their date,
-    which lets the search for them skip the files of all other dates.
+    which lets the search for them skip the files of all other dates. A batch is shuffled once, to
+    as many tasks as its size calls for, and a game's plays are stored together, which packs best.
     """
     landed = AppendedTable(plays.sparkSession, f"{folder}/plays", schemas.PLAYS)
 
     def append_new_plays(batch: DataFrame, label: str) -> None:
-        arrivals = batch.distinct()
+        per_date = dict(batch.groupBy("game_date").count().collect())
+        row_count = sum(per_date.values())
         if landed.labels():
-            dates = [date for (date,) in batch.select("game_date").distinct().collect()]
-            earlier = landed.read().where(F.col("game_date").isin(dates)).select(*PLAY_KEY)
-            arrivals = arrivals.join(earlier, list(PLAY_KEY), "left_anti")
-        landed.write(arrivals.sortWithinPartitions("game_date"), label)
+            earlier = landed.read().where(F.col("game_date").isin(list(per_date)))
+            notes = earlier.selectExpr(*PLAY_KEY, "true AS is_landed")
+            noted = distinct_plays(batch, row_count + earlier.count(), notes)
+            arrivals = noted.where("is_landed IS NULL").drop("is_landed")
+        else:
+            arrivals = distinct_plays(batch, row_count)
+        landed.write(arrivals.sortWithinPartitions("game_date", *PLAY_KEY), label)
 
     return StreamJob(plays, folder, append_new_plays, landed.read)
 

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader
 
-from chalkline.operators import form
+from chalkline.operators import form, skew
 from chalkline.operators.serving import last_n_games
 from chalkline.operators.timelines import along_teams
 from chalkline.plans import streams
@@ -21,6 +21,7 @@ from chalkline.schemas import INPUT_TABLES
 from chalkline.sources.tables import literal_table
 from chalkline.streaming import learning, odds
 from chalkline.streaming.job import stream_table
+from chalkline.streaming.plays import play_ingest
 from tests.builders import NOON, OPENING_DAY, play, random_network, table
 from tests.interruptions import run_with_stops
 from tests.support import assert_same_rows, expected, rows, sql_result
@@ -226,3 +227,18 @@ def test_the_learning_network_beats_the_one_it_started_from(spark, sample_dir):
         for name in ("home_win_prob", "starting_model_prob")
     )
     assert learning < frozen
+
+
+def test_large_batches_land_in_many_tasks_with_each_game_in_one_piece(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_BYTES", 1 << 14)
+    earlier_files = set()
+    for length in (10, 20):
+        plays = [play(game_id=f"g{game}", play_id=n) for n in range(length) for game in range(40)]
+        table(spark, "plays", plays * 2).write.parquet(f"{tmp_path}/plays.parquet", mode="append")
+        arrivals = stream_table(spark, str(tmp_path), "plays")
+        landed = play_ingest(arrivals, f"{tmp_path}/out").catch_up()
+        assert rows(landed) == rows(table(spark, "plays", plays))
+        files = {urlparse(file).path for file in landed.inputFiles()} - earlier_files
+        assert len(files) > 8
+        assert sum(len(pq.read_table(file)["game_id"].unique()) for file in files) == 40
+        earlier_files |= files
