@@ -9,16 +9,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chalkline.runtime import checkpoint_measured
+from chalkline.operators.skew import TASK_BYTES
+from chalkline.runtime import checkpoint, checkpoint_measured
 
 # Partial sums are added up in stages until at most this many remain to be collected.
 _FAN_IN = 64
-# Blocks are worked on in chunks whose intermediate results stay in the processor's cache.
-_CHUNK_ROWS = 1024
+# The intermediate results of a block of this size stay in the processor's cache.
+_BLOCK_ROWS = 1024
+# Fewer rows than this are not worth a task of their own in every pass.
+_MIN_TASK_ROWS = 10_000
 
 
 class RowBlocks:
-    """Numeric columns packed once into cached matrices of one Arrow batch each.
+    """Numeric columns packed once into cached matrices, which are dealt evenly to the cores.
 
     A pass then moves a few large values to Python instead of converting every row again. The blocks
     are checkpointed, so a lost executor's share is read back rather than rebuilt from the plays.
@@ -29,17 +32,25 @@ class RowBlocks:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 parts, *values = (array.to_numpy(zero_copy_only=False) for array in batch.columns)
-                matrix, present = np.column_stack(values), np.unique(parts)
-                blocks = [matrix[parts == number].tobytes() for number in present]
-                yield pa.record_batch([present, pa.array(blocks, pa.binary())], ["part", "block"])
+                matrix, numbers, blocks = np.column_stack(values), [], []
+                for number in np.unique(parts):
+                    own = matrix[parts == number]
+                    for block in np.array_split(own, 1 + len(own) // _BLOCK_ROWS):
+                        numbers.append(number)
+                        blocks.append(block.tobytes())
+                arrays = [np.array(numbers, parts.dtype), pa.array(blocks, pa.binary())]
+                yield pa.record_batch(arrays, ["part", "block"])
 
         doubles = (f"double({column}) AS c{place}" for place, column in enumerate(columns))
         packed = rows.selectExpr(f"int({part})", *doubles).mapInArrow(
             pack, "part int, block binary"
         )
-        blocks, last_partition = checkpoint_measured(packed, "max(spark_partition_id())")
-        self._blocks = blocks.persist()
-        self._partitions = (last_partition or 0) + 1
+        blocks, size = checkpoint_measured(packed, "nvl(sum(length(block)), 0)")
+        # Every pass waits for its slowest task, and rows chosen by date fill only some partitions.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        row_count = size // (8 * len(columns))
+        self._partitions = max(1 + size // TASK_BYTES, min(cores, row_count // _MIN_TASK_ROWS))
+        self._blocks = checkpoint(blocks.repartition(self._partitions)).persist()
         self._width = len(columns)
         self._layout = blocks.select("block").schema
 
@@ -54,13 +65,8 @@ class RowBlocks:
     ) -> np.ndarray:
         """The sum of ``summarise(matrix)`` over all blocks, or over those of one part."""
         width = self._width
-
-        def summarise_block(values: np.ndarray) -> np.ndarray:
-            matrix = values.reshape(-1, width)
-            return sum(map(summarise, np.array_split(matrix, 1 + len(matrix) // _CHUNK_ROWS)))
-
         blocks = self._blocks if part is None else self._blocks.where(f"part = {part}")
-        sums = self._add_up(blocks, summarise_block)
+        sums = self._add_up(blocks, lambda values: summarise(values.reshape(-1, width)))
         partitions = self._partitions
         while partitions > _FAN_IN:
             partitions = -(-partitions // _FAN_IN)

@@ -125,7 +125,9 @@ def loss_gradient(
     error, slopes = (probabilities - won)[:, None], []
     for (weights, _), signal in zip(reversed(layers), reversed(signals)):
         slopes.insert(0, (error.T @ signal, error.sum(axis=0)))
-        error = (error @ weights) * (signal > 0)
+        if signal is not scaled:
+            error = np.dot(error, weights)
+            error *= signal > 0
     return probabilities, as_vector(slopes)
 
 
@@ -159,7 +161,9 @@ def _activations(layers: Sequence[Layer], scaled: np.ndarray) -> list[np.ndarray
     *hidden, (weights, biases) = layers
     signals = [scaled]
     for hidden_weights, hidden_biases in hidden:
-        signals.append(np.maximum(signals[-1] @ hidden_weights.T + hidden_biases, 0))
+        summed = signals[-1] @ hidden_weights.T
+        summed += hidden_biases
+        signals.append(np.maximum(summed, 0, out=summed))
     return [*signals, logistic(signals[-1] @ weights[0] + biases[0])]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.operators import fixtures, names, quality
 from chalkline.operators.skew import spread
 from chalkline.plans.dataset import Dataset
-from chalkline.runtime import checkpoint, output_folder
+from chalkline.runtime import checkpoint, output_folder, short_scan_tasks
 from chalkline.sources import odds_feed, play_files, stores
 from chalkline.sources.tables import load_seasons, read_table
 
@@ -18,7 +18,9 @@ MODEL_SEASONS = (2024, 2025)
 
 def export_plays(plays: DataFrame, path: str, label: str = "run") -> None:
     """Write plays as many CSV files, which are read back without a search for record starts."""
-    stores.write_plays_csv(spread(plays, "game_id"), path, label)
+    shared_out = spread(plays, "game_id")
+    with short_scan_tasks(plays.sparkSession):
+        stores.write_plays_csv(shared_out, path, label)
 
 
 def export_season_plays(

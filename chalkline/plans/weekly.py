@@ -47,7 +47,8 @@ def weekly_run(
         export_plays(plays.where(plays["season"].isin(list(seasons))), f"{folder}/plays_csv", label)
 
     def build(label: str) -> None:
-        train_win_model(stores.read_plays_csv(spark, f"{folder}/plays_csv"), folder, label)
+        exported = stores.read_plays_csv(spark, f"{folder}/plays_csv", plain_integers=True)
+        train_win_model(exported, folder, label)
 
     def predict(label: str) -> None:
         teams = stores.read_teams_csv(spark, teams_csv) if teams_csv else data.teams

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,6 +15,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 GROUP_LIMIT_SETTING = "spark.chalkline.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 1_000_000
 _RUNAWAY_BYTES = 10**60
+_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+_SPLITS_PER_CORE = 8
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -57,6 +60,23 @@ def split_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
+@contextmanager
+def short_scan_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, cut scans into several tasks per core, unless the session says how many.
+
+    Spark aims at one task per core and tends to end up with a few more. Where the work per row is
+    costly, most cores then idle while those few run.
+    """
+    if spark.conf.get(_MIN_SPLITS_SETTING, None):
+        yield
+        return
+    spark.conf.set(_MIN_SPLITS_SETTING, _SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_MIN_SPLITS_SETTING)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()

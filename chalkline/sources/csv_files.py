@@ -54,11 +54,13 @@ def read_csv(
     missing: str = "",
     lenient: bool = False,
     line_breaks: bool | None = True,
+    plain_integers: bool = False,
 ) -> DataFrame:
     """The declared columns that the files have, found by name and in their declared types.
 
     If the files have a ``missing`` marker, empty text counts as missing too. An unreadable value
-    fails the job, or is null if ``lenient``. Files whose headers disagree always fail.
+    fails the job, or is null if ``lenient``. Files whose headers disagree always fail. With
+    ``plain_integers``, whole numbers are parsed directly, so ``1.0`` and ``NaN`` are unreadable.
 
     A large file is parsed by many tasks, unless it is packed with gzip. If its fields hold
     ``line_breaks``, that takes an extra pass to find where the records start. With None, it is
@@ -74,20 +76,23 @@ def read_csv(
 
     # Spark binds a schema by position, so it is laid out like the header. Whole numbers are cast
     # afterwards, because pandas writes 1.0 for 1 in a column that has gaps.
-    parsed = {name: _PARSED_AS.get(kind, kind) for name, kind in schema.items()}
+    parsed_as = {} if plain_integers else _PARSED_AS
+    parsed = {name: parsed_as.get(kind, kind) for name, kind in schema.items()}
     layout = {name: parsed.get(name, "string") for name in header}
     options |= {"mode": "PERMISSIVE" if lenient else "FAILFAST", "nullValue": missing or _NO_MARKER}
+    # Otherwise Spark tries a slow pattern on every date before its quick parser, which reads more.
+    options["preferDate"] = False
     # Spark's own header check refuses the unnamed column in which R and pandas number the rows.
     if (is_large and line_breaks) or "_c0" in header:
         records = CsvRecords.locate(read_lines(spark, path)).all(unify_line_ends=True)
         rows = _parse_records(records, layout, options)
     else:
-        rows = spark.read.csv(path, _quoted_ddl(layout), **options)
+        rows = spark.read.options(**options).csv(path, _quoted_ddl(layout))
 
     def typed(name: str, kind: str) -> str:
         if parsed[name] == "double":
             return f"CAST(nanvl({name}, NULL) AS {kind})"
-        if kind == "bigint":
+        if kind == "bigint" and not plain_integers:
             cast, digits = "TRY_CAST" if lenient else "CAST", f"nullif(nullif({name}, 'NaN'), '')"
             return f"{cast}({cast}({digits} AS decimal(19)) AS bigint)"
         return f"nullif({name}, '')" if missing and kind == "string" else name

@@ -62,17 +62,19 @@ def write_plays_csv(plays: DataFrame, path: str, label: str = "run") -> None:
         write_csv(plays, staging, missing="NA", file_rows=file_rows)
 
 
-def read_plays_csv(spark: SparkSession, path: str, line_breaks: bool | None = None) -> DataFrame:
+def read_plays_csv(
+    spark: SparkSession, path: str, line_breaks: bool | None = None, plain_integers: bool = False
+) -> DataFrame:
     """Plays from an export, or from any wider play-by-play CSV with the needed columns.
 
     Files without a ``league_id`` column are taken to cover a single league. A large file is read by
-    many tasks; saying whether its fields hold ``line_breaks`` can save a pass over it.
+    many tasks; saying whether its fields hold ``line_breaks`` can save a pass over it. An export of
+    typed plays has ``plain_integers``, which are quicker to parse.
     """
     required = set(schemas.FEATURE_INPUTS) - {"league_id"}
     current = VersionedFolder(spark, path).current()
-    return _with_league(
-        read_csv(spark, current, schemas.PLAYS, required, missing="NA", line_breaks=line_breaks)
-    )
+    known = {"line_breaks": line_breaks, "plain_integers": plain_integers}
+    return _with_league(read_csv(spark, current, schemas.PLAYS, required, missing="NA", **known))
 
 
 def read_teams_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -85,6 +86,27 @@ def test_sums_over_many_partitions_are_added_up_in_stages(spark):
         assert list(blocks.total(lambda block: block.sum(axis=0), part=1)) == [250_000, 500]
 
 
+def test_blocks_too_large_for_one_task_per_core_are_added_up_in_stages(spark, monkeypatch):
+    monkeypatch.setattr("chalkline.models.blocks.TASK_BYTES", 230)
+    with RowBlocks(spark.range(0, 1000, 1, 70), ["id", "1"], part="id % 2") as blocks:
+        assert list(blocks.total(lambda block: block.sum(axis=0))) == [499_500, 1000]
+        assert list(blocks.total(lambda block: block.sum(axis=0), part=1)) == [250_000, 500]
+
+
+@pytest.mark.parametrize("partitions", [2, 80])
+def test_every_core_gets_a_like_share_of_a_pass_wherever_the_rows_lay(spark, partitions):
+    cores = spark.sparkContext.defaultParallelism
+    earlier = spark.range(0, 200_000 * cores, 1, partitions).where(f"id < {100_000 * cores}")
+
+    def rows_by_task(block):
+        return np.bincount([TaskContext.get().partitionId()], [len(block)], cores + partitions)
+
+    with RowBlocks(earlier, ["id"]) as blocks:
+        shares = blocks.total(rows_by_task)
+    assert shares.sum() == 100_000 * cores
+    assert list(shares[shares > 0]) == pytest.approx([100_000] * cores, rel=0.2)
+
+
 def test_the_network_learns_an_interaction(games):
     trial = training.Trial(Scaler(FEATURES, [0.0] * 7, [1.0] * 7))
     networks, history = training.train_networks(games, {"only": trial})

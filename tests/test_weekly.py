@@ -12,15 +12,17 @@ import pytest
 from chalkline import cli
 from chalkline.operators.games import box_scores
 from chalkline.plans import weekly
+from chalkline.plans.ingestion import export_plays
 from chalkline.plans.weekly import weekly_run
 from chalkline.schemas import GAME_RESULTS
 from chalkline.sources import odds_feed, stores
-from tests.builders import bookmaker, play
+from tests.builders import bookmaker, play, table
 from tests.odd_tables import write_input
 from tests.support import assert_same_rows, expected, publications, rows, sql_result
 
 BUILT = ["plays_csv", "features", "learning_curve", "model", "metrics"]
 SERVED = ["predictions", "site"]
+MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def test_a_failed_run_resumes_without_redoing_finished_stages(spark, sample_dir, tmp_path):
@@ -129,3 +131,40 @@ def test_the_build_parses_a_large_export_once_and_only_the_columns_it_needs(
         weekly_run(spark, str(tmp_path), f"{tmp_path}/out")
     plan = capsys.readouterr().out
     assert plan.count("FileScan csv") == 1 and "MapInArrow" not in plan and "play_text" not in plan
+
+
+def test_the_build_parses_the_whole_numbers_of_its_export_directly(
+    spark, tmp_path, monkeypatch, capsys
+):
+    numbers = {"league_id": 2**63 - 1, "home_score": -(2**31), "passer_id": None}
+    for name, records in {"plays": [play(**numbers)], "odds_responses": [], "teams": []}.items():
+        write_input(tmp_path, name, records)
+
+    def stop_before_training(exported, folder, label):
+        assert rows(exported, *numbers) == [tuple(numbers.values())]
+        exported.select(*numbers).explain()
+        raise InterruptedError
+
+    monkeypatch.setattr(weekly, "train_win_model", stop_before_training)
+    with pytest.raises(InterruptedError):
+        weekly_run(spark, str(tmp_path), f"{tmp_path}/out")
+    assert "struct<league_id:bigint,home_score:int,passer_id:bigint>" in capsys.readouterr().out
+
+
+def test_an_export_has_several_tasks_per_core_unless_the_session_decides(
+    spark, tmp_path, configure
+):
+    files = 3 * spark.sparkContext.defaultParallelism
+    records = [play(play_id=n) for n in range(files)]
+    table(spark, "plays", records).write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/in")
+    plays = spark.read.parquet(f"{tmp_path}/in")
+
+    export_plays(plays, f"{tmp_path}/short")
+    assert len(list(tmp_path.glob("short/*/*.csv"))) == files
+    assert rows(stores.read_plays_csv(spark, f"{tmp_path}/short")) == rows(plays)
+    assert spark.conf.get(MIN_SPLITS_SETTING, None) is None
+
+    configure(MIN_SPLITS_SETTING, 1)
+    export_plays(plays, f"{tmp_path}/long")
+    assert len(list(tmp_path.glob("long/*/*.csv"))) < files
+    assert spark.conf.get(MIN_SPLITS_SETTING) == "1"
